@@ -32,6 +32,18 @@ def _first_with(name: str) -> Column:
     return F.min(F.when(F.col(name).isNotNull(), admin_key(name)))
 
 
+def _first(name: str) -> Column:
+    return _first_with(name)[name].alias(name)
+
+
+def _first_place() -> list[Column]:
+    place = _first_with("section_no")
+    return [
+        province_code("dept", place["province_no"]).alias("province"),
+        municipality_code("dept", place["province_no"], place["section_no"]).alias("municipality"),
+    ]
+
+
 def site_turnout(turnout: DataFrame) -> DataFrame:
     """Per race and site: the summed counts, and the first province, municipality and names.
 
@@ -40,26 +52,20 @@ def site_turnout(turnout: DataFrame) -> DataFrame:
     """
     counts = totals("reported_valid", *TURNOUT_COUNTS)
     variants = turnout.groupBy(*RACE, *_admin_columns_through("site_name")).agg(*counts)
-    place = _first_with("section_no")
-    return (
-        variants.withColumn("site", site_key())
-        .groupBy(*SITE)
-        .agg(
-            province_code("dept", place["province_no"]).alias("province"),
-            municipality_code("dept", place["province_no"], place["section_no"]).alias("municipality"),
-            _first_with("municipality_name")["municipality_name"].alias("municipality_name"),
-            _first_with("site_name")["site_name"].alias("site_name"),
-            *counts,
-        )
-    )
+    sites = variants.withColumn("site", site_key()).groupBy(*SITE)
+    return sites.agg(*_first_place(), _first("municipality_name"), _first("site_name"), *counts)
+
+
+def site_places(turnout: DataFrame) -> DataFrame:
+    """Per race and site, only the first `province` and `municipality`; this reads fewer columns."""
+    variants = turnout.select(*RACE, "locality", "site_no", *_admin_columns_through("section_no")).distinct()
+    return variants.withColumn("site", site_key()).groupBy(*SITE).agg(*_first_place())
 
 
 def municipality_names(turnout: DataFrame) -> DataFrame:
     """Per race, every municipality that a row has, with its first name."""
     variants = turnout.select(*RACE, *_admin_columns_through("municipality_name")).distinct()
-    return variants.groupBy(*RACE, municipality_code().alias("municipality")).agg(
-        _first_with("municipality_name")["municipality_name"].alias("municipality_name")
-    )
+    return variants.groupBy(*RACE, municipality_code().alias("municipality")).agg(_first("municipality_name"))
 
 
 def merge_municipality_names(names: DataFrame, contests: DataFrame) -> DataFrame:

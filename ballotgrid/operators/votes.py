@@ -43,14 +43,13 @@ def site_votes(tallies: DataFrame) -> DataFrame:
     return summed.withColumn("site", site_key()).drop("locality", "site_no")
 
 
-def ranked_entry() -> Column:
-    """A party's votes as a struct that sorts most votes first, then leftmost column, then name."""
-    return F.struct((-F.col("votes")).alias("deficit"), "party_ord", "party", "votes")
-
-
 def standings(votes: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
-    """The standing of each unit, from votes that have one row per unit and party."""
-    ranking = F.sort_array(F.collect_list(ranked_entry()))
+    """The standing of each unit, from votes that have one row per unit and party.
+
+    Ties go to the leftmost column, then to the name. Votes without a party are valid but not ranked.
+    """
+    entry = F.struct((-F.col("votes")).alias("deficit"), "party_ord", "party", "votes")
+    ranking = F.sort_array(F.collect_list(F.when(F.col("party").isNotNull(), entry)))
     return votes.groupBy(*by).agg(total("votes").alias("valid_votes"), ranking.alias("ranking"), *extra)
 
 

@@ -21,9 +21,14 @@ def replacing(rows: DataFrame, by: Sequence[str], keep_others: bool) -> DataFram
     return rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*by)
 
 
-def write_table(rows: DataFrame, path: str, by: Sequence[str] = (), keep_others: bool = False) -> DataFrame:
-    """Write Parquet, with one folder per value of `by`, and return the stored table."""
-    replacing(lay_out(rows, by), by, keep_others).parquet(path)
+def write_table(
+    rows: DataFrame, path: str, by: Sequence[str] = (), keep_others: bool = False, rebalance: bool = True
+) -> DataFrame:
+    """Write Parquet, with one folder per value of `by`, and return the stored table.
+
+    Turn `rebalance` off to save a shuffle where every task already holds only a few partitions.
+    """
+    replacing(lay_out(rows, by) if rebalance else rows, by, keep_others).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
