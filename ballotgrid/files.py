@@ -16,6 +16,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def qualified(self) -> str:
+        """The absolute form of the path, with its scheme."""
+        return self._system.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names of what this folder holds; none if it does not exist."""
         if not self.exists():
