@@ -28,3 +28,8 @@ def lookup(key: ColumnOrName, values: Mapping, default: object = None) -> Column
 def collect_in_order(value: ColumnOrName, *order: ColumnOrName) -> Column:
     """Aggregate: the group's values as an array, ascending by `order`. For bounded groups only."""
     return F.sort_array(F.collect_list(F.struct(*order, column(value).alias("item"))))["item"]
+
+
+def computed_once(value: Column) -> Column:
+    """Generator: `value` itself. Catalyst would otherwise copy a costly expression into every filter on it."""
+    return F.explode(F.array(value))

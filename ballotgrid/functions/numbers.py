@@ -29,6 +29,11 @@ def ratio(part: ColumnOrName, whole: ColumnOrName, on_zero: float | None = 0.0)
     return F.coalesce(F.try_divide(part, whole), F.lit(on_zero))
 
 
+def _nearest(number: Column) -> Column:
+    """The nearest integer, halves away from zero. Spark's `round` does this through decimal text."""
+    return (number + F.signum(number) / 2).cast("bigint")
+
+
 def round_share(part: ColumnOrName, whole: ColumnOrName, on_zero: float | None = 0.0) -> Column:
     """The `ratio` of two counts with four decimals, exact halves away from zero.
 
@@ -36,7 +41,7 @@ def round_share(part: ColumnOrName, whole: ColumnOrName, on_zero: float | None =
     afterwards would not see.
     """
     points = F.try_divide(column(part) * float(BASIS_POINTS), whole)
-    return F.coalesce(F.round(points) / BASIS_POINTS, F.lit(on_zero))
+    return F.coalesce(_nearest(points) / BASIS_POINTS, F.lit(on_zero))
 
 
 def round_coord(degrees: ColumnOrName) -> Column:
@@ -56,7 +61,8 @@ def is_finite(value: ColumnOrName) -> Column:
 
 def whole_number(cell: ColumnOrName) -> Column:
     """A cell such as `12`, `-3` or `12.0` as an integer; anything else is null."""
-    return F.regexp_extract(cell, r"^(-?[0-9]{1,18})(?:\.0)?\z", 1).try_cast("bigint")
+    digits = F.substring_index(cell, ".", 1)
+    return F.when(column(cell).rlike(r"^-?[0-9]{1,18}(?:\.0)?\z"), digits.cast("bigint"))
 
 
 def exact_number(text: ColumnOrName) -> Column:
@@ -75,14 +81,14 @@ def cast_or_sum(cast_votes: ColumnOrName, *parts: ColumnOrName) -> Column:
     return F.coalesce(cast_votes, sum(or_zero(part) for part in parts))
 
 
-def weighted_votes(valid_votes: ColumnOrName, share: ColumnOrName) -> Column:
-    """Valid votes times a published share, as an exact decimal that sums alike in any order."""
-    return column(valid_votes).cast("decimal(19,0)") * column(share).try_cast("decimal(12,4)")
+def vote_weight(valid_votes: ColumnOrName, share: ColumnOrName) -> Column:
+    """Valid votes times a published share, in basis points of a vote, which sum alike in any order."""
+    return column(valid_votes) * _nearest(column(share) * BASIS_POINTS)
 
 
-def votes_from_share(valid_votes: ColumnOrName, share: ColumnOrName) -> Column:
-    """The votes behind a published share, rounded half up. They need not add up to the total."""
-    return F.round(weighted_votes(valid_votes, share)).try_cast("bigint")
+def votes_from_weight(weight: ColumnOrName) -> Column:
+    """A positive `vote_weight` as whole votes, rounded half up. These need not add up to the total."""
+    return F.call_function("div", column(weight) + BASIS_POINTS // 2, F.lit(BASIS_POINTS))
 
 
 def scale_half_even(count: ColumnOrName, part: ColumnOrName, whole: ColumnOrName) -> Column:

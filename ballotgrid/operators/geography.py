@@ -1,6 +1,10 @@
 """Site locations, area names and filters by area."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotgrid.functions.keys import dept_of, municipality_code, province_code, site_key
@@ -44,17 +48,19 @@ def department_slugs(areas: DataFrame) -> DataFrame:
     return areas.where(F.col("area_level") == "department").selectExpr("area_code AS dept", "slug AS dept_slug")
 
 
-def filter_area(
-    rows: DataFrame, dept: str | None = None, province: str | None = None, municipality: str | None = None
-) -> DataFrame:
-    """Keep the rows that pass all the filters that are set.
+class AreaFilter(NamedTuple):
+    """A choice of areas by code; a level that is not set lets everything pass.
 
-    Apply this after a rollup, so that one municipality still shows its whole province's figures.
+    Apply it after a rollup, so that one municipality still shows its whole province's figures.
     """
-    for name, code in {"dept": dept, "province": province, "municipality": municipality}.items():
-        if code is not None:
-            rows = rows.where(F.col(name) == code)
-    return rows
+
+    dept: str | None = None
+    province: str | None = None
+    municipality: str | None = None
+
+    def test(self) -> Column:
+        tests = [F.col(level) == code for level, code in self._asdict().items() if code is not None]
+        return reduce(and_, tests, F.lit(True))
 
 
 def territories_by_department(territories: DataFrame, areas: DataFrame) -> DataFrame:

@@ -77,8 +77,8 @@ def sheet_problems(sheets: DataFrame) -> DataFrame:
     )
 
 
-def _last_sheet(sheets: DataFrame, versions: Column) -> DataFrame:
-    last = F.max(F.struct(*_SHEET_VERSION)).alias("last")
+def _last_sheet(sheets: DataFrame, versions: Column, *carried: str) -> DataFrame:
+    last = F.max(F.struct(*_SHEET_VERSION, *carried)).alias("last")
     return sheets.groupBy(*FEED_CONTEST).agg(last, versions.alias("versions")).select(*FEED_CONTEST, "last.*", "versions")
 
 
@@ -87,9 +87,10 @@ def current_sheets(sheets: DataFrame) -> DataFrame:
     return _last_sheet(sheets.where("blocks > 0"), F.count_distinct("download_id"))
 
 
-def merge_current_sheets(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Combine the `current_sheets` of two disjoint sets of downloads."""
-    return _last_sheet(earlier.unionByName(later), F.sum("versions"))
+def merge_current_sheets(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The `current_sheets` for the keys that have `arrived`; `is_new` if the sheet displaces the `stored` one."""
+    rivals = stored.join(arrived, FEED_CONTEST, "left_semi").withColumn("is_new", F.lit(False))
+    return _last_sheet(rivals.unionByName(arrived.withColumn("is_new", F.lit(True))), F.sum("versions"), "is_new")
 
 
 def station_records(rows: DataFrame, current: DataFrame) -> DataFrame:

@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotgrid.functions.columns import ColumnOrName
+from ballotgrid.functions.keys import municipality_code
 from ballotgrid.functions.numbers import or_zero, total, totals
 from ballotgrid.model import RACE, SNAPSHOT, STATION
+from ballotgrid.operators.results import with_scope
+from ballotgrid.operators.votes import party_votes, standings, with_winner
 from ballotgrid.workspace import lookup_table
 
 
@@ -38,6 +41,13 @@ def newest(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy(*RACE).agg(F.max(issue()).alias("issue")).select(*RACE, "issue.*")
 
 
+def newest_among(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The snapshots that have `arrived` and are each race's newest, also against the `stored` ones."""
+    both = arrived.withColumn("has_arrived", F.lit(True)).unionByName(stored.withColumn("has_arrived", F.lit(False)))
+    latest = both.groupBy(*RACE).agg(F.max(F.struct("published_at", "received_at", "has_arrived")).alias("issue"))
+    return latest.where("issue.has_arrived").select(*RACE, "issue.published_at", "issue.received_at")
+
+
 def previous_issue(snapshots: DataFrame) -> DataFrame:
     """From a list of snapshots, each race's newest among those issued before its latest issue."""
     latest = F.max("published_at").over(Window.partitionBy(*RACE))
@@ -49,6 +59,16 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     return rows.join(lookup_table(newest(list_snapshots(rows))), SNAPSHOT, "left_semi")
 
 
+def summarize_snapshots(rows: DataFrame, contests: DataFrame) -> DataFrame:
+    """Per snapshot and scope: stations, counts and winner. A site lies in its lowest municipality."""
+    site, scope = [*SNAPSHOT, "locality", "site_no"], [*SNAPSHOT, "scope"]
+    places = rows.select(*site, "province_no", "section_no").distinct()
+    places = with_scope(places.groupBy(*site).agg(F.min(municipality_code()).alias("municipality")), contests)
+    placed = rows.join(places, site)
+    counts = placed.groupBy(*scope).agg(F.count_distinct("station").alias("stations"), *totals("cast_votes", "registered"))
+    return counts.join(with_winner(standings(party_votes(unlist_votes(placed, *scope), scope), scope)), scope)
+
+
 def station_figures(rows: DataFrame) -> DataFrame:
     """`valid_votes` and `cast_votes` per snapshot and station."""
     return rows.groupBy(*SNAPSHOT, "station").agg(total(listed_votes()).alias("valid_votes"), *totals("cast_votes"))

@@ -57,7 +57,7 @@ def read_turnout_files(spark: SparkSession, data: Data, out_dir: str | None = No
     files = CountFiles(tables.file_lines, listed, RACE)
     write_table(files.unsound_lines(TURNOUT_FILE), f"{out}/{FOLDER}/unsound_turnout_lines")
     keys = [site_key().alias("site"), municipality_code().alias("municipality")]
-    return files.turnout().select(*LINE, *RACE, *keys, *ADMIN_COLUMNS, *COUNT_COLUMNS)
+    return files.turnout().select(*LINE, "round_no", "dept", "contest", *keys, *ADMIN_COLUMNS, *COUNT_COLUMNS)
 
 
 def contest_folders(spark: SparkSession, data: Data) -> DataFrame:

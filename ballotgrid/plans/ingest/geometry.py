@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ballotgrid.operators.geography import current_points, territories_by_department
 from ballotgrid.sinks.datasets import write_table
 from ballotgrid.sinks.store import Store
-from ballotgrid.sources.geojson import PAGE, as_site_points, latest_site_points, read_features, shape_measures
+from ballotgrid.sources.geojson import FEATURE_SCHEMA, PAGE, as_site_points, latest_site_points, read_features, shape_measures
 from ballotgrid.sources.tables import Data, Tables
 from ballotgrid.sources.topojson import FEATURE, decode_rings, read_territories, topologies
 from ballotgrid.workspace import materialize, output_folder, run_together
@@ -37,6 +37,13 @@ def geo_layer_ingest(spark: SparkSession, data: Data, out_dir: str | None = None
     return layers.select("*", *shape_measures()).drop("coordinates")
 
 
+def stored_site_points(spark: SparkSession, out_dir: str, layer_year: int = SITE_LAYER_YEAR) -> DataFrame:
+    """The site layer that `geo_layer_ingest` stored, as a `site_points` table."""
+    layers = spark.read.schema(FEATURE_SCHEMA).parquet(f"{out_dir}/{LAYERS}")
+    sites = layers.where((F.col("layer_year") == layer_year) & (F.col("layer_name") == SITE_LAYER))
+    return latest_site_points(as_site_points(sites)).drop("site")
+
+
 def site_points_upsert(
     spark: SparkSession, data: Data, out_dir: str | None = None, layer_year: int = SITE_LAYER_YEAR
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotgrid.functions.numbers import round_share
-from ballotgrid.model import GOVERNOR_SLUGS
+from ballotgrid.model import ADMIN_COLUMNS, COUNT_COLUMNS, GOVERNOR_SLUGS, RACE, STATION
 from ballotgrid.operators.sheets import (
     FEED_CONTEST,
     current_sheets,
@@ -20,7 +20,8 @@ from ballotgrid.operators.votes import party_votes, with_valid_votes
 from ballotgrid.sinks.datasets import write_table
 from ballotgrid.sinks.store import Store
 from ballotgrid.sinks.timestamps import write_timestamps
-from ballotgrid.sources.downloads import download_verdicts, read_workbook_rows
+from ballotgrid.sources.count_files import contest_slugs
+from ballotgrid.sources.downloads import download_verdicts, read_workbook_rows, rejected_downloads
 from ballotgrid.sources.tables import Data, Tables
 from ballotgrid.workspace import materialize, output_folder, run_together
 
@@ -38,6 +39,17 @@ class IngestedCount:
         self.sheets = Store(spark, f"{folder}/sheets", ["round_no"])
         self.stations = Store(spark, f"{folder}/stations", ["round_no", "dept", "contest_slug"], admin_order())
 
+    def as_tables(self, contests: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The `turnout` and `tallies` tables of the stations that have all their codes.
+
+        A sheet of a contest that is not listed keeps its slug as the contest's name.
+        """
+        placed = self.stations.read().dropna(subset=["province_no", "section_no", "locality", "site_no", "station"])
+        named = placed.join(contest_slugs(contests), "contest_slug", "left")
+        records = named.withColumn("contest", F.coalesce("contest", "contest_slug"))
+        turnout = records.select(*RACE, *ADMIN_COLUMNS, *COUNT_COLUMNS)
+        return turnout, records.select(*STATION, "locality", "site_no", F.inline("party_votes"))
+
     def publish_timestamps(self) -> None:
         write_timestamps(self.sheets.read(), f"{self.folder}/timestamps")
 
@@ -104,8 +116,7 @@ def download_status(spark: SparkSession, data: Data, out_dir: str | None = None)
     """
     downloads, out = Tables.of(spark, data).downloads, output_folder(spark, out_dir)
     verdicts = materialize(download_verdicts(read_workbook_rows(downloads)))
-    reasons = verdicts.where("status <> 'ok'").selectExpr("download_id", "status AS reason")
-    write_table(downloads.join(reasons, "download_id"), f"{out}/{FOLDER}/quarantine")
+    write_table(rejected_downloads(downloads, verdicts), f"{out}/{FOLDER}/quarantine")
     return verdicts.select("download_id", "feed_id", "status", "file_bytes", "sheets", "published_at")
 
 

@@ -12,7 +12,7 @@ from ballotgrid.operators.snapshots import (
     latest_rows,
     list_snapshots,
     listed_votes,
-    newest,
+    newest_among,
     previous_issue,
     station_figures,
     unlist_votes,
@@ -59,7 +59,7 @@ def snapshot_merge(spark: SparkSession, data: Data, out_dir: str | None = None)
         start = lookup_table(previous_issue(snapshots))
         store.replace(figures(start), start.select(*RACE))
     before = store.read()
-    incoming = lookup_table(newest(snapshots.union(list_snapshots(before))).join(snapshots, SNAPSHOT, "left_semi"))
+    incoming = lookup_table(newest_among(snapshots, list_snapshots(before)))
     store.replace(figures(incoming), incoming.select(*RACE))
     return compare_stations(*(state.join(incoming, RACE, "left_semi") for state in (before, store.read())))
 

@@ -23,7 +23,7 @@ from ballotgrid.operators.geography import current_points, label_geography
 from ballotgrid.operators.labels import label_parties
 from ballotgrid.operators.results import count_sites
 from ballotgrid.operators.votes import of_round, roll_up, site_standings, with_winner
-from ballotgrid.sinks.datasets import write_lines
+from ballotgrid.sinks.datasets import write_lines, write_table
 from ballotgrid.sinks.documents import PAGE_SIZE, page_counts, paginate, to_keyed_json, write_documents
 from ballotgrid.sinks.geojson import point, to_feature
 from ballotgrid.sources.tables import Data, Tables
@@ -118,14 +118,19 @@ def site_geojson_export(spark: SparkSession, data: Data, out_dir: str | None = N
     )
 
 
+def department_legend(
+    spark: SparkSession, data: Data, out_dir: str | None = None, top: Mapping[str, int] = TOP_PARTIES
+) -> DataFrame:
+    """The stored legend of each department's map: the manifest's parties with their shares and labels."""
+    tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
+    departments = with_slots(top_parties(roll_up(_mapped_sites(tables), RACE), top))
+    return write_table(_legend(tables, departments, ["dept"]), f"{out}/{FOLDER}/legend")
+
+
 def top_parties_legend(spark: SparkSession, data: Data, top: Mapping[str, int] = TOP_PARTIES) -> DataFrame:
     """Every site's compacted result in display order, others last, with label, candidate, colour and photo."""
     tables = Tables.of(spark, data)
-    places = slot_rows(_compacted_sites(tables, top), display_order(), "place")
-    labelled = label_parties(places.withColumn("share", ratio("votes", "valid_votes")), tables.party_labels)
-    return labelled.select(
-        "dept", "site", "place", "party", "votes", "share", "party_label", "candidate", "color", "photo"
-    )
+    return _legend(tables, _compacted_sites(tables, top), ["dept", "site"])
 
 
 def compacted_winners(spark: SparkSession, data: Data, top: Mapping[str, int] = TOP_PARTIES) -> DataFrame:
@@ -146,6 +151,12 @@ def _compacted_sites(tables: Tables, top: Mapping[str, int]) -> DataFrame:
     return compact_parties(sites, top_parties(roll_up(sites, RACE), top))
 
 
+def _legend(tables: Tables, units: DataFrame, key: list[str]) -> DataFrame:
+    places = slot_rows(units, display_order(), "place").withColumn("share", ratio("votes", "valid_votes"))
+    labelled = label_parties(places, tables.party_labels)
+    return labelled.select(*key, "place", "party", "votes", "share", "party_label", "candidate", "color", "photo")
+
+
 def _rounded(sites: DataFrame) -> DataFrame:
     return sites.withColumns({"x": round_coord("x"), "y": round_coord("y")})
 

@@ -26,6 +26,7 @@ from ballotgrid.plans.results.first_round import SITE_RESULT_COLUMNS, SITE_RESUL
 from ballotgrid.sinks.datasets import write_table
 from ballotgrid.sinks.documents import PAGE_SIZE, page_counts, write_documents
 from ballotgrid.sinks.results import department_document, municipality_document, share_documents, site_documents
+from ballotgrid.sources.published import read_map_bundles
 from ballotgrid.sources.tables import Data, Tables
 from ballotgrid.workspace import materialize, output_folder, run_together
 
@@ -130,6 +131,11 @@ def two_way_projection(spark: SparkSession, data: Data, out_dir: str | None = No
     return stored
 
 
+def published_bundles(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The runoff's published site results and shares, as the `map_bundles` of its map."""
+    return read_map_bundles(spark, f"{out_dir}/{FOLDER}", "dept").drop("dept").withColumn("contest", F.lit(GOVERNOR))
+
+
 def _runoff_sites(tables: Tables) -> DataFrame:
     turnout, tallies = (of_round(rows, RUNOFF, GOVERNOR) for rows in (tables.turnout, tables.tallies))
     return with_department_scope(count_sites(turnout, tallies, "full"))

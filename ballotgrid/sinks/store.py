@@ -42,6 +42,10 @@ class Store:
             raise FileNotFoundError(f"nothing is stored in {self._path}")
         return like.limit(0)
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows of a table without partitions."""
+        self.replace(rows, rows.sparkSession.range(1).select())
+
     def replace(self, rows: DataFrame, keys: DataFrame, batch_id: int | None = None) -> None:
         """Delete the stored rows that match a row of `keys`, and insert `rows`, in one step.
 

@@ -70,6 +70,12 @@ def download_verdicts(rows: DataFrame) -> DataFrame:
     return first_rows.select(*DOWNLOAD, "status", "file_bytes", "sheets", "published_at")
 
 
+def rejected_downloads(downloads: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The whole responses that verdicts or workbook rows show to be unreadable, each with its `reason`."""
+    reasons = verdicts.where("status <> 'ok'").selectExpr("download_id", "status AS reason")
+    return downloads.join(reasons, "download_id")
+
+
 def _workbook_rows(workbook: bytes | None) -> list[tuple]:
     """A damaged archive fails in more ways than can be listed; any of them rejects the whole workbook."""
     try:

@@ -7,12 +7,15 @@ rings or lines, each an array of positions. A point is one part with one line of
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotgrid.functions.columns import lookup
+from ballotgrid.functions.columns import computed_once, lookup
 from ballotgrid.functions.json import parse_document
 from ballotgrid.functions.keys import site_key
 from ballotgrid.functions.numbers import or_zero, whole_number
 
 PAGE = ["layer_year", "layer_name", "page_id"]
+FEATURE_SCHEMA = """layer_year int, layer_name string, page_id bigint, problem string, feature_no int,
+    asiento bigint, recinto bigint, municipio string, geometry_type string,
+    coordinates array<array<array<array<double>>>>"""
 
 _PAGE_SCHEMA = """struct<features array<struct<
     geometry struct<type string, coordinates string>,
@@ -30,7 +33,7 @@ def read_features(pages: DataFrame) -> DataFrame:
     nested = F.concat(F.repeat(F.lit("["), levels), "feature.geometry.coordinates", F.repeat(F.lit("]"), levels))
     problem = "CASE WHEN page IS NULL THEN 'not_object' WHEN page.features IS NULL THEN 'no_features' END AS problem"
     return (
-        pages.select(*PAGE, F.explode(F.array(parse_document("body", _PAGE_SCHEMA))).alias("page"))
+        pages.select(*PAGE, computed_once(parse_document("body", _PAGE_SCHEMA)).alias("page"))
         .selectExpr(*PAGE, problem, "posexplode(coalesce(page.features, array(NULL))) AS (position, feature)")
         .select(
             *PAGE,

@@ -20,9 +20,9 @@ def read_keyed_json(documents: DataFrame, key: str, value_schema: str) -> DataFr
     return documents.select("*", F.explode(parse_keyed("value", value_schema)).alias(key, "record")).drop("value")
 
 
-def read_map_bundles(spark: SparkSession, folder: str) -> DataFrame:
+def read_map_bundles(spark: SparkSession, folder: str, by: str = "contest") -> DataFrame:
     """Pair the published pages of site results and party shares into a `map_bundles` table."""
-    sites = read_documents(spark, f"{folder}/sites").withColumnRenamed("value", "sites_json")
-    shares = read_documents(spark, f"{folder}/shares").withColumnRenamed("value", "shares_json")
-    bundles = shares.join(sites, ["contest", "page"], "full")
-    return bundles.select(F.xxhash64("contest", "page").alias("bundle_id"), "contest", "sites_json", "shares_json")
+    sites = read_documents(spark, f"{folder}/sites", by).withColumnRenamed("value", "sites_json")
+    shares = read_documents(spark, f"{folder}/shares", by).withColumnRenamed("value", "shares_json")
+    bundles = shares.join(sites, [by, "page"], "full")
+    return bundles.select(F.xxhash64(by, "page").alias("bundle_id"), by, "sites_json", "shares_json")

@@ -69,6 +69,9 @@ class Tables:
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._location(name)}/{name}.parquet")
         return spread(rows, _DOCUMENT_KEYS[name]) if name in _DOCUMENT_KEYS else rows
 
+    def empty(self, name: str) -> DataFrame:
+        return self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the Parquet files that land in it."""
         if name in self._frames:
