@@ -1,9 +1,11 @@
 """Strict reading and explicit writing of JSON text."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ballotgrid.functions.columns import ColumnOrName
+from ballotgrid.functions.columns import ColumnOrName, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -30,6 +32,21 @@ def parse_keyed(text: ColumnOrName, value_schema: str) -> Column:
     return F.coalesce(parse_document(text, f"map<string,{value_schema}>"), one_by_one)
 
 
+def json_member(key: ColumnOrName, text: ColumnOrName) -> Column:
+    """`"key":text`, for a value that is JSON text already."""
+    return F.concat(F.btrim(F.to_json(F.array(key)), F.lit("[]")), F.lit(":"), text)
+
+
+def json_members(fields: Mapping[str, ColumnOrName]) -> Column:
+    """The members of a record as JSON text, without the braces around them."""
+    return F.regexp_replace(json_text(record(fields)), r"^\{|\}\z", "")
+
+
+def json_object(*members: ColumnOrName) -> Column:
+    """An object of members, or arrays of members. Unlike a map, it can hold values of different types."""
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+
+
 def json_text(value: ColumnOrName) -> Column:
     """JSON text in which nulls are written out."""
     return F.to_json(value, {"ignoreNullFields": "false"})

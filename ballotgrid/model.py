@@ -19,9 +19,10 @@ GOVERNOR_SLUGS = ("gobernador-a", "gobernador_a")
 OTHERS = "otros"
 
 RACE = ["round_no", "contest", "dept"]
-SITE = [*RACE, "site"]
-STATION = [*RACE, "station"]
-SCOPE = [*RACE, "scope_level", "scope"]
+# The most selective column comes first, because Spark sorts fastest on a key's first column.
+SITE = ["site", *RACE]
+STATION = ["station", *RACE]
+SCOPE = ["scope", "scope_level", *RACE]
 SNAPSHOT = [*RACE, "published_at", "received_at"]
 
 # Headers of the columns that place a station, in the order by which source files are sorted.

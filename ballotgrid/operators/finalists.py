@@ -9,6 +9,7 @@ from ballotgrid.functions.columns import ColumnOrName, column, record
 from ballotgrid.functions.keys import site_key
 from ballotgrid.functions.numbers import scale_half_even, total, totals
 from ballotgrid.model import FIRST_ROUND, RUNOFF
+from ballotgrid.workspace import lookup_table
 
 
 def configured_finalists(areas: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def _finalist_rows(votes: DataFrame, finalists: DataFrame) -> DataFrame:
 def finalist_votes(votes: DataFrame, finalists: DataFrame, by: Sequence[str]) -> DataFrame:
     """The finalists' votes `a` and `b` per department and unit in which either has a row."""
     summed = [_votes_of("finalist_a").alias("a"), _votes_of("finalist_b").alias("b")]
-    return _finalist_rows(votes, finalists).groupBy("dept", *by).agg(*summed)
+    return _finalist_rows(votes, finalists).groupBy(*by, "dept").agg(*summed)
 
 
 def finalist_votes_by_round(tallies: DataFrame, finalists: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def finalist_votes_by_round(tallies: DataFrame, finalists: DataFrame) -> DataFra
         for round_no in (FIRST_ROUND, RUNOFF)
         for side in "ab"
     ]
-    return _finalist_rows(tallies, finalists).groupBy("dept", site_key().alias("site")).agg(*summed)
+    return _finalist_rows(tallies, finalists).groupBy(site_key().alias("site"), "dept").agg(*summed)
 
 
 def check_finalists(tallies: DataFrame, finalists: DataFrame, round_numbers: Sequence[int]) -> DataFrame:
@@ -77,8 +78,8 @@ def check_finalists(tallies: DataFrame, finalists: DataFrame, round_numbers: Seq
 
 def pair_stations(turnout: DataFrame, tallies: DataFrame, finalists: DataFrame) -> DataFrame:
     """Each station's `reported_valid` beside the finalists' votes `a` and `b`, 0 if missing."""
-    stations = turnout.join(finalists, "dept", "left_semi").groupBy("dept", "station").agg(*totals("reported_valid"))
-    paired = stations.join(finalist_votes(tallies, finalists, ["station"]), ["dept", "station"], "left")
+    stations = turnout.join(finalists, "dept", "left_semi").groupBy("station", "dept").agg(*totals("reported_valid"))
+    paired = stations.join(finalist_votes(tallies, finalists, ["station"]), ["station", "dept"], "left")
     return paired.fillna(0, ["a", "b"])
 
 
@@ -92,7 +93,7 @@ def apportion_votes(paired: DataFrame) -> DataFrame:
     def split(a: Column, b: Column) -> Column:
         return F.when(a + b != 0, record({"part": b, "whole": a + b}))
 
-    departments = paired.groupBy("dept").agg(split(F.sum("a"), F.sum("b")).alias("dept_split"))
+    departments = lookup_table(paired.groupBy("dept").agg(split(F.sum("a"), F.sum("b")).alias("dept_split")))
     chosen = F.coalesce(split(F.col("a"), F.col("b")), "dept_split", split(F.lit(1), F.lit(1)))
     return (
         paired.join(departments, "dept")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ballotgrid.functions.keys import dept_of, municipality_code, province_code, site_key
 from ballotgrid.functions.numbers import is_finite
 from ballotgrid.functions.text import spanish_order
+from ballotgrid.operators.reshape import distinct_first
 
 _CODE_COLUMNS = {"department": "dept", "province": "province", "municipality": "municipality"}
 
@@ -76,8 +77,7 @@ def territories_by_department(territories: DataFrame, areas: DataFrame) -> DataF
 def selector_lists(turnout: DataFrame, areas: DataFrame) -> DataFrame:
     """The municipalities that voted, per round and department, labelled and numbered for display."""
     municipalities = (
-        turnout.select("round_no", "dept", "province_no", "section_no")
-        .distinct()
+        distinct_first(turnout, "round_no", "dept", "province_no", "section_no")
         .groupBy("round_no", "dept", municipality_code().alias("municipality"))
         .agg(F.min(province_code()).alias("province"))
     )

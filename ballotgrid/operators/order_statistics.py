@@ -5,25 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ballotgrid.workspace import lookup_table
+
 _SKETCH_ACCURACY = 10_000
+_LARGE_GROUP = 100_000
 _SALTS = 256
 
 
-def exact_median(rows: DataFrame, by: Sequence[str], value: str, accuracy: int = _SKETCH_ACCURACY) -> DataFrame:
-    """Per group, `row_count` and the exact `median` of a column.
+def large_groups(rows: DataFrame, by: Sequence[str], size: int = _LARGE_GROUP) -> DataFrame:
+    """The groups of more than `size` rows."""
+    return lookup_table(rows.groupBy(*by).count().where(F.col("count") > size).select(*by))
+
+
+def exact_median(rows: DataFrame, by: Sequence[str], value: str, large: DataFrame) -> DataFrame:
+    """Per group, `row_count` and the exact `median` of a column that has no nulls.
 
-    Spark's `median` keeps all distinct values of a group in memory. So a quantile sketch first
-    finds two values that enclose the middle, with a margin of five times its rank error. Moving the
-    values outside onto those two leaves the median as it is, and a thousandth of the distinct values.
+    Spark's `median` keeps all distinct values of a group in memory. So in the `large` groups a quantile
+    sketch first finds two values that enclose the middle, with a margin of five times its rank error.
+    Moving the values outside onto those two leaves the median as it is, and a thousandth of the values.
     """
-    margin = 5 / accuracy
-    enclosing = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
-    # In a smaller group the margin is less than a few rows; there, all values are kept.
-    brackets = rows.groupBy(*by).agg(F.when(F.count(value) > accuracy, enclosing).alias("bracket"))
+    margin = 5 / _SKETCH_ACCURACY
+    enclosing = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY)
+    brackets = rows.join(large, list(by), "left_semi").groupBy(*by).agg(enclosing.alias("bracket"))
     clamped = F.least(F.greatest(value, F.get("bracket", 0)), F.get("bracket", 1))
     return (
-        rows.where(F.col(value).isNotNull())
-        .join(brackets, list(by))
+        rows.join(lookup_table(brackets), list(by), "left")
         .groupBy(*by)
         .agg(F.count("*").alias("row_count"), F.median(clamped).alias("median"))
     )

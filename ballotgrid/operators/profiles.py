@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotgrid.operators.votes import votes_for
+from ballotgrid.workspace import lookup_table
 
 
 def ballot_parties(sites: DataFrame) -> DataFrame:
     """Per `dept`, the sorted `parties` found in the standings of its sites."""
     names = sites.select("dept", F.explode("ranking.party").alias("party")).distinct()
-    return names.groupBy("dept").agg(F.sort_array(F.collect_list("party")).alias("parties"))
+    return lookup_table(names.groupBy("dept").agg(F.sort_array(F.collect_list("party")).alias("parties")))
 
 
 def with_profile(sites: DataFrame, parties: DataFrame) -> DataFrame:

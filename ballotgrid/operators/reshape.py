@@ -11,6 +11,14 @@ from ballotgrid.functions.numbers import whole_number
 from ballotgrid.model import ADMIN_HEADERS
 
 
+def distinct_first(rows: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of some columns, as a cheap step before a minimum or maximum of text.
+
+    Spark finds those by sorting, and would drop a plain `distinct` before them as redundant.
+    """
+    return rows.groupBy(*columns).count().where("count > 0").drop("count")
+
+
 def first_available(candidates: DataFrame, by: Sequence[str], priority: Sequence[ColumnOrName]) -> DataFrame:
     """Each group's row that comes first by `priority`."""
     others = F.struct(*(name for name in candidates.columns if name not in by))

@@ -1,26 +1,23 @@
 """Results per site and per *scope*, the municipality or department in which a contest is won."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotgrid.functions.numbers import round_coord, round_share, totals
-from ballotgrid.model import RESULT_COUNTS, SCOPE, SITE
-from ballotgrid.operators.turnout import site_turnout
-from ballotgrid.operators.votes import placed, roll_up, site_standings, votes_for, with_winner
+from ballotgrid.functions.numbers import round_coord, round_share
+from ballotgrid.model import RESULT_COUNTS, SCOPE, SITE, TURNOUT_COUNTS
+from ballotgrid.operators.turnout import sum_site_turnout
+from ballotgrid.operators.votes import placed, roll_up, votes_for, with_winner
 
 
-def count_sites(turnout: DataFrame, tallies: DataFrame, how: str = "left") -> DataFrame:
+def count_sites(turnout: DataFrame, sites: DataFrame, how: str = "left") -> DataFrame:
     """Each site's turnout beside its standing. Valid votes are the party sum, not the reported figure.
 
-    `how` joins turnout to tallies: `left` keeps the sites with turnout, `inner` those with both and
-    `full` those with either. Missing counts become 0.
+    `how` joins turnout to the standings: `left` keeps the sites with turnout, `inner` those with both
+    and `full` those with either. Missing counts become 0.
     """
-    sites = site_turnout(turnout).join(site_standings(tallies), SITE, how).fillna(0, RESULT_COUNTS)
-    return sites.withColumns(
-        {"ranking": F.coalesce("ranking", F.array()), "valid_rate": round_share("valid_votes", "cast_votes")}
-    )
+    filled = {name: F.expr(f"coalesce({name}, 0)") for name in RESULT_COUNTS}
+    derived = {"ranking": F.coalesce("ranking", F.array()), "valid_rate": round_share("valid_votes", "cast_votes")}
+    return sum_site_turnout(turnout).join(sites, SITE, how).withColumns(filled | derived)
 
 
 def with_scope(sites: DataFrame, contests: DataFrame) -> DataFrame:
@@ -34,17 +31,10 @@ def with_department_scope(sites: DataFrame) -> DataFrame:
     return sites.withColumns({"scope_level": F.lit("department"), "scope": F.col("dept")})
 
 
-def scope_standings(sites: DataFrame) -> DataFrame:
-    return roll_up(sites, SCOPE)
-
-
 def summarize_scopes(sites: DataFrame) -> DataFrame:
     """Per scope: the number of sites, ballot counts, valid rate, ranking and winner."""
-    counts = sites.groupBy(*SCOPE).agg(F.count("*").alias("sites"), *totals(*RESULT_COUNTS))
-    scopes = counts.join(scope_standings(sites).drop("valid_votes"), SCOPE, "left")
-    return with_winner(scopes).withColumns(
-        {"ranking": F.coalesce("ranking", F.array()), "valid_rate": round_share("valid_votes", "cast_votes")}
-    )
+    scopes = roll_up(sites, SCOPE, TURNOUT_COUNTS)
+    return with_winner(scopes).withColumn("valid_rate", round_share("valid_votes", "cast_votes"))
 
 
 def winner_share_at_site(sites: DataFrame, scopes: DataFrame) -> DataFrame:
@@ -64,9 +54,3 @@ def inherit_coordinates(sites: DataFrame, previous: DataFrame) -> DataFrame:
     """Give sites the rounded `x` and `y` that they had in earlier results, or nulls."""
     key = ["contest", "dept", "site"]
     return sites.join(previous.select(*key, round_coord("x").alias("x"), round_coord("y").alias("y")), key, "left")
-
-
-def merge_departments(records: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One record per key; where departments share a key, the last one's replaces the others whole."""
-    fields = [name for name in records.columns if name not in key]
-    return records.groupBy(*key).agg(F.max_by(F.struct(*fields), "dept").alias("kept")).select(*key, "kept.*")

@@ -11,6 +11,7 @@ from ballotgrid.functions.columns import ColumnOrName
 from ballotgrid.functions.keys import municipality_code
 from ballotgrid.functions.numbers import or_zero, total, totals
 from ballotgrid.model import RACE, SNAPSHOT, STATION
+from ballotgrid.operators.reshape import distinct_first
 from ballotgrid.operators.results import with_scope
 from ballotgrid.operators.votes import party_votes, standings, with_winner
 from ballotgrid.workspace import lookup_table
@@ -33,7 +34,7 @@ def unlist_votes(rows: DataFrame, *keep: ColumnOrName) -> DataFrame:
 
 
 def list_snapshots(rows: DataFrame) -> DataFrame:
-    return rows.select(*SNAPSHOT).distinct()
+    return distinct_first(rows, *SNAPSHOT)
 
 
 def newest(snapshots: DataFrame) -> DataFrame:
@@ -61,8 +62,8 @@ def latest_rows(rows: DataFrame) -> DataFrame:
 
 def summarize_snapshots(rows: DataFrame, contests: DataFrame) -> DataFrame:
     """Per snapshot and scope: stations, counts and winner. A site lies in its lowest municipality."""
-    site, scope = [*SNAPSHOT, "locality", "site_no"], [*SNAPSHOT, "scope"]
-    places = rows.select(*site, "province_no", "section_no").distinct()
+    site, scope = ["locality", "site_no", *SNAPSHOT], ["scope", *SNAPSHOT]
+    places = distinct_first(rows, *site, "province_no", "section_no")
     places = with_scope(places.groupBy(*site).agg(F.min(municipality_code()).alias("municipality")), contests)
     placed = rows.join(places, site)
     counts = placed.groupBy(*scope).agg(F.count_distinct("station").alias("stations"), *totals("cast_votes", "registered"))
@@ -87,7 +88,7 @@ def compare_stations(old: DataFrame, new: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     both = side(old, "old").join(side(new, "new"), STATION, "full")
-    return both.select(*STATION, outcome.alias("outcome"), "old_valid", "old_cast", "new_valid", "new_cast")
+    return both.select(*RACE, "station", outcome.alias("outcome"), "old_valid", "old_cast", "new_valid", "new_cast")
 
 
 def change_log(rows: DataFrame) -> DataFrame:

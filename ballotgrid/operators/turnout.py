@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ballotgrid.functions.keys import municipality_code, province_code, site_key
 from ballotgrid.functions.numbers import totals
 from ballotgrid.model import ADMIN_COLUMNS, RACE, SITE, TURNOUT_COUNTS
+from ballotgrid.operators.reshape import distinct_first
 
 
 def _admin_columns_through(name: str) -> list[str]:
@@ -44,7 +45,7 @@ def _first_place() -> list[Column]:
     ]
 
 
-def site_turnout(turnout: DataFrame) -> DataFrame:
+def sum_site_turnout(turnout: DataFrame) -> DataFrame:
     """Per race and site: the summed counts, and the first province, municipality and names.
 
     Stations that agree on the site's description are summed first, by hashing. Only the few
@@ -58,14 +59,14 @@ def site_turnout(turnout: DataFrame) -> DataFrame:
 
 def site_places(turnout: DataFrame) -> DataFrame:
     """Per race and site, only the first `province` and `municipality`; this reads fewer columns."""
-    variants = turnout.select(*RACE, "locality", "site_no", *_admin_columns_through("section_no")).distinct()
+    variants = distinct_first(turnout, *RACE, "locality", "site_no", *_admin_columns_through("section_no"))
     return variants.withColumn("site", site_key()).groupBy(*SITE).agg(*_first_place())
 
 
 def municipality_names(turnout: DataFrame) -> DataFrame:
     """Per race, every municipality that a row has, with its first name."""
-    variants = turnout.select(*RACE, *_admin_columns_through("municipality_name")).distinct()
-    return variants.groupBy(*RACE, municipality_code().alias("municipality")).agg(_first("municipality_name"))
+    variants = distinct_first(turnout, *RACE, *_admin_columns_through("municipality_name"))
+    return variants.groupBy(municipality_code().alias("municipality"), *RACE).agg(_first("municipality_name"))
 
 
 def merge_municipality_names(names: DataFrame, contests: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ballotgrid.functions.numbers import total
 from ballotgrid.model import COUNT_COLUMNS, STATION
+from ballotgrid.operators.ballots import Ballots
 
 # The counts that have to add up; the other two only repeat two of these.
 BALANCED_COUNTS = ["registered", "reported_valid", "blank_votes", "null_votes", "cast_votes"]
@@ -14,11 +15,14 @@ def _any(condition: str) -> Column:
     return F.bool_or(F.expr(condition))
 
 
-def broken_rules(turnout: DataFrame, tallies: DataFrame, check_real_counts: bool = True) -> DataFrame:
+def broken_rules(
+    turnout: DataFrame, tallies: DataFrame, ballots: Ballots | None, check_real_counts: bool = True
+) -> DataFrame:
     """Every station of either table, with the names of the `rules` it breaks as an array.
 
     Each turnout row is tested by itself, and a comparison with a null count breaks nothing. Both
-    tables are reduced to one row per station before they meet, so repeats do not multiply.
+    tables are reduced to one row per station before they meet, so repeats do not multiply. With
+    numbered `ballots`, a station's parties are bits of one number and need no shuffle of their own.
     """
     counts = COUNT_COLUMNS if check_real_counts else BALANCED_COUNTS
     sheets = turnout.groupBy(*STATION).agg(
@@ -31,9 +35,12 @@ def broken_rules(turnout: DataFrame, tallies: DataFrame, check_real_counts: bool
         _any("cast_votes > registered").alias("is_overfull"),
         _any("real_valid <> reported_valid OR real_cast <> cast_votes").alias("is_contradicted"),
     )
+    parties = F.count_distinct("party")
+    if ballots:
+        tallies, parties = ballots.with_slot(tallies), F.expr("bit_count(bit_or(shiftleft(1L, slot)))")
     votes = tallies.groupBy(*STATION).agg(
         F.count("*").alias("cells"),
-        F.count_distinct("party").alias("parties"),
+        parties.alias("parties"),
         total("votes").alias("party_sum"),
         F.min("votes").alias("least_votes"),
     )

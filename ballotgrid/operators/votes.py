@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from ballotgrid.functions.columns import ColumnOrName, column
 from ballotgrid.functions.keys import site_key
-from ballotgrid.functions.numbers import or_zero, round_share, total
+from ballotgrid.functions.numbers import or_zero, round_share, total, totals
 from ballotgrid.functions.shares import sparse_shares
 from ballotgrid.model import RACE, SITE
+from ballotgrid.operators.ballots import Ballots, number_parties
 
 
 def of_round(rows: DataFrame, round_no: int, contest: str | None = None) -> DataFrame:
@@ -28,45 +29,69 @@ def of_contest(rows: DataFrame, contest: str) -> DataFrame:
     return rows.where(F.col("contest") == contest)
 
 
-def party_votes(votes: DataFrame, by: Sequence[ColumnOrName]) -> DataFrame:
-    """Sum votes per unit and party. `on_ballot` tells an empty cell from a count of 0."""
-    return votes.groupBy(*by, "party").agg(
-        F.min("party_ord").alias("party_ord"),
-        total("votes").alias("votes"),
-        F.sum("votes").isNotNull().alias("on_ballot"),
-    )
+def of_listed(rows: DataFrame, contests: DataFrame) -> DataFrame:
+    return rows.join(contests, "contest", "left_semi")
 
 
-def site_votes(tallies: DataFrame) -> DataFrame:
-    """Votes per race, site and party."""
-    summed = party_votes(tallies, [*RACE, "locality", "site_no"])
-    return summed.withColumn("site", site_key()).drop("locality", "site_no")
+def party_votes(votes: DataFrame, by: Sequence[ColumnOrName], *extra: Column) -> DataFrame:
+    """Sum votes per unit and party."""
+    return votes.groupBy(*by, "party").agg(F.expr("min(party_ord) AS party_ord"), *totals("votes"), *extra)
 
 
 def standings(votes: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
     """The standing of each unit, from votes that have one row per unit and party.
 
-    Ties go to the leftmost column, then to the name. Votes without a party are valid but not ranked.
+    Votes without a party are valid but not ranked.
     """
-    entry = F.struct((-F.col("votes")).alias("deficit"), "party_ord", "party", "votes")
-    ranking = F.sort_array(F.collect_list(F.when(F.col("party").isNotNull(), entry)))
+    ranking = F.expr(f"sort_array(collect_list(if(party IS NULL, NULL, {_entry('party', 'party_ord', 'votes')})))")
     return votes.groupBy(*by).agg(total("votes").alias("valid_votes"), ranking.alias("ranking"), *extra)
 
 
-def site_standings(tallies: DataFrame) -> DataFrame:
-    return standings(site_votes(tallies), SITE)
+def tally_standings(tallies: DataFrame, by: Sequence[str], ballots: Ballots | None) -> DataFrame:
+    """The standing of each small unit of a race. A party whose cells are all empty has null votes.
+
+    With numbered `ballots` this takes one shuffle of a row per unit; without, two of a row per party.
+    """
+    if ballots is None:
+        summed = tallies.groupBy(*by, "party").agg(F.expr("min(party_ord) AS party_ord"), F.expr("sum(votes) AS votes"))
+        return standings(summed, by)
+
+    slots = range(ballots.width)
+    sums = [F.expr(f"sum(votes) FILTER (WHERE slot = {slot}) AS votes_{slot}") for slot in slots]
+    ords = [F.expr(f"min(party_ord) FILTER (WHERE slot = {slot}) AS ord_{slot}") for slot in slots]
+    entries = ", ".join(
+        f"if(ord_{slot} IS NULL, NULL, {_entry(f'parties[{slot}]', f'ord_{slot}', f'votes_{slot}')})" for slot in slots
+    )
+    wide = ballots.with_slot(tallies).groupBy(*by).agg(total("votes").alias("valid_votes"), *sums, *ords)
+    ranking = f"sort_array(array_compact(array({entries}))) AS ranking"
+    return wide.join(ballots.races, RACE).selectExpr(*by, "valid_votes", ranking)
+
+
+def site_standings(tallies: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """The standing of every site. `headers` lists each race's parties, where that is cheaper than finding them."""
+    return tally_standings(tallies.withColumn("site", site_key()), SITE, number_parties(headers or tallies))
 
 
-def ranked_votes(units: DataFrame, *keep: ColumnOrName) -> DataFrame:
+def site_totals(tallies: DataFrame) -> DataFrame:
+    """Only the `valid_votes` of every site."""
+    return tallies.groupBy(site_key().alias("site"), *RACE).agg(total("votes").alias("valid_votes"))
+
+
+def ranked_votes(units: DataFrame, *keep: str) -> DataFrame:
     """Standings as long votes again, each with its `party_rank` in the unit."""
-    entries = units.select(*keep, F.posexplode("ranking").alias("position", "entry"))
-    ranked = entries.selectExpr("*", "position + 1 AS party_rank", "entry.party", "entry.party_ord", "entry.votes")
-    return ranked.drop("position", "entry")
+    entries = units.selectExpr(*keep, "posexplode(ranking) AS (position, entry)")
+    return entries.selectExpr(*keep, "position + 1 AS party_rank", "entry.party", "entry.party_ord", "entry.votes")
+
 
+def roll_up(sites: DataFrame, by: Sequence[str], counts: Sequence[str] = ()) -> DataFrame:
+    """The standings of larger areas, from the summed votes of the sites in them.
 
-def roll_up(units: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The standings of larger areas, from the summed votes of the units in them."""
-    return standings(party_votes(ranked_votes(units, *by), by), by)
+    The number of `sites` and their `counts` are summed in the same pass: they travel with each site's first party.
+    """
+    entries = sites.selectExpr(*by, "1 AS sites", *counts, "posexplode_outer(ranking) AS (position, entry)")
+    once = [f"if(position > 0, 0, {name}) AS {name}" for name in ("sites", *counts)]
+    sums = totals("sites", *counts)
+    return standings(party_votes(entries.selectExpr(*by, *once, "entry.*"), by, *sums), by, *sums)
 
 
 def placed(place: int = 1, ranking: ColumnOrName = "ranking") -> Column:
@@ -106,17 +131,21 @@ def unit_shares(sites: DataFrame, scopes: DataFrame) -> DataFrame:
 def party_order_by_share(sites: DataFrame) -> DataFrame:
     """Rank each contest's parties by the sum of their site shares, so that all sites weigh alike.
 
-    Shares are added in fixed point, which gives the same sum in any order. They are compared at
-    fewer decimals than they are added with, so that 1/3 + 2/3 ties with 1/2 + 1/2.
+    Votes at sites of equal size are added before they are divided, and the quotients in fixed point,
+    which gives the same sum in any order. Sums are compared at fewer decimals than they are added
+    with, so that 1/3 + 4/6 ties with 1.
     """
-    share = F.try_divide(F.col("votes").cast("decimal(19,0)"), F.col("valid_votes").cast("decimal(19,0)"))
+    share = "try_divide(cast(votes AS decimal(19, 0)), cast(valid_votes AS decimal(19, 0)))"
     order = Window.partitionBy("contest").orderBy(F.round("share_sum", 10).desc(), "first_seen", "party")
     return (
-        ranked_votes(sites, "contest", "dept", "valid_votes")
-        .groupBy("contest", "dept", "party")
-        .agg(total(share).alias("share_sum"), F.min("party_ord").alias("party_ord"))
-        .groupBy("contest", "party")
-        .agg(F.sum("share_sum").alias("share_sum"), F.min(F.struct("dept", "party_ord")).alias("first_seen"))
+        party_votes(ranked_votes(sites, "contest", "dept", "valid_votes"), ["contest", "dept", "valid_votes"])
+        .groupBy("party", "contest")
+        .agg(total(F.expr(share)).alias("share_sum"), F.expr("min(struct(dept, party_ord)) AS first_seen"))
         .withColumn("party_rank", F.row_number().over(order))
         .select("contest", "party", F.col("share_sum").cast("double"), "party_rank")
     )
+
+
+def _entry(party: str, party_ord: str, votes: str) -> str:
+    """SQL for a member of a ranking. It sorts by most votes, then by the leftmost column, then by name."""
+    return f"struct(-coalesce({votes}, 0) AS deficit, {party_ord} AS party_ord, {party} AS party, {votes} AS votes)"

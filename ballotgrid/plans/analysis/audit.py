@@ -8,8 +8,10 @@ from ballotgrid.functions.keys import municipality_code, site_key
 from ballotgrid.functions.numbers import total, totals
 from ballotgrid.functions.text import normalize_name, slug
 from ballotgrid.model import RACE, STATION
+from ballotgrid.operators.ballots import number_parties
 from ballotgrid.operators.geography import current_points, usable_points
-from ballotgrid.operators.order_statistics import exact_median
+from ballotgrid.operators.order_statistics import exact_median, large_groups
+from ballotgrid.operators.reshape import distinct_first
 from ballotgrid.operators.validation import broken_rules, collapse_copies
 from ballotgrid.sinks.datasets import write_table
 from ballotgrid.sources.tables import Data, Tables
@@ -24,7 +26,8 @@ _MAD_TO_Z = 0.6745
 def station_audit(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """One row for every rule that a station's sheet breaks; stored per race."""
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
-    findings = broken_rules(tables.turnout, tables.tallies).select(*STATION, F.explode("rules").alias("rule"))
+    stations = broken_rules(tables.turnout, tables.tallies, number_parties(tables.tallies))
+    findings = stations.select(*RACE, "station", F.explode("rules").alias("rule"))
     return write_table(findings, f"{out}/{FOLDER}/findings", RACE)
 
 
@@ -32,24 +35,33 @@ def validated_totals(spark: SparkSession, data: Data, out_dir: str | None = None
     """Recount every race from the stations whose sheets add up, beside the raw totals.
 
     Identical rows count as one sheet. Turnout and tallies are stored under `verdict=accepted` or,
-    with the broken rules as `reason`, under `verdict=quarantined`.
+    with the broken rules as `reason`, under `verdict=quarantined`. Most stations pass as they are;
+    only the rows of the others are searched for copies and tested again.
     """
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
+    ballots, accepted = number_parties(tables.tallies), F.col("reason").isNull()
+
+    def faults(turnout: DataFrame, tallies: DataFrame) -> DataFrame:
+        stations = broken_rules(turnout, tallies, ballots, check_real_counts=False)
+        return materialize(stations.where("size(rules) > 0").selectExpr(*STATION, "array_join(rules, ', ') AS reason"))
+
+    suspects = faults(tables.turnout, tables.tallies)
     turnout, tallies = run_together(
         spark,
-        lambda: materialize(collapse_copies(tables.turnout)),
-        lambda: materialize(collapse_copies(tables.tallies)),
+        lambda: materialize(collapse_copies(tables.turnout.join(suspects, STATION, "left_semi"))),
+        lambda: materialize(collapse_copies(tables.tallies.join(suspects, STATION, "left_semi"))),
     )
-    rejected = broken_rules(turnout, tallies, check_real_counts=False).where(F.size("rules") > 0)
-    reasons = lookup_table(rejected.select(*STATION, F.array_join("rules", ", ").alias("reason")))
-    accepted = F.col("reason").isNull()
+    rejected = faults(turnout, tallies)
 
-    def store(rows: DataFrame, name: str) -> DataFrame:
-        verdict = F.when(accepted, "accepted").otherwise("quarantined")
-        judged = rows.join(reasons, STATION, "left").withColumn("verdict", verdict)
+    def store(rows: DataFrame, retested: DataFrame, name: str) -> DataFrame:
+        passed = rows.join(suspects, STATION, "left_anti").withColumn("copies", F.lit(1))
+        judged = passed.unionByName(retested.join(rejected, STATION, "left"), allowMissingColumns=True)
+        judged = judged.withColumn("verdict", F.when(accepted, "accepted").otherwise("quarantined"))
         return write_table(judged, f"{out}/{FOLDER}/validated_{name}", ["verdict"], rebalance=False)
 
-    _, votes = run_together(spark, lambda: store(turnout, "turnout"), lambda: store(tallies, "tallies"))
+    _, votes = run_together(
+        spark, lambda: store(tables.turnout, turnout, "turnout"), lambda: store(tables.tallies, tallies, "tallies")
+    )
     # An accepted station has one row per party, so only the rejected ones need a distinct count.
     return votes.groupBy(*RACE, "party").agg(
         total(F.col("votes") * F.col("copies")).alias("raw_votes"),
@@ -65,7 +77,7 @@ def station_outliers(spark: SparkSession, data: Data, threshold: float = 3.5, mi
     The score is the modified z-score of Iglewicz and Hoaglin, which uses medians so that the
     outliers themselves do not move the yardstick.
     """
-    group = [*RACE, "municipality"]
+    group = ["municipality", *RACE]
     stations = materialize(
         Tables.of(spark, data)
         .turnout.groupBy(*RACE, municipality_code().alias("municipality"), "station")
@@ -73,21 +85,23 @@ def station_outliers(spark: SparkSession, data: Data, threshold: float = 3.5, mi
         .where("registered > 0")
         .selectExpr(*group, "station", "cast_votes / registered AS turnout_rate")
     )
-    medians = exact_median(stations, group, "turnout_rate").where(F.col("row_count") >= min_stations)
+    large = large_groups(stations, group)
+    medians = exact_median(stations, group, "turnout_rate", large).where(F.col("row_count") >= min_stations)
     centred = stations.join(lookup_table(medians.selectExpr(*group, "median AS median_rate")), group)
     offset = F.col("turnout_rate") - F.col("median_rate")
-    spreads = exact_median(centred.withColumn("distance", F.abs(offset)), group, "distance")
+    spreads = exact_median(centred.withColumn("distance", F.abs(offset)), group, "distance", large)
     return (
-        centred.join(spreads.selectExpr(*group, "median AS spread"), group)
+        centred.join(lookup_table(spreads.selectExpr(*group, "median AS spread")), group)
         .withColumn("score", F.try_divide(_MAD_TO_Z * offset, "spread"))
         .where(F.abs("score") > threshold)
+        .select(*RACE, "municipality", "station", "turnout_rate", "median_rate", "spread", "score")
     )
 
 
 def geocode_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """How many sites, votes and voters each race loses on the way to the map, and why."""
     tables = Tables.of(spark, data)
-    site = [*RACE, "locality", "site_no"]
+    site = ["locality", "site_no", *RACE]
     turnout = tables.turnout.groupBy(*site).agg(*totals("registered"), F.count("site_name").alias("names"))
     tallies = tables.tallies.groupBy(*site).agg(total("votes").alias("valid_votes"))
     status = (
@@ -114,7 +128,7 @@ def geography_conflicts(spark: SparkSession, data: Data) -> DataFrame:
     def distinct(name: str, *values: ColumnOrName) -> Column:
         return F.count_distinct(*values).cast("int").alias(name)
 
-    variants = tables.turnout.select("locality", "site_no", "dept", "province_no", "section_no", "site_name").distinct()
+    variants = distinct_first(tables.turnout, "locality", "site_no", "dept", "province_no", "section_no", "site_name")
     keys = variants.groupBy(site_key().alias("site")).agg(
         distinct("departments", "dept"),
         distinct("municipalities", municipality_code()),

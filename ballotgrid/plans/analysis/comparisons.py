@@ -9,11 +9,12 @@ from ballotgrid.model import COUNCIL, FIRST_ROUND, GOVERNOR, MAYOR, RACE, RUNOFF
 from ballotgrid.operators.calibration import calibrate_odds
 from ballotgrid.operators.finalists import configured_finalists, finalist_votes_by_round, two_way_share
 from ballotgrid.operators.results import with_scope
-from ballotgrid.operators.turnout import site_places, site_turnout
+from ballotgrid.operators.turnout import site_places, sum_site_turnout
 from ballotgrid.operators.votes import of_contest, of_round, placed, ranked_votes, site_standings, standings
 from ballotgrid.sources.tables import Data, Tables
+from ballotgrid.workspace import lookup_table, materialize
 
-_SITE = ["dept", "site"]
+_SITE = ["site", "dept"]
 _MUNICIPALITY = ["dept", "municipality"]
 
 
@@ -22,7 +23,7 @@ def scope_margins(spark: SparkSession, data: Data) -> DataFrame:
     tables = Tables.of(spark, data)
     sites = with_scope(site_standings(tables.tallies).join(site_places(tables.turnout), SITE), tables.contests)
     parties = (
-        ranked_votes(sites, *SCOPE, placed()["votes"].alias("most_votes"))
+        ranked_votes(sites.withColumn("most_votes", placed()["votes"]), *SCOPE, "most_votes")
         .groupBy(*SCOPE, "party")
         .agg(
             F.min("party_ord").alias("party_ord"),
@@ -74,7 +75,7 @@ def split_ticket(spark: SparkSession, data: Data) -> DataFrame:
         "counts_site": F.col("party") == F.min("party").over(site),
     }
     return (
-        tallies.groupBy("dept", site_key().alias("site"), "party")
+        tallies.groupBy(site_key().alias("site"), "dept", "party")
         .agg(*pivoted("mayor"), *pivoted("council"))
         .withColumns(about_site)
         .where("voted_in_both")
@@ -101,7 +102,7 @@ def runoff_swing(spark: SparkSession, data: Data) -> DataFrame:
     tables = Tables.of(spark, data)
 
     def turnout(round_no: int, *columns: str) -> DataFrame:
-        sites = site_turnout(of_round(tables.turnout, round_no, GOVERNOR))
+        sites = sum_site_turnout(of_round(tables.turnout, round_no, GOVERNOR))
         return sites.selectExpr(*_SITE, *columns, f"cast_votes AS cast_{round_no}", f"registered AS registered_{round_no}")
 
     share_1, share_2 = two_way_share(F.sum("a_1"), F.sum("b_1")), two_way_share(F.sum("a_2"), F.sum("b_2"))
@@ -125,7 +126,7 @@ def runoff_swing(spark: SparkSession, data: Data) -> DataFrame:
 
 def projection_error(spark: SparkSession, data: Data) -> DataFrame:
     """Per department, how far the proportional projection was from the real runoff, site by site."""
-    sites = _finalist_sites(Tables.of(spark, data))
+    sites = materialize(_finalist_sites(Tables.of(spark, data)))
     departments = sites.groupBy("dept").agg(two_way_share(F.sum("a_1"), F.sum("b_1")).alias("dept_share"))
     projected = F.coalesce(two_way_share("a_1", "b_1"), "dept_share", F.lit(0.5))
     actual, weight = two_way_share("a_2", "b_2"), F.col("a_2") + F.col("b_2")
@@ -135,7 +136,7 @@ def projection_error(spark: SparkSession, data: Data) -> DataFrame:
 
     return (
         sites.where(weight > 0)
-        .join(departments, "dept")
+        .join(lookup_table(departments), "dept")
         .groupBy("dept")
         .agg(
             F.count("*").alias("sites"),

@@ -17,7 +17,7 @@ from ballotgrid.workspace import materialize, output_folder
 
 FOLDER = "models"
 
-_SITE = ["dept", "site"]
+_SITE = ["site", "dept"]
 
 
 def vote_transfer_model(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
@@ -55,7 +55,7 @@ def runoff_forecast(spark: SparkSession, data: Data, out_dir: str | None = None)
     model = write_table(fits, f"{out}/{FOLDER}/runoff_forecast")
     share = F.least(F.greatest(predict(), F.lit(0.0)), F.lit(1.0))
     unreported = with_profile(sites.where(F.col("target").isNull()), model)
-    return unreported.select(*_SITE, "training_sites", share.alias("predicted_share"))
+    return unreported.select("dept", "site", "training_sites", share.alias("predicted_share"))
 
 
 def site_profile_clusters(spark: SparkSession, data: Data, out_dir: str | None = None, groups: int = 5) -> DataFrame:
@@ -66,7 +66,7 @@ def site_profile_clusters(spark: SparkSession, data: Data, out_dir: str | None =
     assigned, centres = cluster_profiles(profiles, groups)
     by_party = per_party(centres.join(parties, "dept"), "centre", "share")
     write_table(by_party, f"{output_folder(spark, out_dir)}/{FOLDER}/cluster_centres")
-    return assigned.select(*_SITE, "valid_votes", "cluster_no", "distance")
+    return assigned.select("dept", "site", "valid_votes", "cluster_no", "distance")
 
 
 def _first_round_sites(tables: Tables) -> DataFrame:

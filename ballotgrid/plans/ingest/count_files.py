@@ -11,7 +11,7 @@ from ballotgrid.model import ADMIN_COLUMNS, COUNT_COLUMNS, FIRST_ROUND, GOVERNOR
 from ballotgrid.operators.geography import department_slugs
 from ballotgrid.operators.reshape import first_available, for_each
 from ballotgrid.operators.results import count_sites, summarize_scopes, with_scope
-from ballotgrid.operators.votes import of_round, party_votes, ranked_votes, standings
+from ballotgrid.operators.votes import of_round, party_votes, ranked_votes, site_standings, standings
 from ballotgrid.sinks.contest_csv import party_columns, read_votes_csv, write_turnout_csv, write_votes_csv
 from ballotgrid.sinks.datasets import write_lines, write_table
 from ballotgrid.sinks.timestamps import write_timestamps
@@ -29,7 +29,7 @@ from ballotgrid.sources.count_files import (
     list_folders,
 )
 from ballotgrid.sources.tables import Data, Tables
-from ballotgrid.workspace import lookup_table, materialize, output_folder, run_together
+from ballotgrid.workspace import lookup_table, output_folder, run_together
 
 FOLDER = "count_files"
 EXPORT_FOLDER = "export"
@@ -87,8 +87,8 @@ def results_from_csv_folders(spark: SparkSession, data: Data, out_dir: str | Non
     files = CountFiles(tables.file_lines, files_in(folders), RACE)
 
     def summarize() -> DataFrame:
-        sites = with_scope(count_sites(files.turnout(), files.tallies()), tables.contests)
-        summaries = summarize_scopes(materialize(sites.drop("municipality_name", "site_name"))).select(
+        sites = count_sites(files.turnout(), site_standings(files.tallies(), files.party_columns()))
+        summaries = summarize_scopes(with_scope(sites, tables.contests)).select(
             "contest", "dept", "scope", "sites", "valid_votes", "cast_votes", "registered", "winner", "winner_share"
         )
         return write_table(summaries, f"{out}/summaries")
@@ -136,7 +136,7 @@ def runoff_from_csv_folders(spark: SparkSession, data: Data, out_dir: str | None
 def round_freshness(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Publish how fresh each department's count is; a round is as fresh as its latest department."""
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
-    times = materialize(
+    times = lookup_table(
         _department_files(tables)
         .where((F.col("depth") == 1) & (F.col("file_name") == TIMESTAMP_FILES[0]))
         .groupBy("round_no", "dept")
@@ -154,18 +154,19 @@ def runoff_freshness(spark: SparkSession, data: Data, out_dir: str | None = None
     The department's own files come before the round's; the first that is not blank wins.
     """
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
-    files = materialize(of_round(list_count_files(tables.file_lines), RUNOFF))
+    files = lookup_table(of_round(list_count_files(tables.file_lines), RUNOFF))
     directories = files.join(department_slugs(tables.areas), "dept_slug").select("batch", "dept", "dept_slug").distinct()
 
     by_name = F.array_position(F.lit(TIMESTAMP_FILES), F.col("file_name"))
     stamps = files.where((F.col("depth") <= 1) & (by_name > 0)).select(
         "batch",
-        F.col("dept_slug").alias("owner"),
+        F.expr("coalesce(dept_slug, '') AS owner"),
         (by_name + (1 - F.col("depth")) * len(TIMESTAMP_FILES)).cast("int").alias("priority"),
         strip_space("first_line").alias("stamp_text"),
     )
-    candidates = directories.join(stamps, "batch").where("stamp_text <> '' AND coalesce(owner, dept_slug) = dept_slug")
-    chosen = first_available(candidates.select("batch", "dept", "priority", "stamp_text"), ["batch", "dept"], ["priority"])
+    owners = directories.selectExpr("batch", "dept", "explode(array(dept_slug, '')) AS owner")
+    candidates = owners.join(stamps.where("stamp_text <> ''"), ["batch", "owner"]).drop("owner")
+    chosen = first_available(candidates, ["batch", "dept"], ["priority"])
 
     write_lines(chosen.withColumnRenamed("stamp_text", "value"), f"{out}/{FOLDER}/runoff/timestamps", ["batch", "dept"])
     result = directories.drop("dept_slug").join(chosen, ["batch", "dept"], "left").fillna({"stamp_text": ""})

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from ballotgrid.operators.geography import current_points, territories_by_department
 from ballotgrid.sinks.datasets import write_table
 from ballotgrid.sinks.store import Store
-from ballotgrid.sources.geojson import FEATURE_SCHEMA, PAGE, as_site_points, latest_site_points, read_features, shape_measures
+from ballotgrid.sources.geojson import (
+    FEATURE_SCHEMA,
+    PAGE,
+    as_site_points,
+    latest_site_points,
+    read_features,
+    shape_measures,
+)
 from ballotgrid.sources.tables import Data, Tables
 from ballotgrid.sources.topojson import FEATURE, decode_rings, read_territories, topologies
 from ballotgrid.workspace import materialize, output_folder, run_together

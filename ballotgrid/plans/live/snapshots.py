@@ -31,7 +31,8 @@ def latest_snapshot(spark: SparkSession, data: Data, out_dir: str | None = None)
     rows = latest_rows(Tables.of(spark, data).live_counts)
     stored = write_table(rows, f"{output_folder(spark, out_dir)}/{FOLDER}/current_count", RACE, keep_others=True)
     return stored.select(
-        *STATION,
+        *RACE,
+        "station",
         "published_at",
         "received_at",
         site_key().alias("site"),
@@ -50,7 +51,7 @@ def snapshot_merge(spark: SparkSession, data: Data, out_dir: str | None = None)
     """
     live = Tables.of(spark, data).live_counts
     store = Store(spark, f"{output_folder(spark, out_dir)}/{FOLDER}/stations", RACE)
-    snapshots = materialize(list_snapshots(live))
+    snapshots = lookup_table(list_snapshots(live))
 
     def figures(chosen: DataFrame) -> DataFrame:
         return station_figures(live.join(chosen, SNAPSHOT, "left_semi"))
@@ -95,13 +96,17 @@ def live_versus_final(spark: SparkSession, data: Data) -> DataFrame:
     """Every station and party whose votes in the last provisional count differ from the stored count."""
     tables = Tables.of(spark, data)
     key = [*STATION, "party"]
-    live = materialize(unlist_votes(latest_rows(tables.live_counts), *STATION).groupBy(*key).agg(*totals("votes")))
-    final = tables.tallies.groupBy(*key).agg(*totals("votes")).join(live, STATION, "left_semi")
+    latest = materialize(latest_rows(tables.live_counts).select(*STATION, "party_votes"))
+    live = unlist_votes(latest, *STATION).selectExpr(*key, "votes AS live_votes")
+    final = tables.tallies.join(latest, STATION, "left_semi").selectExpr(*key, "votes AS final_votes", "1 AS stored_rows")
 
-    both = live.withColumnRenamed("votes", "live_votes").join(final.withColumnRenamed("votes", "final_votes"), key, "full")
+    # The row of a whole station, without a party, stays to tell whether the stored count has the station.
     return (
-        both.withColumn("is_stored", F.count("final_votes").over(Window.partitionBy(*STATION)) > 0)
-        .fillna(0, ["live_votes", "final_votes"])
-        .where("is_stored AND party IS NOT NULL AND live_votes <> final_votes")
-        .selectExpr(*key, "live_votes", "final_votes", "final_votes - live_votes AS difference")
+        live.unionByName(final, allowMissingColumns=True)
+        .groupingSets([key, STATION], *key)
+        .agg(*totals("live_votes", "final_votes", "stored_rows"))
+        .where("party IS NULL OR live_votes <> final_votes")
+        .withColumn("stored_rows", F.max("stored_rows").over(Window.partitionBy(*STATION)))
+        .where("party IS NOT NULL AND stored_rows > 0")
+        .selectExpr(*RACE, "station", "party", "live_votes", "final_votes", "final_votes - live_votes AS difference")
     )

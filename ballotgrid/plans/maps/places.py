@@ -11,10 +11,10 @@ from ballotgrid.operators.frames import bounds, hull_centroid
 from ballotgrid.operators.geography import current_points, selector_lists
 from ballotgrid.operators.regions import label_regions
 from ballotgrid.operators.turnout import site_places
-from ballotgrid.operators.votes import of_round, party_votes, site_votes, standings, with_winner
+from ballotgrid.operators.votes import of_listed, of_round, roll_up, site_standings, with_winner
 from ballotgrid.sources.tables import Data, Tables
 from ballotgrid.sources.topojson import TERRITORY_DOCUMENT, arc_uses, decode_rings, list_geometries, topologies
-from ballotgrid.workspace import lookup_table, materialize
+from ballotgrid.workspace import lookup_table
 
 
 def map_frames(spark: SparkSession, data: Data) -> DataFrame:
@@ -51,10 +51,10 @@ def winner_regions(spark: SparkSession, data: Data) -> DataFrame:
     """The connected blocks of neighbouring municipalities that one party carried in a first-round contest."""
     tables = Tables.of(spark, data)
     unit = ["contest", "municipality"]
-    tallies = of_round(tables.tallies, FIRST_ROUND).join(tables.contests, "contest", "left_semi")
-    votes = party_votes(site_votes(tallies).join(site_places(of_round(tables.turnout, FIRST_ROUND)), SITE), unit)
-    won = with_winner(standings(votes, unit)).where(F.col("winner").isNotNull())
-    won = materialize(won.select(*unit, normalize_name("winner").alias("winner"), "winner_votes"))
+    tallies = of_listed(of_round(tables.tallies, FIRST_ROUND), tables.contests)
+    sites = site_standings(tallies).join(site_places(of_round(tables.turnout, FIRST_ROUND)), SITE)
+    won = with_winner(roll_up(sites, unit)).where(F.col("winner").isNotNull())
+    won = lookup_table(won.select(*unit, normalize_name("winner").alias("winner"), "winner_votes"))
 
     borders = arc_uses(list_geometries(topologies(tables.base_docs, TERRITORY_DOCUMENT)))
     region = Window.partitionBy("contest", "region_code")

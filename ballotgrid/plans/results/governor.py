@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ballotgrid.functions.columns import record
 from ballotgrid.functions.numbers import ratio, round_coord
-from ballotgrid.model import FIRST_ROUND, GOVERNOR, RACE
+from ballotgrid.model import FIRST_ROUND, GOVERNOR, RACE, SITE
 from ballotgrid.operators.compaction import (
     TOP_PARTIES,
     compact_parties,
@@ -22,12 +22,12 @@ from ballotgrid.operators.frames import hull_centroid
 from ballotgrid.operators.geography import current_points, label_geography
 from ballotgrid.operators.labels import label_parties
 from ballotgrid.operators.results import count_sites
-from ballotgrid.operators.votes import of_round, roll_up, site_standings, with_winner
+from ballotgrid.operators.votes import of_round, party_votes, roll_up, site_standings, standings, with_winner
 from ballotgrid.sinks.datasets import write_lines, write_table
 from ballotgrid.sinks.documents import PAGE_SIZE, page_counts, paginate, to_keyed_json, write_documents
 from ballotgrid.sinks.geojson import point, to_feature
 from ballotgrid.sources.tables import Data, Tables
-from ballotgrid.workspace import materialize, output_folder, run_together
+from ballotgrid.workspace import lookup_table, materialize, output_folder, run_together
 
 FOLDER = "governor_view"
 
@@ -68,10 +68,10 @@ def governor_site_view(
     """
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
     sites = materialize(_mapped_sites(tables))
-    departments = materialize(top_parties(roll_up(sites, RACE), top))
+    departments = lookup_table(top_parties(roll_up(sites, RACE), top))
     view = _rounded(compact_parties(sites, departments))
 
-    pages = paginate(view, "site", page_counts(sites, ["dept"], page_size))
+    pages = paginate(view, "site", page_counts(departments, ["dept"], page_size))
     shards = to_keyed_json(pages, "site", record(_SHARD_FIELDS | {"resultados": slot_map()}), ["dept", "page"])
     _, manifest = run_together(
         spark,
@@ -143,12 +143,14 @@ def compacted_winners(spark: SparkSession, data: Data, top: Mapping[str, int] =
 def _mapped_sites(tables: Tables) -> DataFrame:
     """The sites with turnout, tallies and a point, each with its own winner among all parties."""
     turnout, tallies = (of_round(rows, FIRST_ROUND, GOVERNOR) for rows in (tables.turnout, tables.tallies))
-    return with_winner(count_sites(turnout, tallies, "inner").join(current_points(tables.site_points), "site"))
+    sites = count_sites(turnout, site_standings(tallies), "inner").join(current_points(tables.site_points), "site")
+    return with_winner(sites).select(*SITE, "valid_votes", "ranking", *_SHARD_FIELDS.values())
 
 
 def _compacted_sites(tables: Tables, top: Mapping[str, int]) -> DataFrame:
-    sites = site_standings(of_round(tables.tallies, FIRST_ROUND, GOVERNOR))
-    return compact_parties(sites, top_parties(roll_up(sites, RACE), top))
+    tallies = of_round(tables.tallies, FIRST_ROUND, GOVERNOR)
+    votes = lookup_table(party_votes(tallies, RACE))
+    return compact_parties(site_standings(tallies, votes), top_parties(standings(votes, RACE), top))
 
 
 def _legend(tables: Tables, units: DataFrame, key: list[str]) -> DataFrame:
@@ -163,7 +165,7 @@ def _rounded(sites: DataFrame) -> DataFrame:
 
 def _manifest(tables: Tables, sites: DataFrame, departments: DataFrame) -> DataFrame:
     entries = with_winner(with_slots(departments)).join(hull_centroid(sites, ["dept"]), "dept")
-    return materialize(label_geography(entries, tables.areas, "department"))
+    return lookup_table(label_geography(entries, tables.areas, "department"))
 
 
 def _publish_manifest(manifest: DataFrame, out: str) -> None:

@@ -8,27 +8,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotgrid.files import SharedPath
-from ballotgrid.model import FIRST_ROUND, GOVERNOR, RESULT_COUNTS, RUNOFF
+from ballotgrid.model import FIRST_ROUND, GOVERNOR, RESULT_COUNTS, RUNOFF, SCOPE, SITE
 from ballotgrid.operators.finalists import apportion_votes, check_finalists, configured_finalists, pair_stations
 from ballotgrid.operators.geography import current_points, label_geography
 from ballotgrid.operators.results import (
     count_sites,
     inherit_coordinates,
     mappable_sites,
-    scope_standings,
     summarize_scopes,
     winner_share_at_site,
     with_department_scope,
 )
-from ballotgrid.operators.turnout import municipality_names
-from ballotgrid.operators.votes import of_round, ranked_votes, site_standings, unit_shares
+from ballotgrid.operators.turnout import municipality_names, site_places, sum_site_turnout
+from ballotgrid.operators.votes import (
+    of_contest,
+    of_round,
+    ranked_votes,
+    roll_up,
+    site_standings,
+    site_totals,
+    unit_shares,
+)
 from ballotgrid.plans.results.first_round import SITE_RESULT_COLUMNS, SITE_RESULTS
 from ballotgrid.sinks.datasets import write_table
 from ballotgrid.sinks.documents import PAGE_SIZE, page_counts, write_documents
 from ballotgrid.sinks.results import department_document, municipality_document, share_documents, site_documents
 from ballotgrid.sources.published import read_map_bundles
 from ballotgrid.sources.tables import Data, Tables
-from ballotgrid.workspace import materialize, output_folder, run_together
+from ballotgrid.workspace import lookup_table, materialize, output_folder, run_together
 
 FOLDER = "runoff"
 PROJECTION_FOLDER = "projection"
@@ -47,12 +54,11 @@ def runoff_site_results(
     sites, previous = run_together(
         spark, lambda: materialize(_runoff_sites(tables)), lambda: _first_round_sites(tables, out)
     )
-    results = inherit_coordinates(winner_share_at_site(sites, scope_standings(sites)), previous)
-    results = materialize(results.select(*SITE_RESULT_COLUMNS))
+    scopes = lookup_table(roll_up(sites, SCOPE))
+    results = inherit_coordinates(winner_share_at_site(sites, scopes), previous).select(*SITE_RESULT_COLUMNS)
 
-    documents = site_documents(results, "dept", page_counts(results, ["dept"], page_size))
-    parties = sites.groupBy("dept").agg(F.max(F.size("ranking")).alias("parties"))
-    problems = parties.where("parties = 0").select("dept", F.lit("no_party_columns").alias("reason"))
+    documents = site_documents(results, "dept", page_counts(scopes, ["dept"], page_size))
+    problems = scopes.where("size(ranking) = 0").selectExpr("dept", "'no_party_columns' AS reason")
     run_together(
         spark,
         lambda: write_documents(documents, f"{out}/{FOLDER}/sites"),
@@ -64,19 +70,21 @@ def runoff_site_results(
 def runoff_summary(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Each department's runoff winner and ballot counts; publishes them with the list of municipalities."""
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
-    sites = materialize(_runoff_sites(tables))
-    municipalities = sites.groupBy("dept").agg(F.count_distinct("municipality").alias("municipalities"))
-    summaries = summarize_scopes(sites).fillna({"winner_share": 0.0}).join(municipalities, "dept")
-    summaries = materialize(label_geography(summaries, tables.areas, "department"))
+    turnout = of_round(tables.turnout, RUNOFF, GOVERNOR)
+    places = site_places(turnout).groupBy("dept").agg(F.count_distinct("municipality").alias("municipalities"))
+    summaries = summarize_scopes(_runoff_sites(tables)).join(places, "dept", "left")
+    summaries = summaries.fillna(0, ["winner_share", "municipalities"])
+    summaries = lookup_table(label_geography(summaries, tables.areas, "department"))
 
-    names = municipality_names(of_round(tables.turnout, RUNOFF, GOVERNOR))
-    directory = label_geography(names, tables.areas, "department")
+    directory = label_geography(municipality_names(turnout), tables.areas, "department")
     run_together(
         spark,
         lambda: write_documents(department_document(summaries), f"{out}/{FOLDER}/departments"),
         lambda: write_documents(municipality_document(summaries, directory), f"{out}/{FOLDER}/municipalities"),
     )
-    return summaries.select("dept", "dept_name", "winner", "winner_share", *RESULT_COUNTS, "valid_rate", "municipalities")
+    return summaries.select(
+        "dept", "dept_name", "winner", "winner_share", *RESULT_COUNTS, "valid_rate", "municipalities"
+    )
 
 
 def runoff_party_shares(
@@ -88,10 +96,10 @@ def runoff_party_shares(
     """
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
     sites = materialize(with_department_scope(site_standings(of_round(tables.tallies, RUNOFF, GOVERNOR))))
-    scopes = materialize(scope_standings(sites))
+    scopes = lookup_table(roll_up(sites, SCOPE))
     order = ranked_votes(scopes, "dept").select("dept", "party", "party_rank")
 
-    documents = share_documents(sites, scopes, order, "dept", page_counts(sites, ["dept"], page_size))
+    documents = share_documents(sites, scopes, order, "dept", page_counts(scopes, ["dept"], page_size))
     write_documents(documents, f"{out}/{FOLDER}/shares")
     shares = unit_shares(sites, scopes).join(order, ["dept", "party"])
     return shares.select("dept", "unit_level", "unit_code", "party", "votes", "share", "party_rank")
@@ -100,7 +108,7 @@ def runoff_party_shares(
 def finalist_check(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each configured finalist is in its department's governor tallies, in either round."""
     tables = Tables.of(spark, data)
-    tallies = tables.tallies.where(F.col("contest") == GOVERNOR)
+    tallies = of_contest(tables.tallies, GOVERNOR)
     return check_finalists(tallies, configured_finalists(tables.areas), [FIRST_ROUND, RUNOFF])
 
 
@@ -138,7 +146,7 @@ def published_bundles(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _runoff_sites(tables: Tables) -> DataFrame:
     turnout, tallies = (of_round(rows, RUNOFF, GOVERNOR) for rows in (tables.turnout, tables.tallies))
-    return with_department_scope(count_sites(turnout, tallies, "full"))
+    return with_department_scope(count_sites(turnout, site_standings(tallies), "full"))
 
 
 def _first_round_sites(tables: Tables, out: str) -> DataFrame:
@@ -147,5 +155,5 @@ def _first_round_sites(tables: Tables, out: str) -> DataFrame:
     if SharedPath(tables.spark, f"{path}/_SUCCESS").exists():
         return tables.spark.read.schema("contest string, dept string, site string, x double, y double").parquet(path)
     turnout, tallies = (of_round(rows, FIRST_ROUND, GOVERNOR) for rows in (tables.turnout, tables.tallies))
-    mapped = mappable_sites(count_sites(turnout, tallies), current_points(tables.site_points))
+    mapped = mappable_sites(sum_site_turnout(turnout).join(site_totals(tallies), SITE), current_points(tables.site_points))
     return materialize(mapped.select("contest", "dept", "site", "x", "y"))

@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotgrid.functions.keys import area_levels, site_key
-from ballotgrid.functions.numbers import round_share
+from ballotgrid.functions.numbers import or_zero, round_share
 from ballotgrid.functions.text import normalize_name
 from ballotgrid.model import FIRST_ROUND, RACE, RESULT_COUNTS, SITE
-from ballotgrid.operators.results import count_sites
-from ballotgrid.operators.turnout import site_places
-from ballotgrid.operators.votes import party_votes, placed, site_standings, site_votes, with_valid_votes, with_winner
+from ballotgrid.operators.turnout import site_places, sum_site_turnout
+from ballotgrid.operators.votes import (
+    party_votes,
+    placed,
+    ranked_votes,
+    site_standings,
+    site_totals,
+    with_valid_votes,
+    with_winner,
+)
 from ballotgrid.sources.tables import Data, Tables
 
 COUNTRY_CODE = "0"
@@ -20,28 +27,30 @@ def site_party_votes(spark: SparkSession, data: Data) -> DataFrame:
 
     At a site without valid votes the share is null in the first round and 0 afterwards.
     """
-    votes = with_valid_votes(site_votes(Tables.of(spark, data).tallies), SITE)
+    votes = ranked_votes(site_standings(Tables.of(spark, data).tallies), *SITE, "valid_votes")
+    votes = votes.withColumns({"on_ballot": F.col("votes").isNotNull(), "votes": or_zero("votes")})
     undefined = F.when(F.col("round_no") != FIRST_ROUND, 0.0)
     share = F.coalesce(round_share("votes", "valid_votes", on_zero=None), undefined)
-    return votes.select(*SITE, "party", "party_ord", "votes", "valid_votes", "on_ballot", share.alias("share"))
+    return votes.select(*RACE, "site", "party", "party_ord", "votes", "valid_votes", "on_ballot", share.alias("share"))
 
 
 def site_turnout(spark: SparkSession, data: Data) -> DataFrame:
     """Turnout per site, with the party sum beside the reported valid votes, and the ballot rates."""
     tables = Tables.of(spark, data)
-    stations = tables.turnout.groupBy(*RACE, site_key().alias("site")).agg(
+    stations = tables.turnout.groupBy(site_key().alias("site"), *RACE).agg(
         F.count_distinct("station").alias("stations")
     )
-    sites = count_sites(tables.turnout, tables.tallies).join(stations, SITE)
-    return sites.select(
-        *SITE,
+    sites = sum_site_turnout(tables.turnout).join(stations, SITE).join(site_totals(tables.tallies), SITE, "left")
+    return sites.fillna({"valid_votes": 0}).select(
+        *RACE,
+        "site",
         "municipality",
         "municipality_name",
         "site_name",
         "stations",
         "reported_valid",
         *RESULT_COUNTS,
-        "valid_rate",
+        round_share("valid_votes", "cast_votes").alias("valid_rate"),
         round_share("blank_votes", "cast_votes").alias("blank_rate"),
         round_share("null_votes", "cast_votes").alias("null_rate"),
     )
@@ -51,14 +60,15 @@ def site_winners(spark: SparkSession, data: Data) -> DataFrame:
     """Each site's own winner among all parties, and whether another party had as many votes."""
     sites = with_winner(site_standings(Tables.of(spark, data).tallies))
     is_tie = F.coalesce(placed(2)["votes"] == F.col("winner_votes"), F.lit(False))
-    return sites.select(*SITE, "valid_votes", "winner", "winner_votes", "winner_share", is_tie.alias("is_tie"))
+    return sites.select(*RACE, "site", "valid_votes", "winner", "winner_votes", "winner_share", is_tie.alias("is_tie"))
 
 
 def level_totals(spark: SparkSession, data: Data) -> DataFrame:
     """Exact votes and shares per normalised party, at every level from municipality to country."""
     tables = Tables.of(spark, data)
-    votes = site_votes(tables.tallies).join(site_places(tables.turnout), SITE)
-    municipal = party_votes(votes, [*RACE, "province", "municipality"]).withColumn("party", normalize_name("party"))
+    sites = site_standings(tables.tallies).join(site_places(tables.turnout), SITE)
+    place = [*RACE, "province", "municipality"]
+    municipal = party_votes(ranked_votes(sites, *place), place).withColumn("party", normalize_name("party"))
     levels = area_levels(
         municipality="municipality", province="province", department="dept", country=F.lit(COUNTRY_CODE)
     )

@@ -4,15 +4,18 @@ Lines are sorted by range over all tasks, so a large race becomes several number
 follow each other in admin order. Every part starts with its race's header.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotgrid.functions.columns import ColumnOrName, collect_in_order, column
+from ballotgrid.functions.numbers import totals
 from ballotgrid.model import ADMIN_COLUMNS, ADMIN_HEADERS, RACE, STATION, STATION_HEADERS
+from ballotgrid.operators.ballots import number_parties
 from ballotgrid.operators.numbering import position_in_task, with_offsets
 from ballotgrid.operators.turnout import admin_key, admin_order
+from ballotgrid.operators.votes import tally_standings
 from ballotgrid.sinks.datasets import lay_out, replacing
-from ballotgrid.workspace import materialize
+from ballotgrid.workspace import lookup_table, materialize
 
 _DIALECT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # As the reader's null marker, this keeps a quoted empty name apart from an empty cell.
@@ -40,24 +43,26 @@ def write_votes_csv(turnout: DataFrame, tallies: DataFrame, races: DataFrame, pa
     """
     stations = turnout.groupBy(*STATION).agg(F.min(admin_key()).alias("first"))
     stations = stations.select(*STATION, *(f"first.{name}" for name in ADMIN_COLUMNS if name != "station"))
-    votes = (
-        tallies.where(F.col("votes").isNotNull())
-        .groupBy(*STATION, "party")
-        .agg(F.sum("votes").alias("votes"))
-        .groupBy(*STATION)
-        .agg(F.map_from_entries(F.collect_list(F.struct("party", "votes"))).alias("votes"))
+    votes = tally_standings(tallies, STATION, number_parties(races.withColumn("party", F.explode("parties"))))
+    cells = "transform(parties, party -> string(get(ranking, int(array_position(standing, party)) - 1).votes))"
+    # Stored, because a sort by range reads its input twice.
+    lines = materialize(
+        stations.join(votes.withColumn("standing", F.col("ranking.party")), STATION, "left")
+        .join(races, RACE)
+        .selectExpr(*RACE, *ADMIN_COLUMNS, f"if(size(parties) > 0, array_join({cells}, ',', ''), NULL) AS votes")
     )
-    races = races.withColumn("header", F.concat_ws(",", F.lit(",".join(ADMIN_HEADERS)), F.transform("parties", _text_cell)))
-    admin = [(_text_cell if name.endswith("_name") else _number_cell)(name) for name in ADMIN_COLUMNS]
-    line = F.concat_ws(",", *admin, F.transform("parties", lambda party: _number_cell(F.col("votes")[party])))
-    lines = stations.join(votes, STATION, "left").join(races, RACE).select(*RACE, *ADMIN_COLUMNS, "header", line.alias("line"))
-    # Stored, because a sort by range reads its input twice. A row without a line opens each race.
-    rows = materialize(lines.unionByName(races.select(*RACE, "header"), allowMissingColumns=True))
 
-    opens_part = (position_in_task() == 0) | F.col("line").isNull()
-    text = F.concat_ws("\n", F.when(opens_part, F.col("header")), "line")
-    ordered = lay_out(rows, RACE, [F.col("line").isNotNull(), *admin_order()])
-    replacing(ordered.select(*RACE, text.alias("value")), RACE, keep_others=True).text(path)
+    # A row without a station opens each race, so that a race without lines still gets its header.
+    is_line = F.col("station").isNotNull()
+    header = F.concat_ws(",", F.lit(",".join(ADMIN_HEADERS)), F.transform("parties", _text_cell))
+    headers = races.select(*RACE, header.alias("header"))
+    rows = lines.join(headers, RACE).unionByName(headers, allowMissingColumns=True)
+    rows = lay_out(rows, RACE, [is_line, *admin_order()])
+
+    admin = [(_text_cell if name.endswith("_name") else _number_cell)(name) for name in ADMIN_COLUMNS]
+    opens_part = (position_in_task() == 0) | ~is_line
+    text = F.concat_ws("\n", F.when(opens_part, F.col("header")), F.when(is_line, F.concat_ws(",", *admin, "votes")))
+    replacing(rows.select(*RACE, text.alias("value")), RACE, keep_others=True).text(path)
 
 
 def read_votes_csv(spark: SparkSession, path: str, most_parties: int) -> DataFrame:
@@ -68,24 +73,26 @@ def read_votes_csv(spark: SparkSession, path: str, most_parties: int) -> DataFra
         *RACE, "_metadata.file_name", position_in_task().alias("position"), F.array(*positions).alias("cells")
     )
 
-    part = Window.partitionBy(*RACE, "file_name").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    party_cells = F.slice("cells", len(ADMIN_COLUMNS) + 1, most_parties)
-    numbered = records.withColumns({"line_no": F.row_number().over(part) - 1, "parties": F.first(party_cells).over(part)})
-    parts = records.groupBy(*RACE, "file_name").agg((F.count("*") - 1).alias("size"))
-    offsets = with_offsets(parts, RACE, "file_name")
-
     def cell(name: str) -> Column:
         return F.col("cells")[ADMIN_COLUMNS.index(name)]
 
+    part, is_header = [*RACE, "file_name"], cell("station").isin(*ADMIN_HEADERS)
+    parties = F.when(is_header, F.slice("cells", len(ADMIN_COLUMNS) + 1, most_parties))
+    parts = (
+        records.groupBy(*part, parties.alias("parties"))
+        .agg(F.count_if(~is_header).alias("size"), F.min("position").alias("start"))
+        .groupBy(*part)
+        .agg(*totals("size"), F.min("start").alias("start"), F.array_compact(F.max("parties")).alias("parties"))
+    )
     return (
-        numbered.where("line_no > 0")
-        .join(offsets, [*RACE, "file_name"])
-        .select("*", F.posexplode(F.array_compact("parties")).alias("party_ord", "party"))
+        records.where(~is_header)
+        .join(lookup_table(with_offsets(parts, RACE, "file_name")), part)
+        .select("*", F.posexplode("parties").alias("party_ord", "party"))
         .select(
             *RACE,
             cell("station").cast("bigint").alias("station"),
             "party",
-            (F.col("offset") + F.col("line_no")).alias("station_rank"),
+            F.expr("offset + position - start AS station_rank"),
             (F.col("party_ord") + 1).alias("column_rank"),
             F.nullif(cell("site_name"), F.lit("")).alias("site_name"),
             F.get("cells", F.col("party_ord") + len(ADMIN_COLUMNS)).cast("bigint").alias("votes"),

@@ -67,7 +67,8 @@ class Tables:
         if name in self._frames:
             return self._frames[name]
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._location(name)}/{name}.parquet")
-        return spread(rows, _DOCUMENT_KEYS[name]) if name in _DOCUMENT_KEYS else rows
+        # Kept, so that all passes of a job see the same files even while more are landing.
+        return vars(self).setdefault(name, spread(rows, _DOCUMENT_KEYS[name]) if name in _DOCUMENT_KEYS else rows)
 
     def empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], SCHEMAS[name]).limit(0)

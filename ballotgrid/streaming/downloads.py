@@ -12,7 +12,7 @@ from ballotgrid.sinks.datasets import write_table
 from ballotgrid.sources.downloads import read_workbook_rows, rejected_downloads
 from ballotgrid.sources.tables import Data, Tables
 from ballotgrid.streaming.runner import FOLDER, follow
-from ballotgrid.workspace import materialize, output_folder, run_together
+from ballotgrid.workspace import materialize, output_folder, run_together, spread
 
 
 def follow_downloads(downloads: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -29,7 +29,7 @@ def ingest_batch(downloads: DataFrame, batch_id: int, folder: str) -> None:
     spark = downloads.sparkSession
     count = IngestedCount(spark, folder)
     if not count.sheets.has_batch(batch_id):
-        rows = materialize(read_workbook_rows(downloads).drop("is_number"))
+        rows = materialize(read_workbook_rows(spread(downloads, "download_id")).drop("is_number"))
         arrived = current_sheets(list_sheets(rows))
 
         def store_stations() -> DataFrame:

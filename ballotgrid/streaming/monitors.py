@@ -85,7 +85,8 @@ def _histories(live: DataFrame) -> DataFrame:
 
 def _revised(histories: DataFrame) -> DataFrame:
     return histories.where("size(totals) > 1").selectExpr(
-        *STATION,
+        *RACE,
+        "station",
         "size(totals) AS versions",
         "first.published_at AS first_published_at",
         "first.valid_votes AS first_valid",

@@ -69,7 +69,7 @@ def stream_site_upsert(spark: SparkSession, data: Data, out_dir: str | None = No
     tables, folder = Tables.of(spark, data), f"{output_folder(spark, out_dir)}/{FOLDER}/site_votes"
     follow_site_votes(tables.stream("live_counts"), folder).awaitTermination()
     sites = Store(spark, f"{folder}/sites", RACE).read(like=_site_shares(_site_rows(tables.empty("live_counts"))))
-    return sites.where(F.col("party").isNotNull()).select(*SITE, "party", "published_at", "votes", "share")
+    return sites.where(F.col("party").isNotNull()).select(*RACE, "site", "party", "published_at", "votes", "share")
 
 
 def _touched(batch: DataFrame, store: Store) -> DataFrame:

@@ -5,13 +5,15 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotgrid.files import SharedPath
 
-BROADCAST_LIMIT_BYTES = 64 << 20
+# The most rows that are fetched in order to be broadcast.
+LOOKUP_ROWS = 20_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,7 +27,6 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ballotgrid-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -45,22 +46,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{scratch}/rows")
 
 
-def lookup_table(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Compute the small side of a join once, and broadcast it if its measured size allows.
+def fetch_if_few(rows: DataFrame) -> pa.Table | None:
+    """All the rows if there are at most `LOOKUP_ROWS`, else None."""
+    fetched = rows.limit(LOOKUP_ROWS + 1).toArrow()
+    return fetched if fetched.num_rows <= LOOKUP_ROWS else None
 
-    Spark cannot tell in advance that an aggregate of a large table is small, and would shuffle
-    the large side before finding out. Beyond the limit the join is an ordinary shuffled one.
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Compute a summary per race, area or file once, and broadcast it if it is as small as expected.
+
+    Spark cannot tell in advance that an aggregate of a large table is small, and would shuffle the
+    other side of a join by a handful of keys before finding out. A summary that does turn out large
+    is stored instead, and joined like any table.
     """
-    shared_folder(rows.sparkSession)
-    stored = rows.checkpoint()
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= limit_bytes else stored
+    fetched = fetch_if_few(rows)
+    if fetched is None:
+        return materialize(rows)
+    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema.toNullable()))
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal a small table of costly rows to all cores; a table of many splits is left alone."""
+    """Deal rows that take long to parse to all cores, unless they already come from as many files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *key) if rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores, *key) if len(rows.inputFiles()) < cores else rows
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
