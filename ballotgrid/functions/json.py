@@ -16,9 +16,10 @@ def parse_document(text: ColumnOrName, schema: str) -> Column:
     `from_json` alone accepts trailing text and returns the readable start of a broken document.
     So the text is parsed inside a wrapper whose last member is reached only if all went well.
     """
-    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"body {schema}, complete boolean", _STRICT)
-    return F.get(F.filter(F.array(parsed), lambda wrapper: wrapper["complete"]), 0)["body"]
+    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"complete":true}'))
+    parsed = F.from_json(wrapped, f"body array<{schema}>, complete boolean", _STRICT)
+    sound = F.filter(F.array(parsed), lambda wrapper: wrapper["complete"] & (F.size(wrapper["body"]) == 1))
+    return F.get(sound, 0)["body"][0]
 
 
 def parse_keyed(text: ColumnOrName, value_schema: str) -> Column:

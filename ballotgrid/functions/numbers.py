@@ -24,6 +24,16 @@ def totals(*names: str) -> list[Column]:
     return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
 
 
+def stable_sum(fraction: Column) -> Column:
+    """Aggregate: a sum of small doubles that is the same in any order, as a decimal.
+
+    Each term is cut into two integers that hold seven decimals each, and those add up exactly.
+    """
+    coarse = F.floor(fraction * 1e7)
+    fine = _nearest((fraction * 1e7 - coarse) * 1e7)
+    return F.sum(coarse) * F.expr("1e-7BD") + F.sum(fine) * F.expr("1e-14BD")
+
+
 def ratio(part: ColumnOrName, whole: ColumnOrName, on_zero: float | None = 0.0) -> Column:
     """`part / whole`, or `on_zero` where that is undefined."""
     return F.coalesce(F.try_divide(part, whole), F.lit(on_zero))

@@ -5,17 +5,18 @@ by site and party, nearly every row would still be shuffled. With a column per p
 row per site, and no second shuffle is needed to gather the parties.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotgrid.model import RACE
 from ballotgrid.workspace import fetch_if_few
 
-# With more parties, the aggregate has more columns than Spark generates code for.
-MAX_SLOTS = 40
+# A unit's parties are kept as the bits of one long integer.
+MAX_SLOTS = 64
 
 
 class Ballots(NamedTuple):
@@ -26,15 +27,31 @@ class Ballots(NamedTuple):
 
     def with_slot(self, votes: DataFrame) -> DataFrame:
         """Add `slot`, the position of each row's party among its race's `parties`."""
-        slots = self.races.select(*RACE, F.posexplode("parties").alias("slot", "party"))
+        slots = self.races.selectExpr(*RACE, "posexplode(parties) AS (slot, party)")
         return votes.join(slots, [*RACE, "party"])
 
+    def sum_by_slot(self, votes: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
+        """One row per unit with `slot_votes`: a sum for each slot, null where there is nothing to add."""
+        sums = ", ".join(f"sum(if(slot = {slot}, votes, NULL))" for slot in range(self.width))
+        return self.with_slot(votes).groupBy(*by).agg(F.expr(f"array({sums}) AS slot_votes"), *extra)
+
+
+def slots_present() -> Column:
+    """Aggregate: a number with one bit for each `slot` in the group."""
+    return F.expr("bit_or(shiftleft(1L, slot))")
+
 
 def number_parties(votes: DataFrame) -> Ballots | None:
-    """The ballots of the races in `votes`; None if there are too many parties to number, or nameless ones."""
-    found = fetch_if_few(votes.select(*RACE, "party").distinct())
-    if not found or found["party"].null_count:
+    """The ballots of the races in `votes`, with the `party_ords` of their parties.
+
+    None if there are too many parties to number, or one has no name or no single column position.
+    """
+    found = fetch_if_few(votes.select(*RACE, "party", "party_ord").distinct())
+    if not found:
+        return None
+    races = found.group_by(RACE).aggregate([("party", "list"), ("party_ord", "list"), ("party", "count_distinct")])
+    sizes = pc.list_value_length(races["party_list"]).to_pylist()
+    if max(sizes) > MAX_SLOTS or sizes != races["party_count_distinct"].to_pylist():
         return None
-    races = found.group_by(RACE).aggregate([("party", "list")]).rename_columns({"party_list": "parties"})
-    width = pc.max(pc.list_value_length(races["parties"])).as_py()
-    return Ballots(F.broadcast(votes.sparkSession.createDataFrame(races)), width) if width <= MAX_SLOTS else None
+    races = races.select([*RACE, "party_list", "party_ord_list"]).rename_columns([*RACE, "parties", "party_ords"])
+    return Ballots(F.broadcast(votes.sparkSession.createDataFrame(races)), max(sizes))

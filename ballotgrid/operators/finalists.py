@@ -60,20 +60,15 @@ def check_finalists(tallies: DataFrame, finalists: DataFrame, round_numbers: Seq
     )
     # The other parties collapse into one row per race, which only shows that the race exists.
     is_finalist = F.expr("party IN (finalist_a, finalist_b)")
-    figures = record({"votes": total("votes"), "stations": F.count_distinct(F.when(is_finalist, F.col("station")))})
-    entry = F.when(F.col("party").isNotNull(), F.struct("party", "figures"))
     found = (
         tallies.join(finalists, "dept")
         .groupBy("dept", "round_no", F.when(is_finalist, F.col("party")).alias("party"))
-        .agg(figures.alias("figures"))
-        .groupBy("dept", "round_no")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("found"))
-    )
-    own = F.try_element_at("found", "finalist")
-    status = F.when(F.col("found").isNull(), "no_parties").when(own.isNull(), "missing").otherwise("ok")
-    return expected.join(found, ["dept", "round_no"], "left").select(
-        *expected.columns, status.alias("status"), own["votes"].alias("votes"), own["stations"].alias("stations")
+        .agg(*totals("votes"), F.count_distinct(F.when(is_finalist, F.col("station"))).alias("stations"))
     )
+    status = "CASE WHEN count(votes) = 0 THEN 'no_parties' WHEN any(party = finalist) THEN 'ok' ELSE 'missing' END"
+    figures = [F.expr(f"max({name}) FILTER (WHERE party = finalist) AS {name}") for name in ("votes", "stations")]
+    matched = expected.join(found, ["dept", "round_no"], "left")
+    return matched.groupBy(*expected.columns).agg(F.expr(status).alias("status"), *figures)
 
 
 def pair_stations(turnout: DataFrame, tallies: DataFrame, finalists: DataFrame) -> DataFrame:

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from ballotgrid.functions.columns import ColumnOrName, column
 from ballotgrid.functions.keys import site_key
-from ballotgrid.functions.numbers import or_zero, round_share, total, totals
-from ballotgrid.functions.shares import sparse_shares
+from ballotgrid.functions.numbers import or_zero, ratio, round_share, stable_sum, total, totals
 from ballotgrid.model import RACE, SITE
-from ballotgrid.operators.ballots import Ballots, number_parties
+from ballotgrid.operators.ballots import Ballots, number_parties, slots_present
 
 
 def of_round(rows: DataFrame, round_no: int, contest: str | None = None) -> DataFrame:
@@ -56,14 +55,10 @@ def tally_standings(tallies: DataFrame, by: Sequence[str], ballots: Ballots | No
         summed = tallies.groupBy(*by, "party").agg(F.expr("min(party_ord) AS party_ord"), F.expr("sum(votes) AS votes"))
         return standings(summed, by)
 
-    slots = range(ballots.width)
-    sums = [F.expr(f"sum(votes) FILTER (WHERE slot = {slot}) AS votes_{slot}") for slot in slots]
-    ords = [F.expr(f"min(party_ord) FILTER (WHERE slot = {slot}) AS ord_{slot}") for slot in slots]
-    entries = ", ".join(
-        f"if(ord_{slot} IS NULL, NULL, {_entry(f'parties[{slot}]', f'ord_{slot}', f'votes_{slot}')})" for slot in slots
-    )
-    wide = ballots.with_slot(tallies).groupBy(*by).agg(total("votes").alias("valid_votes"), *sums, *ords)
-    ranking = f"sort_array(array_compact(array({entries}))) AS ranking"
+    wide = ballots.sum_by_slot(tallies, by, total("votes").alias("valid_votes"), slots_present().alias("present"))
+    entry = _entry("party", "party_ords[slot]", "slot_votes[slot]")
+    entries = f"transform(parties, (party, slot) -> if(getbit(present, slot) = 1, {entry}, NULL))"
+    ranking = f"sort_array(array_compact({entries})) AS ranking"
     return wide.join(ballots.races, RACE).selectExpr(*by, "valid_votes", ranking)
 
 
@@ -119,30 +114,29 @@ def with_valid_votes(votes: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def unit_shares(sites: DataFrame, scopes: DataFrame) -> DataFrame:
-    """The sparse shares of site and scope standings, as one long table."""
+    """The parties that have votes in site and scope standings, with their rounded `share`, as one long table."""
 
     def level(units: DataFrame, name: str) -> DataFrame:
-        unit = [F.lit(name).alias("unit_level"), F.col(name).alias("unit_code")]
-        return units.select(*RACE, *unit, F.inline(sparse_shares()))
+        return units.selectExpr(*RACE, f"'{name}' AS unit_level", f"{name} AS unit_code", "valid_votes", "inline(ranking)")
 
-    return level(sites, "site").unionByName(level(scopes, "scope"))
+    votes = level(sites, "site").union(level(scopes, "scope")).where("votes > 0 AND valid_votes > 0")
+    return votes.withColumn("share", round_share("votes", "valid_votes"))
 
 
 def party_order_by_share(sites: DataFrame) -> DataFrame:
     """Rank each contest's parties by the sum of their site shares, so that all sites weigh alike.
 
-    Votes at sites of equal size are added before they are divided, and the quotients in fixed point,
-    which gives the same sum in any order. Sums are compared at fewer decimals than they are added
-    with, so that 1/3 + 4/6 ties with 1.
+    Sums are compared at fewer decimals than they are added with, so that 1/3 + 2/3 ties with 1.
     """
-    share = "try_divide(cast(votes AS decimal(19, 0)), cast(valid_votes AS decimal(19, 0)))"
-    order = Window.partitionBy("contest").orderBy(F.round("share_sum", 10).desc(), "first_seen", "party")
+    order = Window.partitionBy("contest").orderBy(F.round("share_sum", 9).desc(), "first_seen", "party")
     return (
-        party_votes(ranked_votes(sites, "contest", "dept", "valid_votes"), ["contest", "dept", "valid_votes"])
+        ranked_votes(sites, "contest", "dept", "valid_votes")
+        .groupBy("contest", "dept", "party")
+        .agg(stable_sum(ratio("votes", "valid_votes")).alias("share_sum"), F.min("party_ord").alias("party_ord"))
+        .repartition("contest")
         .groupBy("party", "contest")
-        .agg(total(F.expr(share)).alias("share_sum"), F.expr("min(struct(dept, party_ord)) AS first_seen"))
-        .withColumn("party_rank", F.row_number().over(order))
-        .select("contest", "party", F.col("share_sum").cast("double"), "party_rank")
+        .agg(F.expr("double(sum(share_sum)) AS share_sum"), F.expr("min(struct(dept, party_ord)) AS first_seen"))
+        .select("contest", "party", "share_sum", F.row_number().over(order).alias("party_rank"))
     )
 
 

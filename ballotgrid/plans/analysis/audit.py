@@ -27,23 +27,23 @@ def station_audit(spark: SparkSession, data: Data, out_dir: str | None = None) -
     """One row for every rule that a station's sheet breaks; stored per race."""
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
     stations = broken_rules(tables.turnout, tables.tallies, number_parties(tables.tallies))
-    findings = stations.select(*RACE, "station", F.explode("rules").alias("rule"))
+    findings = stations.select(*RACE, "station", F.explode(F.split("rules", ",")).alias("rule"))
     return write_table(findings, f"{out}/{FOLDER}/findings", RACE)
 
 
 def validated_totals(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Recount every race from the stations whose sheets add up, beside the raw totals.
 
-    Identical rows count as one sheet. Turnout and tallies are stored under `verdict=accepted` or,
-    with the broken rules as `reason`, under `verdict=quarantined`. Most stations pass as they are;
-    only the rows of the others are searched for copies and tested again.
+    Identical rows count as one, with their number in `copies`. Turnout and tallies are stored under
+    `accepted` or, with the broken rules as `reason`, under `quarantine`. Most stations pass as they
+    are; only the rows of the others are searched for copies and tested again.
     """
-    tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
-    ballots, accepted = number_parties(tables.tallies), F.col("reason").isNull()
+    tables, out = Tables.of(spark, data), f"{output_folder(spark, out_dir)}/{FOLDER}"
+    ballots = number_parties(tables.tallies)
 
     def faults(turnout: DataFrame, tallies: DataFrame) -> DataFrame:
         stations = broken_rules(turnout, tallies, ballots, check_real_counts=False)
-        return materialize(stations.where("size(rules) > 0").selectExpr(*STATION, "array_join(rules, ', ') AS reason"))
+        return materialize(stations.withColumnRenamed("rules", "reason"))
 
     suspects = faults(tables.turnout, tables.tallies)
     turnout, tallies = run_together(
@@ -53,21 +53,26 @@ def validated_totals(spark: SparkSession, data: Data, out_dir: str | None = None
     )
     rejected = faults(turnout, tallies)
 
-    def store(rows: DataFrame, retested: DataFrame, name: str) -> DataFrame:
+    def sound(rows: DataFrame, retested: DataFrame) -> DataFrame:
         passed = rows.join(suspects, STATION, "left_anti").withColumn("copies", F.lit(1))
-        judged = passed.unionByName(retested.join(rejected, STATION, "left"), allowMissingColumns=True)
-        judged = judged.withColumn("verdict", F.when(accepted, "accepted").otherwise("quarantined"))
-        return write_table(judged, f"{out}/{FOLDER}/validated_{name}", ["verdict"], rebalance=False)
+        return passed.unionByName(retested.join(rejected, STATION, "left_anti"))
 
-    _, votes = run_together(
-        spark, lambda: store(tables.turnout, turnout, "turnout"), lambda: store(tables.tallies, tallies, "tallies")
+    accepted, quarantined, *_ = run_together(
+        spark,
+        lambda: write_table(sound(tables.tallies, tallies), f"{out}/accepted/tallies"),
+        lambda: write_table(tallies.join(rejected, STATION), f"{out}/quarantine/tallies"),
+        lambda: write_table(sound(tables.turnout, turnout), f"{out}/accepted/turnout"),
+        lambda: write_table(turnout.join(rejected, STATION), f"{out}/quarantine/turnout"),
     )
-    # An accepted station has one row per party, so only the rejected ones need a distinct count.
-    return votes.groupBy(*RACE, "party").agg(
-        total(F.col("votes") * F.col("copies")).alias("raw_votes"),
-        total(F.when(accepted, F.col("votes"))).alias("accepted_votes"),
-        F.count_if(accepted).alias("accepted_stations"),
-        F.count_distinct(F.when(~accepted, F.col("station"))).alias("rejected_stations"),
+
+    def recount(votes: DataFrame, *figures: str) -> DataFrame:
+        return votes.groupBy(*RACE, "party").agg(*map(F.expr, ["sum(votes * copies) AS raw_votes", *figures]))
+
+    return (
+        recount(accepted, "sum(votes) AS accepted_votes", "count(*) AS accepted_stations")
+        .unionByName(recount(quarantined, "count(DISTINCT station) AS rejected_stations"), allowMissingColumns=True)
+        .groupBy(*RACE, "party")
+        .agg(*totals("raw_votes", "accepted_votes", "accepted_stations", "rejected_stations"))
     )
 
 

@@ -178,10 +178,9 @@ def export_contest_csv(spark: SparkSession, data: Data, out_dir: str | None = No
     tables, out = Tables.of(spark, data), f"{output_folder(spark, out_dir)}/{EXPORT_FOLDER}"
 
     def export_votes() -> DataFrame:
-        races = lookup_table(party_columns(tables.turnout, tables.tallies))
-        write_votes_csv(tables.turnout, tables.tallies, races, f"{out}/votes")
-        most_parties = races.agg(F.max(F.size("parties"))).first()[0] or 0
-        return read_votes_csv(spark, f"{out}/votes", most_parties).join(races, RACE, "left_semi")
+        ballots = party_columns(tables.turnout, tables.tallies)
+        write_votes_csv(tables.turnout, tables.tallies, ballots, f"{out}/votes")
+        return read_votes_csv(spark, f"{out}/votes", ballots)
 
     return run_together(spark, export_votes, lambda: write_turnout_csv(tables.turnout, f"{out}/turnout"))[0]
 

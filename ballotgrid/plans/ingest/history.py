@@ -20,7 +20,7 @@ from ballotgrid.sources.archive import (
     read_history,
 )
 from ballotgrid.sources.tables import Data, Tables
-from ballotgrid.workspace import lookup_table, materialize, output_folder, run_together
+from ballotgrid.workspace import lookup_table, output_folder, run_together
 
 FOLDER = "history"
 MAYORAL_SUBPROCESS = "Alcaldías"
@@ -79,12 +79,12 @@ def history_long(
     wanted = read_catalog(tables.base_docs).where(F.col("category_name") == category)
     wanted = wanted.selectExpr("subprocess_id", "election_year", "file_name AS subprocess")
     files = wanted.join(inspect_history_files(tables.file_lines), "subprocess_id", "left")
-    files = materialize(files.fillna({"status": "missing", "is_loadable": False}))
+    files = lookup_table(files.fillna({"status": "missing", "is_loadable": False}))
 
     def store_results() -> DataFrame:
-        loadable = lookup_table(files.where("is_loadable").select(*partition, "file_path", "layout"))
+        loadable = files.where("is_loadable").select(*partition, "file_path", "layout")
         results = read_history(tables.file_lines, loadable).where(F.col("column_no").isNotNull())
-        stored = write_table(results, f"{out}/results", partition, keep_others=True)
+        stored = write_table(results, f"{out}/results", partition, keep_others=True, rebalance=False)
         return stored.join(loadable.select(*partition).distinct(), partition, "left_semi")
 
     problems = files.where("NOT is_loadable").selectExpr("subprocess_id", *partition, "file_path", "status AS reason")

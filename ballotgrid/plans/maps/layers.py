@@ -162,7 +162,7 @@ def _properties(own: Mapping[str, ColumnOrName], view: MapView) -> dict[str, Col
         **own,
         **_COMMON_FIELDS,
         "invalido": 1 - F.col("valid_rate"),
-        "partido": party_share("detail", F.lit(view.party)),
+        "partido": F.lit(0.0) if view.party is None else party_share("detail", view.party),
         "partidos_detalle_json": detail_to_json("detail"),
     }
 

@@ -9,7 +9,6 @@ from ballotgrid.functions.columns import computed_once
 from ballotgrid.functions.keys import dept_of, province_of
 from ballotgrid.functions.numbers import ratio
 from ballotgrid.functions.shares import detail_from_json, detail_to_json, party_detail, party_share
-from ballotgrid.functions.text import normalize_name
 from ballotgrid.model import RESULT_COUNTS
 from ballotgrid.operators.extracts import department_units, trim_party_lists
 from ballotgrid.operators.geography import AreaFilter, area_names
@@ -122,7 +121,7 @@ def party_strength_map(
     Filters apply after the rollup, so a single municipality still shows its whole province's share.
     """
     tables = Tables.of(spark, data)
-    share = party_share("detail", normalize_name(F.lit(party)))
+    share = party_share("detail", party)
     shares = rollup_results(_entries(tables.map_bundles)).select(*AREA, share.alias("share"))
 
     codes = {"province": province_of("municipality"), "dept": dept_of("municipality")}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotgrid.functions.columns import record
-from ballotgrid.functions.numbers import ratio, round_coord
+from ballotgrid.functions.numbers import ratio, round_coord, totals
 from ballotgrid.model import FIRST_ROUND, GOVERNOR, RACE, SITE
 from ballotgrid.operators.compaction import (
     TOP_PARTIES,
@@ -26,6 +26,7 @@ from ballotgrid.operators.votes import of_round, party_votes, roll_up, site_stan
 from ballotgrid.sinks.datasets import write_lines, write_table
 from ballotgrid.sinks.documents import PAGE_SIZE, page_counts, paginate, to_keyed_json, write_documents
 from ballotgrid.sinks.geojson import point, to_feature
+from ballotgrid.sources.published import read_text
 from ballotgrid.sources.tables import Data, Tables
 from ballotgrid.workspace import lookup_table, materialize, output_folder, run_together
 
@@ -107,7 +108,8 @@ def site_geojson_export(spark: SparkSession, data: Data, out_dir: str | None = N
     features = sites.withColumn("dept_name", F.coalesce("dept_name", "dept")).select(
         "dept", to_feature(point(), _FEATURE_FIELDS).alias("value")
     )
-    stored = write_lines(features, f"{out}/{FOLDER}/features", ["dept"])
+    write_lines(features, f"{out}/{FOLDER}/features", ["dept"])
+    stored = read_text(spark, f"{out}/{FOLDER}/features", "dept string", whole_files=False)
     properties = {name: f"feature.properties.{field} AS {name}" for field, name in _FEATURE_FIELDS.items()}
     return stored.withColumn("feature", F.from_json("value", _FEATURE_SCHEMA, {"mode": "FAILFAST"})).selectExpr(
         "dept",
@@ -149,8 +151,9 @@ def _mapped_sites(tables: Tables) -> DataFrame:
 
 def _compacted_sites(tables: Tables, top: Mapping[str, int]) -> DataFrame:
     tallies = of_round(tables.tallies, FIRST_ROUND, GOVERNOR)
-    votes = lookup_table(party_votes(tallies, RACE))
-    return compact_parties(site_standings(tallies, votes), top_parties(standings(votes, RACE), top))
+    columns = lookup_table(tallies.groupBy(*RACE, "party", "party_ord").agg(*totals("votes")))
+    departments = standings(party_votes(columns.repartition(*RACE), RACE), RACE)
+    return compact_parties(site_standings(tallies, columns), top_parties(departments, top))
 
 
 def _legend(tables: Tables, units: DataFrame, key: list[str]) -> DataFrame:

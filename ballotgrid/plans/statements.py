@@ -4,19 +4,18 @@ A job's statement is `sql/<job>.sql` in its own package. A first line `-- uses:
 files, from any `sql` folder, that the statement reads as tables.
 """
 
-from collections.abc import Callable
 from pathlib import Path
 
 _USES = "-- uses:"
 _FILES = {path.stem: path for path in Path(__file__).parents[1].rglob("sql/*.sql")}
 
 
-def statement_of(job: Callable) -> str | None:
+def statement_of(name: str) -> str | None:
     """One self-contained query over the input tables; None for a job that SQL cannot express."""
-    if job.__name__ not in _FILES:
+    if name not in _FILES:
         return None
-    parts = ",\n".join(f"{name} AS (\n{text})" for name, text in _with_dependencies(job.__name__).items())
-    return f"WITH {parts}\nSELECT * FROM {job.__name__}"
+    parts = ",\n".join(f"{part} AS (\n{text})" for part, text in _with_dependencies(name).items())
+    return f"WITH {parts}\nSELECT * FROM {name}"
 
 
 def _with_dependencies(name: str) -> dict[str, str]:

@@ -11,6 +11,11 @@ SETTINGS = {
     # Tallies compress to about three bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Tasks chain several aggregates and sorts, each of which would start by claiming a page of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
+    # A job has more generated classes than the default cache holds, and no session needs classes of its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

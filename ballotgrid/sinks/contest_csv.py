@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from ballotgrid.functions.columns import ColumnOrName, collect_in_order, column
 from ballotgrid.functions.numbers import totals
 from ballotgrid.model import ADMIN_COLUMNS, ADMIN_HEADERS, RACE, STATION, STATION_HEADERS
-from ballotgrid.operators.ballots import number_parties
+from ballotgrid.operators.ballots import Ballots
 from ballotgrid.operators.numbering import position_in_task, with_offsets
 from ballotgrid.operators.turnout import admin_key, admin_order
-from ballotgrid.operators.votes import tally_standings
+from ballotgrid.operators.votes import party_votes
 from ballotgrid.sinks.datasets import lay_out, replacing
 from ballotgrid.workspace import lookup_table, materialize
 
@@ -22,11 +22,12 @@ _DIALECT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "i
 _NEVER_WRITTEN = "\uffff"
 
 
-def party_columns(turnout: DataFrame, tallies: DataFrame) -> DataFrame:
-    """Every race with its `parties`, in the order of their columns."""
-    parties = tallies.groupBy(*RACE, "party").agg(F.min("party_ord").alias("party_ord"))
-    listed = parties.unionByName(turnout.select(*RACE).distinct(), allowMissingColumns=True)
-    return listed.groupBy(*RACE).agg(F.array_compact(collect_in_order("party", "party_ord")).alias("parties"))
+def party_columns(turnout: DataFrame, tallies: DataFrame) -> Ballots:
+    """Every race of either table with its `parties`, in the order of their columns."""
+    listed = party_votes(tallies, RACE).unionByName(turnout.select(*RACE).distinct(), allowMissingColumns=True)
+    parties = F.array_compact(collect_in_order("party", "party_ord"))
+    races = lookup_table(listed.groupBy(*RACE).agg(parties.alias("parties")))
+    return Ballots(races, races.selectExpr("coalesce(max(size(parties)), 0)").first()[0])
 
 
 def write_turnout_csv(turnout: DataFrame, path: str) -> None:
@@ -36,26 +37,25 @@ def write_turnout_csv(turnout: DataFrame, path: str) -> None:
     replacing(lines, RACE, keep_others=True).csv(path, header=True, **_DIALECT)
 
 
-def write_votes_csv(turnout: DataFrame, tallies: DataFrame, races: DataFrame, path: str) -> None:
+def write_votes_csv(turnout: DataFrame, tallies: DataFrame, ballots: Ballots, path: str) -> None:
     """Write one line per station with turnout and one column per party, replacing only the races written.
 
     Races differ in their columns, so lines are composed as text; one job then writes all races.
     """
     stations = turnout.groupBy(*STATION).agg(F.min(admin_key()).alias("first"))
     stations = stations.select(*STATION, *(f"first.{name}" for name in ADMIN_COLUMNS if name != "station"))
-    votes = tally_standings(tallies, STATION, number_parties(races.withColumn("party", F.explode("parties"))))
-    cells = "transform(parties, party -> string(get(ranking, int(array_position(standing, party)) - 1).votes))"
+    cells = "cast(slice(coalesce(slot_votes, array_repeat(NULL, size(parties))), 1, size(parties)) AS array<string>)"
     # Stored, because a sort by range reads its input twice.
     lines = materialize(
-        stations.join(votes.withColumn("standing", F.col("ranking.party")), STATION, "left")
-        .join(races, RACE)
+        stations.join(ballots.sum_by_slot(tallies, STATION), STATION, "left")
+        .join(ballots.races, RACE)
         .selectExpr(*RACE, *ADMIN_COLUMNS, f"if(size(parties) > 0, array_join({cells}, ',', ''), NULL) AS votes")
     )
 
     # A row without a station opens each race, so that a race without lines still gets its header.
     is_line = F.col("station").isNotNull()
     header = F.concat_ws(",", F.lit(",".join(ADMIN_HEADERS)), F.transform("parties", _text_cell))
-    headers = races.select(*RACE, header.alias("header"))
+    headers = ballots.races.select(*RACE, header.alias("header"))
     rows = lines.join(headers, RACE).unionByName(headers, allowMissingColumns=True)
     rows = lay_out(rows, RACE, [is_line, *admin_order()])
 
@@ -65,9 +65,9 @@ def write_votes_csv(turnout: DataFrame, tallies: DataFrame, races: DataFrame, pa
     replacing(rows.select(*RACE, text.alias("value")), RACE, keep_others=True).text(path)
 
 
-def read_votes_csv(spark: SparkSession, path: str, most_parties: int) -> DataFrame:
-    """The cells of exported votes, with each line's `station_rank` and each party's `column_rank`."""
-    positions = [f"cell_{position}" for position in range(len(ADMIN_COLUMNS) + most_parties)]
+def read_votes_csv(spark: SparkSession, path: str, ballots: Ballots) -> DataFrame:
+    """The exported vote cells of some races, with each line's `station_rank` and each party's `column_rank`."""
+    positions = [f"cell_{position}" for position in range(len(ADMIN_COLUMNS) + ballots.width)]
     schema = ", ".join([*(f"{name} string" for name in positions), "round_no int, contest string, dept string"])
     records = spark.read.csv(path, schema, multiLine=True, nullValue=_NEVER_WRITTEN, **_DIALECT).select(
         *RACE, "_metadata.file_name", position_in_task().alias("position"), F.array(*positions).alias("cells")
@@ -77,12 +77,13 @@ def read_votes_csv(spark: SparkSession, path: str, most_parties: int) -> DataFra
         return F.col("cells")[ADMIN_COLUMNS.index(name)]
 
     part, is_header = [*RACE, "file_name"], cell("station").isin(*ADMIN_HEADERS)
-    parties = F.when(is_header, F.slice("cells", len(ADMIN_COLUMNS) + 1, most_parties))
+    parties = F.when(is_header, F.slice("cells", len(ADMIN_COLUMNS) + 1, ballots.width))
     parts = (
         records.groupBy(*part, parties.alias("parties"))
         .agg(F.count_if(~is_header).alias("size"), F.min("position").alias("start"))
         .groupBy(*part)
         .agg(*totals("size"), F.min("start").alias("start"), F.array_compact(F.max("parties")).alias("parties"))
+        .join(ballots.races, RACE, "left_semi")
     )
     return (
         records.where(~is_header)

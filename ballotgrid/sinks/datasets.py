@@ -32,8 +32,6 @@ def write_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def write_lines(lines: DataFrame, path: str, by: Sequence[str] = (), keep_others: bool = False) -> DataFrame:
-    """Write the column `value` as UTF-8 lines, one folder per value of `by`, and return them."""
-    lines = lines.select("value", *by)
-    replacing(lay_out(lines, by), by, keep_others).text(path)
-    return lines.sparkSession.read.schema(lines.schema).text(path)
+def write_lines(lines: DataFrame, path: str, by: Sequence[str] = (), keep_others: bool = False) -> None:
+    """Write the column `value` as UTF-8 lines, with one folder per value of `by`."""
+    replacing(lay_out(lines.select("value", *by), by), by, keep_others).text(path)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ballotgrid.files import SharedPath
 from ballotgrid.sinks.datasets import lay_out
+from ballotgrid.workspace import no_rows
 
 
 class Store:
@@ -77,7 +78,7 @@ class Store:
     def _read(self, versions: dict[str, str]) -> DataFrame:
         schema = StructType.fromJson(self._commit["schema"])
         if not versions:
-            return self._spark.createDataFrame([], schema).limit(0)
+            return no_rows(self._spark, schema)
         folders = [f"{self._path}/data/version={version}" for version in sorted(set(versions.values()))]
         reader = self._spark.read.schema(StructType([*schema, StructField("version", StringType())]))
         rows = reader.option("basePath", f"{self._path}/data").parquet(*folders)

@@ -5,6 +5,20 @@ from pyspark.sql import functions as F
 
 from ballotgrid.files import SharedPath
 from ballotgrid.operators.numbering import position_in_task, with_offsets
+from ballotgrid.sources.published import read_text
+
+
+def read_landed(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables for which `root` has raw files, by name.
+
+    It may have the folders `counts`, `history`, `downloads`, `geo_pages` and `base_docs`.
+    """
+    present = SharedPath(spark, root).names()
+    readers = {"downloads": read_downloads, "geo_pages": read_geo_pages, "base_docs": read_base_docs}
+    tables = {name: read(spark, f"{root}/{name}") for name, read in readers.items() if name in present}
+    if text_folders := [name for name in ("counts", "history") if name in present]:
+        tables["file_lines"] = read_lines(spark, root, *text_folders)
+    return tables
 
 
 def _relative_path(spark: SparkSession, root: str) -> Column:
@@ -33,7 +47,7 @@ def read_lines(spark: SparkSession, root: str, *folders: str) -> DataFrame:
 
 def _read_responses(spark: SparkSession, root: str, keys: str) -> DataFrame:
     """One row per file: its `body`, the number in its name as `file_no`, and the keys in its path."""
-    return spark.read.schema(f"value string, {keys}").text(root, wholetext=True).selectExpr(
+    return read_text(spark, root, keys).selectExpr(
         "* EXCEPT (value)",
         "value AS body",
         "cast(substring_index(_metadata.file_name, '.', 1) AS bigint) AS file_no",
@@ -51,3 +65,9 @@ def read_geo_pages(spark: SparkSession, root: str) -> DataFrame:
     """Saved map pages, `layer_year=<year>/layer_name=<name>/<page_id>.json`, as `geo_pages`."""
     pages = _read_responses(spark, root, "layer_year int, layer_name string")
     return pages.selectExpr("file_no AS page_id", "layer_year", "layer_name", "body")
+
+
+def read_base_docs(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog and the boundaries, `doc_kind=<kind>/<doc_name>.json`, as `base_docs`."""
+    documents = read_text(spark, root, "doc_kind string")
+    return documents.selectExpr("substring_index(_metadata.file_name, '.', 1) AS doc_name", "doc_kind", "value AS body")

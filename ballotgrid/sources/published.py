@@ -3,16 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballotgrid.files import SharedPath
 from ballotgrid.functions.json import parse_keyed
+from ballotgrid.workspace import no_rows
 
 SITE_RECORD = """struct<municipio string, recinto string, voto_valido bigint, voto_blanco bigint,
     voto_nulo bigint, voto_emitido bigint, habilitados bigint, validos double, ganador double,
     x double, y double>"""
 
 
+def read_text(spark: SparkSession, path: str, keys: str, whole_files: bool = True) -> DataFrame:
+    """Files, or their lines, as `value`, with the typed `keys` of the `key=value` folders they lie in."""
+    schema = f"value string, {keys}"
+    if not any("=" in name for name in SharedPath(spark, path).names()):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).text(path, wholetext=whole_files)
+
+
 def read_documents(spark: SparkSession, path: str, by: str = "contest") -> DataFrame:
     """One row per page of the documents under `path`: `by`, `page` and the text as `value`."""
-    return spark.read.schema(f"value string, {by} string, page bigint").text(path, wholetext=True)
+    return read_text(spark, path, f"{by} string, page bigint")
 
 
 def read_keyed_json(documents: DataFrame, key: str, value_schema: str) -> DataFrame:

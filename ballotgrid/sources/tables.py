@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballotgrid.workspace import spread
+from ballotgrid.workspace import no_rows, spread
 
 _STATION = "station bigint, round_no int, contest string, dept string"
 
@@ -71,11 +71,13 @@ class Tables:
         return vars(self).setdefault(name, spread(rows, _DOCUMENT_KEYS[name]) if name in _DOCUMENT_KEYS else rows)
 
     def empty(self, name: str) -> DataFrame:
-        return self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
+        return no_rows(self.spark, SCHEMAS[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the Parquet files that land in it."""
         if name in self._frames:
+            if not self._frames[name].isStreaming:
+                raise ValueError(f"table {name} was not given as a stream")
             return self._frames[name]
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:

@@ -69,7 +69,7 @@ def _summarize_deliveries(deliveries: DataFrame) -> DataFrame:
         F.count("*").alias("deliveries"),
         F.expr("count(*) - count(DISTINCT published_at) AS reissues"),
         F.sum("row_count").alias("row_count"),
-        F.expr("bigint(floor(max(timestampdiff(MICROSECOND, published_at, received_at)) * 0.000001)) AS max_delay_seconds"),
+        F.expr("bigint(floor(cast(max(received_at - published_at) AS decimal(20, 6)))) AS max_delay_seconds"),
     )
     return departments.withColumn("round_published_at", F.max("published_at").over(Window.partitionBy("round_no")))
 

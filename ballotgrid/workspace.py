@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ballotgrid.files import SharedPath
 
@@ -38,6 +39,11 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return f"{shared_folder(spark)}/ballotgrid/run-{uuid.uuid4().hex}"
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit tells the optimizer that it is, so that it costs no tasks."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a scratch Parquet table that outlives any executor."""
     spark = rows.sparkSession

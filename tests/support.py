@@ -4,13 +4,22 @@ import json
 import math
 import os
 from collections.abc import Iterable
+from fractions import Fraction
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from ballotgrid.jobs import Job
+from ballotgrid.plans.statements import statement_of
 from ballotgrid.sources.tables import SCHEMAS
 
+# How far rounding to five decimals can move a coordinate.
+HALF_A_STEP = 0.5000001e-5
+
 
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -24,8 +33,33 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def records(rows: DataFrame | duckdb.DuckDBPyRelation) -> list[dict]:
-    return (rows.toArrow() if isinstance(rows, DataFrame) else rows.to_arrow_table()).to_pylist()
+def table_rows(folder: str, name: str) -> list[dict]:
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def stated_rows(name: str, folder: str) -> list[dict]:
+    """The rows of one of the SQL files that the statements are built from."""
+    return connect(folder).sql(statement_of(name)).to_arrow_table().to_pylist()
+
+
+def stated_result(job: Job, folder: str) -> pa.Table:
+    return connect(folder).sql(statement_of(job.__name__)).to_arrow_table()
+
+
+def assert_agrees_with_statement(spark: SparkSession, job: Job, folder: str) -> None:
+    assert_same_rows(job(spark, folder), stated_result(job, folder))
+
+
+def rounded_share(part: int, whole: int) -> float:
+    """Four decimals, exact halves away from zero; 0 without a divisor."""
+    points = Fraction(10_000 * part, whole) if whole else 0
+    return math.copysign(math.floor(abs(points) + Fraction(1, 2)), points) / 10_000
+
+
+def stored(folder: Path, *columns: str) -> list[tuple]:
+    """Columns of a written Parquet table as sorted tuples; those in folder names come as text."""
+    rows = duckdb.sql(f"FROM read_parquet('{folder}/**/part-*.parquet', hive_types_autocast = false)")
+    return sorted(rows.select(*columns).fetchall(), key=_order)
 
 
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -33,12 +67,22 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in rows.select(*columns or "*").collect()), key=_order)
 
 
-def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
-    """The same rows as often, in any order, with floating-point numbers equal up to rounding noise."""
-    actual, expected = (sorted(rows, key=_row_order) for rows in (actual, expected))
-    for got, wanted in zip(actual, expected):
-        assert got.keys() == wanted.keys() and all(_agree(got[name], wanted[name]) for name in got), (got, wanted)
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table | list[dict], tolerance: float = 1e-10) -> None:
+    """The same columns and the same rows as often, in any order; doubles may differ by the tolerance."""
+    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    if isinstance(expected, list):
+        assert all(row.keys() == set(actual.column_names) for row in expected)
+        expected = pa.Table.from_pylist(expected, actual.schema)
+    assert actual.column_names == expected.column_names
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+
+    doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    order = [(name, "ascending") for name in sorted(actual.column_names, key=doubles.count)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        for row, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+            agree = got == wanted or (name in doubles and got == pytest.approx(wanted, rel=1e-10, abs=tolerance))
+            assert agree, f"{name} should be {wanted!r} in {actual.slice(row, 1).to_pylist()[0]}"
 
 
 def part_files(folder: Path) -> list[Path]:
@@ -58,16 +102,5 @@ def written_json(folder: Path) -> list:
     return [json.loads(line, parse_constant=refuse) for line in written_lines(folder)]
 
 
-def _agree(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, (int, float)):
-        return math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-10)
-    return got == wanted
-
-
 def _order(row: Iterable) -> list[tuple]:
     return [(value is None, 0 if value is None else value) for value in row]
-
-
-def _row_order(row: dict) -> list[tuple]:
-    exact = [(name, repr(value)) for name, value in sorted(row.items()) if not isinstance(value, float)]
-    return exact + [(name, f"{value + 0.0:.6f}") for name, value in sorted(row.items()) if isinstance(value, float)]
