@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ballotgrid.model import RACE
 from ballotgrid.workspace import fetch_if_few
 
-# A unit's parties are kept as the bits of one long integer.
-MAX_SLOTS = 64
+# Every row updates all columns of its group, so a longer ballot is summed in strips of this many parties.
+STRIP_SLOTS = 16
 
 
 class Ballots(NamedTuple):
@@ -30,28 +30,39 @@ class Ballots(NamedTuple):
         slots = self.races.selectExpr(*RACE, "posexplode(parties) AS (slot, party)")
         return votes.join(slots, [*RACE, "party"])
 
-    def sum_by_slot(self, votes: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
-        """One row per unit with `slot_votes`: a sum for each slot, null where there is nothing to add."""
-        sums = ", ".join(f"sum(if(slot = {slot}, votes, NULL))" for slot in range(self.width))
-        return self.with_slot(votes).groupBy(*by).agg(F.expr(f"array({sums}) AS slot_votes"), *extra)
+    def pivot(self, rows: DataFrame, by: Sequence[str], **functions: str) -> DataFrame:
+        """One row per unit, where each column given as `column="function"` is an array of that aggregate by slot.
 
+        A slot without rows is null. Unlike `GroupedData.pivot`, this does not group by party first.
+        """
+        length = min(self.width, STRIP_SLOTS)
 
-def slots_present() -> Column:
-    """Aggregate: a number with one bit for each `slot` in the group."""
-    return F.expr("bit_or(shiftleft(1L, slot))")
+        def by_slot(name: str) -> Column:
+            cells = (f"{functions[name]}(if(slot % {STRIP_SLOTS} = {slot}, {name}, NULL))" for slot in range(length))
+            return F.expr(f"array({', '.join(cells)}) AS {name}")
 
+        def joined(name: str) -> str:
+            numbers = f"sequence(0, {(self.width - 1) // STRIP_SLOTS})"
+            strip = f"coalesce(strips[number].{name}, array_repeat(NULL, {STRIP_SLOTS}))"
+            return f"flatten(transform({numbers}, number -> {strip})) AS {name}"
 
-def number_parties(votes: DataFrame) -> Ballots | None:
-    """The ballots of the races in `votes`, with the `party_ords` of their parties.
+        if self.width <= STRIP_SLOTS:
+            return self.with_slot(rows).groupBy(*by).agg(*map(by_slot, functions))
+        return (
+            self.with_slot(rows)
+            .groupBy(*by, F.expr(f"slot div {STRIP_SLOTS} AS strip"))
+            .agg(*map(by_slot, functions))
+            .groupBy(*by)
+            .agg(F.map_from_entries(F.collect_list(F.struct("strip", F.struct(*functions)))).alias("strips"))
+            .selectExpr(*by, *map(joined, functions))
+        )
 
-    None if there are too many parties to number, or one has no name or no single column position.
-    """
-    found = fetch_if_few(votes.select(*RACE, "party", "party_ord").distinct())
-    if not found:
-        return None
-    races = found.group_by(RACE).aggregate([("party", "list"), ("party_ord", "list"), ("party", "count_distinct")])
-    sizes = pc.list_value_length(races["party_list"]).to_pylist()
-    if max(sizes) > MAX_SLOTS or sizes != races["party_count_distinct"].to_pylist():
+
+def number_parties(votes: DataFrame) -> Ballots | None:
+    """The ballots of the races in `votes`; None if there are no parties, too many to broadcast, or nameless ones."""
+    found = fetch_if_few(votes.select(*RACE, "party").distinct())
+    if not found or found["party"].null_count:
         return None
-    races = races.select([*RACE, "party_list", "party_ord_list"]).rename_columns([*RACE, "parties", "party_ords"])
-    return Ballots(F.broadcast(votes.sparkSession.createDataFrame(races)), max(sizes))
+    races = found.group_by(RACE).aggregate([("party", "list")]).rename_columns({"party_list": "parties"})
+    width = pc.max(pc.list_value_length(races["parties"])).as_py()
+    return Ballots(F.broadcast(votes.sparkSession.createDataFrame(races)), width)

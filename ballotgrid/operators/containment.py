@@ -21,6 +21,7 @@ def _band(y: ColumnOrName) -> Column:
 def slice_polygons(rings: DataFrame) -> DataFrame:
     """Per polygon and `band`: how far it reaches `west` and `east`, and the edges of its `rings` there."""
     piece = ["feature_no", "municipality", "polygon", "band"]
+    ring = F.struct("ring", "edges")
     # The last position is joined to the first, which closes a ring that was left open.
     edges = """transform(positions, (position, index) -> struct(
         position[0] AS x1, position[1] AS y1,
@@ -36,7 +37,7 @@ def slice_polygons(rings: DataFrame) -> DataFrame:
             F.expr("collect_list(struct(x1, y1, x2, y2)) AS edges"),
         )
         .groupBy(*piece)
-        .agg(F.min("west").alias("west"), F.max("east").alias("east"), F.expr("collect_list(struct(ring, edges)) AS rings"))
+        .agg(F.min("west").alias("west"), F.max("east").alias("east"), F.collect_list(ring).alias("rings"))
         .selectExpr("municipality AS found_in", "band", "west", "east", "rings")
     )
 

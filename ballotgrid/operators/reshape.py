@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotgrid.functions.columns import ColumnOrName, record
@@ -42,16 +42,16 @@ def to_long(wide: DataFrame, ids: Mapping[str, str] = ADMIN_HEADERS, keep_nulls:
     Those of the `ids` columns that are present are kept, renamed; every other column is a party.
     """
 
-    def quoted(name: str) -> str:
-        return "`" + name.replace("`", "``") + "`"
+    def named(name: str) -> Column:
+        return F.col("`" + name.replace("`", "``") + "`")
 
     parties = [name for name in wide.columns if name not in ids]
     if not parties:
         raise ValueError("the table has no party columns")
-    kept = [F.col(quoted(name)).alias(ids[name]) for name in wide.columns if name in ids]
+    kept = [named(name).alias(ids[name]) for name in wide.columns if name in ids]
     cells = [
-        record({"party": F.lit(party), "party_ord": F.lit(position), "votes": whole_number(F.col(quoted(party)).cast("string"))})
-        for position, party in enumerate(parties)
+        record({"party": F.lit(party), "party_ord": F.lit(place), "votes": whole_number(named(party).cast("string"))})
+        for place, party in enumerate(parties)
     ]
     votes = wide.select(*kept, F.inline(F.array(*cells)))
     return votes if keep_nulls else votes.where(F.col("votes").isNotNull())

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from ballotgrid.functions.columns import record
 from ballotgrid.functions.keys import municipality_code, site_key
-from ballotgrid.functions.numbers import or_zero, total
+from ballotgrid.functions.numbers import or_zero, totals
 from ballotgrid.functions.text import slug
 from ballotgrid.model import ADMIN_COLUMNS, COUNT_COLUMNS, STATION_HEADERS
 from ballotgrid.sources.downloads import DOWNLOAD
-from ballotgrid.sources.layout import Layout, option_count
+from ballotgrid.sources.layout import Layout, option_count, with_numbers
 
 # The first cell of a header, and the columns that are neither station data nor parties.
 HEADER_START = "CodigoMesa"
@@ -79,7 +79,8 @@ def sheet_problems(sheets: DataFrame) -> DataFrame:
 
 def _last_sheet(sheets: DataFrame, versions: Column, *carried: str) -> DataFrame:
     last = F.max(F.struct(*_SHEET_VERSION, *carried)).alias("last")
-    return sheets.groupBy(*FEED_CONTEST).agg(last, versions.alias("versions")).select(*FEED_CONTEST, "last.*", "versions")
+    chosen = sheets.groupBy(*FEED_CONTEST).agg(last, versions.alias("versions"))
+    return chosen.select(*FEED_CONTEST, "last.*", "versions")
 
 
 def current_sheets(sheets: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def station_records(rows: DataFrame, current: DataFrame) -> DataFrame:
         return record({"party": option["name"], "party_ord": party_ord, "votes": option_count(option)})
 
     chosen = rows.select(*SHEET, "row_no", "cells").join(current, SHEET)
-    stations = segment_sheets(chosen).where("is_station")
+    stations = with_numbers(segment_sheets(chosen).where("is_station"))
     votes = F.transform("layout.options", vote).alias("party_votes")
     return stations.select(*FEED_CONTEST, "download_id", "row_no", "published_at", *_LAYOUT.station_columns(), votes)
 
@@ -114,7 +115,8 @@ def turnout_of(records: DataFrame) -> DataFrame:
 
 def tallies_of(records: DataFrame) -> DataFrame:
     """The votes side of station records: one row per party column of each row's own block."""
-    return records.select(*FEED_CONTEST, "download_id", "row_no", "station", "locality", "site_no", F.inline("party_votes"))
+    place = ["station", "locality", "site_no"]
+    return records.select(*FEED_CONTEST, "download_id", "row_no", *place, F.inline("party_votes"))
 
 
 def describe_blocks(rows: DataFrame) -> DataFrame:
@@ -122,11 +124,11 @@ def describe_blocks(rows: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("bigint")
     row_votes = F.aggregate("layout.options", zero, lambda so_far, option: so_far + or_zero(option_count(option)))
     blocks = (
-        segment_sheets(rows.select(*SHEET, "row_no", "cells"))
+        with_numbers(segment_sheets(rows.select(*SHEET, "row_no", "cells")))
         .withColumn("votes", F.when(F.col("is_station"), row_votes))
         .withColumn("layout", F.when(F.col("row_no") == F.col("header_row"), F.col("layout")))
         .groupBy(*SHEET, "header_row", "is_void")
-        .agg(F.max("layout").alias("layout"), F.count_if("is_station").alias("station_rows"), total("votes").alias("votes"))
+        .agg(F.max("layout").alias("layout"), F.count_if("is_station").alias("station_rows"), *totals("votes"))
         .withColumn("block_no", F.row_number().over(Window.partitionBy(*SHEET).orderBy("header_row")))
         .withColumn("width", F.col("layout.width"))
     )

@@ -14,7 +14,7 @@ from ballotgrid.model import RACE, SNAPSHOT, STATION
 from ballotgrid.operators.reshape import distinct_first
 from ballotgrid.operators.results import with_scope
 from ballotgrid.operators.votes import party_votes, standings, with_winner
-from ballotgrid.workspace import lookup_table
+from ballotgrid.workspace import lookup_table, materialize
 
 
 def issue() -> Column:
@@ -65,8 +65,10 @@ def summarize_snapshots(rows: DataFrame, contests: DataFrame) -> DataFrame:
     site, scope = ["locality", "site_no", *SNAPSHOT], ["scope", *SNAPSHOT]
     places = distinct_first(rows, *site, "province_no", "section_no")
     places = with_scope(places.groupBy(*site).agg(F.min(municipality_code()).alias("municipality")), contests)
-    placed = rows.join(places, site)
-    counts = placed.groupBy(*scope).agg(F.count_distinct("station").alias("stations"), *totals("cast_votes", "registered"))
+    # Stored, so that Spark knows its size: it is broadcast if small, and otherwise a large site is split.
+    placed = rows.join(materialize(places), site)
+    stations = F.count_distinct("station").alias("stations")
+    counts = placed.groupBy(*scope).agg(stations, *totals("cast_votes", "registered"))
     return counts.join(with_winner(standings(party_votes(unlist_votes(placed, *scope), scope), scope)), scope)
 
 
@@ -114,7 +116,7 @@ def change_log(rows: DataFrame) -> DataFrame:
     first_later_arrival = F.min("received_at").over(timeline.rowsBetween(1, Window.unboundedFollowing))
     snapshots = (
         steps.groupBy(*SNAPSHOT)
-        .agg(*totals("stations", "valid_votes"), F.collect_list(F.struct("last_seen", "stations", "revised")).alias("steps"))
+        .agg(*totals("stations", "valid_votes"), F.expr("collect_list(struct(last_seen, stations, revised)) AS steps"))
         .withColumns(
             {
                 "previous": F.lag(issue()).over(timeline),

@@ -10,6 +10,8 @@ from ballotgrid.operators.ballots import Ballots
 # The counts that have to add up; the other two only repeat two of these.
 BALANCED_COUNTS = ["registered", "reported_valid", "blank_votes", "null_votes", "cast_votes"]
 
+_MASK_BITS = 64
+
 
 def _any(condition: str) -> Column:
     return F.bool_or(F.expr(condition))
@@ -36,7 +38,7 @@ def broken_rules(
         _any("real_valid <> reported_valid OR real_cast <> cast_votes").alias("is_contradicted"),
     )
     parties = F.count_distinct("party")
-    if ballots:
+    if ballots and ballots.width <= _MASK_BITS:
         tallies, parties = ballots.with_slot(tallies), F.expr("bit_count(bit_or(shiftleft(1L, slot)))")
     votes = tallies.groupBy(*STATION).agg(
         F.count("*").alias("cells"),

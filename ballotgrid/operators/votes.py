@@ -15,7 +15,7 @@ from ballotgrid.functions.columns import ColumnOrName, column
 from ballotgrid.functions.keys import site_key
 from ballotgrid.functions.numbers import or_zero, ratio, round_share, stable_sum, total, totals
 from ballotgrid.model import RACE, SITE
-from ballotgrid.operators.ballots import Ballots, number_parties, slots_present
+from ballotgrid.operators.ballots import number_parties
 
 
 def of_round(rows: DataFrame, round_no: int, contest: str | None = None) -> DataFrame:
@@ -46,25 +46,24 @@ def standings(votes: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
     return votes.groupBy(*by).agg(total("votes").alias("valid_votes"), ranking.alias("ranking"), *extra)
 
 
-def tally_standings(tallies: DataFrame, by: Sequence[str], ballots: Ballots | None) -> DataFrame:
-    """The standing of each small unit of a race. A party whose cells are all empty has null votes.
+def site_standings(tallies: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """The standing of every site. A party whose cells there are all empty has null votes.
 
-    With numbered `ballots` this takes one shuffle of a row per unit; without, two of a row per party.
+    A first pass lists each race's parties; `headers` can give them where that is cheaper.
     """
+    ballots = number_parties(tallies if headers is None else headers)
+    votes = tallies.withColumn("site", site_key())
     if ballots is None:
-        summed = tallies.groupBy(*by, "party").agg(F.expr("min(party_ord) AS party_ord"), F.expr("sum(votes) AS votes"))
-        return standings(summed, by)
-
-    wide = ballots.sum_by_slot(tallies, by, total("votes").alias("valid_votes"), slots_present().alias("present"))
-    entry = _entry("party", "party_ords[slot]", "slot_votes[slot]")
-    entries = f"transform(parties, (party, slot) -> if(getbit(present, slot) = 1, {entry}, NULL))"
-    ranking = f"sort_array(array_compact({entries})) AS ranking"
-    return wide.join(ballots.races, RACE).selectExpr(*by, "valid_votes", ranking)
-
-
-def site_standings(tallies: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """The standing of every site. `headers` lists each race's parties, where that is cheaper than finding them."""
-    return tally_standings(tallies.withColumn("site", site_key()), SITE, number_parties(headers or tallies))
+        sums = [F.expr("min(party_ord) AS party_ord"), F.expr("sum(votes) AS votes")]
+        return standings(votes.groupBy(*SITE, "party").agg(*sums), SITE)
+
+    entries = f"transform(parties, (party, slot) -> {_entry('party', 'party_ord[slot]', 'votes[slot]')})"
+    sites = ballots.pivot(votes, SITE, votes="sum", party_ord="min").join(ballots.races, RACE)
+    return sites.selectExpr(
+        *SITE,
+        "aggregate(votes, 0L, (so_far, more) -> so_far + coalesce(more, 0)) AS valid_votes",
+        f"sort_array(filter({entries}, entry -> entry.party_ord IS NOT NULL)) AS ranking",
+    )
 
 
 def site_totals(tallies: DataFrame) -> DataFrame:
@@ -117,7 +116,8 @@ def unit_shares(sites: DataFrame, scopes: DataFrame) -> DataFrame:
     """The parties that have votes in site and scope standings, with their rounded `share`, as one long table."""
 
     def level(units: DataFrame, name: str) -> DataFrame:
-        return units.selectExpr(*RACE, f"'{name}' AS unit_level", f"{name} AS unit_code", "valid_votes", "inline(ranking)")
+        unit = [f"'{name}' AS unit_level", f"{name} AS unit_code"]
+        return units.selectExpr(*RACE, *unit, "valid_votes", "inline(ranking)")
 
     votes = level(sites, "site").union(level(scopes, "scope")).where("votes > 0 AND valid_votes > 0")
     return votes.withColumn("share", round_share("votes", "valid_votes"))

@@ -13,7 +13,7 @@ from ballotgrid.operators.geography import current_points, usable_points
 from ballotgrid.operators.order_statistics import exact_median, large_groups
 from ballotgrid.operators.reshape import distinct_first
 from ballotgrid.operators.validation import broken_rules, collapse_copies
-from ballotgrid.sinks.datasets import write_table
+from ballotgrid.sinks.datasets import lay_out, write_table
 from ballotgrid.sources.tables import Data, Tables
 from ballotgrid.workspace import lookup_table, materialize, output_folder, run_together
 
@@ -28,7 +28,7 @@ def station_audit(spark: SparkSession, data: Data, out_dir: str | None = None) -
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
     stations = broken_rules(tables.turnout, tables.tallies, number_parties(tables.tallies))
     findings = stations.select(*RACE, "station", F.explode(F.split("rules", ",")).alias("rule"))
-    return write_table(findings, f"{out}/{FOLDER}/findings", RACE)
+    return write_table(lay_out(findings, RACE), f"{out}/{FOLDER}/findings", RACE)
 
 
 def validated_totals(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:

@@ -64,7 +64,8 @@ def split_ticket(spark: SparkSession, data: Data) -> DataFrame:
 
     def pivoted(side: str) -> list[Column]:
         own = F.col("contest") == contests[side]
-        return [total(F.when(own, F.col("votes"))).alias(side), F.min(F.when(own, F.col("party_ord"))).alias(f"{side}_ord")]
+        votes, party_ord = F.when(own, F.col("votes")), F.when(own, F.col("party_ord"))
+        return [total(votes).alias(side), F.min(party_ord).alias(f"{side}_ord")]
 
     tallies = of_round(tables.tallies, FIRST_ROUND).where(F.col("contest").isin(*contests.values()))
     site = Window.partitionBy(*_SITE)
@@ -103,7 +104,8 @@ def runoff_swing(spark: SparkSession, data: Data) -> DataFrame:
 
     def turnout(round_no: int, *columns: str) -> DataFrame:
         sites = sum_site_turnout(of_round(tables.turnout, round_no, GOVERNOR))
-        return sites.selectExpr(*_SITE, *columns, f"cast_votes AS cast_{round_no}", f"registered AS registered_{round_no}")
+        counts = [f"cast_votes AS cast_{round_no}", f"registered AS registered_{round_no}"]
+        return sites.selectExpr(*_SITE, *columns, *counts)
 
     share_1, share_2 = two_way_share(F.sum("a_1"), F.sum("b_1")), two_way_share(F.sum("a_2"), F.sum("b_2"))
     return (

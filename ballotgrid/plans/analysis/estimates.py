@@ -13,16 +13,19 @@ from ballotgrid.sinks.datasets import write_table
 from ballotgrid.sources.tables import Data, Tables
 from ballotgrid.workspace import materialize, output_folder
 
+PERCENTS = (5, 25, 50, 75, 95)
+
 # A quantile's rank is off by at most 1 / 2,000 of the rows.
 _QUANTILE_ACCURACY = 2_000
 # 2 ** 15 registers give distinct counts a standard error of 0.6 %.
 _SKETCH_BITS = 15
 
 
-def turnout_quantiles_approx(spark: SparkSession, data: Data, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
+def turnout_quantiles_approx(spark: SparkSession, data: Data, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Percentiles of station turnout in every race, for map scales and plausibility limits."""
     rates = Tables.of(spark, data).turnout.where("registered > 0 AND cast_votes IS NOT NULL")
-    quantiles = F.percentile_approx(F.expr("cast_votes / registered"), [pct / 100 for pct in percents], _QUANTILE_ACCURACY)
+    fractions = [pct / 100 for pct in percents]
+    quantiles = F.percentile_approx(F.expr("cast_votes / registered"), fractions, _QUANTILE_ACCURACY)
     races = rates.groupBy(*RACE).agg(F.count("*").alias("row_count"), quantiles.alias("turnout_rate"))
     rows = races.select(*RACE, "row_count", F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "turnout_rate")))
     return rows.select(*RACE, "pct", "row_count", "turnout_rate")
@@ -34,7 +37,8 @@ def reporting_sites_approx(spark: SparkSession, data: Data) -> DataFrame:
     Each hour is reduced to HyperLogLog sketches, and the running count is their running union.
     """
     units = {"sites": ["dept", "locality", "site_no"], "stations": ["dept", "station"]}
-    hour_start = F.expr("make_timestamp_ntz(year(received_at), month(received_at), day(received_at), hour(received_at), 0, 0)")
+    # `date_trunc` would go through the session's time zone.
+    hour_start = F.expr("cast(date(received_at) AS timestamp_ntz) + make_dt_interval(0, hour(received_at))")
     hours = (
         Tables.of(spark, data)
         .live_counts.groupBy("round_no", "contest", hour_start.alias("hour_start"))

@@ -45,7 +45,8 @@ def runoff_forecast(spark: SparkSession, data: Data, out_dir: str | None = None)
     stored, and the other sites are scored from the stored copy.
     """
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
-    reported = unlist_votes(latest_rows(of_round(tables.live_counts, RUNOFF, GOVERNOR)), "dept", site_key().alias("site"))
+    latest = latest_rows(of_round(tables.live_counts, RUNOFF, GOVERNOR))
+    reported = unlist_votes(latest, "dept", site_key().alias("site"))
     sites = materialize(_first_round_sites(tables).join(_runoff_splits(tables, reported), _SITE, "left"))
     training = sites.where(F.col("target").isNotNull()).withColumn("weight", F.lit(1))
     parties = ballot_parties(training)

@@ -2,7 +2,8 @@
 WITH shares AS (
     SELECT
         dept, a_2 + b_2 AS weight, a_2 / weight AS actual,
-        coalesce(a_1 / nullif(a_1 + b_1, 0), sum(a_1) OVER whole / nullif(sum(a_1 + b_1) OVER whole, 0), 0.5) AS projected
+        coalesce(a_1 / nullif(a_1 + b_1, 0), sum(a_1) OVER whole / nullif(sum(a_1 + b_1) OVER whole, 0), 0.5)
+            AS projected
     FROM finalist_sites
     WINDOW whole AS (PARTITION BY dept)
 )

@@ -11,7 +11,8 @@ WITH sites AS (
         dept, municipality,
         arg_min(party, (-votes, party_ord, party)) FILTER (contest = 'alcalde') AS mayor_winner,
         arg_min(party, (-votes, party_ord, party)) FILTER (contest = 'concejales') AS council_winner
-    FROM (SELECT dept, municipality, contest, party, sum(votes) AS votes, min(party_ord) AS party_ord FROM cells GROUP BY ALL)
+    FROM (SELECT dept, municipality, contest, party, sum(votes) AS votes, min(party_ord) AS party_ord
+        FROM cells GROUP BY ALL)
     GROUP BY ALL
 ), gaps AS (
     SELECT dept, municipality, site, party, is_split, abs(sum(if(contest = 'alcalde', votes, -votes))) AS gap

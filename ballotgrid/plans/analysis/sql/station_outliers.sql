@@ -1,6 +1,7 @@
 -- uses: turnout_rows
 WITH rates AS (
-    SELECT round_no, contest, dept, municipality, station, coalesce(sum(cast_votes), 0) / sum(registered) AS turnout_rate
+    SELECT round_no, contest, dept, municipality, station,
+        coalesce(sum(cast_votes), 0) / sum(registered) AS turnout_rate
     FROM turnout_rows
     GROUP BY ALL
     HAVING sum(registered) > 0

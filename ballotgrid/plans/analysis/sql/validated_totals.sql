@@ -7,7 +7,8 @@ single_sheets AS (
     WHERE reported_valid >= 0 AND blank_votes >= 0 AND null_votes >= 0
         AND reported_valid + blank_votes + null_votes = cast_votes AND cast_votes <= registered
     GROUP BY round_no, contest, dept, station, reported_valid
-    HAVING count(*) = count(DISTINCT party) AND coalesce(min(votes), 0) >= 0 AND coalesce(sum(votes), 0) = reported_valid
+    HAVING count(*) = count(DISTINCT party) AND coalesce(min(votes), 0) >= 0
+        AND coalesce(sum(votes), 0) = reported_valid
 )
 SELECT
     round_no, contest, dept, party,

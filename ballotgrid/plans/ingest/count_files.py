@@ -40,7 +40,8 @@ def read_tally_files(spark: SparkSession, data: Data, out_dir: str | None = None
     lines, out = Tables.of(spark, data).file_lines, output_folder(spark, out_dir)
     files = CountFiles(lines, csv_files(list_count_files(lines), TALLY_FILE), FOLDER_KEY)
     write_table(files.unsound_lines(TALLY_FILE), f"{out}/{FOLDER}/unsound_tally_lines")
-    return files.tallies().select(*LINE, *FOLDER_KEY, "station", site_key().alias("site"), "party", "party_ord", "votes")
+    tallies = files.tallies().withColumn("site", site_key())
+    return tallies.select(*LINE, *FOLDER_KEY, "station", "site", "party", "party_ord", "votes")
 
 
 def read_turnout_files(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
@@ -145,7 +146,8 @@ def round_freshness(spark: SparkSession, data: Data, out_dir: str | None = None)
     )
     write_timestamps(times, f"{out}/{FOLDER}/timestamps")
     latest = times.withColumn("round_published_at", F.max("published_at").over(Window.partitionBy("round_no")))
-    return latest.withColumns({"date_text": date_text("round_published_at"), "time_text": time_text("round_published_at")})
+    shown = {"date_text": date_text("round_published_at"), "time_text": time_text("round_published_at")}
+    return latest.withColumns(shown)
 
 
 def runoff_freshness(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
@@ -155,7 +157,8 @@ def runoff_freshness(spark: SparkSession, data: Data, out_dir: str | None = None
     """
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
     files = lookup_table(of_round(list_count_files(tables.file_lines), RUNOFF))
-    directories = files.join(department_slugs(tables.areas), "dept_slug").select("batch", "dept", "dept_slug").distinct()
+    in_departments = files.join(department_slugs(tables.areas), "dept_slug")
+    directories = in_departments.select("batch", "dept", "dept_slug").distinct()
 
     by_name = F.array_position(F.lit(TIMESTAMP_FILES), F.col("file_name"))
     stamps = files.where((F.col("depth") <= 1) & (by_name > 0)).select(

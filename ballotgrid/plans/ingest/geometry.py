@@ -64,8 +64,7 @@ def site_points_upsert(
 
     def stored_points() -> DataFrame:
         if not store.exists():
-            start = current_points(tables.site_points)
-            store.replace(start, start.select("site"))
+            store.overwrite(current_points(tables.site_points))
         return store.read()
 
     before, landed = run_together(spark, stored_points, lambda: materialize(as_site_points(read_features(pages))))

@@ -84,7 +84,7 @@ def history_long(
     def store_results() -> DataFrame:
         loadable = files.where("is_loadable").select(*partition, "file_path", "layout")
         results = read_history(tables.file_lines, loadable).where(F.col("column_no").isNotNull())
-        stored = write_table(results, f"{out}/results", partition, keep_others=True, rebalance=False)
+        stored = write_table(results, f"{out}/results", partition, keep_others=True)
         return stored.join(loadable.select(*partition).distinct(), partition, "left_semi")
 
     problems = files.where("NOT is_loadable").selectExpr("subprocess_id", *partition, "file_path", "status AS reason")
@@ -117,7 +117,8 @@ def history_party_trend(spark: SparkSession, data: Data, present_year: str = "20
         .groupBy(*election)
         .agg(F.expr("map_from_entries(collect_list(struct(party, votes))) AS parties"), F.sum("votes").alias("total"))
     )
-    before = F.lag(F.struct("election_year", "parties", "total")).over(Window.partitionBy("dept").orderBy("election_year"))
+    timeline = Window.partitionBy("dept").orderBy("election_year")
+    before = F.lag(F.struct("election_year", "parties", "total")).over(timeline)
     return (
         elections.withColumn("before", before)
         .select("*", F.explode("parties").alias("party", "votes"))

@@ -1,7 +1,8 @@
 -- uses: count_folders
 WITH expected AS (
     SELECT *, unnest((SELECT list(contest) FROM contests)) AS contest
-    FROM (SELECT *, unnest((SELECT list(dept) FROM departments)) AS dept FROM (SELECT DISTINCT batch, round_no FROM count_lines))
+    FROM (SELECT *, unnest((SELECT list(dept) FROM departments)) AS dept
+        FROM (SELECT DISTINCT batch, round_no FROM count_lines))
 ), chosen AS (
     SELECT DISTINCT ON (batch, round_no, dept, contest) *
     FROM count_folders JOIN (SELECT *, unnest([slug, alt_slug]) AS contest_slug FROM contests) USING (contest_slug)

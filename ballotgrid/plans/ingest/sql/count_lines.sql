@@ -11,5 +11,6 @@ SELECT
     [try_cast(regexp_extract(cell, '^(-?\d{1,18})(\.0)?$', 1) AS BIGINT) FOR cell IN cells] AS numbers,
     max(cells) FILTER (line_no = 1) OVER (PARTITION BY file_path) AS header,
     len(pieces) - 4 AS depth, pieces[2] AS batch, try_cast(pieces[3] AS INT) AS round_no,
-    if(depth >= 1, pieces[4], NULL) AS dept_slug, if(depth = 2, pieces[5], NULL) AS contest_slug, pieces[-1] AS file_name
+    if(depth >= 1, pieces[4], NULL) AS dept_slug, if(depth = 2, pieces[5], NULL) AS contest_slug,
+    pieces[-1] AS file_name
 FROM split

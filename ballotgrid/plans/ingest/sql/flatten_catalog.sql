@@ -1,6 +1,9 @@
 WITH categories AS (SELECT unnest(json_extract(body, '$[*]')) AS category FROM base_docs WHERE doc_name = 'catalog'),
 processes AS (SELECT *, unnest(json_extract(category, '$.proceso_electorals[*]')) AS process FROM categories),
-merged AS (SELECT json_merge_patch(category, process, unnest(json_extract(process, '$.sub_procesos[*]'))) AS fields FROM processes)
+merged AS (
+    SELECT json_merge_patch(category, process, unnest(json_extract(process, '$.sub_procesos[*]'))) AS fields
+    FROM processes
+)
 SELECT
     (fields ->> 'id_sub_proceso')::BIGINT AS subprocess_id, fields ->> 'nom_sub_proceso' AS subprocess_name,
     (fields ->> 'id_proceso_electoral')::BIGINT AS process_id, fields ->> 'nombre_proceso_electoral' AS process_name,

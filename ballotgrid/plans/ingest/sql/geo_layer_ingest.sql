@@ -1,7 +1,8 @@
 WITH pages AS (
     SELECT *, json_extract(if(json_valid(body), body, '{}'), '$.features[*]') AS features FROM geo_pages
 ), listed AS (
-    SELECT layer_year, layer_name, page_id, generate_subscripts(features, 1)::INT AS feature_no, unnest(features) AS feature
+    SELECT layer_year, layer_name, page_id,
+        generate_subscripts(features, 1)::INT AS feature_no, unnest(features) AS feature
     FROM pages
 ), shaped AS (
     SELECT *, feature ->> '$.geometry.type' AS geometry_type, CASE geometry_type

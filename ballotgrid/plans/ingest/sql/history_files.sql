@@ -8,7 +8,8 @@ WITH files AS (
 ), headed AS (
     SELECT *, [
         name FOR name IN header
-        IF regexp_full_match(name, '(Codigo|Nombre) (PAIS|DEPARTAMENTO|PROVINCIA|MUNICIPIO|CIRCUNSCRIPCION|RECINTO|MESA)')
+        IF regexp_full_match(name,
+            '(Codigo|Nombre) (PAIS|DEPARTAMENTO|PROVINCIA|MUNICIPIO|CIRCUNSCRIPCION|RECINTO|MESA)')
     ] AS places
     FROM files
 )

@@ -16,9 +16,11 @@ WITH counted AS (
     )
     WHERE dept <> '' AND votes > 0
 ), linked AS (
-    SELECT *, (SELECT max(election_year) FROM shares e WHERE e.dept = s.dept AND e.election_year < s.election_year) AS previous_year
+    SELECT *, (SELECT max(election_year) FROM shares e WHERE e.dept = s.dept AND e.election_year < s.election_year)
+        AS previous_year
     FROM shares s
 )
 SELECT linked.*, if(previous_year IS NULL, NULL, coalesce(share_then, 0)) AS previous_share
 FROM linked
-LEFT JOIN (SELECT dept, party, election_year AS previous_year, share AS share_then FROM shares) USING (dept, party, previous_year)
+LEFT JOIN (SELECT dept, party, election_year AS previous_year, share AS share_then FROM shares)
+    USING (dept, party, previous_year)

@@ -1,6 +1,7 @@
 -- uses: sound_lines, departments
 SELECT
-    file_path, line_no, round_no, dept, contest, site, dept || printf('%02d%02d', province_no, section_no) AS municipality,
+    file_path, line_no, round_no, dept, contest, site,
+    dept || printf('%02d%02d', province_no, section_no) AS municipality,
     province_no, cells[list_position(header, 'NombreProvincia')] AS province_name,
     section_no, cells[list_position(header, 'NombreMunicipio')] AS municipality_name,
     locality, cells[list_position(header, 'NombreLocalidad')] AS locality_name,

@@ -4,7 +4,8 @@ WITH folders AS (
 ), sites AS (
     SELECT
         t.contest, t.dept, site, sum(cast_votes) AS cast_votes, sum(registered) AS registered,
-        first(if(scope_level = 'municipality', municipality, t.dept) ORDER BY province_no, province_name, section_no) AS scope
+        first(if(scope_level = 'municipality', municipality, t.dept)
+            ORDER BY province_no, province_name, section_no) AS scope
     FROM read_turnout_files t JOIN folders ON file_path = turnout_path
     GROUP BY ALL
 ), parties AS (

@@ -1,6 +1,7 @@
 -- uses: timestamp_files, departments
 WITH directories AS (
-    SELECT DISTINCT batch, round_no, dept, dept_slug FROM count_lines JOIN departments USING (dept_slug) WHERE round_no = 2
+    SELECT DISTINCT batch, round_no, dept, dept_slug
+    FROM count_lines JOIN departments USING (dept_slug) WHERE round_no = 2
 ), chosen AS (
     SELECT DISTINCT ON (batch, dept)
         batch, dept, stamp_text, published_at,

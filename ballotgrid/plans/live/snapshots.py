@@ -18,7 +18,7 @@ from ballotgrid.operators.snapshots import (
     unlist_votes,
 )
 from ballotgrid.operators.votes import of_contest, party_votes, standings, with_winner
-from ballotgrid.sinks.datasets import write_table
+from ballotgrid.sinks.datasets import lay_out, write_table
 from ballotgrid.sinks.store import Store
 from ballotgrid.sources.tables import Data, Tables
 from ballotgrid.workspace import lookup_table, materialize, output_folder
@@ -28,7 +28,7 @@ FOLDER = "live"
 
 def latest_snapshot(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Every row of each race's newest snapshot, which replaces that race's stored count whole."""
-    rows = latest_rows(Tables.of(spark, data).live_counts)
+    rows = lay_out(latest_rows(Tables.of(spark, data).live_counts), RACE)
     stored = write_table(rows, f"{output_folder(spark, out_dir)}/{FOLDER}/current_count", RACE, keep_others=True)
     return stored.select(
         *RACE,
@@ -76,7 +76,8 @@ def count_progress(spark: SparkSession, data: Data) -> DataFrame:
     counted = live.groupBy(*SNAPSHOT).agg(F.count_distinct("station").alias("stations"))
     leaders = with_winner(standings(party_votes(unlist_votes(live, *SNAPSHOT), SNAPSHOT), SNAPSHOT))
     last_receipt = F.max("received_at").over(Window.partitionBy(*RACE, "published_at"))
-    issues = counted.join(leaders, SNAPSHOT).withColumn("last_receipt", last_receipt).where("received_at = last_receipt")
+    snapshots = counted.join(leaders, SNAPSHOT).withColumn("last_receipt", last_receipt)
+    issues = snapshots.where("received_at = last_receipt")
 
     timeline = Window.partitionBy(*RACE).orderBy("published_at")
     return issues.select(
@@ -96,9 +97,10 @@ def live_versus_final(spark: SparkSession, data: Data) -> DataFrame:
     """Every station and party whose votes in the last provisional count differ from the stored count."""
     tables = Tables.of(spark, data)
     key = [*STATION, "party"]
-    latest = materialize(latest_rows(tables.live_counts).select(*STATION, "party_votes"))
+    latest = latest_rows(tables.live_counts)
     live = unlist_votes(latest, *STATION).selectExpr(*key, "votes AS live_votes")
-    final = tables.tallies.join(latest, STATION, "left_semi").selectExpr(*key, "votes AS final_votes", "1 AS stored_rows")
+    final = tables.tallies.join(materialize(latest.select(*STATION).distinct()), STATION, "left_semi")
+    final = final.selectExpr(*key, "votes AS final_votes", "1 AS stored_rows")
 
     # The row of a whole station, without a party, stays to tell whether the stored count has the station.
     return (

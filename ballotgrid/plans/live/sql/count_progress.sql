@@ -7,7 +7,8 @@ WITH issues AS (
     QUALIFY age = min(age) OVER (PARTITION BY round_no, dept, published_at)
 ), leaders AS (
     SELECT round_no, contest, dept, age, arg_min(party, (-votes, party_ord, party)) AS leader, max(votes) AS votes
-    FROM (SELECT round_no, contest, dept, age, party, sum(votes) AS votes, min(party_ord) AS party_ord FROM live_votes GROUP BY ALL)
+    FROM (SELECT round_no, contest, dept, age, party, sum(votes) AS votes, min(party_ord) AS party_ord
+        FROM live_votes GROUP BY ALL)
     WHERE party IS NOT NULL AND votes > 0
     GROUP BY ALL
 )

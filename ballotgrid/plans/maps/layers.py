@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from ballotgrid.functions.columns import ColumnOrName, lookup
 from ballotgrid.functions.keys import dept_of, province_of
-from ballotgrid.functions.numbers import invalid_rate, ratio
+from ballotgrid.functions.numbers import invalid_rate, or_zero, ratio
 from ballotgrid.functions.shares import detail_to_json, party_detail, party_share, sparse_shares
 from ballotgrid.functions.text import normalize_name
-from ballotgrid.model import COUNT_FIELDS, GOVERNOR, LEVEL_NAMES, RESULT_COUNTS
+from ballotgrid.model import COUNT_FIELDS, GOVERNOR, LEVEL_NAMES, MAYOR, RESULT_COUNTS
 from ballotgrid.operators.geography import AreaFilter, label_geography
 from ballotgrid.operators.reshape import for_each
 from ballotgrid.operators.results import summarize_scopes
@@ -59,38 +59,29 @@ def site_layer(
     data: Data,
     out_dir: str | None = None,
     contest: str = GOVERNOR,
-    level: str | None = "province",
+    level: str = "province",
     view: MapView = WHOLE_MAP,
 ) -> DataFrame:
-    """A contest's published sites as labelled points, with their own winner and that of the area around them.
+    """Labelled points for a contest decided by department, with the site's winner and its area's.
 
-    `level` is the area whose winner is rebuilt from its sites. Pass None for a contest that is decided
-    by municipality, to take the published winner.
+    The area is the site's province or municipality, by `level`, and its winner is rebuilt from its sites.
     """
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
-    entries = entries_with_shares(parse_bundles(of_contest(tables.map_bundles, contest)))
-    entries = entries.withColumn("leader", scope_leader("dept" if level else "municipality"))
+    entries = _entries(tables, contest).withColumn("dept_leader", scope_leader("dept"))
     entries = materialize(entries.drop("scope_leaders", "electorate"))
+    winners = lookup_table(area_winners(entries, [level]))
+    sites = with_area_winner(at_levels(entries, [level]), winners, F.col("dept_leader"))
+    return _publish_sites(sites, tables, view, f"{out}/{FOLDER}/sites/contest={contest}")
 
-    sites = entries.dropna(subset=["x", "y"]).where(view.area.test()).fillna({"registered": 0})
-    if level:
-        winners = lookup_table(area_winners(entries, [level]))
-        sites = with_area_winner(at_levels(sites, [level]), winners, F.col("leader"))
-    else:
-        sites = sites.withColumnRenamed("leader", "area_winner")
-    derived = {
-        "winner": _shown_winner(view, F.get("detail", 0)["party"], "area_winner"),
-        "valid_rate": ratio("valid_votes", "cast_votes"),
-        "invalid_rate": invalid_rate("valid_votes", "cast_votes"),
-    }
-    layer = _labelled(sites, tables).withColumn("detail", party_detail()).withColumns(derived)
 
-    own = {"codigo": "site", "codigo_hover": "site", "nivel": F.lit("recinto"), "recinto": "site_name"}
-    feature = to_feature(point(), _properties(own | {"ganador": "scope_winner_share"}, view))
-    _publish(layer, feature, f"{out}/{FOLDER}/sites/contest={contest}", ["dept"])
-    names = ["site_name", "municipality", "municipality_name", "province_name", "dept_name"]
-    figures = ["registered", "valid_votes", "cast_votes", "invalid_rate", "winner", "area_winner"]
-    return layer.select("bundle_id", "site", *names, *figures, "x", "y")
+def municipal_site_layer(
+    spark: SparkSession, data: Data, out_dir: str | None = None, contest: str = MAYOR, view: MapView = WHOLE_MAP
+) -> DataFrame:
+    """Labelled points for a contest decided by municipality, with the site's winner and the published one."""
+    tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
+    sites = _entries(tables, contest).withColumn("area_winner", scope_leader("municipality"))
+    sites = materialize(sites.drop("scope_leaders", "electorate"))
+    return _publish_sites(sites, tables, view, f"{out}/{FOLDER}/sites/contest={contest}")
 
 
 def territory_layer(
@@ -102,11 +93,15 @@ def territory_layer(
     """
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
     area = ["area_level", "area_code"]
-    figures = rollup_results(entries_with_shares(parse_bundles(of_contest(tables.map_bundles, contest))))
+    figures = rollup_results(_entries(tables, contest))
     shapes = at_levels(_territories(tables, view)).join(tables.areas.select(*area, "area_name"), area)
 
     leader = F.get("detail", 0)
-    derived = {"area_winner": leader["party"], "winner_share": leader["share"], "valid_rate": F.col("valid_per_registered")}
+    derived = {
+        "area_winner": leader["party"],
+        "winner_share": leader["share"],
+        "valid_rate": F.col("valid_per_registered"),
+    }
     layer = _publish_territories(
         shapes.join(figures, area, "left").withColumns(derived),
         view,
@@ -140,6 +135,10 @@ def municipal_territory_layer(
     return layer.select("contest", "feature_no", "feature_id", "municipality", "area_name", *figures)
 
 
+def _entries(tables: Tables, contest: str) -> DataFrame:
+    return entries_with_shares(parse_bundles(of_contest(tables.map_bundles, contest)))
+
+
 def _labelled(rows: DataFrame, tables: Tables) -> DataFrame:
     return label_geography(rows, tables.areas, "municipality", "province", "department")
 
@@ -167,6 +166,23 @@ def _properties(own: Mapping[str, ColumnOrName], view: MapView) -> dict[str, Col
     }
 
 
+def _publish_sites(sites: DataFrame, tables: Tables, view: MapView, path: str) -> DataFrame:
+    shown = sites.dropna(subset=["x", "y"]).where(view.area.test()).withColumn("detail", party_detail())
+    derived = {
+        "registered": or_zero("registered"),
+        "winner": _shown_winner(view, F.get("detail", 0)["party"], "area_winner"),
+        "valid_rate": ratio("valid_votes", "cast_votes"),
+        "invalid_rate": invalid_rate("valid_votes", "cast_votes"),
+    }
+    layer = _labelled(shown, tables).withColumns(derived)
+
+    own = {"codigo": "site", "codigo_hover": "site", "nivel": F.lit("recinto"), "recinto": "site_name"}
+    _publish(layer, to_feature(point(), _properties(own | {"ganador": "scope_winner_share"}, view)), path, ["dept"])
+    names = ["site_name", "municipality", "municipality_name", "province_name", "dept_name"]
+    figures = ["registered", "valid_votes", "cast_votes", "invalid_rate", "winner", "area_winner"]
+    return layer.select("bundle_id", "site", *names, *figures, "x", "y")
+
+
 def _publish_territories(shapes: DataFrame, view: MapView, path: str, by: list[str]) -> DataFrame:
     layer = materialize(shapes.fillna(0, _VOTE_COUNTS).withColumn("winner", _shown_winner(view, "area_winner")))
     own = {

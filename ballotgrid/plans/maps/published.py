@@ -23,7 +23,8 @@ from ballotgrid.operators.rollups import (
     rollup_turnout,
     with_area_winner,
 )
-from ballotgrid.sinks.datasets import write_table
+from ballotgrid.operators.votes import of_listed
+from ballotgrid.sinks.datasets import lay_out, write_table
 from ballotgrid.sources.bundles import (
     entries_with_shares,
     parse_bundles,
@@ -49,10 +50,9 @@ def read_bundle_sites(spark: SparkSession, data: Data, out_dir: str | None = Non
     """Every published site as a typed row with clean counts and ballot rates; unreadable documents are reported."""
     bundles, out = Tables.of(spark, data).map_bundles, output_folder(spark, out_dir)
     write_table(unreadable_documents(bundles), f"{out}/{FOLDER}/unreadable_documents")
-    rates = [ratio("blank_votes", "cast_votes").alias("blank_rate"), ratio("null_votes", "cast_votes").alias("null_rate")]
-    return read_entries(bundles).select(
-        "bundle_id", "site", "contest", "site_name", "municipality", "province", "dept", *RESULT_COUNTS, *rates, "x", "y"
-    )
+    place = ["site_name", "municipality", "province", "dept"]
+    rates = [ratio(f"{kind}_votes", "cast_votes").alias(f"{kind}_rate") for kind in ("blank", "null")]
+    return read_entries(bundles).select("bundle_id", "site", "contest", *place, *RESULT_COUNTS, *rates, "x", "y")
 
 
 def area_turnout_rollup(spark: SparkSession, data: Data) -> DataFrame:
@@ -75,9 +75,9 @@ def area_winner_at_site(spark: SparkSession, data: Data) -> DataFrame:
     """
     tables = Tables.of(spark, data)
     departmental = tables.contests.where(F.col("scope_level") == "department")
-    entries = _entries(tables.map_bundles.join(departmental, "contest", "left_semi"))
-    entries = entries.withColumn("dept_leader", scope_leader("dept"))
-    entries = materialize(entries.select("bundle_id", "site", "contest", *LEVELS, "valid_votes", "shares", "dept_leader"))
+    entries = _entries(of_listed(tables.map_bundles, departmental))
+    dept_leader = scope_leader("dept").alias("dept_leader")
+    entries = materialize(entries.select("bundle_id", "site", "contest", *LEVELS, "valid_votes", "shares", dept_leader))
     sites = with_area_winner(at_levels(entries), lookup_table(area_winners(entries)), F.col("dept_leader"))
     return sites.select("bundle_id", "site", "area_level", "contest", "area_code", "area_winner", "winner_source")
 
@@ -96,8 +96,8 @@ def site_party_detail(spark: SparkSession, data: Data) -> DataFrame:
 def department_share_extract(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Store one extract per department and contest, with only its own sites and scopes, and return their shares."""
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
-    units = _department_units(parse_bundles(tables.map_bundles), tables.areas)
-    stored = write_table(units, f"{out}/{FOLDER}/extracts", ["dept", "contest"])
+    units, extract = _department_units(parse_bundles(tables.map_bundles), tables.areas), ["dept", "contest"]
+    stored = write_table(lay_out(units, extract), f"{out}/{FOLDER}/extracts", extract)
     return stored.select("*", F.inline("shares")).select(
         "bundle_id", "unit_level", "unit_code", "party", "contest", "dept", "share"
     )

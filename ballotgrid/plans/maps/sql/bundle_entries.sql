@@ -7,7 +7,8 @@ WITH members AS (
         try_cast(coalesce(entry ->> 'habilitados', '0') AS DECIMAL(28, 8)) AS voters,
         [
             if(try_cast(text AS DOUBLE) >= 0, round(try_cast(text AS DECIMAL(28, 8)))::BIGINT, NULL)
-            FOR text IN json_extract_string(entry, ['voto_valido', 'voto_blanco', 'voto_nulo', 'voto_emitido', 'habilitados'])
+            FOR text IN json_extract_string(entry,
+                ['voto_valido', 'voto_blanco', 'voto_nulo', 'voto_emitido', 'habilitados'])
         ] AS clean
     FROM members
 )

@@ -4,7 +4,8 @@ WITH sections AS (
         unnest(json_extract(if(json_valid(shares_json), shares_json, '{}'), ['recintos', 'scopes'])) AS maps
     FROM map_bundles
 ), units AS (
-    SELECT * EXCLUDE (maps), unnest(json_keys(maps)) AS unit_code, unnest(json_extract(maps, '$.*')) AS shares FROM sections
+    SELECT * EXCLUDE (maps), unnest(json_keys(maps)) AS unit_code, unnest(json_extract(maps, '$.*')) AS shares
+    FROM sections
 )
 SELECT
     * EXCLUDE (shares), unnest(json_keys(shares)) AS party, generate_subscripts(json_keys(shares), 1) AS member_no,

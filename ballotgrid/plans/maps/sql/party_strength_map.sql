@@ -11,7 +11,8 @@ shown AS (
     )
     WHERE selection IS NOT NULL
 )
-SELECT selection, shown.contest, municipality, coalesce(m.share, 0) AS municipality_share, coalesce(p.share, 0) AS province_share
+SELECT selection, shown.contest, municipality,
+    coalesce(m.share, 0) AS municipality_share, coalesce(p.share, 0) AS province_share
 FROM shown
 LEFT JOIN shares m ON m.contest = shown.contest AND m.area_level = 'municipality' AND m.area_code = municipality
 LEFT JOIN shares p ON p.contest = shown.contest AND p.area_level = 'province' AND p.area_code = municipality[:3]

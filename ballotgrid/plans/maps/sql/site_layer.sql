@@ -1,17 +1,7 @@
--- uses: surrounding_winners
-WITH leaders AS (
-    SELECT bundle_id, site, first(party ORDER BY share DESC, member_no) AS leader FROM entry_shares GROUP BY ALL
-)
+-- uses: labelled_entries, surrounding_winners
 SELECT
-    bundle_id, site, site_name, municipality,
-    (SELECT area_name FROM areas WHERE areas.area_code = municipality) AS municipality_name,
-    (SELECT area_name FROM areas WHERE areas.area_code = province) AS province_name,
-    (SELECT area_name FROM areas WHERE areas.area_code = dept) AS dept_name,
-    coalesce(registered, 0) AS registered, valid_votes, cast_votes,
-    if(cast_votes = 0, 1, (cast_votes - valid_votes) / cast_votes) AS invalid_rate,
-    upper(trim(regexp_replace(strip_accents(coalesce(leader, area_winner)), '\s+', ' ', 'g'))) AS winner,
+    e.* EXCLUDE (contest, winner, x, y),
+    upper(trim(regexp_replace(strip_accents(coalesce(winner, area_winner)), '\s+', ' ', 'g'))) AS winner,
     area_winner, x, y
-FROM bundle_entries
-JOIN surrounding_winners USING (bundle_id, site, contest)
-LEFT JOIN leaders USING (bundle_id, site)
-WHERE contest = 'gobernador' AND area_level = 'province' AND x IS NOT NULL AND y IS NOT NULL
+FROM labelled_entries e JOIN surrounding_winners USING (bundle_id, site, contest)
+WHERE contest = 'gobernador' AND area_level = 'province'

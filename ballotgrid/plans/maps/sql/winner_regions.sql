@@ -2,7 +2,8 @@
 WITH RECURSIVE winners AS (
     SELECT
         contest, municipality, max(votes) AS votes,
-        upper(trim(regexp_replace(strip_accents(arg_min(party, (-votes, party_ord, party))), '\s+', ' ', 'g'))) AS winner
+        upper(trim(regexp_replace(strip_accents(arg_min(party, (-votes, party_ord, party))), '\s+', ' ', 'g')))
+            AS winner
     FROM (
         SELECT contest, municipality, party, sum(votes) AS votes, min(party_ord) AS party_ord
         FROM scoped_sites JOIN site_votes USING (round_no, contest, dept, site)

@@ -70,14 +70,16 @@ def full_refresh(spark: SparkSession, data: Data, out_dir: str | None = None) ->
     )
     log.run_stage(
         "runoff",
-        on(count, runoff.two_way_projection, runoff.runoff_site_results, runoff.runoff_summary, runoff.runoff_party_shares),
+        on(count, runoff.runoff_site_results, runoff.runoff_summary, runoff.runoff_party_shares)
+        | on(count, runoff.two_way_projection),
     )
 
     first_maps = count.replacing(map_bundles=read_map_bundles(spark, f"{out}/{first_round.FOLDER}"))
     runoff_maps = count.replacing(map_bundles=runoff.published_bundles(spark, out))
     log.run_stage(
         "maps",
-        on(first_maps, layers.site_layer, layers.territory_layer, layers.municipal_territory_layer)
+        on(first_maps, layers.site_layer, layers.territory_layer)
+        | on(first_maps, layers.municipal_site_layer, layers.municipal_territory_layer)
         | on(runoff_maps, layers.site_layer, layers.territory_layer, folder=f"{out}/{runoff.FOLDER}", prefix="runoff_"),
     )
     return log.finish()

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotgrid.files import SharedPath
-from ballotgrid.model import FIRST_ROUND, GOVERNOR, RESULT_COUNTS, RUNOFF, SCOPE, SITE
+from ballotgrid.model import FIRST_ROUND, GOVERNOR, RESULT_COUNTS, RUNOFF, SCOPE, SITE, STATION
 from ballotgrid.operators.finalists import apportion_votes, check_finalists, configured_finalists, pair_stations
 from ballotgrid.operators.geography import current_points, label_geography
+from ballotgrid.operators.reshape import first_available
 from ballotgrid.operators.results import (
     count_sites,
     inherit_coordinates,
@@ -34,7 +35,7 @@ from ballotgrid.sinks.datasets import write_table
 from ballotgrid.sinks.documents import PAGE_SIZE, page_counts, write_documents
 from ballotgrid.sinks.results import department_document, municipality_document, share_documents, site_documents
 from ballotgrid.sources.published import read_map_bundles
-from ballotgrid.sources.tables import Data, Tables
+from ballotgrid.sources.tables import SCHEMAS, Data, Tables
 from ballotgrid.workspace import lookup_table, materialize, output_folder, run_together
 
 FOLDER = "runoff"
@@ -139,6 +140,23 @@ def two_way_projection(spark: SparkSession, data: Data, out_dir: str | None = No
     return stored
 
 
+def projected_runoff(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
+    """Who would win each runoff if votes moved as projected, published like the real runoff's summary.
+
+    This rehearses the runoff's documents before a vote is cast. They go below the projection's folder.
+    """
+    tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
+    projected = two_way_projection(spark, tables, out)
+    turnout = spark.read.schema(SCHEMAS["turnout"]).parquet(f"{out}/{PROJECTION_FOLDER}/turnout")
+    turnout = turnout.withColumn("round_no", F.lit(RUNOFF))
+
+    stations = first_available(turnout.select(*STATION, "locality", "site_no"), STATION, ["locality", "site_no"])
+    votes = "stack(2, finalist_a, 0, votes_a, finalist_b, 1, votes_b) AS (party, party_ord, votes)"
+    tallies = materialize(stations.join(projected, ["station", "dept"]).selectExpr(*stations.columns, votes))
+    rehearsal = tables.replacing(turnout=turnout, tallies=tallies)
+    return runoff_summary(spark, rehearsal, f"{out}/{PROJECTION_FOLDER}").drop("municipalities")
+
+
 def published_bundles(spark: SparkSession, out_dir: str) -> DataFrame:
     """The runoff's published site results and shares, as the `map_bundles` of its map."""
     return read_map_bundles(spark, f"{out_dir}/{FOLDER}", "dept").drop("dept").withColumn("contest", F.lit(GOVERNOR))
@@ -155,5 +173,6 @@ def _first_round_sites(tables: Tables, out: str) -> DataFrame:
     if SharedPath(tables.spark, f"{path}/_SUCCESS").exists():
         return tables.spark.read.schema("contest string, dept string, site string, x double, y double").parquet(path)
     turnout, tallies = (of_round(rows, FIRST_ROUND, GOVERNOR) for rows in (tables.turnout, tables.tallies))
-    mapped = mappable_sites(sum_site_turnout(turnout).join(site_totals(tallies), SITE), current_points(tables.site_points))
+    sites = sum_site_turnout(turnout).join(site_totals(tallies), SITE)
+    mapped = mappable_sites(sites, current_points(tables.site_points))
     return materialize(mapped.select("contest", "dept", "site", "x", "y"))

@@ -44,10 +44,10 @@ def write_votes_csv(turnout: DataFrame, tallies: DataFrame, ballots: Ballots, pa
     """
     stations = turnout.groupBy(*STATION).agg(F.min(admin_key()).alias("first"))
     stations = stations.select(*STATION, *(f"first.{name}" for name in ADMIN_COLUMNS if name != "station"))
-    cells = "cast(slice(coalesce(slot_votes, array_repeat(NULL, size(parties))), 1, size(parties)) AS array<string>)"
+    cells = "cast(slice(coalesce(votes, array_repeat(NULL, size(parties))), 1, size(parties)) AS array<string>)"
     # Stored, because a sort by range reads its input twice.
     lines = materialize(
-        stations.join(ballots.sum_by_slot(tallies, STATION), STATION, "left")
+        stations.join(ballots.pivot(tallies, STATION, votes="sum"), STATION, "left")
         .join(ballots.races, RACE)
         .selectExpr(*RACE, *ADMIN_COLUMNS, f"if(size(parties) > 0, array_join({cells}, ',', ''), NULL) AS votes")
     )
@@ -87,7 +87,7 @@ def read_votes_csv(spark: SparkSession, path: str, ballots: Ballots) -> DataFram
     )
     return (
         records.where(~is_header)
-        .join(lookup_table(with_offsets(parts, RACE, "file_name")), part)
+        .join(materialize(with_offsets(parts, RACE, "file_name")), part)
         .select("*", F.posexplode("parties").alias("party_ord", "party"))
         .select(
             *RACE,

@@ -21,17 +21,15 @@ def replacing(rows: DataFrame, by: Sequence[str], keep_others: bool) -> DataFram
     return rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*by)
 
 
-def write_table(
-    rows: DataFrame, path: str, by: Sequence[str] = (), keep_others: bool = False, rebalance: bool = True
-) -> DataFrame:
+def write_table(rows: DataFrame, path: str, by: Sequence[str] = (), keep_others: bool = False) -> DataFrame:
     """Write Parquet, with one folder per value of `by`, and return the stored table.
 
-    Turn `rebalance` off to save a shuffle where every task already holds only a few partitions.
+    Every task writes a file in each folder it has rows for; with many folders, `lay_out` the rows first.
     """
-    replacing(lay_out(rows, by) if rebalance else rows, by, keep_others).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    replacing(rows, by, keep_others).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
 def write_lines(lines: DataFrame, path: str, by: Sequence[str] = (), keep_others: bool = False) -> None:
     """Write the column `value` as UTF-8 lines, with one folder per value of `by`."""
-    replacing(lay_out(lines.select("value", *by), by), by, keep_others).text(path)
+    replacing(lines.select("value", *by), by, keep_others).text(path)

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ class Store:
 
     Spark cannot overwrite what it is reading, so a change writes the partitions it touches to a
     new version folder. A small commit record, which names the current version of every partition,
-    then makes the change visible. Superseded versions are left for a retention policy to expire.
+    then makes the change visible. Partitions are meant to be few, such as one per race.
     """
 
     def __init__(self, spark: SparkSession, path: str, by: Sequence[str] = (), order: Sequence[Column] = ()):
@@ -35,48 +35,50 @@ class Store:
         """Whether a stream's batch is already in the table, as it may be after a restart."""
         return self._commit["batch_id"] is not None and batch_id <= self._commit["batch_id"]
 
-    def read(self, like: DataFrame | None = None) -> DataFrame:
-        """The current rows. A table that was never written is empty, with the columns of `like`."""
-        if self.exists():
-            return self._read(self._commit["versions"])
-        if like is None:
-            raise FileNotFoundError(f"nothing is stored in {self._path}")
-        return like.limit(0)
+    def read(self, like: DataFrame | None = None, within: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only the partitions that rows of `within` name.
+
+        A table that was never written is empty, with the columns of `like`.
+        """
+        if not self.exists():
+            if like is None:
+                raise FileNotFoundError(f"nothing is stored in {self._path}")
+            return like.limit(0)
+        return self._read(self._commit["versions"] if within is None else self._partitions(within))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows of a table without partitions."""
-        self.replace(rows, rows.sparkSession.range(1).select())
+        """Replace the whole table."""
+        self._write(rows, self._partitions(rows), kept={})
 
     def replace(self, rows: DataFrame, keys: DataFrame, batch_id: int | None = None) -> None:
         """Delete the stored rows that match a row of `keys`, and insert `rows`, in one step.
 
         `keys` has the partition columns and covers all of `rows`. Other partitions are not read.
         """
-        versions = self._commit["versions"]
-        touched = [row[0] for row in keys.select(self._partition_name()).distinct().collect()]
-        rewritten = {name: versions[name] for name in touched if name in versions}
-        if rewritten and set(keys.columns) != set(self._by):
-            rows = rows.unionByName(self._read(rewritten).join(keys, keys.columns, "left_anti"))
-
-        number = self._commit["number"] + 1
-        version = f"v{number}-{uuid.uuid4().hex[:8]}"
-        if touched:
-            arranged = lay_out(rows, self._by, self._order)
-            arranged.write.partitionBy(*self._by).parquet(f"{self._path}/data/version={version}")
-        commit = {
-            "number": number,
-            "batch_id": self._commit["batch_id"] if batch_id is None else batch_id,
-            "schema": rows.schema.jsonValue(),
-            "versions": versions | dict.fromkeys(touched, version),
-        }
-        SharedPath(self._spark, f"{self._path}/commits/{number:010d}.json").publish_text(json.dumps(commit))
-        self._commit = commit
+        touched = self._partitions(keys)
+        if self.exists() and set(keys.columns) != set(self._by):
+            rows = rows.unionByName(self._read(touched).join(keys, keys.columns, "left_anti"))
+        self._write(rows, touched, self._commit["versions"], batch_id)
+
+    def superseded_folders(self) -> list[str]:
+        """The version folders that hold no current rows. They can be removed once no reader needs them."""
+        in_use = {f"version={version}" for version in self._commit["versions"].values()}
+        folder = f"{self._path}/data"
+        committed = f"version={self._commit['number'] + 1:010d}"
+        names = SharedPath(self._spark, folder).names()
+        return [f"{folder}/{name}" for name in names if name not in in_use and name < committed]
 
     def _partition_name(self) -> Column:
         return F.concat_ws("/", F.lit(""), *(F.col(name).cast("string") for name in self._by))
 
-    def _read(self, versions: dict[str, str]) -> DataFrame:
-        schema = StructType.fromJson(self._commit["schema"])
+    def _partitions(self, rows: DataFrame) -> list[str]:
+        if not self._by:
+            return [""]
+        return [name for (name,) in rows.select(self._partition_name()).distinct().collect()]
+
+    def _read(self, partitions: Iterable[str]) -> DataFrame:
+        schema, stored = StructType.fromJson(self._commit["schema"]), self._commit["versions"]
+        versions = {name: stored[name] for name in partitions if name in stored}
         if not versions:
             return no_rows(self._spark, schema)
         folders = [f"{self._path}/data/version={version}" for version in sorted(set(versions.values()))]
@@ -87,3 +89,18 @@ class Store:
             rows = rows.fillna("", self._by)
         current = [version + name for name, version in versions.items()]
         return rows.where(F.concat("version", self._partition_name()).isin(current)).select(*schema.names)
+
+    def _write(self, rows: DataFrame, partitions: list[str], kept: dict[str, str], batch_id: int | None = None) -> None:
+        number = self._commit["number"] + 1
+        version = f"{number:010d}-{uuid.uuid4().hex[:8]}"
+        if partitions:
+            arranged = lay_out(rows, self._by, self._order)
+            arranged.write.partitionBy(*self._by).parquet(f"{self._path}/data/version={version}")
+        commit = {
+            "number": number,
+            "batch_id": self._commit["batch_id"] if batch_id is None else batch_id,
+            "schema": rows.schema.jsonValue(),
+            "versions": kept | dict.fromkeys(partitions, version),
+        }
+        SharedPath(self._spark, f"{self._path}/commits/{number:010d}.json").publish_text(json.dumps(commit))
+        self._commit = commit

@@ -49,9 +49,8 @@ def read_catalog(base_docs: DataFrame) -> DataFrame:
         .select(F.explode(F.from_json("body", schema)).alias("category"))
         .withColumn("process", F.explode("category.proceso_electorals"))
         .withColumn("subprocess", F.explode("process.sub_procesos"))
-        .selectExpr(
-            *(f"coalesce(subprocess.{field}, process.{field}, category.{field}) AS {name}" for field, name in CATALOG_FIELDS.items())
-        )
+        .selectExpr(*(f"coalesce(subprocess.{field}, process.{field}, category.{field})" for field in CATALOG_FIELDS))
+        .toDF(*CATALOG_FIELDS.values())
         .withColumns({"election_year": last_word("process_name"), "file_name": storage_name("subprocess_name")})
     )
 

@@ -81,7 +81,7 @@ def share_list(shares: Column) -> Column:
 def scope_leader(code: str) -> Column:
     """Who leads the entry's department or municipality, going by the scope shares of its own bundle."""
     position = F.array_position("scope_leaders.scope", F.col(code)).cast("int")
-    return F.get("scope_leaders", position - 1)["leader"]["party"]
+    return F.get("scope_leaders", position - 1)["party"]
 
 
 def _entries() -> Column:
@@ -89,13 +89,12 @@ def _entries() -> Column:
 
 
 def _scope_leaders() -> Column:
-    def leader(scope: Column) -> Column:
-        positive = F.filter(F.map_entries(scope["value"]), lambda share: share["value"] > 0)
-        best = F.array_min(F.transform(positive, lambda share: record({"deficit": -share["value"], "party": share["key"]})))
-        return record({"leader": best, "scope": normalize_code(scope["key"])})
-
-    leaders = F.transform(F.map_entries("scope_shares"), leader)
-    return F.sort_array(F.filter(leaders, lambda scope: scope["leader"].isNotNull()))
+    """The scopes that have a positive share, each with its best one. Of two with one code, the better is first."""
+    positive = "filter(map_entries(scope.value), share -> share.value > 0)"
+    best = f"array_min(transform({positive}, share -> struct(-share.value AS deficit, share.key AS party)))"
+    leaders = F.expr(f"transform(map_entries(scope_shares), scope -> struct({best} AS leader, scope.key AS code))")
+    led = F.sort_array(F.filter(leaders, lambda scope: scope["leader"].isNotNull()))
+    return F.transform(led, lambda one: record({"scope": normalize_code(one["code"]), "party": one["leader"]["party"]}))
 
 
 def _typed(entries: DataFrame) -> DataFrame:

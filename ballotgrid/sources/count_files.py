@@ -66,7 +66,8 @@ def list_folders(files: DataFrame) -> DataFrame:
     """The folders that hold a CSV, with `turnout_file` and `tally_file` (null if missing) and `is_complete`."""
 
     def file(name: str) -> Column:
-        return F.max(F.when(F.col("file_name") == name, F.struct("file_path", "file_name", "first_line", "later_lines")))
+        listing = F.struct("file_path", "file_name", "first_line", "later_lines")
+        return F.max(F.when(F.col("file_name") == name, listing))
 
     return (
         files.where(_is_csv(TURNOUT_FILE, TALLY_FILE))

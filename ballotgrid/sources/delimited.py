@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotgrid.functions.columns import ColumnOrName, column
+from ballotgrid.sources.layout import with_numbers
 from ballotgrid.workspace import spread
 
 
@@ -36,6 +37,6 @@ def list_files(lines: DataFrame) -> DataFrame:
 
 
 def split_lines(lines: DataFrame, separator: str) -> DataFrame:
-    """The lines after the headers, with their `cells`."""
+    """The lines after the headers, with their `cells` and `numbers`."""
     later = spread(lines.where(F.col("line_no") > 1), "file_path", "line_no")
-    return later.withColumn("cells", split_cells("line_text", separator))
+    return with_numbers(later.withColumn("cells", split_cells("line_text", separator)))

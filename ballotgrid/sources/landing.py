@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ballotgrid.files import SharedPath
 from ballotgrid.operators.numbering import position_in_task, with_offsets
 from ballotgrid.sources.published import read_text
+from ballotgrid.workspace import materialize
 
 
 def read_landed(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -41,7 +42,7 @@ def read_lines(spark: SparkSession, root: str, *folders: str) -> DataFrame:
         "value",
     )
     splits = lines.groupBy(*split).agg(F.count("*").alias("size"), F.min("position").alias("start"))
-    numbered = lines.join(with_offsets(splits, ["file_path"], "file_block_start"), split)
+    numbered = lines.join(materialize(with_offsets(splits, ["file_path"], "file_block_start")), split)
     return numbered.selectExpr("file_path", "offset + position - start + 1 AS line_no", "value AS line_text")
 
 

@@ -7,7 +7,7 @@ turned into a `layout` column once, and each row finds its cells through the lay
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotgrid.functions.columns import ColumnOrName, record
@@ -33,15 +33,12 @@ class Layout:
             }
         )
 
-    def position(self, name: str) -> Column:
-        return F.expr(f"layout.positions[{self.known.index(name)}]")
-
     def text(self, name: str) -> Column:
         """The row's cell in a known column; null if it is empty or the header lacks the column."""
-        return F.nullif(F.get("cells", self.position(name)), F.lit(""))
+        return F.expr(f"nullif(get(cells, layout.positions[{self.known.index(name)}]), '')")
 
     def number(self, name: str) -> Column:
-        return whole_number(F.get("cells", self.position(name)))
+        return F.expr(f"get(numbers, layout.positions[{self.known.index(name)}])")
 
     def station_columns(self) -> list[Column]:
         """The admin columns and counts among the known ones, typed and under their own names."""
@@ -52,6 +49,11 @@ class Layout:
         ]
 
 
+def with_numbers(rows: DataFrame) -> DataFrame:
+    """Add `numbers`: each of the row's `cells` as a whole number, or null."""
+    return rows.withColumn("numbers", F.transform("cells", whole_number))
+
+
 def option_count(option: Column) -> Column:
-    """The row's cell under one of its layout's options, as a whole number."""
-    return whole_number(F.get("cells", option["position"]))
+    """The row's number under one of its layout's options."""
+    return F.get("numbers", option["position"])

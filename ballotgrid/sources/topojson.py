@@ -24,13 +24,13 @@ def topologies(base_docs: DataFrame, name: str | None = None) -> DataFrame:
 def list_geometries(documents: DataFrame) -> DataFrame:
     """The geometries of each document's first object: their codes, and their `polygons` as arc indexes."""
     first_object = F.get(F.map_values(F.from_json("body", _OBJECTS_SCHEMA)["objects"]), 0)
-    polygons = F.expr("CASE shape.type WHEN 'Polygon' THEN '[' || shape.arcs || ']' WHEN 'MultiPolygon' THEN shape.arcs END")
+    polygons = "CASE shape.type WHEN 'Polygon' THEN '[' || shape.arcs || ']' WHEN 'MultiPolygon' THEN shape.arcs END"
     return documents.select("doc_name", F.posexplode(first_object["geometries"]).alias("position", "shape")).select(
         "doc_name",
         (F.col("position") + 1).alias("feature_no"),
         normalize_code("shape.properties.municipio").alias("municipality"),
         normalize_code("shape.properties.departamento").alias("department"),
-        F.from_json(polygons, "array<array<array<int>>>").alias("polygons"),
+        F.from_json(F.expr(polygons), "array<array<array<int>>>").alias("polygons"),
     )
 
 
@@ -47,13 +47,8 @@ def arc_uses(geometries: DataFrame) -> DataFrame:
 def _decode_arcs(documents: DataFrame) -> DataFrame:
     """Each arc's `positions`. Under a transform, an arc is stored as steps on an integer grid."""
     so_far = Window.partitionBy("doc_name", "arc").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    ordinates = [
-        F.coalesce(
-            F.sum(F.col("pair")[axis]).over(so_far) * F.col("transform.scale")[axis] + F.col("transform.translate")[axis],
-            F.col("pair")[axis],
-        )
-        for axis in (0, 1)
-    ]
+    pair, scale, shift = F.col("pair"), F.col("transform.scale"), F.col("transform.translate")
+    ordinates = [F.coalesce(F.sum(pair[axis]).over(so_far) * scale[axis] + shift[axis], pair[axis]) for axis in (0, 1)]
     return (
         documents.select("doc_name", F.inline(F.array(F.from_json("body", _ARCS_SCHEMA))))
         .selectExpr("doc_name", "transform", "posexplode(arcs) AS (arc, pairs)")

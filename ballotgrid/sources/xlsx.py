@@ -3,13 +3,14 @@
 import io
 import posixpath
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from typing import NamedTuple
-from xml.etree import ElementTree
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser
 
 _MAX_COLUMNS = 16_384
 _MAX_ROWS = 2**31
+_CHUNK_BYTES = 1 << 16
 
 
 class SheetRow(NamedTuple):
@@ -21,65 +22,77 @@ class SheetRow(NamedTuple):
 def read_sheets(workbook: bytes) -> list[tuple[str, list[SheetRow]]]:
     """Each sheet's name and non-empty rows, in the workbook's order. An empty cell is None."""
     with zipfile.ZipFile(io.BytesIO(workbook)) as archive:
-        index = "xl/workbook.xml"
-        links = list(_elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"))
+        links = list(_children(archive, "xl/_rels/workbook.xml.rels"))
         parts = {link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.get("Target")))[1:] for link in links}
         strings = [
             _string(item)
             for link in links
             if link.get("Type", "").endswith("/sharedStrings")
-            for item in _elements(archive, parts[link.get("Id")], "si")
+            for item in _children(archive, parts[link.get("Id")])
         ]
-        sheets = []
-        for sheet in _elements(archive, index, "sheet"):
+        sheets, column_index = [], cache(_column_index)
+        for sheet in _children(archive, "xl/workbook.xml", "*/{*}sheets"):
             link_id = next(value for name, value in sheet.items() if name.endswith("}id"))
-            sheets.append((sheet.attrib["name"], list(_rows(archive, parts[link_id], strings))))
+            rows = _children(archive, parts[link_id], "*/{*}sheetData")
+            sheets.append((sheet.attrib["name"], list(_rows(rows, strings, column_index))))
         return sheets
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    suffix = "}" + tag
+def _children(archive: zipfile.ZipFile, part: str, path: str = "*") -> Iterator[Element]:
+    """The children of a part's root, or of the element at `path`, without holding the whole tree."""
+    builder = TreeBuilder()
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
+        while chunk := stream.read(_CHUNK_BYTES):
+            for parent in document.findall(path):
+                # The last child may still be open.
+                yield from parent[:-1]
+                del parent[:-1]
+            parser.feed(chunk)
+    parser.close()
+    for parent in document.findall(path):
+        yield from parent
 
 
-def _string(item: ElementTree.Element) -> str:
+def _string(item: Element) -> str:
     """A plain or rich string, without its phonetic hints."""
-    texts = (text for part in item if not part.tag.endswith("}rPh") for text in part.iter())
-    return "".join(text.text or "" for text in texts if text.tag.endswith("}t"))
+    text = ""
+    for part in item:
+        if part.tag.endswith("}t"):
+            text += part.text or ""
+        elif part.tag.endswith(("}r", "}is")):
+            text += _string(part)
+    return text
 
 
 def _column_index(letters: str) -> int:
-    index = sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters))) - 1
-    if not 0 <= index < _MAX_COLUMNS:
+    index = 0
+    for letter in letters:
+        index = 26 * index + ord(letter) - ord("A") + 1
+    if not 0 < index <= _MAX_COLUMNS:
         raise ValueError(f"no such column: {letters}")
-    return index
+    return index - 1
 
 
-def _rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[SheetRow]:
-    column_index = cache(_column_index)
+def _rows(rows: Iterator[Element], strings: list[str], column_index: Callable[[str], int]) -> Iterator[SheetRow]:
     row_no = 0
-    for row in _elements(archive, part, "row"):
-        namespace = row.tag.removesuffix("row")
-        value_tag = namespace + "v"
+    for row in rows:
+        value_tag = row.tag.removesuffix("row") + "v"
         row_no, index = int(row.get("r", row_no + 1)), -1
         if not 0 < row_no < _MAX_ROWS:
             raise ValueError(f"no such row: {row_no}")
         texts, numbers = {}, set()
-        for cell in row.findall(namespace + "c"):
+        for cell in row:
             address, kind, text = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
             index = column_index(address.rstrip("0123456789")) if address else index + 1
-            if kind == "inlineStr":
-                text = "".join(map(_string, cell.findall(namespace + "is")))
+            if kind == "n":
+                numbers.add(index)
             elif kind == "s" and text:
                 text = strings[int(text)]
-            elif kind == "n":
-                numbers.add(index)
+            elif kind == "inlineStr":
+                text = _string(cell)
             if text:
                 texts[index] = text
-        row.clear()
         if texts:
             columns = range(max(texts) + 1)
-            yield SheetRow(row_no, [texts.get(i) for i in columns], [i in numbers for i in columns])
+            yield SheetRow(row_no, list(map(texts.get, columns)), [column in numbers for column in columns])

@@ -38,8 +38,10 @@ def ingest_batch(downloads: DataFrame, batch_id: int, folder: str) -> None:
             count.stations.replace(station_records(rows, newer), newer.select(*FEED_CONTEST))
             return merged.drop("is_new")
 
-        quarantine = f"{folder}/quarantine/batch_id={batch_id}"
-        sheets, _ = run_together(spark, store_stations, lambda: write_table(rejected_downloads(downloads, rows), quarantine))
+        def quarantine() -> None:
+            write_table(rejected_downloads(downloads, rows), f"{folder}/quarantine/batch_id={batch_id}")
+
+        sheets, _ = run_together(spark, store_stations, quarantine)
         count.sheets.replace(sheets, sheets.select(*FEED_CONTEST), batch_id)
     count.publish_timestamps()
 

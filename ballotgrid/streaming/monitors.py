@@ -10,7 +10,7 @@ from ballotgrid.sinks.store import Store
 from ballotgrid.sinks.timestamps import write_timestamps
 from ballotgrid.sources.tables import Data, Tables
 from ballotgrid.streaming.runner import FOLDER, follow
-from ballotgrid.workspace import materialize, output_folder
+from ballotgrid.workspace import lookup_table, materialize, output_folder
 
 _FEED = ["round_no", "dept"]
 
@@ -22,7 +22,7 @@ def follow_freshness(live: DataFrame, folder: str, every: str | None = None) ->
     """
 
     def publish(deliveries: DataFrame, batch_id: int) -> None:
-        departments = materialize(_summarize_deliveries(deliveries))
+        departments = lookup_table(_summarize_deliveries(deliveries))
         Store(deliveries.sparkSession, f"{folder}/departments").overwrite(departments)
         write_timestamps(departments, f"{folder}/timestamps")
 
@@ -33,8 +33,8 @@ def stream_freshness(spark: SparkSession, data: Data, out_dir: str | None = None
     """How fresh each department and round is, and how late or repeated its deliveries were."""
     tables, folder = Tables.of(spark, data), f"{output_folder(spark, out_dir)}/{FOLDER}/freshness"
     follow_freshness(tables.stream("live_counts"), folder).awaitTermination()
-    nothing = _summarize_deliveries(_deliveries(tables.empty("live_counts")))
-    return Store(spark, f"{folder}/departments").read(like=nothing)
+    store = Store(spark, f"{folder}/departments")
+    return store.read() if store.exists() else _summarize_deliveries(_deliveries(tables.empty("live_counts")))
 
 
 def follow_revisions(live: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -55,7 +55,8 @@ def stream_station_revisions(spark: SparkSession, data: Data, out_dir: str | Non
     """The stations whose valid votes changed after they were first reported."""
     tables, folder = Tables.of(spark, data), f"{output_folder(spark, out_dir)}/{FOLDER}/revisions"
     follow_revisions(tables.stream("live_counts"), folder).awaitTermination()
-    return Store(spark, f"{folder}/stations", RACE).read(like=_revised(_histories(tables.empty("live_counts"))))
+    store = Store(spark, f"{folder}/stations", RACE)
+    return store.read() if store.exists() else _revised(_histories(tables.empty("live_counts")))
 
 
 def _deliveries(live: DataFrame) -> DataFrame:

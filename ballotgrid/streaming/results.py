@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ballotgrid.functions.keys import site_key
 from ballotgrid.functions.numbers import round_share, totals
 from ballotgrid.model import RACE, SITE, SNAPSHOT
-from ballotgrid.operators.snapshots import list_snapshots, newest_among, summarize_snapshots, unlist_votes
-from ballotgrid.operators.votes import with_valid_votes
+from ballotgrid.operators.snapshots import list_snapshots, newest, newest_among, summarize_snapshots, unlist_votes
+from ballotgrid.operators.votes import of_listed, with_valid_votes
 from ballotgrid.sinks.store import Store
 from ballotgrid.sources.tables import Data, Tables
 from ballotgrid.streaming.runner import FOLDER, follow
@@ -26,12 +26,11 @@ def follow_scope_results(live: DataFrame, contests: DataFrame, folder: str, ever
         stations, scopes = (Store(batch.sparkSession, f"{folder}/{name}", RACE) for name in ("stations", "scopes"))
         if scopes.has_batch(batch_id):
             return
-        touched = _touched(batch.join(contests, "contest", "left_semi"), scopes)
+        touched = _touched(of_listed(batch, contests), scopes)
         if not stations.has_batch(batch_id):
-            rows = batch.unionByName(stations.read(like=batch)).join(touched, SNAPSHOT, "left_semi")
+            rows = batch.unionByName(stations.read(like=batch, within=touched)).join(touched, SNAPSHOT, "left_semi")
             stations.replace(rows, touched.select(*RACE), batch_id)
-        current = stations.read().join(touched, RACE, "left_semi")
-        scopes.replace(summarize_snapshots(current, contests), touched.select(*RACE), batch_id)
+        scopes.replace(summarize_snapshots(stations.read(within=touched), contests), touched.select(*RACE), batch_id)
 
     return follow(live, update, folder, every)
 
@@ -40,7 +39,8 @@ def stream_scope_results(spark: SparkSession, data: Data, out_dir: str | None =
     """Every scope's winner and counts, kept current as cumulative snapshots land in any order."""
     tables, folder = Tables.of(spark, data), f"{output_folder(spark, out_dir)}/{FOLDER}/scope_results"
     follow_scope_results(tables.stream("live_counts"), tables.contests, folder).awaitTermination()
-    scopes = Store(spark, f"{folder}/scopes", RACE).read(like=summarize_snapshots(tables.empty("live_counts"), tables.contests))
+    store = Store(spark, f"{folder}/scopes", RACE)
+    scopes = store.read() if store.exists() else summarize_snapshots(tables.empty("live_counts"), tables.contests)
     return scopes.select(
         *RACE, "scope", "published_at", "stations", "valid_votes", "cast_votes", "registered", "winner", "winner_share"
     )
@@ -58,7 +58,7 @@ def follow_site_votes(live: DataFrame, folder: str, every: str | None = None) ->
         if sites.has_batch(batch_id):
             return
         touched, arrived = _touched(batch, sites), _site_rows(batch)
-        votes = arrived.unionByName(sites.read(like=arrived).select(*arrived.columns))
+        votes = arrived.unionByName(sites.read(like=arrived, within=touched).select(*arrived.columns))
         sites.replace(_site_shares(votes.join(touched, SNAPSHOT, "left_semi")), touched.select(*RACE), batch_id)
 
     return follow(live, update, folder, every)
@@ -68,12 +68,16 @@ def stream_site_upsert(spark: SparkSession, data: Data, out_dir: str | None = No
     """The map's live table of votes per site and party, with updates and deletions as snapshots land."""
     tables, folder = Tables.of(spark, data), f"{output_folder(spark, out_dir)}/{FOLDER}/site_votes"
     follow_site_votes(tables.stream("live_counts"), folder).awaitTermination()
-    sites = Store(spark, f"{folder}/sites", RACE).read(like=_site_shares(_site_rows(tables.empty("live_counts"))))
+    store = Store(spark, f"{folder}/sites", RACE)
+    sites = store.read() if store.exists() else _site_shares(_site_rows(tables.empty("live_counts")))
     return sites.where(F.col("party").isNotNull()).select(*RACE, "site", "party", "published_at", "votes", "share")
 
 
 def _touched(batch: DataFrame, store: Store) -> DataFrame:
-    return lookup_table(newest_among(list_snapshots(batch), list_snapshots(store.read(like=batch))))
+    arrived = lookup_table(newest(list_snapshots(batch)))
+    if not store.exists():
+        return arrived
+    return lookup_table(newest_among(arrived, list_snapshots(store.read(within=arrived))))
 
 
 def _site_rows(live: DataFrame) -> DataFrame:

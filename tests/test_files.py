@@ -28,7 +28,8 @@ def test_each_file_is_read_under_its_own_header(spark, tables, out):
         "counts/b/1/dos/alcalde/validos.csv": [f'{ADMIN},B,"C, D "', PLACE.format(2) + ",3.0,s/d"],
     }
     tallies = read_tally_files(spark, tables(file_lines=file_rows(files)), out)
-    assert values(tallies, "station", "party", "votes") == [(1, "A", 1), (1, "B", None), (2, "B", 3), (2, "C, D ", None)]
+    cells = [(1, "A", 1), (1, "B", None), (2, "B", 3), (2, "C, D ", None)]
+    assert values(tallies, "station", "party", "votes") == cells
     unsound = stored(out / "count_files/unsound_tally_lines", "line_no", "reason")
     assert unsound == [(3, "bad_code"), (4, "wrong_cell_count")]
 

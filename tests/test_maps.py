@@ -8,7 +8,13 @@ from collections import Counter, defaultdict
 import pytest
 
 from ballotgrid.operators.geography import AreaFilter
-from ballotgrid.plans.maps.layers import MapView, municipal_territory_layer, site_layer, territory_layer
+from ballotgrid.plans.maps.layers import (
+    MapView,
+    municipal_site_layer,
+    municipal_territory_layer,
+    site_layer,
+    territory_layer,
+)
 from ballotgrid.plans.maps.places import area_selector_lists
 from ballotgrid.plans.maps.published import department_share_extract, party_strength_map, read_bundle_sites
 from ballotgrid.plans.results.governor import site_geojson_export
@@ -32,7 +38,8 @@ def published(tables) -> str:
 
 
 def test_unreadable_documents_are_reported(spark, published, out):
-    assert values(read_bundle_sites(spark, published, out), "site", "cast_votes") == [("7.1", 200), ("7.10", 120), ("7.2", 0)]
+    sites = read_bundle_sites(spark, published, out)
+    assert values(sites, "site", "cast_votes") == [("7.1", 200), ("7.10", 120), ("7.2", 0)]
     reported = stored(out / "published/unreadable_documents", "bundle_id", "document", "reason")
     assert reported == [(2, "shares_json", "missing"), (2, "sites_json", "not_object")]
 
@@ -50,7 +57,7 @@ def test_a_site_feature_carries_its_party_detail(spark, published, out):
 
 
 def test_a_site_can_show_the_published_winner_and_a_chosen_one(spark, published):
-    layer = site_layer(spark, published, level=None, view=MapView(winner="ñu"))
+    layer = municipal_site_layer(spark, published, contest="gobernador", view=MapView(winner="ñu"))
     assert values(layer, "site", "area_winner", "winner") == [("7.1", "C", "NU"), ("7.10", None, "NU")]
 
 

@@ -100,7 +100,8 @@ def test_the_forecast_is_as_good_on_unreported_sites_as_least_squares(spark, ele
 def test_site_clusters_are_settled_and_repeatable(spark, election, out):
     assigned = site_profile_clusters(spark, election, out)
     clusters, spread_within, spread_overall = assigned.toPandas(), 0, 0
-    centres = {row[:3]: row[3] for row in stored(out / "models/cluster_centres", "dept", "cluster_no", "party", "share")}
+    written = stored(out / "models/cluster_centres", "dept", "cluster_no", "party", "share")
+    centres = {row[:3]: row[3] for row in written}
     for dept, votes in governor_votes(election, 1).items():
         profiles, sites = profiles_of(votes), clusters[clusters["dept"] == dept].set_index("site").sort_index()
         assert list(sites.index) == list(profiles.index)
@@ -120,4 +121,5 @@ def test_site_clusters_are_settled_and_repeatable(spark, election, out):
 def test_a_rare_profile_still_gets_its_cluster(spark):
     rows = [("1", [1.0, 0.0])] * 3000 + [("1", [0.5, 0.5]), ("1", [0.0, 1.0]), ("2", [1.0])]
     assigned, _ = cluster_profiles(spark.createDataFrame(rows, "dept string, profile array<double>"), groups=5)
-    assert set(values(assigned, "dept", "cluster_no", "distance")) == {("1", 1, 0), ("1", 2, 0), ("1", 3, 0), ("2", 1, 0)}
+    found = set(values(assigned, "dept", "cluster_no", "distance"))
+    assert found == {("1", 1, 0), ("1", 2, 0), ("1", 3, 0), ("2", 1, 0)}

@@ -40,10 +40,12 @@ def test_a_refresh_goes_on_where_it_stopped(spark, landed, out):
     for folder in ("first_round", "runoff"):
         assert written_json(out / folder / "departments")[0]["8"]["gobernador"]["ganador"] == 0.4342
     sites = [feature["properties"] for feature in written_json(out / "layers/sites")]
-    assert {site["codigo"]: site["ganador_sigla"] for site in sites} == {"10.1": "Z.P.", "10.10": "BETA - X", "11.1": "Z.P."}
+    winners = {site["codigo"]: site["ganador_sigla"] for site in sites}
+    assert winners == {"10.1": "Z.P.", "10.10": "BETA - X", "11.1": "Z.P."}
     assert len(written_json(out / "runoff/layers/territories")) == 4
 
 
 def test_a_finished_refresh_is_followed_by_a_new_one(spark, tables, landed, out):
     assert set(values(full_refresh(spark, tables(), out), "run_no", "row_count")) == {(1, 0)}
-    assert all(run_no == 2 and rows > 0 for run_no, rows in values(full_refresh(spark, landed, out), "run_no", "row_count"))
+    log = values(full_refresh(spark, landed, out), "run_no", "row_count")
+    assert all(run_no == 2 and row_count > 0 for run_no, row_count in log)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ballotgrid.operators.ballots import MAX_SLOTS
+from ballotgrid.operators.ballots import STRIP_SLOTS
 from ballotgrid.plans.analysis.audit import station_audit, validated_totals
 from ballotgrid.plans.ingest.count_files import export_contest_csv, read_tally_files
 from ballotgrid.plans.live.snapshots import latest_snapshot
@@ -144,7 +144,7 @@ def test_every_row_is_either_accepted_or_quarantined(spark, awkward, out):
         assert all(reason for (reason,) in stored(out / "audit/quarantine" / name, "reason"))
 
 
-@pytest.mark.parametrize("parties", [MAX_SLOTS, MAX_SLOTS + 40])
+@pytest.mark.parametrize("parties", [STRIP_SLOTS, 64, 101])
 @pytest.mark.parametrize("job", [site_party_votes, station_audit, export_contest_csv])
 def test_a_ballot_of_any_length_is_counted_whole(spark, tables, job, parties):
     votes = {f"P{number}": number % 5 or None for number in range(parties)}

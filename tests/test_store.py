@@ -31,6 +31,15 @@ def test_a_change_that_is_cut_short_stays_invisible(spark, rows, out):
     assert values(Store(spark, str(out)).read()) == [("a", 1, 1)]
 
 
+def test_only_folders_without_current_rows_are_superseded(spark, rows, out):
+    store = Store(spark, str(out), ["part"])
+    for change in (rows(("a", 1, 1), ("b", 1, 1)), rows(("a", 1, 2)), rows(("a", 1, 3))):
+        store.replace(change, change.select("part"))
+    with stopping_at("/commits/"):
+        store.overwrite(rows(("a", 1, 4)))
+    assert [stored(folder, "value") for folder in store.superseded_folders()] == [[(2,)]]
+
+
 def test_the_second_of_two_writers_is_refused(spark, rows, out):
     one, other = Store(spark, str(out)), Store(spark, str(out))
     one.overwrite(rows(("a", 1, 1)))
