@@ -9,8 +9,7 @@ class SharedPath:
     """A path on the cluster's file system. Data never passes through here, only bookkeeping."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(location)
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -44,9 +43,15 @@ class SharedPath:
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(f"another writer has created {self._path.toString()}")
 
-    def new_scratch_folder(self) -> str:
-        """Make a new folder below this one, which goes away when the application ends."""
-        folder = self._path.suffix(f"/scratch-{uuid.uuid4().hex}")
-        self._system.mkdirs(folder)
-        self._system.deleteOnExit(folder)
-        return folder.toString()
+
+class ScratchFolder(SharedPath):
+    """A new folder with a name of its own. It goes away when it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -13,8 +13,9 @@ from ballotgrid.functions.numbers import or_zero, total, totals
 from ballotgrid.model import RACE, SNAPSHOT, STATION
 from ballotgrid.operators.reshape import distinct_first
 from ballotgrid.operators.results import with_scope
+from ballotgrid.operators.salting import SaltedTable
 from ballotgrid.operators.votes import party_votes, standings, with_winner
-from ballotgrid.workspace import lookup_table, materialize
+from ballotgrid.workspace import lookup_table
 
 
 def issue() -> Column:
@@ -63,10 +64,13 @@ def latest_rows(rows: DataFrame) -> DataFrame:
 def summarize_snapshots(rows: DataFrame, contests: DataFrame) -> DataFrame:
     """Per snapshot and scope: stations, counts and winner. A site lies in its lowest municipality."""
     site, scope = ["locality", "site_no", *SNAPSHOT], ["scope", *SNAPSHOT]
-    places = distinct_first(rows, *site, "province_no", "section_no")
-    places = with_scope(places.groupBy(*site).agg(F.min(municipality_code()).alias("municipality")), contests)
-    # Stored, so that Spark knows its size: it is broadcast if small, and otherwise a large site is split.
-    placed = rows.join(materialize(places), site)
+    places = (
+        rows.groupBy(*site, "province_no", "section_no")
+        .count()
+        .groupBy(*site)
+        .agg(F.min(municipality_code()).alias("municipality"), F.sum("count").alias("row_count"))
+    )
+    placed = SaltedTable(with_scope(places, contests), site).join_to(rows)
     stations = F.count_distinct("station").alias("stations")
     counts = placed.groupBy(*scope).agg(stations, *totals("cast_votes", "registered"))
     return counts.join(with_winner(standings(party_votes(unlist_votes(placed, *scope), scope), scope)), scope)

@@ -20,7 +20,7 @@ def _any(condition: str) -> Column:
 def broken_rules(
     turnout: DataFrame, tallies: DataFrame, ballots: Ballots | None, check_real_counts: bool = True
 ) -> DataFrame:
-    """Every faulty station of either table, with the names of the `rules` it breaks, joined by commas.
+    """Every faulty station of either table, with its `row_count` and the `rules` it breaks, joined by commas.
 
     Each turnout row is tested by itself, and a comparison with a null count breaks nothing. Both
     tables are reduced to one row per station before they meet, so repeats do not multiply. With
@@ -60,7 +60,8 @@ def broken_rules(
     if check_real_counts:
         rules["real_differs"] = "is_contradicted"
     broken = F.concat_ws(",", *(F.when(F.expr(test), rule) for rule, test in rules.items()))
-    return sheets.join(votes, STATION, "full").select(*STATION, broken.alias("rules")).where("rules <> ''")
+    stations = sheets.join(votes, STATION, "full").withColumn("rules", broken).where("rules <> ''")
+    return stations.selectExpr(*STATION, "rules", "greatest(sheets, cells) AS row_count")
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:

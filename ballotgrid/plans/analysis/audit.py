@@ -12,6 +12,7 @@ from ballotgrid.operators.ballots import number_parties
 from ballotgrid.operators.geography import current_points, usable_points
 from ballotgrid.operators.order_statistics import exact_median, large_groups
 from ballotgrid.operators.reshape import distinct_first
+from ballotgrid.operators.salting import SaltedTable
 from ballotgrid.operators.validation import broken_rules, collapse_copies
 from ballotgrid.sinks.datasets import lay_out, write_table
 from ballotgrid.sources.tables import Data, Tables
@@ -41,28 +42,28 @@ def validated_totals(spark: SparkSession, data: Data, out_dir: str | None = None
     tables, out = Tables.of(spark, data), f"{output_folder(spark, out_dir)}/{FOLDER}"
     ballots = number_parties(tables.tallies)
 
-    def faults(turnout: DataFrame, tallies: DataFrame) -> DataFrame:
+    def faults(turnout: DataFrame, tallies: DataFrame) -> SaltedTable:
         stations = broken_rules(turnout, tallies, ballots, check_real_counts=False)
-        return materialize(stations.withColumnRenamed("rules", "reason"))
+        return SaltedTable(stations.withColumnRenamed("rules", "reason"), STATION)
 
     suspects = faults(tables.turnout, tables.tallies)
     turnout, tallies = run_together(
         spark,
-        lambda: materialize(collapse_copies(tables.turnout.join(suspects, STATION, "left_semi"))),
-        lambda: materialize(collapse_copies(tables.tallies.join(suspects, STATION, "left_semi"))),
+        lambda: materialize(collapse_copies(suspects.join_to(tables.turnout, "left_semi"))),
+        lambda: materialize(collapse_copies(suspects.join_to(tables.tallies, "left_semi"))),
     )
     rejected = faults(turnout, tallies)
 
     def sound(rows: DataFrame, retested: DataFrame) -> DataFrame:
-        passed = rows.join(suspects, STATION, "left_anti").withColumn("copies", F.lit(1))
-        return passed.unionByName(retested.join(rejected, STATION, "left_anti"))
+        passed = suspects.join_to(rows, "left_anti").withColumn("copies", F.lit(1))
+        return passed.unionByName(rejected.join_to(retested, "left_anti"))
 
     accepted, quarantined, *_ = run_together(
         spark,
         lambda: write_table(sound(tables.tallies, tallies), f"{out}/accepted/tallies"),
-        lambda: write_table(tallies.join(rejected, STATION), f"{out}/quarantine/tallies"),
+        lambda: write_table(rejected.join_to(tallies), f"{out}/quarantine/tallies"),
         lambda: write_table(sound(tables.turnout, turnout), f"{out}/accepted/turnout"),
-        lambda: write_table(turnout.join(rejected, STATION), f"{out}/quarantine/turnout"),
+        lambda: write_table(rejected.join_to(turnout), f"{out}/quarantine/turnout"),
     )
 
     def recount(votes: DataFrame, *figures: str) -> DataFrame:

@@ -11,7 +11,7 @@ from ballotgrid.operators.order_statistics import sample_per_group
 from ballotgrid.operators.votes import of_contest, with_valid_votes
 from ballotgrid.sinks.datasets import write_table
 from ballotgrid.sources.tables import Data, Tables
-from ballotgrid.workspace import materialize, output_folder
+from ballotgrid.workspace import lookup_table, materialize, output_folder
 
 PERCENTS = (5, 25, 50, 75, 95)
 
@@ -64,8 +64,8 @@ def quick_count(
     tallies = of_contest(Tables.of(spark, data).tallies, GOVERNOR)
     race = ["round_no", "dept"]
     stations = materialize(tallies.select(*race, "station").distinct())
-    drawn = sample_per_group(stations, race, "station", sample_size, seed)
-    sample = write_table(drawn, f"{output_folder(spark, out_dir)}/quick_count/stations")
+    sample = lookup_table(sample_per_group(stations, race, "station", sample_size, seed))
+    write_table(sample, f"{output_folder(spark, out_dir)}/quick_count/stations")
 
     sizes = stations.groupBy(*race).agg(F.count("*").alias("stations"))
     votes = (

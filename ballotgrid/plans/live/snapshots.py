@@ -99,7 +99,8 @@ def live_versus_final(spark: SparkSession, data: Data) -> DataFrame:
     key = [*STATION, "party"]
     latest = latest_rows(tables.live_counts)
     live = unlist_votes(latest, *STATION).selectExpr(*key, "votes AS live_votes")
-    final = tables.tallies.join(materialize(latest.select(*STATION).distinct()), STATION, "left_semi")
+    counted = materialize(latest.select(*STATION).distinct())
+    final = tables.tallies.groupBy(*key).agg(*totals("votes")).join(counted, STATION, "left_semi")
     final = final.selectExpr(*key, "votes AS final_votes", "1 AS stored_rows")
 
     # The row of a whole station, without a party, stays to tell whether the stored count has the station.

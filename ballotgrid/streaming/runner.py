@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ballotgrid.workspace import scratch_scope
+
 FOLDER = "streams"
 
 
@@ -19,6 +21,11 @@ def follow(
 
     After a stop the last batch may come again, so `handle` must give the same tables when repeated.
     """
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
-    return writer.foreachBatch(handle).trigger(**trigger).start()
+    return writer.foreachBatch(handle_batch).trigger(**trigger).start()

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -11,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ballotgrid.files import SharedPath
+from ballotgrid.files import ScratchFolder
 
 # The most rows that are fetched in order to be broadcast.
 LOOKUP_ROWS = 20_000
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor must be able to reach.
@@ -25,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ballotgrid-")
         context.setCheckpointDir(folder)
@@ -47,9 +51,20 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a scratch Parquet table that outlives any executor."""
     spark = rows.sparkSession
-    scratch = SharedPath(spark, f"{shared_folder(spark)}/ballotgrid").new_scratch_folder()
-    rows.write.parquet(f"{scratch}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{scratch}/rows")
+    scratch = ScratchFolder(spark, f"{shared_folder(spark)}/ballotgrid")
+    if cleanup := _cleanup.get():
+        cleanup.callback(scratch.discard)
+    path = f"{scratch.qualified()}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the tables that were materialized inside the block, as a long-running stream has to."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def fetch_if_few(rows: DataFrame) -> pa.Table | None:
@@ -80,5 +95,5 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -5,7 +5,6 @@ import pytest
 from ballotgrid.operators.ballots import STRIP_SLOTS
 from ballotgrid.plans.analysis.audit import station_audit, validated_totals
 from ballotgrid.plans.ingest.count_files import export_contest_csv, read_tally_files
-from ballotgrid.plans.live.snapshots import latest_snapshot
 from ballotgrid.plans.results.first_round import publish_first_round, scope_summary, site_results
 from ballotgrid.plans.results.governor import governor_site_view, top_parties_legend
 from ballotgrid.plans.results.runoff import runoff_party_shares, runoff_site_results, runoff_summary, two_way_projection
@@ -152,8 +151,9 @@ def test_a_ballot_of_any_length_is_counted_whole(spark, tables, job, parties):
     assert_agrees_with_statement(spark, job, tables(turnout=[place(1), place(2, "10.2"), place(3)], tallies=tallies))
 
 
-@pytest.mark.parametrize("job", [site_results, top_parties_legend, read_tally_files, latest_snapshot])
+@pytest.mark.parametrize("job", [site_results, top_parties_legend, read_tally_files, validated_totals])
 def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward, configure, monkeypatch, job):
     monkeypatch.setattr("ballotgrid.workspace.LOOKUP_ROWS", 1)
+    monkeypatch.setattr("ballotgrid.operators.salting.ROWS_PER_SALT", 3)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     assert_agrees_with_statement(spark, job, awkward)

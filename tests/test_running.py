@@ -5,18 +5,21 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ballotgrid.__main__ import main
+from ballotgrid.files import SharedPath
 from ballotgrid.jobs import find_jobs
+from ballotgrid.operators.salting import SaltedTable
 from ballotgrid.operators.votes import of_round, site_standings
 from ballotgrid.plans.analysis.comparisons import scope_margins
 from ballotgrid.plans.ingest.count_files import contest_folders
 from ballotgrid.plans.maps.places import sites_outside_territory
 from ballotgrid.plans.maps.published import area_turnout_rollup, party_strength_map
 from ballotgrid.sources.tables import Tables
-from ballotgrid.workspace import materialize, shared_folder
+from ballotgrid.workspace import materialize, run_together, scratch_scope, shared_folder
 from tests.builders import six_stations
-from tests.support import stored
+from tests.support import stored, values
 
 
 def test_the_command_line_lists_the_jobs(capsys):
@@ -43,6 +46,25 @@ def test_scratch_tables_lie_in_the_sessions_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_discards_only_its_own_scratch_tables(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        (inside,) = run_together(spark, lambda: materialize(outside))
+    assert not any(SharedPath(spark, file).exists() for file in inside.inputFiles())
+    assert materialize(outside).count() == 3
+
+
+def test_a_crowded_key_is_joined_whole_in_several_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(0, 1_200_000, numPartitions=16).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key")
+    keys = rows.groupBy("key").agg(F.count("*").alias("row_count")).where("key <> 7")
+    table = SaltedTable(keys, ["key"])
+    per_task = [count for _, count in values(table.join_to(rows).groupBy(F.spark_partition_id()).count())]
+    assert (sum(per_task), table.join_to(rows, "left_anti").count()) == (1_199_200, 800)
+    assert max(per_task) < 300_000
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
