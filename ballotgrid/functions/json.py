@@ -7,30 +7,35 @@ from pyspark.sql import functions as F
 
 from ballotgrid.functions.columns import ColumnOrName, record
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def parse_document(text: ColumnOrName, schema: str) -> Column:
-    """Parse one complete JSON value; null if it is cut, has a tail or is of another kind.
+def _parsed(text: str, schema: str) -> str:
+    """SQL that parses the text inside a wrapper, whose last member is reached only if all went well."""
+    wrapped = f"""concat('{{"body":[', {text}, '],"complete":true}}')"""
+    wrapper = f"from_json({wrapped}, 'body array<{schema}>, complete boolean', {_STRICT})"
+    return f"get(filter(array({wrapper}), wrapper -> wrapper.complete AND size(wrapper.body) = 1), 0).body[0]"
+
+
+def parse_document(text: str, schema: str) -> Column:
+    """Parse the JSON value in a named column; null if it is cut, has a tail or is of another kind.
 
     `from_json` alone accepts trailing text and returns the readable start of a broken document.
-    So the text is parsed inside a wrapper whose last member is reached only if all went well.
     """
-    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"complete":true}'))
-    parsed = F.from_json(wrapped, f"body array<{schema}>, complete boolean", _STRICT)
-    sound = F.filter(F.array(parsed), lambda wrapper: wrapper["complete"] & (F.size(wrapper["body"]) == 1))
-    return F.get(sound, 0)["body"][0]
+    return F.expr(_parsed(text, schema))
 
 
-def parse_keyed(text: ColumnOrName, value_schema: str) -> Column:
-    """Parse a `{key: value}` document into a map, in document order.
+def parse_keyed(text: str, value_schema: str, member: str | None = None) -> Column:
+    """Parse a `{key: value}` document, or that `member` of a larger one, into a map in document order.
 
-    A member of the wrong shape voids the whole map in Spark's parser. Such a document is read
-    again member by member, so that only the odd member loses its value.
+    A value of the wrong shape voids the whole map in Spark's parser. Such a document is read again
+    value by value, so that only the odd one is lost.
     """
-    members = parse_document(text, "map<string,string>")
-    one_by_one = F.transform_values(members, lambda _, value: parse_document(value, value_schema))
-    return F.coalesce(parse_document(text, f"map<string,{value_schema}>"), one_by_one)
+    if member:
+        text = f"{_parsed(text, f'struct<{member} string>')}.{member}"
+    texts, value = _parsed(text, "map<string, string>"), _parsed("one", value_schema)
+    at_once = _parsed(text, f"map<string, {value_schema}>")
+    return F.expr(f"coalesce({at_once}, transform_values({texts}, (key, one) -> {value}))")
 
 
 def json_member(key: ColumnOrName, text: ColumnOrName) -> Column:

@@ -49,6 +49,7 @@ def spanish_order(name: ColumnOrName) -> Column:
 
 
 def last_word(text: ColumnOrName) -> Column:
+    """The last run of characters that are not white space."""
     return F.regexp_extract(text, r"(?U)(\S+)\s*\z", 1)
 
 

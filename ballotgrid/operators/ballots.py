@@ -17,6 +17,8 @@ from ballotgrid.workspace import fetch_if_few
 
 # Every row updates all columns of its group, so a longer ballot is summed in strips of this many parties.
 STRIP_SLOTS = 16
+# Beyond this many parties in a race, most of a site's slots would be empty.
+MAX_SLOTS = 256
 
 
 class Ballots(NamedTuple):
@@ -59,10 +61,10 @@ class Ballots(NamedTuple):
 
 
 def number_parties(votes: DataFrame) -> Ballots | None:
-    """The ballots of the races in `votes`; None if there are no parties, too many to broadcast, or nameless ones."""
+    """The ballots of the races in `votes`; None if there are no parties, too many, or nameless ones."""
     found = fetch_if_few(votes.select(*RACE, "party").distinct())
     if not found or found["party"].null_count:
         return None
     races = found.group_by(RACE).aggregate([("party", "list")]).rename_columns({"party_list": "parties"})
     width = pc.max(pc.list_value_length(races["parties"])).as_py()
-    return Ballots(F.broadcast(votes.sparkSession.createDataFrame(races)), width)
+    return Ballots(F.broadcast(votes.sparkSession.createDataFrame(races)), width) if width <= MAX_SLOTS else None

@@ -60,6 +60,7 @@ class AreaFilter(NamedTuple):
     municipality: str | None = None
 
     def test(self) -> Column:
+        """Whether a row passes, going by its columns of the same names as the levels that are set."""
         tests = [F.col(level) == code for level, code in self._asdict().items() if code is not None]
         return reduce(and_, tests, F.lit(True))
 

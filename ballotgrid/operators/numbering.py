@@ -5,14 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ballotgrid.workspace import lookup_table, materialize
+
 
 def position_in_task() -> Column:
-    """A row's position in its task, from 0. Use it only right after a file scan or a total sort,
-    where a retried task sees the same order."""
+    """A row's position in its task, from 0.
+
+    Use it only right after a file scan or a total sort, where a retried task sees the same order.
+    """
     return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
 
 
-def with_offsets(pieces: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    """Add `offset`, the summed `size` of the group's earlier pieces, to a table of one row per piece."""
-    so_far = Window.partitionBy(*by).orderBy(order)
-    return pieces.withColumn("offset", F.sum("size").over(so_far) - F.col("size"))
+def number_lines(scan: DataFrame, by: Sequence[str], piece: str) -> DataFrame:
+    """Add `line_no`, from 1 in each group, to rows just read from the group's numbered pieces.
+
+    A piece is a file, or a split of one, that a single task reads. The rows are stored with their
+    positions, because a second scan might deal the pieces to its tasks differently.
+    """
+    rows = materialize(scan.withColumn("position", position_in_task()))
+    pieces = rows.groupBy(*by, piece).agg(F.count("*").alias("size"), F.max("position").alias("last"))
+    shift = F.sum("size").over(Window.partitionBy(*by).orderBy(piece)) - F.col("last")
+    shifts = lookup_table(pieces.select(*by, piece, shift.alias("shift")))
+    return rows.join(shifts, [*by, piece]).selectExpr(*scan.columns, "position + shift AS line_no")

@@ -35,6 +35,7 @@ def unlist_votes(rows: DataFrame, *keep: ColumnOrName) -> DataFrame:
 
 
 def list_snapshots(rows: DataFrame) -> DataFrame:
+    """One row per snapshot that has any of the rows."""
     return distinct_first(rows, *SNAPSHOT)
 
 

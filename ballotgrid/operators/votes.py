@@ -25,10 +25,12 @@ def of_round(rows: DataFrame, round_no: int, contest: str | None = None) -> Data
 
 
 def of_contest(rows: DataFrame, contest: str) -> DataFrame:
+    """The rows of one contest, in the first round and the runoff."""
     return rows.where(F.col("contest") == contest)
 
 
 def of_listed(rows: DataFrame, contests: DataFrame) -> DataFrame:
+    """The rows of the contests that `contests` lists."""
     return rows.join(contests, "contest", "left_semi")
 
 

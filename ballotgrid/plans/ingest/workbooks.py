@@ -51,6 +51,7 @@ class IngestedCount:
         return turnout, records.select(*STATION, "locality", "site_no", F.inline("party_votes"))
 
     def publish_timestamps(self) -> None:
+        """Write how fresh the stored count of each department and round is."""
         write_timestamps(self.sheets.read(), f"{self.folder}/timestamps")
 
 

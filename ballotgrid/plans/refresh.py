@@ -40,6 +40,7 @@ class RunLog:
         run_together(self._spark, *(partial(run, name) for name in jobs))
 
     def finish(self) -> DataFrame:
+        """Close the run and return one row per job, with the number of rows it gave."""
         SharedPath(self._spark, f"{self._folder}/{self._run_no}.done").publish_text("")
         return self._spark.read.json(f"{self._folder}/{self._run_no}", _LOG_SCHEMA, pathGlobFilter="*.json")
 

@@ -8,18 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotgrid.functions.columns import ColumnOrName, collect_in_order, column
-from ballotgrid.functions.numbers import totals
 from ballotgrid.model import ADMIN_COLUMNS, ADMIN_HEADERS, RACE, STATION, STATION_HEADERS
 from ballotgrid.operators.ballots import Ballots
-from ballotgrid.operators.numbering import position_in_task, with_offsets
+from ballotgrid.operators.numbering import number_lines, position_in_task
 from ballotgrid.operators.turnout import admin_key, admin_order
 from ballotgrid.operators.votes import party_votes
 from ballotgrid.sinks.datasets import lay_out, replacing
 from ballotgrid.workspace import lookup_table, materialize
 
 _DIALECT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# As the reader's null marker, this keeps a quoted empty name apart from an empty cell.
-_NEVER_WRITTEN = "\uffff"
 
 
 def party_columns(turnout: DataFrame, tallies: DataFrame) -> Ballots:
@@ -62,43 +59,29 @@ def write_votes_csv(turnout: DataFrame, tallies: DataFrame, ballots: Ballots, pa
     admin = [(_text_cell if name.endswith("_name") else _number_cell)(name) for name in ADMIN_COLUMNS]
     opens_part = (position_in_task() == 0) | ~is_line
     text = F.concat_ws("\n", F.when(opens_part, F.col("header")), F.when(is_line, F.concat_ws(",", *admin, "votes")))
-    replacing(rows.select(*RACE, text.alias("value")), RACE, keep_others=True).text(path)
+    writer = replacing(rows.select(*RACE, text.alias("value")), RACE, keep_others=True)
+    writer.option("maxRecordsPerFile", 0).text(path)
 
 
 def read_votes_csv(spark: SparkSession, path: str, ballots: Ballots) -> DataFrame:
-    """The exported vote cells of some races, with each line's `station_rank` and each party's `column_rank`."""
-    positions = [f"cell_{position}" for position in range(len(ADMIN_COLUMNS) + ballots.width)]
-    schema = ", ".join([*(f"{name} string" for name in positions), "round_no int, contest string, dept string"])
-    records = spark.read.csv(path, schema, multiLine=True, nullValue=_NEVER_WRITTEN, **_DIALECT).select(
-        *RACE, "_metadata.file_name", position_in_task().alias("position"), F.array(*positions).alias("cells")
-    )
-
-    def cell(name: str) -> Column:
-        return F.col("cells")[ADMIN_COLUMNS.index(name)]
-
-    part, is_header = [*RACE, "file_name"], cell("station").isin(*ADMIN_HEADERS)
-    parties = F.when(is_header, F.slice("cells", len(ADMIN_COLUMNS) + 1, ballots.width))
-    parts = (
-        records.groupBy(*part, parties.alias("parties"))
-        .agg(F.count_if(~is_header).alias("size"), F.min("position").alias("start"))
-        .groupBy(*part)
-        .agg(*totals("size"), F.min("start").alias("start"), F.array_compact(F.max("parties")).alias("parties"))
-        .join(ballots.races, RACE, "left_semi")
-    )
-    return (
-        records.where(~is_header)
-        .join(materialize(with_offsets(parts, RACE, "file_name")), part)
-        .select("*", F.posexplode("parties").alias("party_ord", "party"))
-        .select(
+    """The vote cells that were exported under `ballots`, with each line's `station_rank` and party's `column_rank`."""
+    votes = [f"votes_{slot}" for slot in range(ballots.width)]
+    schema = ", ".join(f"{name} {'int' if name == 'round_no' else 'string'}" for name in ADMIN_COLUMNS + votes + RACE)
+    lines = (
+        spark.read.csv(path, schema, multiLine=True, **_DIALECT)
+        .where(~F.col("station").isin(*ADMIN_HEADERS))
+        .selectExpr(
             *RACE,
-            cell("station").cast("bigint").alias("station"),
-            "party",
-            F.expr("offset + position - start AS station_rank"),
-            (F.col("party_ord") + 1).alias("column_rank"),
-            F.nullif(cell("site_name"), F.lit("")).alias("site_name"),
-            F.get("cells", F.col("party_ord") + len(ADMIN_COLUMNS)).cast("bigint").alias("votes"),
+            "int(split_part(_metadata.file_name, '-', 2)) AS part",
+            "bigint(station) AS station",
+            "nullif(site_name, '') AS site_name",
+            f"cast(array({', '.join(votes)}) AS array<bigint>) AS cells",
         )
     )
+    numbered = number_lines(lines, RACE, "part")
+    cells = numbered.join(ballots.races, RACE).selectExpr("*", "posexplode(parties) AS (slot, party)")
+    ranks = ["line_no AS station_rank", "slot + 1 AS column_rank"]
+    return cells.selectExpr(*RACE, "station", "party", *ranks, "site_name", "cells[slot] AS votes")
 
 
 def _number_cell(number: ColumnOrName) -> Column:

@@ -10,6 +10,7 @@ from ballotgrid.functions.json import json_text
 
 
 def point(x: ColumnOrName = "x", y: ColumnOrName = "y") -> Column:
+    """The geometry of one position."""
     return record({"type": F.lit("Point"), "coordinates": F.array(x, y)})
 
 

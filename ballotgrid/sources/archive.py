@@ -64,6 +64,7 @@ def _subprocess_id() -> Column:
 
 
 def list_history_files(file_lines: DataFrame) -> DataFrame:
+    """Every history file that has landed, with the `subprocess_id` in its path."""
     return _history_lines(file_lines).select("file_path").distinct().select("file_path", _subprocess_id())
 
 

@@ -28,8 +28,7 @@ def parse_bundles(bundles: DataFrame) -> DataFrame:
 
     def share_maps(member: str) -> Column:
         # One junk share voids the typed maps; read as text, it loses only its own value.
-        text = parse_document("shares_json", f"struct<{member} string>")[member]
-        lenient = parse_keyed(text, "map<string, string>").try_cast(_SHARE_MAPS)
+        lenient = parse_keyed("shares_json", "map<string, string>", member).try_cast(_SHARE_MAPS)
         return F.coalesce(F.col("document")[member], lenient, F.create_map())
 
     return bundles.withColumn("document", computed_once(parse_document("shares_json", _SHARES))).select(
@@ -44,7 +43,7 @@ def parse_bundles(bundles: DataFrame) -> DataFrame:
 def unreadable_documents(bundles: DataFrame) -> DataFrame:
     """The `document` (`sites_json` or `shares_json`) of each bundle that counts as empty, with a `reason`."""
     documents = bundles.unpivot(BUNDLE, ["sites_json", "shares_json"], "document", "text")
-    faulty = documents.where(parse_document("text", "struct<>").isNull())
+    faulty = documents.where(parse_document("text", "struct< >").isNull())
     return faulty.selectExpr(*BUNDLE, "document", "if(text IS NULL, 'missing', 'not_object') AS reason")
 
 

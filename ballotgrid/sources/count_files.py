@@ -100,6 +100,7 @@ class CountFiles:
         self._keep = keep
 
     def listing(self) -> DataFrame:
+        """One row per chosen file."""
         return self._files.drop("layout")
 
     def turnout(self) -> DataFrame:

@@ -61,6 +61,7 @@ def explode_workbooks(envelopes: DataFrame) -> DataFrame:
 
 
 def read_workbook_rows(downloads: DataFrame) -> DataFrame:
+    """The sheet rows of all downloads, as `explode_workbooks` describes them."""
     return explode_workbooks(decode_envelopes(downloads))
 
 

@@ -70,8 +70,8 @@ def as_site_points(features: DataFrame) -> DataFrame:
         {"site": site_key("asiento", "recinto"), "x": F.expr(f"get({position}, 0)"), "y": F.expr(f"get({position}, 1)")}
     )
     lacking = F.expr("CASE WHEN site IS NULL THEN 'no_key' WHEN x IS NULL OR y IS NULL THEN 'no_point' END")
-    judged = located.withColumn("problem", F.coalesce("problem", lacking))
-    return judged.drop("municipio", "geometry_type", "coordinates")
+    checked = located.withColumn("problem", F.coalesce("problem", lacking))
+    return checked.drop("municipio", "geometry_type", "coordinates")
 
 
 def latest_site_points(points: DataFrame) -> DataFrame:

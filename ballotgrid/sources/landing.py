@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotgrid.files import SharedPath
-from ballotgrid.operators.numbering import position_in_task, with_offsets
+from ballotgrid.operators.numbering import number_lines
 from ballotgrid.sources.published import read_text
-from ballotgrid.workspace import materialize
 
 
 def read_landed(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -29,21 +28,13 @@ def _relative_path(spark: SparkSession, root: str) -> Column:
 
 
 def read_lines(spark: SparkSession, root: str, *folders: str) -> DataFrame:
-    """All text files below `root`, or below some `folders` of it, as `file_lines`.
-
-    A large file is read by many tasks; their line counts give each of them its first line number.
-    """
+    """All text files below `root`, or below some `folders` of it, as `file_lines`. Many tasks share a large file."""
     paths = [f"{root}/{folder}" for folder in folders] or [root]
-    split = ["file_path", "file_block_start"]
     lines = spark.read.text(paths, recursiveFileLookup=True).select(
-        _relative_path(spark, root).alias("file_path"),
-        "_metadata.file_block_start",
-        position_in_task().alias("position"),
-        "value",
+        _relative_path(spark, root).alias("file_path"), "_metadata.file_block_start", "value"
     )
-    splits = lines.groupBy(*split).agg(F.count("*").alias("size"), F.min("position").alias("start"))
-    numbered = lines.join(materialize(with_offsets(splits, ["file_path"], "file_block_start")), split)
-    return numbered.selectExpr("file_path", "offset + position - start + 1 AS line_no", "value AS line_text")
+    numbered = number_lines(lines, ["file_path"], "file_block_start")
+    return numbered.selectExpr("file_path", "line_no", "value AS line_text")
 
 
 def _read_responses(spark: SparkSession, root: str, keys: str) -> DataFrame:

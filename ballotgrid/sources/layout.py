@@ -38,6 +38,7 @@ class Layout:
         return F.expr(f"nullif(get(cells, layout.positions[{self.known.index(name)}]), '')")
 
     def number(self, name: str) -> Column:
+        """The row's whole number in a known column, or null."""
         return F.expr(f"get(numbers, layout.positions[{self.known.index(name)}])")
 
     def station_columns(self) -> list[Column]:

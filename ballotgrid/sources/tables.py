@@ -55,6 +55,7 @@ class Tables:
 
     @classmethod
     def of(cls, spark: SparkSession, data: "Data") -> "Tables":
+        """The tables that a job was given, or those in the folder that it was given."""
         return data if isinstance(data, cls) else cls(spark, data)
 
     def replacing(self, **frames: DataFrame) -> "Tables":
@@ -71,6 +72,7 @@ class Tables:
         return vars(self).setdefault(name, spread(rows, _DOCUMENT_KEYS[name]) if name in _DOCUMENT_KEYS else rows)
 
     def empty(self, name: str) -> DataFrame:
+        """A table's columns without any rows."""
         return no_rows(self.spark, SCHEMAS[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ _ARCS_SCHEMA = "transform struct<scale array<double>, translate array<double>>,
 
 
 def topologies(base_docs: DataFrame, name: str | None = None) -> DataFrame:
+    """All boundary documents, or the one of a given name."""
     documents = base_docs.where(F.col("doc_kind") == "topology")
     return documents if name is None else documents.where(F.col("doc_name") == name)
 

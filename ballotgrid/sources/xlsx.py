@@ -14,6 +14,8 @@ _CHUNK_BYTES = 1 << 16
 
 
 class SheetRow(NamedTuple):
+    """A row from column A to its last cell; numbers are kept as the text that the file has."""
+
     row_no: int
     cells: list[str | None]
     is_number: list[bool]
