@@ -20,7 +20,7 @@ OTHERS = "otros"
 
 RACE = ["round_no", "contest", "dept"]
 # The most selective column comes first, because Spark sorts fastest on a key's first column.
-SITE = ["site", *RACE]
+SITE = ["locality", "site_no", *RACE]
 STATION = ["station", *RACE]
 SCOPE = ["scope", "scope_level", *RACE]
 SNAPSHOT = [*RACE, "published_at", "received_at"]

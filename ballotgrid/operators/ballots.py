@@ -28,20 +28,21 @@ class Ballots(NamedTuple):
     width: int
 
     def with_slot(self, votes: DataFrame) -> DataFrame:
-        """Add `slot`, the position of each row's party among its race's `parties`."""
+        """Add `slot`, the position of each row's party among its race's `parties`, and its `strip` and `lane`."""
         slots = self.races.selectExpr(*RACE, "posexplode(parties) AS (slot, party)")
-        return votes.join(slots, [*RACE, "party"])
+        placed = slots.selectExpr("*", f"slot div {STRIP_SLOTS} AS strip", f"slot % {STRIP_SLOTS} AS lane")
+        return votes.join(placed, [*RACE, "party"])
 
     def pivot(self, rows: DataFrame, by: Sequence[str], **functions: str) -> DataFrame:
         """One row per unit, where each column given as `column="function"` is an array of that aggregate by slot.
 
         A slot without rows is null. Unlike `GroupedData.pivot`, this does not group by party first.
         """
-        length = min(self.width, STRIP_SLOTS)
+        lanes = range(min(self.width, STRIP_SLOTS))
 
-        def by_slot(name: str) -> Column:
-            cells = (f"{functions[name]}(if(slot % {STRIP_SLOTS} = {slot}, {name}, NULL))" for slot in range(length))
-            return F.expr(f"array({', '.join(cells)}) AS {name}")
+        def by_lane(name: str) -> Column:
+            cells = ", ".join(f"{functions[name]}({name}) FILTER (WHERE lane = {lane})" for lane in lanes)
+            return F.expr(f"array({cells}) AS {name}")
 
         def joined(name: str) -> str:
             numbers = f"sequence(0, {(self.width - 1) // STRIP_SLOTS})"
@@ -49,11 +50,11 @@ class Ballots(NamedTuple):
             return f"flatten(transform({numbers}, number -> {strip})) AS {name}"
 
         if self.width <= STRIP_SLOTS:
-            return self.with_slot(rows).groupBy(*by).agg(*map(by_slot, functions))
+            return self.with_slot(rows).groupBy(*by).agg(*map(by_lane, functions))
         return (
             self.with_slot(rows)
-            .groupBy(*by, F.expr(f"slot div {STRIP_SLOTS} AS strip"))
-            .agg(*map(by_slot, functions))
+            .groupBy(*by, "strip")
+            .agg(*map(by_lane, functions))
             .groupBy(*by)
             .agg(F.map_from_entries(F.collect_list(F.struct("strip", F.struct(*functions)))).alias("strips"))
             .selectExpr(*by, *map(joined, functions))

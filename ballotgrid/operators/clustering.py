@@ -5,6 +5,7 @@ Only the centres (departments x groups x parties numbers) ever leave the executo
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,7 +87,7 @@ def _refill(sites: DataFrame, means: Centres, wanted: Centres) -> Centres:
 
 
 def _assign(sites: DataFrame, centres: Centres, summary: pd.DataFrame) -> tuple[DataFrame, DataFrame]:
-    rows = list(summary[["dept", "cluster_no", "centre"]].itertuples(index=False, name=None))
+    rows = pa.Table.from_pandas(summary[["dept", "cluster_no", "centre"]], preserve_index=False)
     means = sites.sparkSession.createDataFrame(rows, "dept string, cluster_no int, centre array<double>")
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) * (share - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotgrid.functions.columns import ColumnOrName, column, record
-from ballotgrid.functions.keys import site_key
 from ballotgrid.functions.numbers import scale_half_even, total, totals
 from ballotgrid.model import FIRST_ROUND, RUNOFF
 from ballotgrid.workspace import lookup_table
@@ -47,7 +46,7 @@ def finalist_votes_by_round(tallies: DataFrame, finalists: DataFrame) -> DataFra
         for round_no in (FIRST_ROUND, RUNOFF)
         for side in "ab"
     ]
-    return _finalist_rows(tallies, finalists).groupBy(site_key().alias("site"), "dept").agg(*summed)
+    return _finalist_rows(tallies, finalists).groupBy("locality", "site_no", "dept").agg(*summed)
 
 
 def check_finalists(tallies: DataFrame, finalists: DataFrame, round_numbers: Sequence[int]) -> DataFrame:

@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ballotgrid.functions.keys import site_key
 from ballotgrid.functions.numbers import round_coord, round_share
 from ballotgrid.model import RESULT_COUNTS, SCOPE, SITE, TURNOUT_COUNTS
 from ballotgrid.operators.turnout import sum_site_turnout
 from ballotgrid.operators.votes import placed, roll_up, votes_for, with_winner
 
 
+def join_sites(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two aggregates per race and site. Both are partitioned by that key already."""
+    return left.drop("site").join(right.drop("site"), SITE, how).withColumn("site", site_key())
+
+
 def count_sites(turnout: DataFrame, sites: DataFrame, how: str = "left") -> DataFrame:
     """Each site's turnout beside its standing. Valid votes are the party sum, not the reported figure.
 
@@ -17,7 +23,7 @@ def count_sites(turnout: DataFrame, sites: DataFrame, how: str = "left") -> Data
     """
     filled = {name: F.expr(f"coalesce({name}, 0)") for name in RESULT_COUNTS}
     derived = {"ranking": F.coalesce("ranking", F.array()), "valid_rate": round_share("valid_votes", "cast_votes")}
-    return sum_site_turnout(turnout).join(sites, SITE, how).withColumns(filled | derived)
+    return join_sites(sum_site_turnout(turnout), sites, how).withColumns(filled | derived)
 
 
 def with_scope(sites: DataFrame, contests: DataFrame) -> DataFrame:

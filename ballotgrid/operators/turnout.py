@@ -40,6 +40,7 @@ def _first(name: str) -> Column:
 def _first_place() -> list[Column]:
     place = _first_with("section_no")
     return [
+        site_key().alias("site"),
         province_code("dept", place["province_no"]).alias("province"),
         municipality_code("dept", place["province_no"], place["section_no"]).alias("municipality"),
     ]
@@ -53,14 +54,13 @@ def sum_site_turnout(turnout: DataFrame) -> DataFrame:
     """
     counts = totals("reported_valid", *TURNOUT_COUNTS)
     variants = turnout.groupBy(*RACE, *_admin_columns_through("site_name")).agg(*counts)
-    sites = variants.withColumn("site", site_key()).groupBy(*SITE)
-    return sites.agg(*_first_place(), _first("municipality_name"), _first("site_name"), *counts)
+    return variants.groupBy(*SITE).agg(*_first_place(), _first("municipality_name"), _first("site_name"), *counts)
 
 
 def site_places(turnout: DataFrame) -> DataFrame:
     """Per race and site, only the first `province` and `municipality`; this reads fewer columns."""
-    variants = distinct_first(turnout, *RACE, "locality", "site_no", *_admin_columns_through("section_no"))
-    return variants.withColumn("site", site_key()).groupBy(*SITE).agg(*_first_place())
+    variants = distinct_first(turnout, *SITE, *_admin_columns_through("section_no"))
+    return variants.groupBy(*SITE).agg(*_first_place())
 
 
 def municipality_names(turnout: DataFrame) -> DataFrame:

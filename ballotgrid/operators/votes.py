@@ -49,28 +49,27 @@ def standings(votes: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
 
 
 def site_standings(tallies: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """The standing of every site. A party whose cells there are all empty has null votes.
+    """The standing of every `site`. A party whose cells there are all empty has null votes.
 
     A first pass lists each race's parties; `headers` can give them where that is cheaper.
     """
-    ballots = number_parties(tallies if headers is None else headers)
-    votes = tallies.withColumn("site", site_key())
-    if ballots is None:
+    if ballots := number_parties(tallies if headers is None else headers):
+        entries = f"transform(parties, (party, slot) -> {_entry('party', 'party_ord[slot]', 'votes[slot]')})"
+        wide = ballots.pivot(tallies, SITE, votes="sum", party_ord="min").join(ballots.races, RACE)
+        sites = wide.selectExpr(
+            *SITE,
+            "aggregate(votes, 0L, (so_far, more) -> so_far + coalesce(more, 0)) AS valid_votes",
+            f"sort_array(filter({entries}, entry -> entry.party_ord IS NOT NULL)) AS ranking",
+        )
+    else:
         sums = [F.expr("min(party_ord) AS party_ord"), F.expr("sum(votes) AS votes")]
-        return standings(votes.groupBy(*SITE, "party").agg(*sums), SITE)
-
-    entries = f"transform(parties, (party, slot) -> {_entry('party', 'party_ord[slot]', 'votes[slot]')})"
-    sites = ballots.pivot(votes, SITE, votes="sum", party_ord="min").join(ballots.races, RACE)
-    return sites.selectExpr(
-        *SITE,
-        "aggregate(votes, 0L, (so_far, more) -> so_far + coalesce(more, 0)) AS valid_votes",
-        f"sort_array(filter({entries}, entry -> entry.party_ord IS NOT NULL)) AS ranking",
-    )
+        sites = standings(tallies.groupBy(*SITE, "party").agg(*sums), SITE)
+    return sites.withColumn("site", site_key())
 
 
 def site_totals(tallies: DataFrame) -> DataFrame:
     """Only the `valid_votes` of every site."""
-    return tallies.groupBy(site_key().alias("site"), *RACE).agg(total("votes").alias("valid_votes"))
+    return tallies.groupBy(*SITE).agg(total("votes").alias("valid_votes"))
 
 
 def ranked_votes(units: DataFrame, *keep: str) -> DataFrame:

@@ -3,25 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ballotgrid.functions.keys import site_key
 from ballotgrid.functions.numbers import or_zero, total, totals
-from ballotgrid.model import COUNCIL, FIRST_ROUND, GOVERNOR, MAYOR, RACE, RUNOFF, SCOPE, SITE
+from ballotgrid.model import COUNCIL, FIRST_ROUND, GOVERNOR, MAYOR, RACE, RUNOFF, SCOPE
 from ballotgrid.operators.calibration import calibrate_odds
 from ballotgrid.operators.finalists import configured_finalists, finalist_votes_by_round, two_way_share
-from ballotgrid.operators.results import with_scope
+from ballotgrid.operators.results import join_sites, with_scope
 from ballotgrid.operators.turnout import site_places, sum_site_turnout
 from ballotgrid.operators.votes import of_contest, of_round, placed, ranked_votes, site_standings, standings
 from ballotgrid.sources.tables import Data, Tables
 from ballotgrid.workspace import lookup_table, materialize
 
-_SITE = ["site", "dept"]
+_SITE = ["locality", "site_no", "dept"]
 _MUNICIPALITY = ["dept", "municipality"]
 
 
 def scope_margins(spark: SparkSession, data: Data) -> DataFrame:
     """How close every decided area was: winner, runner-up, margin, and the sites the winner carried."""
     tables = Tables.of(spark, data)
-    sites = with_scope(site_standings(tables.tallies).join(site_places(tables.turnout), SITE), tables.contests)
+    sites = with_scope(join_sites(site_standings(tables.tallies), site_places(tables.turnout)), tables.contests)
     parties = (
         ranked_votes(sites.withColumn("most_votes", placed()["votes"]), *SCOPE, "most_votes")
         .groupBy(*SCOPE, "party")
@@ -76,7 +75,7 @@ def split_ticket(spark: SparkSession, data: Data) -> DataFrame:
         "counts_site": F.col("party") == F.min("party").over(site),
     }
     return (
-        tallies.groupBy(site_key().alias("site"), "dept", "party")
+        tallies.groupBy(*_SITE, "party")
         .agg(*pivoted("mayor"), *pivoted("council"))
         .withColumns(about_site)
         .where("voted_in_both")

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from ballotgrid.functions.keys import area_levels
 from ballotgrid.functions.text import normalize_name
-from ballotgrid.model import FIRST_ROUND, GOVERNOR, SITE
+from ballotgrid.model import FIRST_ROUND, GOVERNOR
 from ballotgrid.operators.containment import locate_points, slice_polygons
 from ballotgrid.operators.frames import bounds, hull_centroid
 from ballotgrid.operators.geography import current_points, selector_lists
 from ballotgrid.operators.regions import label_regions
+from ballotgrid.operators.results import join_sites
 from ballotgrid.operators.turnout import site_places
 from ballotgrid.operators.votes import of_listed, of_round, roll_up, site_standings, with_winner
 from ballotgrid.sources.tables import Data, Tables
@@ -52,7 +53,7 @@ def winner_regions(spark: SparkSession, data: Data) -> DataFrame:
     tables = Tables.of(spark, data)
     unit = ["contest", "municipality"]
     tallies = of_listed(of_round(tables.tallies, FIRST_ROUND), tables.contests)
-    sites = site_standings(tallies).join(site_places(of_round(tables.turnout, FIRST_ROUND)), SITE)
+    sites = join_sites(site_standings(tallies), site_places(of_round(tables.turnout, FIRST_ROUND)))
     won = with_winner(roll_up(sites, unit)).where(F.col("winner").isNotNull())
     won = lookup_table(won.select(*unit, normalize_name("winner").alias("winner"), "winner_votes"))
 

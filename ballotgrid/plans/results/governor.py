@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ballotgrid.functions.columns import record
 from ballotgrid.functions.numbers import ratio, round_coord
-from ballotgrid.model import FIRST_ROUND, GOVERNOR, RACE, SITE
+from ballotgrid.model import FIRST_ROUND, GOVERNOR, RACE
 from ballotgrid.operators.compaction import (
     TOP_PARTIES,
     compact_parties,
@@ -146,7 +146,7 @@ def _mapped_sites(tables: Tables) -> DataFrame:
     """The sites with turnout, tallies and a point, each with its own winner among all parties."""
     turnout, tallies = (of_round(rows, FIRST_ROUND, GOVERNOR) for rows in (tables.turnout, tables.tallies))
     sites = count_sites(turnout, site_standings(tallies), "inner").join(current_points(tables.site_points), "site")
-    return with_winner(sites).select(*SITE, "valid_votes", "ranking", *_SHARD_FIELDS.values())
+    return with_winner(sites).select(*RACE, "site", "valid_votes", "ranking", *_SHARD_FIELDS.values())
 
 
 def _compacted_sites(tables: Tables, top: Mapping[str, int]) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotgrid.functions.keys import area_levels, site_key
+from ballotgrid.functions.keys import area_levels
 from ballotgrid.functions.numbers import or_zero, round_share
 from ballotgrid.functions.text import normalize_name
 from ballotgrid.model import FIRST_ROUND, RACE, RESULT_COUNTS, SITE
+from ballotgrid.operators.results import join_sites
 from ballotgrid.operators.turnout import site_places, sum_site_turnout
 from ballotgrid.operators.votes import (
     party_votes,
@@ -27,7 +28,7 @@ def site_party_votes(spark: SparkSession, data: Data) -> DataFrame:
 
     At a site without valid votes the share is null in the first round and 0 afterwards.
     """
-    votes = ranked_votes(site_standings(Tables.of(spark, data).tallies), *SITE, "valid_votes")
+    votes = ranked_votes(site_standings(Tables.of(spark, data).tallies), *RACE, "site", "valid_votes")
     votes = votes.withColumns({"on_ballot": F.col("votes").isNotNull(), "votes": or_zero("votes")})
     undefined = F.when(F.col("round_no") != FIRST_ROUND, 0.0)
     share = F.coalesce(round_share("votes", "valid_votes", on_zero=None), undefined)
@@ -37,9 +38,7 @@ def site_party_votes(spark: SparkSession, data: Data) -> DataFrame:
 def site_turnout(spark: SparkSession, data: Data) -> DataFrame:
     """Turnout per site, with the party sum beside the reported valid votes, and the ballot rates."""
     tables = Tables.of(spark, data)
-    stations = tables.turnout.groupBy(site_key().alias("site"), *RACE).agg(
-        F.count_distinct("station").alias("stations")
-    )
+    stations = tables.turnout.groupBy(*SITE).agg(F.count_distinct("station").alias("stations"))
     sites = sum_site_turnout(tables.turnout).join(stations, SITE).join(site_totals(tables.tallies), SITE, "left")
     return sites.fillna({"valid_votes": 0}).select(
         *RACE,
@@ -66,7 +65,7 @@ def site_winners(spark: SparkSession, data: Data) -> DataFrame:
 def level_totals(spark: SparkSession, data: Data) -> DataFrame:
     """Exact votes and shares per normalised party, at every level from municipality to country."""
     tables = Tables.of(spark, data)
-    sites = site_standings(tables.tallies).join(site_places(tables.turnout), SITE)
+    sites = join_sites(site_standings(tables.tallies), site_places(tables.turnout))
     place = [*RACE, "province", "municipality"]
     municipal = party_votes(ranked_votes(sites, *place), place).withColumn("party", normalize_name("party"))
     levels = area_levels(

@@ -10,6 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ballotgrid.functions.columns import computed_once
 from ballotgrid.model import ADMIN_HEADERS, STATION_HEADERS
 from ballotgrid.sources.delimited import list_files, split_cells, split_lines
 from ballotgrid.sources.layout import Layout, option_count
@@ -38,7 +39,7 @@ def list_count_files(file_lines: DataFrame) -> DataFrame:
     """
     return (
         list_files(file_lines.where(F.col("file_path").startswith(ROOT)))
-        .withColumn("pieces", F.split("file_path", "/"))
+        .withColumn("pieces", computed_once(F.split("file_path", "/")))
         .withColumn("depth", F.size("pieces") - 4)
         .selectExpr(
             "*",

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ballotgrid.functions.keys import site_key
 from ballotgrid.functions.numbers import round_share, totals
-from ballotgrid.model import RACE, SITE, SNAPSHOT
+from ballotgrid.model import RACE, SNAPSHOT
 from ballotgrid.operators.snapshots import list_snapshots, newest, newest_among, summarize_snapshots, unlist_votes
 from ballotgrid.operators.votes import of_listed, with_valid_votes
 from ballotgrid.sinks.store import Store
@@ -85,5 +85,5 @@ def _site_rows(live: DataFrame) -> DataFrame:
 
 
 def _site_shares(votes: DataFrame) -> DataFrame:
-    summed = with_valid_votes(votes.groupBy(*SNAPSHOT, "site", "party").agg(*totals("votes")), SITE)
+    summed = with_valid_votes(votes.groupBy(*SNAPSHOT, "site", "party").agg(*totals("votes")), ["site", *RACE])
     return summed.withColumn("share", round_share("votes", "valid_votes")).drop("valid_votes")
