@@ -22,8 +22,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     arguments = parser.parse_args(argv)
     if not arguments.job:
-        for name, job in jobs.items():
-            print(f"{name:27}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:27}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()))
         return
 
     job = jobs[arguments.job]
@@ -40,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.save:
         rows.write.parquet(arguments.save)
     else:
-        rows.show()
+        rows.show(truncate=40)
 
 
 def _parameters(job: Job, settings: Sequence[str]) -> dict[str, object]:

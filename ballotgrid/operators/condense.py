@@ -27,5 +27,8 @@ def condense(rows: DataFrame, by: Sequence[str], shrink: Callable[[np.ndarray],
         if summaries:
             yield pd.DataFrame([(*key, list(matrix)) for key, matrix in summaries.items()], columns=[*by, "matrix"])
 
-    partial = rows.select(*by, "vector").mapInPandas(fold, schema)
-    return partial.repartition(*by).select(*by, F.explode("matrix").alias("vector")).mapInPandas(fold, schema)
+    def summarize(vectors: DataFrame) -> DataFrame:
+        # Sorted, a batch holds a few long runs instead of a sliver of every group.
+        return vectors.select(*by, "vector").sortWithinPartitions(*by).mapInPandas(fold, schema)
+
+    return summarize(summarize(rows).repartition(*by).withColumn("vector", F.explode("matrix")))

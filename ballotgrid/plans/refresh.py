@@ -42,7 +42,8 @@ class RunLog:
     def finish(self) -> DataFrame:
         """Close the run and return one row per job, with the number of rows it gave."""
         SharedPath(self._spark, f"{self._folder}/{self._run_no}.done").publish_text("")
-        return self._spark.read.json(f"{self._folder}/{self._run_no}", _LOG_SCHEMA, pathGlobFilter="*.json")
+        entries = self._spark.read.json(f"{self._folder}/{self._run_no}", _LOG_SCHEMA, pathGlobFilter="*.json")
+        return entries.orderBy("stage_no", "job")
 
 
 def full_refresh(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:

@@ -23,10 +23,9 @@ class Store:
 
     def __init__(self, spark: SparkSession, path: str, by: Sequence[str] = (), order: Sequence[Column] = ()):
         self._spark, self._path, self._by, self._order = spark, path, list(by), order
-        commits = [name for name in SharedPath(spark, f"{path}/commits").names() if name.endswith(".json")]
         self._commit = {"number": 0, "batch_id": None, "schema": None, "versions": {}}
-        if commits:
-            self._commit = json.loads(SharedPath(spark, f"{path}/commits/{commits[-1]}").read_text())
+        if number := self._last_commit_number():
+            self._commit = json.loads(self._commit_file(number).read_text())
 
     def exists(self) -> bool:
         return self._commit["number"] > 0
@@ -68,6 +67,19 @@ class Store:
         names = SharedPath(self._spark, folder).names()
         return [f"{folder}/{name}" for name in names if name not in in_use and name < committed]
 
+    def _commit_file(self, number: int) -> SharedPath:
+        return SharedPath(self._spark, f"{self._path}/commits/{number:010d}.json")
+
+    def _last_commit_number(self) -> int:
+        """Commits have no gaps, so the last is found in a few probes however long a stream has run."""
+        number, step = 0, 1
+        while step:
+            if self._commit_file(number + step).exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return number
+
     def _partition_name(self) -> Column:
         return F.concat_ws("/", F.lit(""), *(F.col(name).cast("string") for name in self._by))
 
@@ -102,5 +114,5 @@ class Store:
             "schema": rows.schema.jsonValue(),
             "versions": kept | dict.fromkeys(partitions, version),
         }
-        SharedPath(self._spark, f"{self._path}/commits/{number:010d}.json").publish_text(json.dumps(commit))
+        self._commit_file(number).publish_text(json.dumps(commit))
         self._commit = commit

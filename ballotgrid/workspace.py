@@ -69,7 +69,9 @@ def scratch_scope() -> Iterator[None]:
 
 def fetch_if_few(rows: DataFrame) -> pa.Table | None:
     """All the rows if there are at most `LOOKUP_ROWS`, else None."""
-    fetched = rows.limit(LOOKUP_ROWS + 1).toArrow()
+    # Arrow refuses a null struct that has fields which cannot be null.
+    nullable = rows.select(F.struct("*").cast(rows.schema.toNullable()).alias("row")).select("row.*")
+    fetched = nullable.limit(LOOKUP_ROWS + 1).toArrow()
     return fetched if fetched.num_rows <= LOOKUP_ROWS else None
 
 

@@ -17,7 +17,7 @@ from ballotgrid.plans.ingest.count_files import contest_folders
 from ballotgrid.plans.maps.places import sites_outside_territory
 from ballotgrid.plans.maps.published import area_turnout_rollup, party_strength_map
 from ballotgrid.sources.tables import Tables
-from ballotgrid.workspace import materialize, run_together, scratch_scope, shared_folder
+from ballotgrid.workspace import LOOKUP_ROWS, lookup_table, materialize, run_together, scratch_scope, shared_folder
 from tests.builders import six_stations
 from tests.support import stored, values
 
@@ -46,6 +46,14 @@ def test_scratch_tables_lie_in_the_sessions_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+@pytest.mark.parametrize("size", [0, 2, LOOKUP_ROWS, LOOKUP_ROWS + 1])
+def test_a_lookup_table_is_whole_and_stored_if_large(spark, size):
+    rows = spark.range(size).selectExpr("id", "if(id % 2 = 0, NULL, struct(id, array(struct(id)) AS ids)) AS nested")
+    table = lookup_table(rows)
+    assert values(table) == values(rows)
+    assert bool(table.inputFiles()) == (size > LOOKUP_ROWS)
+
+
 def test_a_scope_discards_only_its_own_scratch_tables(spark):
     outside = materialize(spark.range(3))
     with scratch_scope():
