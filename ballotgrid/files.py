@@ -19,6 +19,10 @@ class SharedPath:
         """The absolute form of the path, with its scheme."""
         return self._system.makeQualified(self._path).toString()
 
+    def size(self) -> int:
+        """The length of the file in bytes."""
+        return self._system.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The sorted names of what this folder holds; none if it does not exist."""
         if not self.exists():

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ballotgrid.files import ScratchFolder
+from ballotgrid.files import ScratchFolder, SharedPath
 
 # The most rows that are fetched in order to be broadcast.
 LOOKUP_ROWS = 20_000
 
+_SPLIT_BYTES = 128 << 20
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -89,9 +91,14 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal rows that take long to parse to all cores, unless they already come from as many files."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *key) if len(rows.inputFiles()) < cores else rows
+    """Deal rows that take long to parse to all cores, unless their files already give each core a split."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not files:
+        # The size is unknown, and a cluster that has only begun to grow reports few cores.
+        return rows.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))), *key)
+    sizes = (SharedPath(spark, unquote(file)).size() for file in files)
+    return rows.repartition(cores, *key) if len(files) < cores and sum(sizes) < cores * _SPLIT_BYTES else rows
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -3,6 +3,8 @@
 import re
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,15 @@ from ballotgrid.plans.ingest.count_files import contest_folders
 from ballotgrid.plans.maps.places import sites_outside_territory
 from ballotgrid.plans.maps.published import area_turnout_rollup, party_strength_map
 from ballotgrid.sources.tables import Tables
-from ballotgrid.workspace import LOOKUP_ROWS, lookup_table, materialize, run_together, scratch_scope, shared_folder
+from ballotgrid.workspace import (
+    LOOKUP_ROWS,
+    lookup_table,
+    materialize,
+    run_together,
+    scratch_scope,
+    shared_folder,
+    spread,
+)
 from tests.builders import six_stations
 from tests.support import stored, values
 
@@ -54,6 +64,16 @@ def test_a_lookup_table_is_whole_and_stored_if_large(spark, size):
     assert bool(table.inputFiles()) == (size > LOOKUP_ROWS)
 
 
+def test_only_a_small_table_is_dealt_to_the_cores(spark, tmp_path, monkeypatch):
+    path = tmp_path / "a b+ñ%.parquet"
+    pq.write_table(pa.table({"id": range(1000)}), path)
+    rows = spark.read.parquet(str(path))
+    tasks = spread(rows, "id").select(F.spark_partition_id()).distinct()
+    assert tasks.count() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("ballotgrid.workspace._SPLIT_BYTES", 1)
+    assert spread(rows, "id") is rows
+
+
 def test_a_scope_discards_only_its_own_scratch_tables(spark):
     outside = materialize(spark.range(3))
     with scratch_scope():
