@@ -51,7 +51,7 @@ def standings(votes: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
 def site_standings(tallies: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """The standing of every `site`. A party whose cells there are all empty has null votes.
 
-    A first pass lists each race's parties; `headers` can give them where that is cheaper.
+    A first pass lists each race's parties. It reads `headers` instead, if that smaller table has them all.
     """
     if ballots := number_parties(tallies if headers is None else headers):
         entries = f"transform(parties, (party, slot) -> {_entry('party', 'party_ord[slot]', 'votes[slot]')})"

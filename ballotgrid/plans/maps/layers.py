@@ -44,7 +44,10 @@ _VOTE_COUNTS = [name for name in RESULT_COUNTS if name != "registered"]
 
 
 class MapView(NamedTuple):
-    """What a reader has chosen: a `party` whose share is mapped, a `winner` to colour by, and an `area`."""
+    """What a reader has chosen: a `party` whose share is mapped, a `winner` to colour by, and an `area`.
+
+    A published layer is replaced whole, so each view needs an output folder of its own.
+    """
 
     party: str | None = None
     winner: str | None = None
@@ -93,7 +96,7 @@ def territory_layer(
     """
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
     area = ["area_level", "area_code"]
-    figures = rollup_results(_entries(tables, contest))
+    rollups = rollup_results(_entries(tables, contest))
     shapes = at_levels(_territories(tables, view)).join(tables.areas.select(*area, "area_name"), area)
 
     leader = F.get("detail", 0)
@@ -103,7 +106,7 @@ def territory_layer(
         "valid_rate": F.col("valid_per_registered"),
     }
     layer = _publish_territories(
-        shapes.join(figures, area, "left").withColumns(derived),
+        shapes.join(rollups, area, "left").withColumns(derived),
         view,
         f"{out}/{FOLDER}/territories/contest={contest}",
         ["area_level", "dept"],
@@ -119,14 +122,14 @@ def municipal_territory_layer(
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
     contests = tables.contests.where(F.col("scope_level") == "municipality")
     scopes = summarize_scopes(scoped_sites(tables.replacing(contests=contests)))
-    figures = scopes.withColumn("detail", sparse_shares()).selectExpr(
+    summaries = scopes.withColumn("detail", sparse_shares()).selectExpr(
         "contest", "scope AS area_code", *RESULT_COUNTS, "valid_rate", "winner AS area_winner", "winner_share", "detail"
     )
     named = _territories(tables, view).withColumn("area_name", F.col("municipality_name")).dropna(subset=["area_name"])
     shapes = for_each(at_levels(named, ["municipality"]), contests, "contest")
 
     layer = _publish_territories(
-        shapes.join(figures, ["contest", "area_code"], "left"),
+        shapes.join(summaries, ["contest", "area_code"], "left"),
         view,
         f"{out}/{FOLDER}/municipal_territories",
         ["contest", "dept"],

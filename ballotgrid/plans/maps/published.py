@@ -38,6 +38,7 @@ from ballotgrid.workspace import lookup_table, materialize, output_folder
 
 FOLDER = "published"
 
+# The party and the areas that the strength map shows unless it is told otherwise: 20101 is the capital.
 DEFAULT_PARTY = "UNION ZAFREL"
 DEFAULT_SELECTIONS = {
     "all": AreaFilter(),

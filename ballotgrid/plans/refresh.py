@@ -56,6 +56,7 @@ def full_refresh(spark: SparkSession, data: Data, out_dir: str | None = None) ->
     log = RunLog(spark, f"{out}/{FOLDER}")
 
     def on(tables: Tables, *jobs: Callable[..., DataFrame], folder: str = out, prefix: str = "") -> dict:
+        """The jobs by name, each ready to run on these tables."""
         return {prefix + job.__name__: partial(job, spark, tables, folder) for job in jobs}
 
     log.run_stage(

@@ -74,6 +74,7 @@ def stream_site_upsert(spark: SparkSession, data: Data, out_dir: str | None = No
 
 
 def _touched(batch: DataFrame, store: Store) -> DataFrame:
+    """The newest snapshot of each race that the batch touches."""
     arrived = lookup_table(newest(list_snapshots(batch)))
     if not store.exists():
         return arrived
