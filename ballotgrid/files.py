@@ -20,8 +20,8 @@ class SharedPath:
         return self._system.makeQualified(self._path).toString()
 
     def size(self) -> int:
-        """The length of the file in bytes."""
-        return self._system.getFileStatus(self._path).getLen()
+        """The length in bytes of the file, or of all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
         """The sorted names of what this folder holds; none if it does not exist."""
@@ -52,7 +52,8 @@ class ScratchFolder(SharedPath):
     """A new folder with a name of its own. It goes away when it is discarded or the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self.name = f"scratch-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 

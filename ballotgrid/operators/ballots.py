@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotgrid.model import RACE
-from ballotgrid.workspace import fetch_if_few
 
 # Every row updates all columns of its group, so a longer ballot is summed in strips of this many parties.
 STRIP_SLOTS = 16
 # Beyond this many parties in a race, most of a site's slots would be empty.
 MAX_SLOTS = 256
+# The most pairs of race and party that are fetched, and the most bytes of them that are broadcast.
+_MAX_PAIRS = 20_000
+_MAX_BYTES = 8 << 20
 
 
 class Ballots(NamedTuple):
@@ -63,8 +65,8 @@ class Ballots(NamedTuple):
 
 def number_parties(votes: DataFrame) -> Ballots | None:
     """The ballots of the races in `votes`; None if there are no parties, too many, or nameless ones."""
-    found = fetch_if_few(votes.select(*RACE, "party").distinct())
-    if not found or found["party"].null_count:
+    found = votes.select(*RACE, "party").distinct().limit(_MAX_PAIRS + 1).toArrow()
+    if not 0 < found.num_rows <= _MAX_PAIRS or found.nbytes > _MAX_BYTES or found["party"].null_count:
         return None
     races = found.group_by(RACE).aggregate([("party", "list")]).rename_columns({"party_list": "parties"})
     width = pc.max(pc.list_value_length(races["parties"])).as_py()

@@ -1,14 +1,13 @@
 """Where jobs keep intermediate tables, and how they share work between several outputs."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,26 +15,16 @@ from pyspark.sql.types import StructType
 
 from ballotgrid.files import ScratchFolder, SharedPath
 
-# The most rows that are fetched in order to be broadcast.
-LOOKUP_ROWS = 20_000
-
 _SPLIT_BYTES = 128 << 20
-_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+# Written this way, a table takes as many bytes on disk as its values do in memory.
+_PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
+_scratch: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`, which every executor must be able to reach.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ballotgrid-")
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    """The folder named by `spark.checkpoint.dir`, or else one in the warehouse; all executors reach both."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (named or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -52,42 +41,58 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a scratch Parquet table that outlives any executor."""
-    spark = rows.sparkSession
-    scratch = ScratchFolder(spark, f"{shared_folder(spark)}/ballotgrid")
-    if cleanup := _cleanup.get():
-        cleanup.callback(scratch.discard)
-    path = f"{scratch.qualified()}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Discard the tables that were materialized inside the block, as a long-running stream has to."""
-    with ExitStack() as cleanup:
-        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
-        yield
-
-
-def fetch_if_few(rows: DataFrame) -> pa.Table | None:
-    """All the rows if there are at most `LOOKUP_ROWS`, else None."""
-    # Arrow refuses a null struct that has fields which cannot be null.
-    nullable = rows.select(F.struct("*").cast(rows.schema.toNullable()).alias("row")).select("row.*")
-    fetched = nullable.limit(LOOKUP_ROWS + 1).toArrow()
-    return fetched if fetched.num_rows <= LOOKUP_ROWS else None
+    return _store(rows)[0]
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Compute a summary per race, area or file once, and broadcast it if it is as small as expected.
+    """Compute a summary once, and broadcast it if its bytes are within `spark.sql.autoBroadcastJoinThreshold`.
 
     Spark cannot tell in advance that an aggregate of a large table is small, and would shuffle the
     other side of a join by a handful of keys before finding out. A summary that does turn out large
-    is stored instead, and joined like any table.
+    is joined like any stored table.
     """
-    fetched = fetch_if_few(rows)
-    if fetched is None:
-        return materialize(rows)
-    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema.toNullable()))
+    stored, folder = _store(rows, **_PLAIN_PARQUET)
+    return F.broadcast(stored) if folder.size() <= rows.sparkSession._jconf.autoBroadcastJoinThreshold() else stored
+
+
+def _store(rows: DataFrame, **options: str) -> tuple[DataFrame, ScratchFolder]:
+    spark = rows.sparkSession
+    folder = ScratchFolder(spark, f"{shared_folder(spark)}/ballotgrid")
+    if (made := _scratch.get()) is not None:
+        made.append(folder)
+    path = f"{folder.qualified()}/rows"
+    rows.write.options(**options).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[list[ScratchFolder]]:
+    """Discard the scratch tables that were made inside the block, but for those taken off the yielded list."""
+    made: list[ScratchFolder] = []
+    token = _scratch.set(made)
+    try:
+        yield made
+    finally:
+        _scratch.reset(token)
+        for folder in made:
+            folder.discard()
+
+
+def frees_scratch(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorator: of the scratch tables that a function makes, only those stay that its returned rows read."""
+
+    @wraps(build)
+    def run(*arguments, **named) -> DataFrame:
+        with scratch_scope() as made:
+            rows = build(*arguments, **named)
+            read = {part for file in rows.inputFiles() for part in file.split("/")}
+            needed = [folder for folder in made if folder.name in read]
+            made[:] = [folder for folder in made if folder.name not in read]
+        if (outer := _scratch.get()) is not None:
+            outer.extend(needed)
+        return rows
+
+    return run
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
