@@ -58,6 +58,7 @@ class PageOutline:
         self._headlines = self._subtree_sums([node.tag == "h1" for node in nodes])
         blocks = self._subtree_sums([bool(node.text) for node in nodes])
 
+        self._in_article = self._inherited([role in ("article", "content") for role in self._roles])
         self._furniture = self._find_furniture()
         self._in_furniture = self._inherited(self._furniture)
         self._core = self._find_core()
@@ -71,7 +72,7 @@ class PageOutline:
 
     def declared_text(self) -> list[str] | None:
         """The blocks of the page's article if its tags say where that is, else None."""
-        if not self._is_declared():
+        if self._roles[self._core] != "article":
             return None
         return [
             node.text
@@ -99,7 +100,7 @@ class PageOutline:
                 "text": True,
                 "text_in_core": in_core,
                 "text_beside_core": not in_core,
-                "in_article": in_core and self._is_declared(),
+                "in_article": in_core and self._in_article[number],
                 "in_furniture": furnished,
                 "in_link_list": self._in_link_list[number],
                 "short": len(node.text) < 25,
@@ -112,17 +113,13 @@ class PageOutline:
             }
         return [name for name, holds in observed.items() if holds]
 
-    def _is_declared(self) -> bool:
-        return self._roles[self._core] == "article"
-
     def _find_furniture(self) -> list[bool]:
         """Marked elements, but for those that wrap the page itself and for the header with an article's headline."""
-        in_article = self._inherited([role in ("article", "content") for role in self._roles])
         own_text = self._chars[0] - self._link_chars[0]
         found = []
         for number, role in enumerate(self._roles):
             wraps_page = self._chars[number] - self._link_chars[number] > 0.6 * own_text
-            spared = in_article[number] if role == "header" else wraps_page
+            spared = self._in_article[number] if role == "header" else wraps_page
             found.append(role in ("furniture", "header") and not (spared and self._headlines[number]))
         return found
 
