@@ -49,6 +49,11 @@ def stage(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the corpus. It is never broadcast, so the plan is the same at every size."""
+    return table.hint("merge")
+
+
 def join_salted(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner", counts: DataFrame | None = None
 ) -> DataFrame:

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from ballotgrid.llm.batches import bounds_of, lists, text_chunks, with_columns
 from ballotgrid.llm.components import connected_components
 from ballotgrid.llm.expressions import fingerprint, text_of
-from ballotgrid.llm.frames import Carried, join_salted, stage
+from ballotgrid.llm.frames import Carried, growing, join_salted, stage
 from ballotgrid.llm.minhash import band_buckets, shingle_sets, signatures
-from ballotgrid.workspace import frees_scratch, lookup_table
+from ballotgrid.workspace import frees_scratch
 
 # Each further pass gives an unsettled bucket this many times as many centres.
 _CENTRE_GROWTH = 16
@@ -53,7 +53,7 @@ def group_near_duplicates(
 
     members = _bucket_members(nodes)
     compared = nodes.join(members.select("node").distinct(), "node").select(F.col("node").alias("doc_id"), "digest")
-    sets = stage(_sets(texts.join(stage(compared, lookup_table), ["doc_id", "digest"]), shingle_words))
+    sets = stage(_sets(texts.join(growing(compared), ["doc_id", "digest"]), shingle_words))
     components = _link(members, sets, min_percent)
 
     labels = _with_component(nodes, components).select("digest", "component")
@@ -68,13 +68,15 @@ def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
     """The rows that `group_near_duplicates` keeps, with their columns. Of rows equal in id and text, one stays."""
     groups = group_near_duplicates(docs, **settings).groupBy(fingerprint("doc_id", "digest").alias("document"))
     verdicts = groups.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    exceptions = stage(verdicts.where("NOT kept OR rows > 1").drop("rows"), lookup_table)
+    exceptions = stage(verdicts.where("NOT kept OR rows > 1").drop("rows"))
 
     carried = Carried(docs, "doc_id", "text")
     keyed = carried.rows.withColumn("document", fingerprint(F.col("doc_id").cast("long"), fingerprint(text_of())))
-    single = keyed.join(exceptions, "document", "left_anti")
-    repeated = keyed.join(lookup_table(exceptions.where("kept")), "document", "left_semi").dropDuplicates(["document"])
-    return carried.restore(single.unionByName(repeated))
+    remaining = keyed.join(growing(exceptions), "document", "left_anti")
+    if not (repeated := exceptions.where("kept")).isEmpty():
+        copies = keyed.join(growing(repeated), "document", "left_semi")
+        remaining = remaining.unionByName(copies.dropDuplicates(["document"]))
+    return carried.restore(remaining)
 
 
 def _signed(texts: DataFrame, shingle_words: int, bands: int, band_rows: int) -> DataFrame:
@@ -144,7 +146,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
 
 def _foreign_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
     """How many of each member's shingles also occur in a member of another component, if any do."""
-    involved = sets.join(members.select("node", "component").distinct(), "node")
+    involved = sets.join(growing(members.select("node", "component").distinct()), "node")
     shingles = stage(involved).select("node", "component", F.explode("shingles").alias("shingle"))
     spread = shingles.groupBy("shingle").agg(
         (F.min("component") < F.max("component")).alias("mixed"), F.count("*").alias("count")
@@ -168,7 +170,8 @@ def _confirmed(stars: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
     """The edges between `centre` and `node` whose full sets are similar enough."""
     edges = stage(stars.select("centre", "node").distinct())
     hubs = sets.toDF("centre", "centre_shingles")
-    both = join_salted(edges.join(sets, "node"), hubs, "centre", "node", counts=edges.groupBy("centre").count())
+    spokes = edges.join(growing(sets), "node")
+    both = join_salted(spokes, hubs, "centre", spread_by="node", counts=edges.groupBy("centre").count())
     common = F.size(F.array_intersect("shingles", "centre_shingles"))
     similar = _similar(common, F.size("shingles") + F.size("centre_shingles"), min_percent)
     return both.where(similar).select("centre", "node")
