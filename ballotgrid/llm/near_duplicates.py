@@ -3,8 +3,9 @@
 Equal texts are one node. Each node lies in one bucket per band of its signature, and is compared, on
 full shingle sets, only with the centre of each: a star has as many edges as its bucket has members.
 That settles every bucket whose other members end up in one component. In the rest, members that
-provably cannot link to another component leave, and the others get new centres until none is left
-unsettled. So the components are those that comparing all pairs in every bucket would give.
+provably cannot link to another component leave. Those who stay are dealt to tasks in bounded blocks,
+where each one outside the main component becomes a centre in turn. So the components are those that
+comparing all pairs in every bucket would give, while only edges of the first stars are ever shuffled.
 """
 
 from collections.abc import Iterator
@@ -21,8 +22,8 @@ from ballotgrid.llm.frames import Carried, growing, join_salted, stage
 from ballotgrid.llm.minhash import band_buckets, shingle_sets, signatures
 from ballotgrid.workspace import frees_scratch
 
-# Each further pass gives an unsettled bucket this many times as many centres.
-_CENTRE_GROWTH = 16
+# A task settles two blocks of a bucket's members at a time, each of about this many shingles.
+BLOCK_SHINGLES = 500_000
 
 
 @frees_scratch
@@ -100,34 +101,28 @@ def _sets(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """`bucket`, `node` and `size` for the buckets with several nodes, and the smallest of these as `centre`."""
+    """`bucket`, `node` and `size` for the buckets with several nodes, and the `centre` of each.
+
+    That is the member with the most neighbours in all its buckets: among edited copies, the original.
+    """
     members = nodes.select(F.explode("buckets").alias("bucket"), "node", "size")
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("count"))
-    shared = stage(buckets.where(F.col("count") > 1))
-    return stage(join_salted(members, shared.drop("count"), "bucket", spread_by="node", counts=shared))
+    shared = stage(members.groupBy("bucket").count().where(F.col("count") > 1))
+    members = join_salted(members, shared, "bucket", spread_by="node", counts=shared)
+    members = stage(members.withColumn("neighbours", F.sum("count").over(Window.partitionBy("node"))).drop("count"))
+    centres = members.groupBy("bucket").agg(F.expr("min(struct(-neighbours, node)).node AS centre"))
+    return stage(join_salted(members.drop("neighbours"), centres, "bucket", spread_by="node", counts=shared))
 
 
 def _link(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The components of all links within buckets."""
     spokes = members.where("node != centre")
     components = connected_components(_confirmed(spokes, sets, min_percent))
-    waiting = _unsettled(_with_component(spokes.drop("centre"), components))
+    waiting = stage(_unsettled(_with_component(spokes.drop("centre"), components), smallest=F.min("size")))
     if waiting.isEmpty():
         return components
-
-    waiting = waiting.join(_foreign_shingles(waiting, sets), "node")
-    centre_count = 1
-    while not (waiting := _unsettled(waiting.where(_can_link(min_percent)))).isEmpty():
-        centre_count *= _CENTRE_GROWTH
-        # A large component tends to have a small id. Once all others were centres, its members need not be.
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("component"), F.desc("node")))
-        centres = stage(waiting.withColumn("turn", turn).where(F.col("turn") <= centre_count))
-        hubs = centres.select("bucket", F.col("node").alias("centre"), F.col("component").alias("centre_component"))
-        stars = join_salted(waiting, hubs, "bucket", spread_by="node").where("component < centre_component")
-        if not (links := stage(_confirmed(stars, sets, min_percent))).isEmpty():
-            components = connected_components(components.union(links))
-        waiting = _with_component(waiting.join(centres, ["bucket", "node"], "left_anti"), components)
-    return components
+    hopeful = waiting.join(_foreign_shingles(waiting, sets), "node").where(_can_link(min_percent))
+    links = stage(_settled(hopeful, sets, min_percent))
+    return components if links.isEmpty() else connected_components(components.union(links))
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -135,13 +130,12 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several components, with the `smallest` size in their bucket."""
-    members = stage(members.drop("smallest"))
-    buckets = members.groupBy("bucket").agg(
-        (F.min("component") < F.max("component")).alias("mixed"), F.min("size").alias("smallest")
-    )
-    return stage(join_salted(members, buckets.where("mixed").drop("mixed"), "bucket", spread_by="node"))
+def _unsettled(members: DataFrame, **aggregates: Column) -> DataFrame:
+    """The members of buckets that hold several components, with some aggregates over their bucket."""
+    members = stage(members)
+    mixed = (F.min("component") < F.max("component")).alias("mixed")
+    buckets = members.groupBy("bucket").agg(mixed, *(value.alias(name) for name, value in aggregates.items()))
+    return join_salted(members, buckets.where("mixed").drop("mixed"), "bucket", spread_by="node")
 
 
 def _foreign_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -175,3 +169,44 @@ def _confirmed(stars: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
     common = F.size(F.array_intersect("shingles", "centre_shingles"))
     similar = _similar(common, F.size("shingles") + F.size("centre_shingles"), min_percent)
     return both.where(similar).select("centre", "node")
+
+
+def _settled(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Enough links between `centre` and `node` to join all components that have similar members in one bucket.
+
+    A bucket's largest component and its other members are cut into blocks of their own. Every two
+    blocks meet in one task, unless both are of the largest component.
+    """
+
+    def draw_stars(tile: pa.Table) -> pa.Table:
+        nodes, components = tile["node"].to_numpy(), tile["component"].to_numpy().copy()
+        shingles = tile["shingles"].combine_chunks()
+        sizes = shingles.value_lengths().to_numpy().astype(np.int64)
+        distinct, numbers = np.unique(shingles.flatten(), return_inverse=True)
+        bounds, links = bounds_of(sizes), []
+        for centre in np.flatnonzero(tile["outsider"]):
+            shared = np.zeros(len(distinct), bool)
+            shared[numbers[bounds[centre] : bounds[centre + 1]]] = True
+            common = np.add.reduceat(shared[numbers], bounds[:-1], dtype=np.int64)
+            similar = (100 + min_percent) * common >= min_percent * (sizes + sizes[centre])
+            partners = np.flatnonzero(similar & (components != components[centre]))
+            joined, first = np.unique(components[partners], return_index=True)
+            links += [(nodes[centre], node) for node in nodes[partners[first]]]
+            components[np.isin(components, joined)] = components[centre]
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["centre", "node"])
+
+    members = stage(members.select("bucket", "node", "component", "size"))
+    parts = members.groupBy("bucket", "component").agg(F.sum("size").alias("size"))
+    buckets = parts.groupBy("bucket").agg(
+        F.expr("max(struct(size, component)).component AS largest"),
+        F.ceil((F.sum("size") - F.max("size")) / BLOCK_SHINGLES).alias("outer_blocks"),
+        F.ceil(F.max("size") / BLOCK_SHINGLES).alias("inner_blocks"),
+    )
+    outsider, outer, inner = F.col("component") != F.col("largest"), F.col("outer_blocks"), F.col("inner_blocks")
+    own = F.when(outsider, F.pmod(F.xxhash64("node"), outer)).otherwise(outer + F.pmod(F.xxhash64("node"), inner))
+    others = F.array_remove(F.sequence(F.lit(0), F.when(outsider, outer + inner).otherwise(outer) - 1), own)
+    tiles = F.transform(others, lambda other: F.array("bucket", F.least(own, other), F.greatest(own, other)))
+
+    dealt = join_salted(members, buckets.where(outer > 0), "bucket", spread_by="node").join(growing(sets), "node")
+    dealt = dealt.select(F.explode(tiles).alias("tile"), "node", "component", outsider.alias("outsider"), "shingles")
+    return dealt.groupBy("tile").applyInArrow(draw_stars, "centre bigint, node bigint")
