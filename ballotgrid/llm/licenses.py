@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ballotgrid.functions.columns import computed_once, record
 from ballotgrid.llm.expressions import BARE_WORD, ascii_lower, fingerprint, matches, text_of
-from ballotgrid.llm.frames import Carried
+from ballotgrid.llm.frames import Carried, growing
 from ballotgrid.llm.license_templates import TEMPLATES, Template
 from ballotgrid.workspace import frees_scratch, lookup_table
 
@@ -43,10 +43,10 @@ def scan_licenses(
     votes = _grams(keyed, "text", "document").join(sought, "hash")
     spans = _verified(_merged(_diagonals(votes), max_drift), min_score)
     notice = F.struct("start", "end", "template", "label", "score")
-    found = lookup_table(spans.groupBy("document").agg(F.sort_array(F.collect_list(notice)).alias("notices")))
+    found = spans.groupBy("document").agg(F.sort_array(F.collect_list(notice)).alias("notices"))
 
     counted = keyed.withColumn("n_words", F.regexp_count(text_of(), F.lit(_CASED_WORD)).cast("long"))
-    scanned = counted.join(found, "document", "left").withColumn("notices", F.coalesce("notices", F.array()))
+    scanned = counted.join(growing(found), "document", "left").withColumn("notices", F.coalesce("notices", F.array()))
     return carried.restore(scanned, "n_words", "notices")
 
 
@@ -106,7 +106,7 @@ def _merged(diagonals: DataFrame, max_drift: int) -> DataFrame:
 
 
 def _verified(bands: DataFrame, min_score: float) -> DataFrame:
-    """The bands whose words, not only their hashes, repeat enough of the template in order, and all that is essential."""
+    """The bands whose words, not only their hashes, repeat all that is essential and enough of the rest in order."""
 
     def extend(chain: Column, vote: Column) -> Column:
         end, place = vote["position"] + GRAM_WORDS, vote["place"] + GRAM_WORDS

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from ballotgrid.functions.columns import computed_once, record
 from ballotgrid.llm.expressions import fingerprint, let, matches, text_of
-from ballotgrid.llm.frames import Carried, join_salted, stage
+from ballotgrid.llm.frames import Carried, growing, join_salted, stage
 from ballotgrid.llm.identifiers import entity_of, find_identifiers
 from ballotgrid.llm.spans import excerpt, locate, paged, replace_spans
-from ballotgrid.workspace import frees_scratch, lookup_table
+from ballotgrid.workspace import frees_scratch
 
 REMOVED = "[REMOVED]"
 _TERM = r"[\p{L}\p{N}\p{M}]++"
@@ -52,14 +52,15 @@ def sanitize(
     marked = keyed.withColumn("identifiers", computed_once(find_identifiers(text_of())))
 
     mentions = stage(_mentions(marked, reach))
-    revealing = stage(_disclosures(keyed, mentions, min_contexts, generalize).where(F.col("disclosure") >= max_disclosure))
-    terms = stage(_term_spans(mentions, revealing, generalize), lookup_table)
+    disclosures = _disclosures(keyed, mentions, min_contexts, generalize)
+    revealing = stage(disclosures.where(F.col("disclosure") >= max_disclosure))
+    terms = stage(_term_spans(mentions, revealing, generalize))
 
     def as_span(identifier: Column) -> Column:
         return _span(identifier["kind"], identifier, F.concat(F.lit("["), F.upper(identifier["kind"]), F.lit("]")))
 
     spans = F.concat(F.transform("identifiers", as_span), F.coalesce("terms", F.array()))
-    spanned = marked.join(terms, "document", "left").withColumn("spans", spans)
+    spanned = marked.join(growing(terms), "document", "left").withColumn("spans", spans)
     sanitized = replace_spans(F.col("text").cast("string"), F.col("spans"), lambda span, _: span["replacement"])
     return carried.restore(spanned.withColumn("sanitized", sanitized), "spans", "sanitized")
 
