@@ -40,7 +40,14 @@ def train_ppm(docs: DataFrame, order: int = 4) -> LanguageModel:
     longest = trie.where(F.col("depth") == order).select("context", "total", F.explode("counts").alias("byte", "count"))
     event = (F.col("context") * _ALPHABET + F.col("byte")).alias("event")
     seen = longest.select(event, "count", F.log10(F.col("count") / F.col("total")).alias("log10"))
-    return LanguageModel(events, seen, partial(_walk_trie, trie=trie, order=order))
+
+    def estimate(wanted: DataFrame) -> DataFrame:
+        """Only the bytes that are new to their longest context have to escape."""
+        found = stage(wanted.join(seen.drop("count"), "event", "left"))
+        escaping = _walk_trie(found.where("log10 IS NULL").select("event"), trie, order)
+        return found.dropna().withColumn("known", F.lit(True)).unionByName(escaping.withColumn("known", F.lit(False)))
+
+    return LanguageModel(events, seen, estimate)
 
 
 def train_unigrams(docs: DataFrame) -> LanguageModel:
@@ -126,5 +133,4 @@ def _walk_trie(events: DataFrame, trie: DataFrame, order: int) -> DataFrame:
     found_at = F.when(share.isNotNull(), depth)
     escapes = F.coalesce(F.sum(F.when(share.isNull(), F.col("escape"))), F.lit(0))
     predicted = F.coalesce(F.log10(F.max_by(share, found_at)), F.lit(-math.log10(_ALPHABET)))
-    known = F.max(found_at).eqNullSafe(order)
-    return visited.groupBy(event).agg((escapes + predicted).alias("log10"), known.alias("known"))
+    return visited.groupBy(event).agg((escapes + predicted).alias("log10"))
