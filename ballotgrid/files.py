@@ -48,15 +48,27 @@ class SharedPath:
             raise FileExistsError(f"another writer has created {self._path.toString()}")
 
 
-class ScratchFolder(SharedPath):
+class NewFolder(SharedPath):
+    """A folder that did not exist before. Only such a one is ever deleted."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        if self.exists():
+            raise FileExistsError(location)
+        self._system.mkdirs(self._path)
+
+    def discard(self) -> None:
+        self._system.delete(self._path, True)
+
+
+class ScratchFolder(NewFolder):
     """A new folder with a name of its own. It goes away when it is discarded or the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self.name = f"scratch-{uuid.uuid4().hex}"
         super().__init__(spark, f"{parent}/{self.name}")
-        self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
     def discard(self) -> None:
-        self._system.delete(self._path, True)
+        super().discard()
         self._system.cancelDeleteOnExit(self._path)

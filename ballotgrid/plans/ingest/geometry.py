@@ -16,7 +16,7 @@ from ballotgrid.sources.geojson import (
 )
 from ballotgrid.sources.tables import Data, Tables
 from ballotgrid.sources.topojson import FEATURE, decode_rings, read_territories, topologies
-from ballotgrid.workspace import materialize, output_folder, run_together
+from ballotgrid.workspace import frees_scratch, lookup_table, materialize, output_folder, run_together
 
 FOLDER = "geometry"
 LAYERS = f"{FOLDER}/layers"
@@ -27,21 +27,24 @@ SITE_LAYER_YEAR = 2025
 _STILL_DEGREES = 0.00001
 
 
+@frees_scratch
 def geo_layer_ingest(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Assemble landed GeoJSON pages into layers, stored per year and name, and describe every feature.
 
-    A rerun replaces the layers it writes and no others. Unreadable pages are reported.
+    A rerun replaces and returns the layers it writes and no others. Unreadable pages are reported.
     """
     out = output_folder(spark, out_dir)
     features = materialize(read_features(Tables.of(spark, data).geo_pages))
     readable = features.where("problem IS NULL").drop("problem")
     unreadable = features.where("problem IS NOT NULL").selectExpr(*PAGE, "problem AS reason")
-    layers, _ = run_together(
+    layer = ["layer_year", "layer_name"]
+    stored, written, _ = run_together(
         spark,
-        lambda: write_table(readable, f"{out}/{LAYERS}", ["layer_year", "layer_name"], keep_others=True),
+        lambda: write_table(readable, f"{out}/{LAYERS}", layer, keep_others=True),
+        lambda: lookup_table(readable.select(*layer).distinct()),
         lambda: write_table(unreadable, f"{out}/{FOLDER}/unreadable_pages"),
     )
-    return layers.select("*", *shape_measures()).drop("coordinates")
+    return stored.join(written, layer, "left_semi").select(*stored.columns, *shape_measures()).drop("coordinates")
 
 
 def stored_site_points(spark: SparkSession, out_dir: str, layer_year: int = SITE_LAYER_YEAR) -> DataFrame:
@@ -51,12 +54,14 @@ def stored_site_points(spark: SparkSession, out_dir: str, layer_year: int = SITE
     return latest_site_points(as_site_points(sites)).drop("site")
 
 
+@frees_scratch
 def site_points_upsert(
     spark: SparkSession, data: Data, out_dir: str | None = None, layer_year: int = SITE_LAYER_YEAR
 ) -> DataFrame:
     """Bring the stored site locations up to date from landed point pages, and say what became of each.
 
-    A new store starts from `site_points`. Nothing is deleted, and features without key or point are reported.
+    A new store starts from `site_points`. A point remembers its page, and no earlier page replaces it, even in
+    a later run. Nothing is deleted, and features without key or point are reported.
     """
     tables, out = Tables.of(spark, data), f"{output_folder(spark, out_dir)}/{FOLDER}"
     store = Store(spark, f"{out}/site_points")
@@ -64,11 +69,13 @@ def site_points_upsert(
 
     def stored_points() -> DataFrame:
         if not store.exists():
-            store.overwrite(current_points(tables.site_points))
+            store.overwrite(current_points(tables.site_points).withColumn("page_id", F.lit(None).cast("bigint")))
         return store.read()
 
     before, landed = run_together(spark, stored_points, lambda: materialize(as_site_points(read_features(pages))))
-    updates = latest_site_points(landed).select("site", "x", "y")
+    offered = latest_site_points(landed).selectExpr("site", "x", "y", "point_id AS page_id")
+    compared = offered.join(before.selectExpr("site", "page_id AS stored_page"), "site", "left")
+    updates = materialize(compared.where("stored_page IS NULL OR page_id >= stored_page").drop("stored_page"))
     unusable = landed.where("problem IS NOT NULL").selectExpr("page_id", "feature_no", "problem AS reason")
     run_together(
         spark,

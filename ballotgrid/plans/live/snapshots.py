@@ -18,19 +18,24 @@ from ballotgrid.operators.snapshots import (
     unlist_votes,
 )
 from ballotgrid.operators.votes import of_contest, party_votes, standings, with_winner
-from ballotgrid.sinks.datasets import lay_out, write_table
 from ballotgrid.sinks.store import Store
 from ballotgrid.sources.tables import Data, Tables
-from ballotgrid.workspace import lookup_table, materialize, output_folder
+from ballotgrid.workspace import frees_scratch, lookup_table, materialize, output_folder
 
 FOLDER = "live"
 
 
+@frees_scratch
 def latest_snapshot(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
-    """Every row of each race's newest snapshot, which replaces that race's stored count whole."""
-    rows = lay_out(latest_rows(Tables.of(spark, data).live_counts), RACE)
-    stored = write_table(rows, f"{output_folder(spark, out_dir)}/{FOLDER}/current_count", RACE, keep_others=True)
-    return stored.select(
+    """Every row of each race's newest snapshot, which replaces that race's stored count whole.
+
+    A race keeps its stored count if the input has only older snapshots of it, or none.
+    """
+    live = Tables.of(spark, data).live_counts
+    store = Store(spark, f"{output_folder(spark, out_dir)}/{FOLDER}/current_count", RACE)
+    incoming = lookup_table(newest_among(list_snapshots(live), list_snapshots(store.read(like=live))))
+    store.append(live.join(incoming, SNAPSHOT, "left_semi"), cleared=incoming)
+    return store.read().select(
         *RACE,
         "station",
         "published_at",

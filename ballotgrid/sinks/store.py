@@ -2,28 +2,60 @@
 
 import json
 import uuid
+from collections import defaultdict, deque
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ballotgrid.files import SharedPath
+from ballotgrid.files import NewFolder, SharedPath
 from ballotgrid.sinks.datasets import lay_out
 from ballotgrid.workspace import no_rows
 
+# What this many of the latest commits name stays on disk, for readers that are still at work.
+RETAINED_COMMITS = 4
+# A partition is compacted once its changes hold as many rows as its base, but not with fewer parts than the
+# first number and always with the second. So on average a change rewrites about as much as it brings.
+COMPACTION_PARTS = (6, 500)
+
+
+class _Part(NamedTuple):
+    """The rows that one version holds of a partition. If it `overrides`, its keys hide rows of earlier parts."""
+
+    version: str
+    rows: int
+    overrides: bool
+
+
+class _Retention:
+    """The version folders of one table that this process made, which it deletes once no retained commit names them."""
+
+    def __init__(self):
+        self.folders: dict[str, NewFolder] = {}
+        self._commits: deque[set[str]] = deque(maxlen=RETAINED_COMMITS)
+
+    def committed(self, versions: set[str]) -> None:
+        self._commits.append(versions)
+        for version in self.folders.keys() - set().union(*self._commits):
+            self.folders.pop(version).discard()
+
+
+_retention: dict[str, _Retention] = defaultdict(_Retention)
+
 
 class Store:
     """A partitioned table that stays readable if a change is cut short. It takes one writer at a time.
 
-    Spark cannot overwrite what it is reading, so a change writes the partitions it touches to a
-    new version folder. A small commit record, which names the current version of every partition,
-    then makes the change visible. Partitions are meant to be few, such as one per race.
+    A change writes only its own rows, and the keys that they replace, to a new version folder. A small
+    commit record, which lists the parts of every partition, then makes it visible. Readers skip the rows
+    that later parts have replaced. Partitions are meant to be few, such as one per race.
     """
 
     def __init__(self, spark: SparkSession, path: str, by: Sequence[str] = (), order: Sequence[Column] = ()):
         self._spark, self._path, self._by, self._order = spark, path, list(by), order
-        self._commit = {"number": 0, "batch_id": None, "schema": None, "versions": {}}
+        self._commit = {"number": 0, "batch_id": None, "schema": None, "key": None, "parts": {}}
         if number := self._last_commit_number():
             self._commit = json.loads(self._commit_file(number).read_text())
 
@@ -43,25 +75,35 @@ class Store:
             if like is None:
                 raise FileNotFoundError(f"nothing is stored in {self._path}")
             return like.limit(0)
-        return self._read(self._commit["versions"] if within is None else self._partitions(within))
+        return self._read(self._parts() if within is None else self._partitions(within))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(rows, self._partitions(rows), kept={})
+        self._write(rows, kept={})
 
-    def replace(self, rows: DataFrame, keys: DataFrame, batch_id: int | None = None) -> None:
-        """Delete the stored rows that match a row of `keys`, and insert `rows`, in one step.
+    def append(self, rows: DataFrame, batch_id: int | None = None, cleared: DataFrame | None = None) -> None:
+        """Add `rows`, after emptying the partitions that rows of `cleared` name, in one step."""
+        self._write(rows, self._parts(without=cleared), batch_id)
 
-        `keys` has the partition columns and covers all of `rows`. Other partitions are not read.
+    def replace(
+        self, rows: DataFrame, keys: DataFrame, batch_id: int | None = None, cleared: DataFrame | None = None
+    ) -> None:
+        """Like `append`, but also delete the stored rows that match a row of `keys`.
+
+        `keys` covers all of `rows`. It has the partition columns and, if any others, always the same ones.
         """
-        touched = self._partitions(keys)
-        if self.exists() and set(keys.columns) != set(self._by):
-            rows = rows.unionByName(self._read(touched).join(keys, keys.columns, "left_anti"))
-        self._write(rows, touched, self._commit["versions"], batch_id)
+        if set(keys.columns) == set(self._by):
+            return self.append(rows, batch_id, cleared=keys)
+        kept = self._parts(without=cleared)
+        touched = kept.keys() & self._partitions(keys) if kept else set()
+        if compacted := {name for name in touched if _is_due(kept[name])}:
+            rows = rows.unionByName(self._read(compacted).join(keys, keys.columns, "left_anti"))
+        kept = {name: parts for name, parts in kept.items() if name not in compacted}
+        return self._write(rows, kept, batch_id, keys, overridden=touched - compacted)
 
     def superseded_folders(self) -> list[str]:
-        """The version folders that hold no current rows. They can be removed once no reader needs them."""
-        in_use = {f"version={version}" for version in self._commit["versions"].values()}
+        """The version folders that hold no current rows. Those that earlier runs left are for their owner to remove."""
+        in_use = {f"version={part.version}" for parts in self._parts().values() for part in parts}
         folder = f"{self._path}/data"
         committed = f"version={self._commit['number'] + 1:010d}"
         names = SharedPath(self._spark, folder).names()
@@ -80,39 +122,68 @@ class Store:
                 step //= 2
         return number
 
+    def _parts(self, without: DataFrame | None = None) -> dict[str, list[_Part]]:
+        """The parts of each partition, oldest first, but for the partitions that rows of `without` name."""
+        stored = self._commit["parts"]
+        gone = self._partitions(without) if stored and without is not None else set()
+        return {name: [_Part(*part) for part in parts] for name, parts in stored.items() if name not in gone}
+
     def _partition_name(self) -> Column:
         return F.concat_ws("/", F.lit(""), *(F.col(name).cast("string") for name in self._by))
 
-    def _partitions(self, rows: DataFrame) -> list[str]:
-        if not self._by:
-            return [""]
-        return [name for (name,) in rows.select(self._partition_name()).distinct().collect()]
+    def _partitions(self, rows: DataFrame) -> set[str]:
+        return {name for (name,) in rows.select(self._partition_name()).distinct().collect()}
 
-    def _read(self, partitions: Iterable[str]) -> DataFrame:
-        schema, stored = StructType.fromJson(self._commit["schema"]), self._commit["versions"]
-        versions = {name: stored[name] for name in partitions if name in stored}
-        if not versions:
-            return no_rows(self._spark, schema)
-        folders = [f"{self._path}/data/version={version}" for version in sorted(set(versions.values()))]
+    def _scan(self, versions: Iterable[str], content: str, schema: StructType) -> DataFrame:
+        """The `rows` or the `keys` of some versions, with their `version`."""
+        folders = [f"{self._path}/data/version={version}/content={content}" for version in sorted(set(versions))]
         reader = self._spark.read.schema(StructType([*schema, StructField("version", StringType())]))
         rows = reader.option("basePath", f"{self._path}/data").parquet(*folders)
-        if self._by:
-            # An empty partition value is written like a null one.
-            rows = rows.fillna("", self._by)
-        current = [version + name for name, version in versions.items()]
-        return rows.where(F.concat("version", self._partition_name()).isin(current)).select(*schema.names)
-
-    def _write(self, rows: DataFrame, partitions: list[str], kept: dict[str, str], batch_id: int | None = None) -> None:
-        number = self._commit["number"] + 1
+        # An empty partition value is written like a null one.
+        return rows.fillna("", self._by) if self._by else rows
+
+    def _read(self, partitions: Iterable[str]) -> DataFrame:
+        schema, stored, key = StructType.fromJson(self._commit["schema"]), self._parts(), self._commit["key"]
+        parts = [(name, part) for name in partitions for part in stored.get(name, ())]
+        if not (filled := [(name, part.version) for name, part in parts if part.rows]):
+            return no_rows(self._spark, schema)
+        rows = self._scan((version for _, version in filled), "rows", schema)
+        rows = rows.where(F.concat("version", self._partition_name()).isin([version + name for name, version in filled]))
+        if overriding := [part.version for _, part in parts if part.overrides]:
+            keys = self._scan(overriding, "keys", StructType([schema[name] for name in key]))
+            rows = rows.join(keys.groupBy(*key).agg(F.max("version").alias("replaced_in")), key, "left")
+            rows = rows.where("replaced_in IS NULL OR version >= replaced_in")
+        return rows.select(*schema.names)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        kept: dict[str, list[_Part]],
+        batch_id: int | None = None,
+        keys: DataFrame | None = None,
+        overridden: set[str] = frozenset(),
+    ) -> None:
+        number, retention = self._commit["number"] + 1, _retention[self._path]
         version = f"{number:010d}-{uuid.uuid4().hex[:8]}"
-        if partitions:
-            arranged = lay_out(rows, self._by, self._order)
-            arranged.write.partitionBy(*self._by).parquet(f"{self._path}/data/version={version}")
+        folder = retention.folders[version] = NewFolder(self._spark, f"{self._path}/data/version={version}")
+        lay_out(rows, self._by, self._order).write.partitionBy(*self._by).parquet(f"{folder.qualified()}/content=rows")
+        if overridden:
+            keys.write.parquet(f"{folder.qualified()}/content=keys")
+
+        counts = dict(self._scan([version], "rows", rows.schema).groupBy(self._partition_name()).count().collect())
+        added = {name: _Part(version, counts.get(name, 0), name in overridden) for name in counts.keys() | overridden}
         commit = {
             "number": number,
             "batch_id": self._commit["batch_id"] if batch_id is None else batch_id,
             "schema": rows.schema.jsonValue(),
-            "versions": kept | dict.fromkeys(partitions, version),
+            "key": self._commit["key"] if keys is None else keys.columns,
+            "parts": kept | {name: [*kept.get(name, ()), part] for name, part in added.items()},
         }
         self._commit_file(number).publish_text(json.dumps(commit))
         self._commit = commit
+        retention.committed({part.version for parts in self._parts().values() for part in parts})
+
+
+def _is_due(parts: list[_Part]) -> bool:
+    fewest, most = COMPACTION_PARTS
+    return len(parts) >= most or (len(parts) >= fewest and sum(part.rows for part in parts[1:]) >= parts[0].rows)

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ballotgrid.functions.numbers import total, totals
-from ballotgrid.operators.sheets import FEED_CONTEST, current_sheets, list_sheets, merge_current_sheets, station_records
+from ballotgrid.operators.sheets import FEED_CONTEST, current_sheets, list_sheets, merge_current_sheets
 from ballotgrid.operators.snapshots import listed_votes
-from ballotgrid.plans.ingest.workbooks import IngestedCount
+from ballotgrid.plans.ingest.workbooks import IngestedCount, read_outlines, read_stations
 from ballotgrid.sinks.datasets import write_table
-from ballotgrid.sources.downloads import read_workbook_rows, rejected_downloads
+from ballotgrid.sources.downloads import rejected_downloads
 from ballotgrid.sources.tables import Data, Tables
 from ballotgrid.streaming.runner import FOLDER, follow
-from ballotgrid.workspace import materialize, output_folder, run_together, spread
+from ballotgrid.workspace import lookup_table, output_folder, run_together, spread
 
 
 def follow_downloads(downloads: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -29,13 +29,14 @@ def ingest_batch(downloads: DataFrame, batch_id: int, folder: str) -> None:
     spark = downloads.sparkSession
     count = IngestedCount(spark, folder)
     if not count.sheets.has_batch(batch_id):
-        rows = materialize(read_workbook_rows(spread(downloads, "download_id")).drop("is_number"))
+        downloads = spread(downloads, "download_id")
+        rows = read_outlines(downloads)
         arrived = current_sheets(list_sheets(rows))
 
         def store_stations() -> DataFrame:
-            merged = materialize(merge_current_sheets(count.sheets.read(like=arrived), arrived))
+            merged = lookup_table(merge_current_sheets(count.sheets.read(like=arrived), arrived))
             newer = merged.where("is_new")
-            count.stations.replace(station_records(rows, newer), newer.select(*FEED_CONTEST))
+            count.stations.replace(read_stations(downloads, newer), newer.select(*FEED_CONTEST))
             return merged.drop("is_new")
 
         def quarantine() -> None:

@@ -1,7 +1,7 @@
 """Results that follow the newest snapshot of each race.
 
 A batch may hold part of a snapshot, or several. It *touches* a race if it has rows of the newest
-snapshot seen so far; only those races are read, recomputed and replaced.
+snapshot seen so far. They are added to the stored part of that snapshot, or displace an older one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from ballotgrid.operators.votes import of_listed, with_valid_votes
 from ballotgrid.sinks.store import Store
 from ballotgrid.sources.tables import Data, Tables
 from ballotgrid.streaming.runner import FOLDER, follow
-from ballotgrid.workspace import lookup_table, output_folder
+from ballotgrid.workspace import lookup_table, materialize, output_folder
 
 
 def follow_scope_results(live: DataFrame, contests: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -28,8 +28,7 @@ def follow_scope_results(live: DataFrame, contests: DataFrame, folder: str, ever
             return
         touched = _touched(of_listed(batch, contests), scopes)
         if not stations.has_batch(batch_id):
-            rows = batch.unionByName(stations.read(like=batch, within=touched)).join(touched, SNAPSHOT, "left_semi")
-            stations.replace(rows, touched.select(*RACE), batch_id)
+            stations.append(batch.join(touched, SNAPSHOT, "left_semi"), batch_id, cleared=touched.where("is_new"))
         scopes.replace(summarize_snapshots(stations.read(within=touched), contests), touched.select(*RACE), batch_id)
 
     return follow(live, update, folder, every)
@@ -49,17 +48,21 @@ def stream_scope_results(spark: SparkSession, data: Data, out_dir: str | None =
 def follow_site_votes(live: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep votes and shares per race, site and party in the store `sites`.
 
-    Rows of the stored snapshot are added to it; those of a newer one replace it. Votes that name no
-    party keep a row of their own, because they count towards the site's shares.
+    Rows of the stored snapshot update just their own sites; those of a newer one replace the race. Votes
+    that name no party keep a row of their own, because they count towards the site's shares.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
         sites = Store(batch.sparkSession, f"{folder}/sites", RACE)
         if sites.has_batch(batch_id):
             return
-        touched, arrived = _touched(batch, sites), _site_rows(batch)
-        votes = arrived.unionByName(sites.read(like=arrived, within=touched).select(*arrived.columns))
-        sites.replace(_site_shares(votes.join(touched, SNAPSHOT, "left_semi")), touched.select(*RACE), batch_id)
+        touched = _touched(batch, sites)
+        current = batch.join(touched, SNAPSHOT, "left_semi")
+        arrived = _site_rows(current)
+        changed = materialize(current.select(*SNAPSHOT, site_key().alias("site")).distinct())
+        earlier = sites.read(like=arrived, within=touched).join(changed, changed.columns, "left_semi")
+        votes = _site_shares(arrived.unionByName(earlier.select(*arrived.columns)))
+        sites.replace(votes, changed.select(*RACE, "site"), batch_id, cleared=touched.where("is_new"))
 
     return follow(live, update, folder, every)
 
@@ -74,11 +77,13 @@ def stream_site_upsert(spark: SparkSession, data: Data, out_dir: str | None = No
 
 
 def _touched(batch: DataFrame, store: Store) -> DataFrame:
-    """The newest snapshot of each race that the batch touches."""
+    """The newest snapshot of each race that the batch touches; it `is_new` if the store has no part of it."""
     arrived = lookup_table(newest(list_snapshots(batch)))
     if not store.exists():
-        return arrived
-    return lookup_table(newest_among(arrived, list_snapshots(store.read(within=arrived))))
+        return arrived.withColumn("is_new", F.lit(True))
+    stored = list_snapshots(store.read(within=arrived))
+    touched = newest_among(arrived, stored).join(stored.withColumn("is_new", F.lit(False)), SNAPSHOT, "left")
+    return lookup_table(touched.fillna({"is_new": True}))
 
 
 def _site_rows(live: DataFrame) -> DataFrame:

@@ -9,6 +9,9 @@ from ballotgrid.workspace import scratch_scope
 
 FOLDER = "streams"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def follow(
     stream: DataFrame,
@@ -20,6 +23,7 @@ def follow(
     """Look for new input at an interval such as `30 seconds` or, without one, stop at the end of what has landed.
 
     After a stop the last batch may come again, so `handle` must give the same tables when repeated.
+    State is kept in RocksDB whatever the session says, because without a watermark it outgrows any heap.
     """
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
@@ -28,4 +32,11 @@ def follow(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
-    return writer.foreachBatch(handle_batch).trigger(**trigger).start()
+    settings = stream.sparkSession.conf
+    before = settings.get(_STATE_STORE)
+    # A query copies the session's settings as it starts.
+    settings.set(_STATE_STORE, _ROCKSDB)
+    try:
+        return writer.foreachBatch(handle_batch).trigger(**trigger).start()
+    finally:
+        settings.set(_STATE_STORE, before)

@@ -51,8 +51,14 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     other side of a join by a handful of keys before finding out. A summary that does turn out large
     is joined like any stored table.
     """
+    stored, is_small = measured_table(rows)
+    return F.broadcast(stored) if is_small else stored
+
+
+def measured_table(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows as a scratch table, and whether it is small enough to be broadcast."""
     stored, folder = _store(rows, **_PLAIN_PARQUET)
-    return F.broadcast(stored) if folder.size() <= rows.sparkSession._jconf.autoBroadcastJoinThreshold() else stored
+    return stored, folder.size() <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _store(rows: DataFrame, **options: str) -> tuple[DataFrame, ScratchFolder]:
@@ -108,6 +114,6 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -20,9 +20,10 @@ from ballotgrid.plans.maps.places import sites_outside_territory
 from ballotgrid.plans.maps.published import area_turnout_rollup, party_strength_map
 from ballotgrid.sources.tables import Tables
 from ballotgrid.workspace import (
-    LOOKUP_ROWS,
+    frees_scratch,
     lookup_table,
     materialize,
+    measured_table,
     run_together,
     scratch_scope,
     shared_folder,
@@ -56,12 +57,33 @@ def test_scratch_tables_lie_in_the_sessions_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-@pytest.mark.parametrize("size", [0, 2, LOOKUP_ROWS, LOOKUP_ROWS + 1])
-def test_a_lookup_table_is_whole_and_stored_if_large(spark, size):
+@pytest.mark.parametrize("size", [0, 2, 30_000])
+def test_a_lookup_table_is_whole_and_computed_once(spark, configure, size):
+    configure("spark.sql.autoBroadcastJoinThreshold", "64k")
     rows = spark.range(size).selectExpr("id", "if(id % 2 = 0, NULL, struct(id, array(struct(id)) AS ids)) AS nested")
-    table = lookup_table(rows)
+    evaluated = spark.sparkContext.accumulator(0)
+    table = lookup_table(rows.where(F.udf(lambda _: evaluated.add(1) or True, "boolean")("id")))
     assert values(table) == values(rows)
-    assert bool(table.inputFiles()) == (size > LOOKUP_ROWS)
+    assert evaluated.value == size
+
+
+def test_bytes_and_not_rows_decide_a_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1m")
+    assert measured_table(spark.range(100_000))[1]
+    assert not measured_table(spark.range(20).selectExpr("repeat('x', 100000) AS text"))[1]
+
+
+def test_a_job_keeps_only_the_scratch_tables_that_its_rows_read(spark):
+    files = []
+
+    @frees_scratch
+    def job() -> DataFrame:
+        step = materialize(spark.range(3))
+        files.extend(step.inputFiles())
+        return materialize(step)
+
+    assert job().count() == 3
+    assert files and not any(SharedPath(spark, file).exists() for file in files)
 
 
 def test_only_a_small_table_is_dealt_to_the_cores(spark, tmp_path, monkeypatch):
@@ -93,10 +115,9 @@ def test_a_crowded_key_is_joined_whole_in_several_tasks(spark, configure):
     assert max(per_task) < 300_000
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_a_checkpoint_folder_the_warehouse_is_shared():
+    context, settings = SimpleNamespace(getCheckpointDir=lambda: None), {"spark.sql.warehouse.dir": "hdfs:///tables/"}
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf=settings)) == "hdfs:///tables"
 
 
 def plan_of(rows: DataFrame, capsys) -> str:

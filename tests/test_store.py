@@ -4,11 +4,11 @@ import pytest
 
 from ballotgrid.model import RACE
 from ballotgrid.plans.ingest.geometry import site_points_upsert
-from ballotgrid.plans.live.snapshots import snapshot_merge
-from ballotgrid.sinks.store import Store
-from tests.builders import live_row, place
+from ballotgrid.plans.live.snapshots import latest_snapshot, snapshot_merge
+from ballotgrid.sinks.store import COMPACTION_PARTS, RETAINED_COMMITS, Store
+from tests.builders import live_row, place, point_page
 from tests.interruptions import stopping_at
-from tests.support import assert_same_rows, stated_result, stored, values
+from tests.support import assert_same_rows, part_files, stated_result, stored, values
 
 
 @pytest.fixture
@@ -40,6 +40,26 @@ def test_only_folders_without_current_rows_are_superseded(spark, rows, out):
     assert [stored(folder, "value") for folder in store.superseded_folders()] == [[(2,)]]
 
 
+def test_a_small_change_writes_only_its_own_rows(spark, rows, out):
+    store = Store(spark, str(out), ["part"])
+    store.overwrite(rows(*(("a", key, 0) for key in range(1_000))))
+    for value in range(1, 9):
+        store.replace(change := rows(("a", value % 3, value)), change.drop("value"))
+    assert len(stored(out / "data/*/content=rows", "key")) == 1_008
+    assert values(store.read().where("value > 0")) == [("a", 0, 6), ("a", 1, 7), ("a", 2, 8)]
+    assert store.read().count() == 1_000
+
+
+def test_disk_use_stays_bounded_over_many_batches(spark, out):
+    versions = []
+    for batch in range(20):
+        change = spark.range(batch % 2, 10, 2).selectExpr("'a' AS part", "id AS key", f"{batch} AS value")
+        Store(spark, str(out), ["part"]).replace(change, change.drop("value"), batch)
+        versions.append({part.relative_to(out).parts[1] for part in part_files(out / "data")})
+    assert max(map(len, versions)) < COMPACTION_PARTS[0] + RETAINED_COMMITS
+    assert values(Store(spark, str(out), ["part"]).read()) == [("a", key, 18 + key % 2) for key in range(10)]
+
+
 def test_the_second_of_two_writers_is_refused(spark, rows, out):
     one, other = Store(spark, str(out)), Store(spark, str(out))
     one.overwrite(rows(("a", 1, 1)))
@@ -72,3 +92,15 @@ def test_a_stopped_point_merge_is_completed_and_then_moves_nothing(spark, awkwar
     assert values(again, "site", "x", "y") == values(merged, "site", "x", "y")
     assert set(values(again, "outcome")) == {("kept",), ("confirmed",)}
     assert set(stored(out / "geometry/unusable_points", "reason")) >= {("no_key",), ("no_point",)}
+
+
+def test_an_old_snapshot_in_a_later_run_changes_nothing(spark, tables, out):
+    latest_snapshot(spark, tables(live_counts=[live_row(place(1), 5, 5, {"A": 50})]), out)
+    later = tables(live_counts=[live_row(place(1), 1, 9, {"A": 1}), live_row(place(2, "1.1", "20101"), 1, 9, {"A": 2})])
+    assert values(latest_snapshot(spark, later, out), "dept", "valid_votes") == [("2", 2), ("8", 50)]
+
+
+def test_an_earlier_page_in_a_later_run_moves_no_point(spark, tables, out):
+    site_points_upsert(spark, tables(geo_pages=[point_page(9, [(7, 1, [9, 9])])]), out)
+    merged = site_points_upsert(spark, tables(geo_pages=[point_page(1, [(7, 1, [1, 1]), (7, 2, [2, 2])])]), out)
+    assert values(merged) == [("7.1", 9, 9, "kept"), ("7.2", 2, 2, "inserted")]

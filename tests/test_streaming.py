@@ -67,3 +67,19 @@ def test_published_timestamps_never_move_backwards(spark, tmp_path, out):
         pq.write_table(delivery, tmp_path / f"live_counts.parquet/{landed}.parquet")
         stream_freshness(spark, tmp_path, out)
         assert written_lines(out / "streams/freshness/timestamps") == ["2025-03-09 15:00:00"] * 2
+
+
+@pytest.mark.parametrize(("job", "store"), [(stream_scope_results, "*/stations"), (stream_site_upsert, "*/sites")])
+def test_a_snapshot_in_several_batches_is_written_once(spark, awkward, tmp_path, out, job, store):
+    (tmp_path / "live_counts.parquet").mkdir()
+    for batch in range(3):
+        delivery = [live_row(place(at, f"1.{at}"), 1, 1, {"A": 1}) for at in range(10 * batch, 10 * batch + 10)]
+        pq.write_table(as_arrow("live_counts", delivery), tmp_path / f"live_counts.parquet/{batch}.parquet")
+        job(spark, Tables(spark, tmp_path, contests=Tables(spark, awkward).contests), out)
+    assert len(stored(out / f"streams/{store}/data/*/content=rows", "published_at")) == 30
+
+
+def test_station_histories_are_kept_off_the_heap_whatever_the_session_says(spark, awkward, out):
+    stream_station_revisions(spark, awkward, out)
+    assert "RocksDBStateStoreProvider" in (out / "streams/revisions/checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
