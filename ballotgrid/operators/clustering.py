@@ -1,38 +1,40 @@
 """k-means on site profiles, for all departments in the same passes.
 
-Only the centres (departments x groups x parties numbers) ever leave the executors.
+Every pass reads all sites. Only centres (departments x groups x parties numbers) leave the executors.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotgrid.functions.columns import collect_in_order
-from ballotgrid.operators.order_statistics import sample_per_group
+from ballotgrid.operators.condense import group_matrices
+from ballotgrid.workspace import materialize, scratch_scope
 
 Centres = dict[str, np.ndarray]
 
-_SEED_PROFILES = 1_000
+# Seeding draws this many times, each time this many candidates for every group that is wanted.
+_DRAWS = 3
+_OVERSAMPLING = 10
 _RESTARTS = 8
 _MAX_PASSES = 200
 
 
-def cluster_profiles(
-    sites: DataFrame, groups: int, tolerance: float = 0.01, seed_profiles: int = _SEED_PROFILES
-) -> tuple[DataFrame, DataFrame]:
+def cluster_profiles(sites: DataFrame, groups: int, tolerance: float = 0.01) -> tuple[DataFrame, DataFrame]:
     """Split each department's sites into `groups` non-empty clusters, or one per distinct profile.
 
     Returns the sites with `cluster_no` and `distance` to their centre, and each cluster's `centre`,
-    the mean of its profiles. Lloyd's algorithm runs over all sites until at most `tolerance` of
-    each department's are nearer to another centre. It starts from centres fitted to a few
-    profiles, which saves most of the passes. `sites` is read once per pass, so it should be stored.
+    the mean of its profiles. Lloyd's algorithm runs until at most `tolerance` of each department's
+    sites are nearer to another centre. `sites` is read once per pass, so it should be stored.
     """
-    centres = _starting_centres(sites, groups, seed_profiles)
+    centres = _starting_centres(sites, groups)
     previous, summary = None, None
     for _ in range(_MAX_PASSES):
-        previous_summary, summary = summary, _summarize(sites, centres, previous or centres)
+        previous_summary, summary = summary, _summarize(sites, centres, previous)
         counts = summary.groupby("dept")[["sites", "moved"]].sum()
         if previous is not None and (counts["moved"] <= tolerance * counts["sites"]).all():
             return _assign(sites, previous, previous_summary)
@@ -43,7 +45,9 @@ def cluster_profiles(
 
 
 def _squared_distances(profiles: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.stack([np.square(profiles - centre).sum(axis=1) for centre in centres], axis=1)
+    # Rounding hides the order in which a mean was summed, so that reruns break ties alike.
+    profiles = profiles.round(12)
+    return np.stack([np.square(profiles - centre).sum(axis=1) for centre in centres.round(12)], axis=1)
 
 
 def _nearest(centres: Centres) -> Column:
@@ -53,28 +57,38 @@ def _nearest(centres: Centres) -> Column:
     def nearest(depts: pd.Series, profiles: pd.Series) -> pd.DataFrame:
         numbers, gaps = np.empty(len(depts), dtype=np.int32), np.empty(len(depts))
         for dept, rows in depts.groupby(depts).indices.items():
-            # Rounding hides the order in which a mean was summed, so that reruns break ties alike.
-            distances = _squared_distances(np.stack(profiles.to_numpy()[rows]), centres[dept].round(12))
+            distances = _squared_distances(np.stack(profiles.to_numpy()[rows]), centres[dept])
             numbers[rows], gaps[rows] = distances.argmin(axis=1) + 1, distances.min(axis=1)
         return pd.DataFrame({"cluster_no": numbers, "gap": gaps})
 
     return nearest("dept", "profile")
 
 
-def _summarize(sites: DataFrame, centres: Centres, previous: Centres) -> pd.DataFrame:
+def _summarize(sites: DataFrame, centres: Centres, previous: Centres | None = None) -> pd.DataFrame:
     """One pass: each cluster's mean, its size, and how many of its sites `previous` put elsewhere."""
-    assigned = sites.select(
-        "dept", "profile", _nearest(centres)["cluster_no"].alias("cluster_no"), _nearest(previous).alias("before")
-    )
-    moved = F.expr("cluster_no <> before.cluster_no AS moved")
+
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (dept,), profiles in (group for batch in batches for group in group_matrices(batch, ["dept"], "profile")):
+            now = _squared_distances(profiles, centres[dept]).argmin(axis=1)
+            before = _squared_distances(profiles, previous[dept]).argmin(axis=1) if previous else now
+            clusters, member = np.unique(now, return_inverse=True)
+            figures = [np.ones(len(now)), now != before, *profiles.T]
+            sums = np.column_stack([np.bincount(member, values) for values in figures])
+            yield pa.record_batch({"dept": [dept] * len(clusters), "cluster": clusters, "sums": sums.tolist()})
+
+    partial = sites.select("dept", "profile").mapInArrow(sum_batches, "dept string, cluster bigint, sums array<double>")
     summary = (
-        assigned.select("dept", "cluster_no", moved, F.posexplode("profile").alias("axis", "share"))
-        .groupBy("dept", "cluster_no", "axis")
-        .agg(F.count("*").alias("sites"), F.count_if("moved").alias("moved"), F.avg("share").alias("share"))
-        .groupBy("dept", "cluster_no", "sites", "moved")
-        .agg(collect_in_order("share", "axis").alias("centre"))
+        partial.select("dept", "cluster", F.posexplode("sums").alias("figure", "sum"))
+        .groupBy("dept", "cluster", "figure")
+        .agg(F.sum("sum").alias("sum"))
+        .groupBy("dept", "cluster")
+        .agg(collect_in_order("sum", "figure"))
     )
-    return pd.DataFrame(sorted(summary.collect()), columns=summary.columns)
+    rows = [
+        (dept, cluster + 1, size, moved, np.array(shares) / size)
+        for dept, cluster, (size, moved, *shares) in sorted(summary.collect())
+    ]
+    return pd.DataFrame(rows, columns=["dept", "cluster_no", "sites", "moved", "centre"])
 
 
 def _refill(sites: DataFrame, means: Centres, wanted: Centres) -> Centres:
@@ -92,37 +106,51 @@ def _assign(sites: DataFrame, centres: Centres, summary: pd.DataFrame) -> tuple[
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) * (share - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
     assigned = sites.withColumn("cluster_no", _nearest(centres)["cluster_no"])
-    # One row per department and cluster, whatever the number of sites.
-    return assigned.join(F.broadcast(means), ["dept", "cluster_no"]).withColumn("distance", distance), means
-
-
-def _starting_centres(sites: DataFrame, groups: int, seed_profiles: int) -> Centres:
-    @F.pandas_udf("array<array<double>>")
-    def fit(samples: pd.Series) -> pd.Series:
-        return pd.Series([list(_fit_sample(np.stack(sample), groups)) for sample in samples])
-
-    distinct = sites.select("dept", "profile").distinct()
-    sample = sample_per_group(distinct, ["dept"], "profile", max(seed_profiles, groups))
-    samples = sample.groupBy("dept").agg(F.sort_array(F.collect_list("profile")).alias("sample"))
-    return {dept: np.array(centres) for dept, centres in samples.select("dept", fit("sample")).collect()}
-
-
-def _fit_sample(profiles: np.ndarray, groups: int) -> np.ndarray:
-    """The best of several k-means++ runs on distinct profiles."""
-    if len(profiles) <= groups:
-        return profiles
+    return assigned.join(means, ["dept", "cluster_no"]).withColumn("distance", distance), means
+
+
+def _starting_centres(sites: DataFrame, groups: int) -> Centres:
+    """k-means||: pool all sites around well-spread candidates, and cluster the pools' means by their sizes."""
+    pools = _summarize(sites, _candidates(sites, _OVERSAMPLING * groups))
+    return {
+        dept: _fit_pools(np.stack(rows["centre"].to_numpy()).round(12), rows["sites"].to_numpy(), groups)
+        for dept, rows in pools.groupby("dept")
+    }
+
+
+def _candidates(sites: DataFrame, per_draw: int) -> Centres:
+    """Distinct profiles, drawn in proportion to their sites' squared distance from those drawn before."""
+    drawn: dict[str, list] = {}
+    uniform = (F.shiftrightunsigned(F.xxhash64("dept", "profile", "draw"), 12) + 0.5) / 2**52
+    with scratch_scope():
+        profiles = materialize(sites.groupBy("dept", "profile").count())
+        for draw in range(_DRAWS):
+            gap = _nearest({dept: np.array(found) for dept, found in drawn.items()})["gap"] if draw else F.lit(1.0)
+            # The first to arrive in a race of exponential waiting times are a weighted draw.
+            race = Window.partitionBy("dept").orderBy(-F.log(uniform) / (F.col("gap") * F.col("count")), "profile")
+            runners = profiles.withColumns({"gap": gap, "draw": F.lit(draw)}).where("gap > 0")
+            winners = runners.withColumn("place", F.row_number().over(race)).where(F.col("place") <= per_draw)
+            for dept, profile in sorted(winners.select("dept", "profile").collect()):
+                drawn.setdefault(dept, []).append(profile)
+    return {dept: np.array(found) for dept, found in drawn.items()}
+
+
+def _fit_pools(means: np.ndarray, sizes: np.ndarray, groups: int) -> np.ndarray:
+    """The best of several weighted k-means++ runs."""
+    if len(means) <= groups:
+        return means
     random = np.random.default_rng(0)
     runs = []
     for _ in range(_RESTARTS):
-        centres = profiles[[random.integers(len(profiles))]]
+        centres = random.choice(means, 1, p=sizes / sizes.sum())
         while len(centres) < groups:
-            gaps = _squared_distances(profiles, centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(profiles, p=gaps / gaps.sum())])
+            gaps = sizes * _squared_distances(means, centres).min(axis=1)
+            centres = np.vstack([centres, random.choice(means, p=gaps / gaps.sum())])
         for _ in range(_MAX_PASSES):
-            members = np.eye(groups)[_squared_distances(profiles, centres).argmin(axis=1)]
-            sizes = members.sum(axis=0)[:, None]
-            before, centres = centres, np.where(sizes > 0, members.T @ profiles / np.maximum(sizes, 1), centres)
+            members = np.eye(groups)[_squared_distances(means, centres).argmin(axis=1)] * sizes[:, None]
+            weights = members.sum(axis=0)[:, None]
+            before, centres = centres, np.where(weights > 0, members.T @ means / np.maximum(weights, 1), centres)
             if np.allclose(before, centres, atol=1e-4):
                 break
         runs.append(centres)
-    return min(runs, key=lambda centres: _squared_distances(profiles, centres).min(axis=1).sum())
+    return min(runs, key=lambda centres: sizes @ _squared_distances(means, centres).min(axis=1))

@@ -1,34 +1,49 @@
 """A mergeable aggregate over vectors, for summaries that Spark has no function for."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+# A task shrinks what it holds whenever this many numbers have come in.
+_HELD_NUMBERS = 2_000_000
+
+
+def group_matrices(batch: pa.RecordBatch, by: Sequence[str], vector: str) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Each key in a batch with its vectors, which must be equally long, as the rows of a matrix."""
+    numbered = pa.table(batch.select(by)).append_column("row", pa.array(np.arange(len(batch))))
+    groups = numbered.group_by(by, use_threads=False).aggregate([("row", "list")])
+    for key, rows in zip(zip(*(groups[name].to_pylist() for name in by)), groups["row_list"]):
+        yield key, batch[vector].take(rows.values).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
 
 
 def condense(rows: DataFrame, by: Sequence[str], shrink: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Reduce each group's `vector` rows to one small `matrix`.
+    """Reduce each group's `vector` rows to one small `matrix`. Rows with a null in their key are left out.
 
     `shrink` must turn a matrix into a few rows that can stand in for it, as the corners of a convex
-    hull do for a cloud of points. It runs on every batch before the shuffle and again after it, so
-    a task holds one batch and the summaries so far, never a whole group.
+    hull do for a cloud of points. It runs before the shuffle and again after it, so a task holds a
+    bounded number of rows and the summaries so far, never a whole group.
     """
     schema = rows.select(*by, F.array("vector").alias("matrix")).schema.toNullable()
-    by = list(by)
+    by, arrow_schema = list(by), to_arrow_schema(schema)
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summaries: dict[tuple, np.ndarray] = {}
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, numbers = defaultdict(list), 0
         for batch in batches:
-            for key, vectors in batch.groupby(by, sort=False)["vector"]:
-                matrix = np.stack(vectors.to_numpy())
-                summaries[key] = shrink(np.vstack([summaries[key], matrix]) if key in summaries else matrix)
-        if summaries:
-            yield pd.DataFrame([(*key, list(matrix)) for key, matrix in summaries.items()], columns=[*by, "matrix"])
+            for key, matrix in group_matrices(batch, by, "vector"):
+                held[key].append(matrix)
+                numbers += matrix.size
+            if numbers > _HELD_NUMBERS:
+                held.update({key: [shrink(np.vstack(parts))] for key, parts in held.items()})
+                numbers = 0
+        summaries = [dict(zip(by, key), matrix=shrink(np.vstack(parts)).tolist()) for key, parts in held.items()]
+        yield pa.RecordBatch.from_pylist(summaries, arrow_schema)
 
     def summarize(vectors: DataFrame) -> DataFrame:
-        # Sorted, a batch holds a few long runs instead of a sliver of every group.
-        return vectors.select(*by, "vector").sortWithinPartitions(*by).mapInPandas(fold, schema)
+        return vectors.select(*by, "vector").mapInArrow(fold, schema)
 
-    return summarize(summarize(rows).repartition(*by).withColumn("vector", F.explode("matrix")))
+    return summarize(summarize(rows.dropna(subset=by)).repartition(*by).withColumn("vector", F.explode("matrix")))
