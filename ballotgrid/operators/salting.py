@@ -5,28 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotgrid.workspace import lookup_table, materialize
+from ballotgrid.workspace import measured_table
 
 ROWS_PER_SALT = 20_000
 _MAX_SALTS = 4_096
+# A key that is not among this many most frequent ones holds less than one row in 10,000.
+_SALTED_KEYS = 10_000
 
 
 class SaltedTable:
     """A stored table with one row per `key`, whose `row_count` says how many rows will be joined to it.
 
-    The row of a crowded key is repeated under several salts, and the rows that meet it are dealt to
-    those salts by the task they come from. Other keys are joined as they are.
+    A small table is broadcast. In a larger one, the row of a crowded key is repeated under several salts,
+    and the rows that meet it are dealt to those salts by the task they come from.
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
-        salts = F.expr(f"least(row_count div {ROWS_PER_SALT} + 1, {_MAX_SALTS})")
-        stored = materialize(table.withColumn("salts", salts).drop("row_count"))
+        salts = F.expr(f"least(coalesce(row_count, 0) div {ROWS_PER_SALT} + 1, {_MAX_SALTS})")
+        stored, is_small = measured_table(table.withColumn("salts", salts).drop("row_count"))
+        self.rows = (F.broadcast(stored) if is_small else stored).drop("salts")
         self._key = list(key)
-        self._crowded = lookup_table(stored.where("salts > 1").select(*key, "salts"))
+        crowded = stored.where("salts > 1").select(*key, "salts").orderBy(F.desc("salts"), *key).limit(_SALTED_KEYS)
+        self._crowded = None if is_small else F.broadcast(crowded)
         self._salted = stored.selectExpr("* EXCEPT (salts)", "explode(sequence(0, salts - 1)) AS salt")
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined to the table; `how` may be `inner`, `left`, `left_semi` or `left_anti`."""
+        if self._crowded is None:
+            return rows.join(self.rows, self._key, how)
         salt = "coalesce(spark_partition_id() % salts, 0) AS salt"
         dealt = rows.join(self._crowded, self._key, "left").selectExpr("* EXCEPT (salts)", salt)
         return dealt.join(self._salted, [*self._key, "salt"], how).drop("salt")

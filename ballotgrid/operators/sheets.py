@@ -30,23 +30,32 @@ _LAYOUT = Layout([*STATION_HEADERS, *IGNORED_HEADERS])
 _SHEET_VERSION = ["received_at", "download_id", "sheet_no", "published_at", "parties"]
 
 
+def _first_cell() -> Column:
+    return F.when(F.get("columns", 0) == 0, F.get("texts", 0))
+
+
 def _with_header(rows: DataFrame) -> DataFrame:
     """Add `header`, which is null except on the rows that open a block."""
     is_void = F.size(F.array_distinct("names")) < F.size("names")
     header = record({"header_row": "row_no", "is_void": is_void, "layout": _LAYOUT.of("names")})
-    named = rows.withColumn("names", F.when(F.get("cells", 0) == HEADER_START, F.array_compact("cells")))
+    named = rows.withColumn("names", F.when(_first_cell() == HEADER_START, F.col("texts")))
     return named.withColumn("header", F.when(F.col("names").isNotNull(), header)).drop("names")
 
 
 def segment_sheets(rows: DataFrame) -> DataFrame:
-    """Give each row its block's `header_row`, `is_void` and `layout`, and say whether it `is_station`."""
+    """Give each row its block's `header_row`, `is_void` and `layout`, and say whether it `is_station`.
+
+    `cells` has the row's texts by position. Gaps are filled only as far as the header reaches.
+    """
     so_far = Window.partitionBy(*SHEET).orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
-    is_station = "row_no > block.header_row AND NOT block.is_void AND get(cells, 0) IS NOT NULL AS is_station"
+    is_station = "row_no > block.header_row AND NOT block.is_void AND get(columns, 0) <=> 0 AS is_station"
+    filled = "transform(sequence(0, block.layout.width - 1), at -> get(texts, int(array_position(columns, at)) - 1))"
+    cells = f"if(try_element_at(columns, -1) = size(columns) - 1, texts, {filled}) AS cells"
     return (
         _with_header(rows)
         .withColumn("block", F.last("header", ignorenulls=True).over(so_far))
         .where(F.col("block").isNotNull())
-        .selectExpr(*rows.columns, "block.*", is_station)
+        .selectExpr(*rows.columns, "block.*", is_station, cells)
     )
 
 
@@ -57,7 +66,7 @@ def list_sheets(rows: DataFrame) -> DataFrame:
     """
     usable = F.when(~F.col("header.is_void"), F.struct("row_no", F.col("header.layout.options.name").alias("names")))
     return (
-        _with_header(rows.where((F.col("row_no") == 0) | (F.get("cells", 0) == HEADER_START)))
+        _with_header(rows.where((F.col("row_no") == 0) | (_first_cell() == HEADER_START)))
         .groupBy(*DOWNLOAD, "published_at", "status", "sheet_no", "sheet_name")
         .agg(
             F.count("header").alias("blocks"),
@@ -101,7 +110,7 @@ def station_records(rows: DataFrame, current: DataFrame) -> DataFrame:
         party_ord = F.array_position("parties", option["name"]).cast("int") - 1
         return record({"party": option["name"], "party_ord": party_ord, "votes": option_count(option)})
 
-    chosen = rows.select(*SHEET, "row_no", "cells").join(current, SHEET)
+    chosen = rows.select(*SHEET, "row_no", "columns", "texts").join(current, SHEET)
     stations = with_numbers(segment_sheets(chosen).where("is_station"))
     votes = F.transform("layout.options", vote).alias("party_votes")
     return stations.select(*FEED_CONTEST, "download_id", "row_no", "published_at", *_LAYOUT.station_columns(), votes)
@@ -124,7 +133,7 @@ def describe_blocks(rows: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("bigint")
     row_votes = F.aggregate("layout.options", zero, lambda so_far, option: so_far + or_zero(option_count(option)))
     blocks = (
-        with_numbers(segment_sheets(rows.select(*SHEET, "row_no", "cells")))
+        with_numbers(segment_sheets(rows.select(*SHEET, "row_no", "columns", "texts")))
         .withColumn("votes", F.when(F.col("is_station"), row_votes))
         .withColumn("layout", F.when(F.col("row_no") == F.col("header_row"), F.col("layout")))
         .groupBy(*SHEET, "header_row", "is_void")

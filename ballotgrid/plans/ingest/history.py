@@ -20,7 +20,7 @@ from ballotgrid.sources.archive import (
     read_history,
 )
 from ballotgrid.sources.tables import Data, Tables
-from ballotgrid.workspace import lookup_table, output_folder, run_together
+from ballotgrid.workspace import frees_scratch, lookup_table, output_folder, run_together
 
 FOLDER = "history"
 MAYORAL_SUBPROCESS = "Alcaldías"
@@ -66,6 +66,7 @@ def history_file_report(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+@frees_scratch
 def history_long(
     spark: SparkSession, data: Data, out_dir: str | None = None, category: str = MUNICIPAL_CATEGORY
 ) -> DataFrame:
@@ -82,10 +83,12 @@ def history_long(
     files = lookup_table(files.fillna({"status": "missing", "is_loadable": False}))
 
     def store_results() -> DataFrame:
-        loadable = files.where("is_loadable").select(*partition, "file_path", "layout")
+        loadable = files.where("is_loadable").select(*partition, "file_path", "layout", "data_lines")
         results = read_history(tables.file_lines, loadable).where(F.col("column_no").isNotNull())
         stored = write_table(results, f"{out}/results", partition, keep_others=True)
-        return stored.join(loadable.select(*partition).distinct(), partition, "left_semi")
+        # As text, the partitions that lack a year or a name compare like all others. The catalog bounds their number.
+        name = F.to_json(F.array(*(F.coalesce(column, F.lit("")) for column in partition)))
+        return stored.where(name.isin([written for (written,) in loadable.select(name).distinct().collect()]))
 
     problems = files.where("NOT is_loadable").selectExpr("subprocess_id", *partition, "file_path", "status AS reason")
     results, _ = run_together(spark, store_results, lambda: write_table(problems, f"{out}/problems"))
@@ -136,9 +139,10 @@ def history_party_trend(spark: SparkSession, data: Data, present_year: str = "20
 def _past_votes(tables: Tables, chosen: Column) -> DataFrame:
     """The loadable files of the chosen subprocesses as long votes; totals keep their row but no party."""
     catalog = read_catalog(tables.base_docs).where(chosen).select("subprocess_id", "election_year")
-    files = inspect_history_files(tables.file_lines).where("is_loadable").select("subprocess_id", "file_path", "layout")
+    loadable = inspect_history_files(tables.file_lines).where("is_loadable")
+    files = loadable.select("subprocess_id", "file_path", "layout", "data_lines").join(catalog, "subprocess_id")
     is_party = ~F.col("opcion").isin(TOTAL_OPTIONS)
-    return read_history(tables.file_lines, lookup_table(files.join(catalog, "subprocess_id"))).withColumns(
+    return read_history(tables.file_lines, files).withColumns(
         {
             "party": F.when(is_party, F.col("opcion")),
             "party_ord": F.col("column_no"),

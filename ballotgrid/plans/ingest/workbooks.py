@@ -7,6 +7,7 @@ from ballotgrid.functions.numbers import round_share
 from ballotgrid.model import ADMIN_COLUMNS, COUNT_COLUMNS, GOVERNOR_SLUGS, RACE, STATION
 from ballotgrid.operators.sheets import (
     FEED_CONTEST,
+    HEADER_START,
     current_sheets,
     describe_blocks,
     list_sheets,
@@ -23,10 +24,12 @@ from ballotgrid.sinks.timestamps import write_timestamps
 from ballotgrid.sources.count_files import contest_slugs
 from ballotgrid.sources.downloads import download_verdicts, read_workbook_rows, rejected_downloads
 from ballotgrid.sources.tables import Data, Tables
-from ballotgrid.workspace import materialize, output_folder, run_together
+from ballotgrid.workspace import lookup_table, materialize, output_folder, run_together, scratch_scope
 
 FOLDER = "ingest"
 
+_CODES = ["province_no", "section_no", "locality", "site_no", "station"]
+
 
 class IngestedCount:
     """The current count under a folder: each feed's `sheets` in use, and their `stations`.
@@ -40,21 +43,38 @@ class IngestedCount:
         self.stations = Store(spark, f"{folder}/stations", ["round_no", "dept", "contest_slug"], admin_order())
 
     def as_tables(self, contests: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The `turnout` and `tallies` tables of the stations that have all their codes.
+        """The `turnout` and `tallies` tables of the stations that have all their codes; `unplaced` has the others.
 
         A sheet of a contest that is not listed keeps its slug as the contest's name.
         """
-        placed = self.stations.read().dropna(subset=["province_no", "section_no", "locality", "site_no", "station"])
+        placed = self.stations.read().dropna(subset=_CODES)
         named = placed.join(contest_slugs(contests), "contest_slug", "left")
         records = named.withColumn("contest", F.coalesce("contest", "contest_slug"))
         turnout = records.select(*RACE, *ADMIN_COLUMNS, *COUNT_COLUMNS)
         return turnout, records.select(*STATION, "locality", "site_no", F.inline("party_votes"))
 
+    def unplaced(self) -> DataFrame:
+        """The station rows that lack a code and so belong to no site, with their votes and the `missing` codes."""
+        missing = F.array_compact(F.array(*(F.when(F.col(code).isNull(), code) for code in _CODES)))
+        rows = self.stations.read().withColumn("missing", missing).where("size(missing) > 0")
+        return rows.select(*FEED_CONTEST, "download_id", "row_no", "party_votes", "missing")
+
     def publish_timestamps(self) -> None:
         """Write how fresh the stored count of each department and round is."""
         write_timestamps(self.sheets.read(), f"{self.folder}/timestamps")
 
 
+def read_outlines(downloads: DataFrame) -> DataFrame:
+    """The stored workbook rows that tell which sheet is current: those of the downloads' status, and the headers."""
+    return materialize(read_workbook_rows(downloads, starting_with=HEADER_START).drop("is_number"))
+
+
+def read_stations(downloads: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The stored station records of some sheets. Only the workbooks that hold one are opened."""
+    return materialize(station_records(read_workbook_rows(downloads.join(sheets, "download_id", "left_semi")), sheets))
+
+
+@scratch_scope()
 def ingest_downloads(downloads: DataFrame, out: str) -> IngestedCount:
     """Store each feed's last sheet per contest, replacing what earlier runs stored for just those.
 
@@ -63,18 +83,17 @@ def ingest_downloads(downloads: DataFrame, out: str) -> IngestedCount:
     """
     spark = downloads.sparkSession
     count = IngestedCount(spark, f"{out}/{FOLDER}")
-    rows = materialize(read_workbook_rows(downloads).drop("is_number"))
-    sheets = list_sheets(rows)
+    sheets = list_sheets(read_outlines(downloads))
 
     def store_count() -> None:
-        current = materialize(current_sheets(sheets))
+        current = lookup_table(current_sheets(sheets))
         keys = current.select(*FEED_CONTEST)
 
         def store_sheets() -> None:
             count.sheets.replace(current, keys)
             count.publish_timestamps()
 
-        run_together(spark, lambda: count.stations.replace(station_records(rows, current), keys), store_sheets)
+        run_together(spark, lambda: count.stations.replace(read_stations(downloads, current), keys), store_sheets)
 
     run_together(spark, store_count, lambda: write_table(sheet_problems(sheets), f"{count.folder}/problems"))
     return count
@@ -93,7 +112,10 @@ def ingest_workbook_turnout(spark: SparkSession, data: Data, out_dir: str | None
 
 
 def results_from_downloads(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
-    """The election-night run: ingest the downloads, then store the standing of every governor race."""
+    """The election-night run: ingest the downloads, then store the standing of every governor race.
+
+    Station rows that lack a code count here, but can be on no map. They are reported under `unplaced`.
+    """
     out = output_folder(spark, out_dir)
     count = ingest_downloads(Tables.of(spark, data).downloads, out)
     race, is_governor = ["round_no", "dept"], F.col("contest_slug") == GOVERNOR_SLUGS[0]
@@ -107,7 +129,11 @@ def results_from_downloads(spark: SparkSession, data: Data, out_dir: str | None
         round_share("votes", "valid_votes").alias("share"),
         F.row_number().over(Window.partitionBy(*race).orderBy(F.desc("votes"), "party")).alias("party_rank"),
     )
-    return write_table(standings.join(times, race), f"{count.folder}/standings")
+    return run_together(
+        spark,
+        lambda: write_table(standings.join(times, race), f"{count.folder}/standings"),
+        lambda: write_table(count.unplaced(), f"{count.folder}/unplaced"),
+    )[0]
 
 
 def download_status(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
@@ -116,7 +142,7 @@ def download_status(spark: SparkSession, data: Data, out_dir: str | None = None)
     Rejected responses are quarantined whole, with their reason.
     """
     downloads, out = Tables.of(spark, data).downloads, output_folder(spark, out_dir)
-    verdicts = materialize(download_verdicts(read_workbook_rows(downloads)))
+    verdicts = materialize(download_verdicts(read_workbook_rows(downloads, starting_with=HEADER_START)))
     write_table(rejected_downloads(downloads, verdicts), f"{out}/{FOLDER}/quarantine")
     return verdicts.select("download_id", "feed_id", "status", "file_bytes", "sheets", "published_at")
 
@@ -127,11 +153,8 @@ def workbook_cells(spark: SparkSession, data: Data, out_dir: str | None = None)
     unreadable = rows.where("status <> 'ok'").selectExpr("download_id", "feed_id", "status AS reason")
     write_table(unreadable, f"{output_folder(spark, out_dir)}/{FOLDER}/unreadable")
     address = ["download_id", "sheet_no", "sheet_name", "row_no"]
-    return (
-        rows.select(*address, "is_number", F.posexplode("cells").alias("position", "cell_text"))
-        .where(F.col("cell_text").isNotNull())
-        .selectExpr(*address, "position + 1 AS column_no", "cell_text", "is_number[position] AS is_number")
-    )
+    cells = rows.select(*address, F.inline(F.arrays_zip("columns", "texts", "is_number")))
+    return cells.selectExpr(*address, "columns + 1 AS column_no", "texts AS cell_text", "is_number")
 
 
 def sheet_blocks(spark: SparkSession, data: Data) -> DataFrame:

@@ -4,6 +4,8 @@ Lines are sorted by range over all tasks, so a large race becomes several number
 follow each other in admin order. Every part starts with its race's header.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from ballotgrid.operators.numbering import number_lines, position_in_task
 from ballotgrid.operators.turnout import admin_key, admin_order
 from ballotgrid.operators.votes import party_votes
 from ballotgrid.sinks.datasets import lay_out, replacing
-from ballotgrid.workspace import lookup_table, materialize
+from ballotgrid.workspace import lookup_table, materialize, run_together
 
 _DIALECT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -64,22 +66,25 @@ def write_votes_csv(turnout: DataFrame, tallies: DataFrame, ballots: Ballots, pa
 
 
 def read_votes_csv(spark: SparkSession, path: str, ballots: Ballots) -> DataFrame:
-    """The vote cells that were exported under `ballots`, with each line's `station_rank` and party's `column_rank`."""
+    """The vote cells that were exported under `ballots`, with each line's `station_rank` and party's `column_rank`.
+
+    `ballots` only says how many columns each race has. The parties' names are those in the written headers.
+    """
     votes = [f"votes_{slot}" for slot in range(ballots.width)]
     schema = ", ".join(f"{name} {'int' if name == 'round_no' else 'string'}" for name in ADMIN_COLUMNS + votes + RACE)
-    lines = (
-        spark.read.csv(path, schema, multiLine=True, **_DIALECT)
-        .where(~F.col("station").isin(*ADMIN_HEADERS))
-        .selectExpr(
-            *RACE,
-            "int(split_part(_metadata.file_name, '-', 2)) AS part",
-            "bigint(station) AS station",
-            "nullif(site_name, '') AS site_name",
-            f"cast(array({', '.join(votes)}) AS array<bigint>) AS cells",
-        )
+    written, is_header = spark.read.csv(path, schema, multiLine=True, **_DIALECT), F.col("station").isin(*ADMIN_HEADERS)
+    party_cells = f"array({', '.join(votes)})"
+    lines = written.where(~is_header).selectExpr(
+        *RACE,
+        "int(split_part(_metadata.file_name, '-', 2)) AS part",
+        "bigint(station) AS station",
+        "nullif(site_name, '') AS site_name",
+        f"cast({party_cells} AS array<bigint>) AS cells",
     )
-    numbered = number_lines(lines, RACE, "part")
-    cells = numbered.join(ballots.races, RACE).selectExpr("*", "posexplode(parties) AS (slot, party)")
+    names = f"transform(slice({party_cells}, 1, size(parties)), name -> coalesce(name, '')) AS parties"
+    headers = written.where(is_header).join(ballots.races, RACE).selectExpr(*RACE, names).distinct()
+    numbered, headers = run_together(spark, partial(number_lines, lines, RACE, "part"), partial(lookup_table, headers))
+    cells = numbered.join(headers, RACE).selectExpr("*", "posexplode(parties) AS (slot, party)")
     ranks = ["line_no AS station_rank", "slot + 1 AS column_rank"]
     return cells.selectExpr(*RACE, "station", "party", *ranks, "site_name", "cells[slot] AS votes")
 

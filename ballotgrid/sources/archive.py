@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotgrid.functions.text import last_word, storage_name
+from ballotgrid.operators.salting import SaltedTable
 from ballotgrid.sources.delimited import split_cells, split_lines
 from ballotgrid.sources.layout import Layout, option_count
 
@@ -106,16 +107,17 @@ def inspect_history_files(file_lines: DataFrame) -> DataFrame:
 def read_history(file_lines: DataFrame, files: DataFrame) -> DataFrame:
     """One row per line and option of the `files`, with `column_no`, `opcion`, `conteo` and all place columns.
 
-    `files` has `file_path` and `layout`; its other columns are passed on. A file without options
-    gives one row per line, with a null option.
+    `files` has `file_path`, `layout` and `data_lines`; its other columns are passed on. A file without
+    options gives one row per line, with a null option.
     """
-    lines = split_lines(_history_lines(file_lines).where("line_text <> ''"), _SEPARATOR).join(files, "file_path")
+    headers = SaltedTable(files.withColumnRenamed("data_lines", "row_count"), ["file_path"])
+    lines = headers.join_to(split_lines(_history_lines(file_lines).where("line_text <> ''"), _SEPARATOR))
     places = [_LAYOUT.text(header).alias(name) for header, name in PLACE_HEADERS.items()]
     return (
         lines.select("*", *places)
         .withColumn("option", F.explode_outer("layout.options"))
         .select(
-            *files.drop("layout").columns,
+            *files.drop("layout", "data_lines").columns,
             "line_no",
             F.expr("option.position + 1 AS column_no"),
             *PLACE_HEADERS.values(),

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from ballotgrid.functions.columns import computed_once
 from ballotgrid.model import ADMIN_HEADERS, STATION_HEADERS
+from ballotgrid.operators.salting import SaltedTable
 from ballotgrid.sources.delimited import list_files, split_cells, split_lines
 from ballotgrid.sources.layout import Layout, option_count
-from ballotgrid.workspace import lookup_table
 
 ROOT = "counts/"
 TURNOUT_FILE = "participacion.csv"
@@ -96,7 +96,10 @@ class CountFiles:
         is_tally = F.col("file_name") == TALLY_FILE
         layout = F.when(is_tally, _TALLY_LAYOUT.of("header")).otherwise(_TURNOUT_LAYOUT.of("header"))
         headed = files.withColumn("header", split_cells("first_line", _SEPARATOR))
-        self._files = lookup_table(headed.select("file_path", "file_name", *keep, layout.alias("layout")))
+        described = {"layout": layout, "row_count": F.col("later_lines")}
+        listed = headed.withColumns(described).select("file_path", "file_name", *keep, *described)
+        self._headers = SaltedTable(listed, ["file_path"])
+        self._files = self._headers.rows
         self._lines = file_lines.where(F.col("file_path").startswith(ROOT))
         self._keep = keep
 
@@ -108,10 +111,13 @@ class CountFiles:
         """The sound lines of the turnout files, as typed station rows."""
         return self._sound_lines(TURNOUT_FILE).select(*LINE, *self._keep, *_TURNOUT_LAYOUT.station_columns())
 
-    def tallies(self) -> DataFrame:
-        """The sound lines of the votes files, one row per party column. An empty cell is null."""
+    def tallies(self, every_line: bool = False) -> DataFrame:
+        """The sound lines of the votes files, one row per party column. An empty cell is null.
+
+        With `every_line`, a line of a file without party columns gives one row, with a null party.
+        """
         stations = self._sound_lines(TALLY_FILE).select("*", *_TALLY_LAYOUT.station_columns())
-        votes = _with_party(stations).withColumn("votes", option_count(F.col("option")))
+        votes = _with_party(stations, every_line).withColumn("votes", option_count(F.col("option")))
         return votes.select(*LINE, *self._keep, "station", "locality", "site_no", "party", "party_ord", "votes")
 
     def party_columns(self) -> DataFrame:
@@ -126,7 +132,7 @@ class CountFiles:
 
     def _headed_lines(self, *names: str) -> DataFrame:
         lines = self._lines.where(F.substring_index("file_path", "/", -1).isin(*names))
-        return split_lines(lines, _SEPARATOR).join(self._files, "file_path")
+        return self._headers.join_to(split_lines(lines, _SEPARATOR))
 
     def _sound_lines(self, name: str) -> DataFrame:
         return self._headed_lines(name).where(_fault().isNull())
@@ -138,6 +144,7 @@ def _fault() -> Column:
     return F.when(~fits_header, "wrong_cell_count").when(lacks_code, "bad_code")
 
 
-def _with_party(rows: DataFrame) -> DataFrame:
-    options = rows.select("*", F.posexplode("layout.options").alias("party_ord", "option"))
+def _with_party(rows: DataFrame, outer: bool = False) -> DataFrame:
+    explode = F.posexplode_outer if outer else F.posexplode
+    options = rows.select("*", explode("layout.options").alias("party_ord", "option"))
     return options.withColumn("party", F.nullif(F.col("option.name"), F.lit("")))

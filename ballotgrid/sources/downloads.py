@@ -1,7 +1,8 @@
 """Landed responses of the results service: a JSON envelope around a base64 workbook."""
 
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,11 +23,14 @@ _ROW_FIELDS = pa.schema(
         "sheet_no": pa.int32(),
         "sheet_name": pa.string(),
         "row_no": pa.int64(),
-        "cells": pa.list_(pa.string()),
+        "columns": pa.list_(pa.int32()),
+        "texts": pa.list_(pa.string()),
         "is_number": pa.list_(pa.bool_()),
     }
 )
-_ROWS_PER_BATCH = 10_000
+# About how many bytes of rows a task holds at a time.
+HELD_BYTES = 8 << 20
+_OPENING = SheetRow(0, [], [], [])
 
 
 def decode_envelopes(downloads: DataFrame) -> DataFrame:
@@ -43,8 +47,8 @@ def decode_envelopes(downloads: DataFrame) -> DataFrame:
     )
 
 
-def explode_workbooks(envelopes: DataFrame) -> DataFrame:
-    """One row of `cells` per non-empty row of every sheet, assuming no header.
+def explode_workbooks(envelopes: DataFrame, starting_with: str | None = None) -> DataFrame:
+    """The `columns` and `texts` of every non-empty row of every sheet, or of those `starting_with` some text.
 
     Every sheet also gets an empty row 0, and an unreadable download a single row without a sheet,
     so that nothing goes missing unseen. `status` is `ok`, `not_object`, `no_file` or `bad_file`.
@@ -57,12 +61,12 @@ def explode_workbooks(envelopes: DataFrame) -> DataFrame:
         "file_bytes": F.when(readable, F.col("file_bytes")),
         "published_at": F.when(readable, F.col("published_at")),
     }
-    return files.mapInArrow(_unpack, schema).withColumns(verdict).drop("problem")
+    return files.mapInArrow(partial(_unpack, starting_with), schema).withColumns(verdict).drop("problem")
 
 
-def read_workbook_rows(downloads: DataFrame) -> DataFrame:
+def read_workbook_rows(downloads: DataFrame, starting_with: str | None = None) -> DataFrame:
     """The sheet rows of all downloads, as `explode_workbooks` describes them."""
-    return explode_workbooks(decode_envelopes(downloads))
+    return explode_workbooks(decode_envelopes(downloads), starting_with)
 
 
 def download_verdicts(rows: DataFrame) -> DataFrame:
@@ -77,25 +81,48 @@ def rejected_downloads(downloads: DataFrame, verdicts: DataFrame) -> DataFrame:
     return downloads.join(reasons, "download_id")
 
 
-def _workbook_rows(workbook: bytes | None) -> list[tuple]:
-    """A damaged archive fails in more ways than can be listed; any of them rejects the whole workbook."""
+def _sheet_rows(workbook: bytes, starting_with: str | None) -> Iterator[tuple]:
+    for sheet_no, (sheets, name, rows) in enumerate(read_sheets(workbook), 1):
+        wanted = (row for row in rows if starting_with in (None, row.texts[0]))
+        yield from ((sheets, sheet_no, name, *row) for row in chain([_OPENING], wanted))
+
+
+def _in_portions(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Rows that end in a `SheetRow`, in lists of about `HELD_BYTES`."""
+    portion, size = [], 0
+    for row in rows:
+        *_, texts, _ = row
+        portion.append(row)
+        size += sum(map(len, texts)) + 64 * (len(texts) + 4)
+        if size >= HELD_BYTES:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
+def _workbook_rows(workbook: bytes | None, starting_with: str | None) -> Iterable[tuple]:
+    """A damaged archive fails in more ways than can be listed; any of them rejects the whole workbook.
+
+    So it is read to its end before a row is handed on, and a second time if it is too large to be held.
+    """
+    portions, last = 0, None
     try:
-        sheets = read_sheets(workbook) if workbook else []
-    except MemoryError:
-        raise
+        for last in _in_portions(_sheet_rows(workbook, starting_with) if workbook else ()):
+            portions += 1
     except Exception:
-        sheets = []
-    opening = SheetRow(0, [], [])
-    rows = [(len(sheets), no, name, *row) for no, (name, rows) in enumerate(sheets, 1) for row in (opening, *rows)]
-    return rows or [(None, None, None, *opening)]
+        portions = 0
+    if portions > 1:
+        return _sheet_rows(workbook, starting_with)
+    return last if portions else [(None, None, None, *_OPENING)]
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(starting_with: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        described = batch.drop_columns(["workbook"])
-        rows = ((source, *row) for source, file in enumerate(batch["workbook"]) for row in _workbook_rows(file.as_py()))
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            sources, *columns = zip(*chunk)
+        described, files = batch.drop_columns(["workbook"]), enumerate(batch["workbook"])
+        rows = ((source, *row) for source, file in files for row in _workbook_rows(file.as_py(), starting_with))
+        for portion in _in_portions(rows):
+            sources, *columns = zip(*portion)
             arrays = [pa.array(values, field.type) for values, field in zip(columns, _ROW_FIELDS)]
             names = described.schema.names + _ROW_FIELDS.names
             yield pa.record_batch(described.take(list(sources)).columns + arrays, names)

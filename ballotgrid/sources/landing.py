@@ -1,15 +1,30 @@
 """Files on a shared file system, as the tables of landed material that the jobs read."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotgrid.files import SharedPath
 from ballotgrid.operators.numbering import number_lines
 from ballotgrid.sources.published import read_text
+from ballotgrid.workspace import lookup_table, no_rows
+
+# The paths of saved responses below their folders, and the columns that the groups in them become.
+_RESPONSES = {
+    "downloads": (
+        r"round_no=(\d{1,9})/dept=([^/]+)/feed_id=(\d{1,18})/(\d{1,18})(?:_(\d{8}T\d{6}))?(?:\.[^/]*)?",
+        {"round_no": "int", "dept": "string", "feed_id": "bigint", "download_id": "bigint", "arrival": "string"},
+    ),
+    "geo_pages": (
+        r"layer_year=(\d{1,9})/layer_name=([^/]+)/(\d{1,18})(?:\.[^/]*)?",
+        {"layer_year": "int", "layer_name": "string", "page_id": "bigint"},
+    ),
+}
 
 
 def read_landed(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The tables for which `root` has raw files, by name.
+    """The tables for which `root` has raw files, by name; `stray_files` lists those that are passed over.
 
     It may have the folders `counts`, `history`, `downloads`, `geo_pages` and `base_docs`.
     """
@@ -21,6 +36,15 @@ def read_landed(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return tables
 
 
+def stray_files(spark: SparkSession, root: str) -> DataFrame:
+    """The `file_path` of every file among the saved responses whose path does not say which response it is."""
+    strays = [no_rows(spark, "file_path string")]
+    for name in _RESPONSES.keys() & SharedPath(spark, root).names():
+        unknown = _response_files(spark, f"{root}/{name}", name).where("NOT is_response")
+        strays.append(unknown.select(F.concat(F.lit(f"{name}/"), "file_path")))
+    return reduce(DataFrame.union, strays)
+
+
 def _relative_path(spark: SparkSession, root: str) -> Column:
     # The scan gives a URI. Unlike in a query string, a plus in it stands for itself.
     decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
@@ -37,26 +61,38 @@ def read_lines(spark: SparkSession, root: str, *folders: str) -> DataFrame:
     return numbered.selectExpr("file_path", "line_no", "value AS line_text")
 
 
-def _read_responses(spark: SparkSession, root: str, keys: str) -> DataFrame:
-    """One row per file: its `body`, the number in its name as `file_no`, and the keys in its path."""
-    return read_text(spark, root, keys).selectExpr(
-        "* EXCEPT (value)",
-        "value AS body",
-        "cast(substring_index(_metadata.file_name, '.', 1) AS bigint) AS file_no",
-        "cast(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
+def _response_files(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """One row per file: whether it `is_response`, the keys in its path, its `body` and when it was `modified`."""
+    pattern, keys = _RESPONSES[kind]
+    pattern, path = rf"^{pattern}\z", _relative_path(spark, root)
+    return spark.read.load(root, "binaryFile", recursiveFileLookup=True).select(
+        path.alias("file_path"),
+        path.rlike(pattern).alias("is_response"),
+        *(F.regexp_extract(path, pattern, at).try_cast(keys[key]).alias(key) for at, key in enumerate(keys, 1)),
+        F.col("content").cast("string").alias("body"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified"),
     )
 
 
 def read_downloads(spark: SparkSession, root: str) -> DataFrame:
-    """Saved responses, `round_no=<n>/dept=<code>/feed_id=<n>/<download_id>.json`, as `downloads`."""
-    responses = _read_responses(spark, root, "round_no int, dept string, feed_id bigint")
-    return responses.selectExpr("file_no AS download_id", "feed_id", "round_no", "dept", "received_at", "body")
+    """Saved responses, `round_no=<n>/dept=<code>/feed_id=<n>/<download_id>[_<yyyyMMddTHHmmss>].json`, as `downloads`.
+
+    The name may give the time of arrival. Otherwise it is the file's own time, but no earlier than that of
+    the feed's downloads with lower numbers, so that copying a folder cannot change which one came last.
+    """
+    files = _response_files(spark, root, "downloads").where("is_response")
+    named = F.expr("try_to_timestamp(concat(arrival, 'Z'), \"yyyyMMdd'T'HHmmssX\")")
+    named = F.timestamp_add("SECOND", F.unix_seconds(named), F.lit("1970-01-01").cast("timestamp_ntz"))
+    so_far = Window.partitionBy("round_no", "dept", "feed_id").orderBy("download_id")
+    received = F.coalesce(named, F.max(F.coalesce(named, "modified")).over(so_far))
+    arrivals = lookup_table(files.select("file_path", received.alias("received_at")))
+    return files.join(arrivals, "file_path").select("download_id", "feed_id", "round_no", "dept", "received_at", "body")
 
 
 def read_geo_pages(spark: SparkSession, root: str) -> DataFrame:
     """Saved map pages, `layer_year=<year>/layer_name=<name>/<page_id>.json`, as `geo_pages`."""
-    pages = _read_responses(spark, root, "layer_year int, layer_name string")
-    return pages.selectExpr("file_no AS page_id", "layer_year", "layer_name", "body")
+    pages = _response_files(spark, root, "geo_pages").where("is_response")
+    return pages.select("page_id", "layer_year", "layer_name", "body")
 
 
 def read_base_docs(spark: SparkSession, root: str) -> DataFrame:

@@ -14,15 +14,16 @@ _CHUNK_BYTES = 1 << 16
 
 
 class SheetRow(NamedTuple):
-    """A row from column A to its last cell; numbers are kept as the text that the file has."""
+    """The non-empty cells of a row, with their `columns` from 0; numbers are kept as the text that the file has."""
 
     row_no: int
-    cells: list[str | None]
+    columns: list[int]
+    texts: list[str]
     is_number: list[bool]
 
 
-def read_sheets(workbook: bytes) -> list[tuple[str, list[SheetRow]]]:
-    """Each sheet's name and non-empty rows, in the workbook's order. An empty cell is None."""
+def read_sheets(workbook: bytes) -> Iterator[tuple[int, str, Iterator[SheetRow]]]:
+    """For each sheet in order: how many the workbook has, its name, and its non-empty rows as they are parsed."""
     with zipfile.ZipFile(io.BytesIO(workbook)) as archive:
         links = list(_children(archive, "xl/_rels/workbook.xml.rels"))
         parts = {link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.get("Target")))[1:] for link in links}
@@ -32,12 +33,11 @@ def read_sheets(workbook: bytes) -> list[tuple[str, list[SheetRow]]]:
             if link.get("Type", "").endswith("/sharedStrings")
             for item in _children(archive, parts[link.get("Id")])
         ]
-        sheets, column_index = [], cache(_column_index)
-        for sheet in _children(archive, "xl/workbook.xml", "*/{*}sheets"):
+        sheets, column_index = list(_children(archive, "xl/workbook.xml", "*/{*}sheets")), cache(_column_index)
+        for sheet in sheets:
             link_id = next(value for name, value in sheet.items() if name.endswith("}id"))
             rows = _children(archive, parts[link_id], "*/{*}sheetData")
-            sheets.append((sheet.attrib["name"], list(_rows(rows, strings, column_index))))
-        return sheets
+            yield len(sheets), sheet.attrib["name"], _rows(rows, strings, column_index)
 
 
 def _children(archive: zipfile.ZipFile, part: str, path: str = "*") -> Iterator[Element]:
@@ -96,5 +96,5 @@ def _rows(rows: Iterator[Element], strings: list[str], column_index: Callable[[s
             if text:
                 texts[index] = text
         if texts:
-            columns = range(max(texts) + 1)
-            yield SheetRow(row_no, list(map(texts.get, columns)), [column in numbers for column in columns])
+            columns = sorted(texts)
+            yield SheetRow(row_no, columns, list(map(texts.get, columns)), [column in numbers for column in columns])

@@ -2,6 +2,8 @@
 
 import csv
 import io
+import os
+from datetime import datetime
 
 from ballotgrid.model import ADMIN_HEADERS, STATION_HEADERS
 from ballotgrid.operators.reshape import to_long, union_blocks
@@ -14,7 +16,7 @@ from ballotgrid.plans.ingest.count_files import (
 )
 from ballotgrid.plans.ingest.geometry import geo_layer_ingest
 from ballotgrid.plans.ingest.history import history_long
-from ballotgrid.sources.landing import read_landed
+from ballotgrid.sources.landing import read_landed, stray_files
 from tests.builders import file_rows, place, point_page, six_stations, tally_rows
 from tests.support import assert_same_rows, part_files, stated_result, stored, table_rows, values, written_lines
 
@@ -101,7 +103,7 @@ def test_a_layer_is_stored_with_its_geometry_and_replaced_alone(spark, tables, o
     pages = [point_page(1, [(7, 1, [1, 2])], year=2020), point_page(2, [(7, 1, [3, 4])])]
     geo_layer_ingest(spark, tables(geo_pages=pages), out)
     later = [point_page(3, [(7, 2, [5, 6])]), point_page(4, []) | {"body": '{"features": ['}]
-    geo_layer_ingest(spark, tables(geo_pages=later), out)
+    assert values(geo_layer_ingest(spark, tables(geo_pages=later), out), "page_id", "feature_no") == [(3, 1)]
     layers = stored(out / "geometry/layers", "layer_year", "coordinates")
     assert layers == [("2020", [[[[1, 2]]]]), ("2025", [[[[5, 6]]]])]
     assert stored(out / "geometry/unreadable_pages", "page_id", "reason") == [(4, "not_object")]
@@ -126,6 +128,21 @@ def test_landed_files_become_tables(spark, configure, tmp_path):
     assert values(landed["base_docs"]) == [("municipios", "topology", "{}")]
 
 
+def test_stray_files_stop_nothing_and_copying_keeps_the_order_of_downloads(spark, tmp_path):
+    feed = "downloads/round_no=1/dept=8/feed_id=3"
+    strays = ["downloads/notes.txt", f"{feed}/error.html", "geo_pages/layer_year=new/layer_name=x/1.json"]
+    for age, path in enumerate([f"{feed}/2.json", f"{feed}/3.json", f"{feed}/1_20250309T023000.json", *strays]):
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text("{}")
+        os.utime(tmp_path / path, (0, 1_800_000_000 - 60 * age))
+
+    landed = read_landed(spark, str(tmp_path))
+    (_, named), (_, second), (_, third) = values(landed["downloads"], "download_id", "received_at")
+    assert named == datetime(2025, 3, 9, 2, 30) and second == third
+    assert landed["geo_pages"].count() == 0
+    assert values(stray_files(spark, str(tmp_path))) == [(path,) for path in strays]
+
+
 def test_wide_tables_with_different_parties_become_one_long_table(spark):
     upper = spark.createDataFrame([(1, 5, 0)], "CodigoMesa long, `A.S.` long, B long")
     lower = spark.createDataFrame([(7, 2)], "B long, CodigoMesa long")

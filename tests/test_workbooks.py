@@ -1,7 +1,11 @@
 """Workbook ingest against a brute-force reading, and what it stores."""
 
+import io
+import tracemalloc
+import zipfile
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ballotgrid.model import ADMIN_HEADERS, STATION_HEADERS
@@ -13,10 +17,11 @@ from ballotgrid.plans.ingest.workbooks import (
     sheet_blocks,
     workbook_cells,
 )
+from ballotgrid.sources import downloads
 from ballotgrid.streaming.downloads import stream_download_ingest
 from tests.builders import download, envelope, workbook
 from tests.interruptions import run_in_deliveries, stopping_at
-from tests.support import assert_same_rows, part_files, rounded_share, stored, values, written_lines
+from tests.support import assert_same_rows, rounded_share, stored, values, written_lines
 from tests.workbook_model import as_whole, opened_downloads, sheets_in_use
 
 HEADER = ["CodigoMesa", "CodigoProvincia", "A"]
@@ -160,7 +165,7 @@ def test_a_later_run_replaces_only_the_sheets_it_brings(spark, tables, out):
     problems = stored(out / "ingest/problems", "download_id", "sheet_no", "reason")
     assert problems == [(3, 2, "no_header"), (3, 3, "void_block"), (4, None, "not_object")]
     assert written_lines(out / "ingest/timestamps/round_no=1") == ["2025-03-10 08:00:00"] * 2
-    for part in part_files(out / "ingest/stations"):
+    for part in (out / "ingest/stations").glob("data/*/content=rows/**/part-*"):
         provinces = pq.ParquetFile(part).read()["province_no"].to_pylist()
         assert provinces == sorted(provinces)
 
@@ -169,3 +174,31 @@ def test_a_sheet_longer_than_a_batch_is_read_whole(spark, tables):
     rows = [HEADER, *([number, 1, number] for number in range(25_000))]
     blocks = sheet_blocks(spark, tables(downloads=[download(1, envelope(workbook([("Alcalde", rows)])))]))
     assert values(blocks, "station_rows", "votes") == [(25_000, sum(range(25_000)))]
+
+
+def test_one_feeds_update_writes_only_that_feeds_rows(spark, tables, out):
+    def feed(number: int, votes: int) -> dict:
+        return download(number + votes, envelope(workbook([("Alcalde", [HEADER, [number, 1, votes]])])), feed=number)
+
+    ingest_workbook_tallies(spark, tables(downloads=[feed(number, 0) for number in range(40)]), out)
+    tallies = ingest_workbook_tallies(spark, tables(downloads=[feed(7, 100)]), out)
+    assert values(tallies, "station", "votes") == [(number, 100 * (number == 7)) for number in range(40)]
+    assert stored(out / "ingest/stations/data/version=0000000002*/content=rows", "station") == [(7,)]
+
+
+def test_a_sheet_with_cells_in_the_last_column_is_read_whole_in_little_memory(spark, tables):
+    file = io.BytesIO()
+    near = zipfile.ZipFile(io.BytesIO(workbook([("Alcalde", [HEADER, *([row, None, 1, 5] for row in range(50_000))])])))
+    with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as far:
+        for name in near.namelist():
+            far.writestr(name, near.read(name).replace(b'r="D', b'r="XFD'))
+
+    tracemalloc.start()
+    rows = sum(map(len, downloads._unpack(None, [pa.record_batch({"download_id": [1], "workbook": [file.getvalue()]})])))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert rows == 50_002 and peak < 5 * downloads.HELD_BYTES
+
+    folder = tables(downloads=[download(1, envelope(file.getvalue()))])
+    assert values(sheet_blocks(spark, folder), "station_rows", "votes") == [(50_000, 50_000)]
+    assert workbook_cells(spark, folder).where("column_no = 16384").count() == 50_000
