@@ -65,6 +65,16 @@ def tally_rows(station: dict, votes: dict[str, int | None]) -> list[dict]:
     return [station | {"party": party, "party_ord": at, "votes": votes[party]} for at, party in enumerate(votes)]
 
 
+def counted(*sheets: tuple[dict, dict[str, int | None]]) -> dict[str, list[dict]]:
+    """The turnout and tallies of stations that are given with their votes."""
+    tallies = [row for station, votes in sheets for row in tally_rows(station, votes)]
+    return {"turnout": [station for station, _ in sheets], "tallies": tallies}
+
+
+def map_bundle(number: int, sites: dict, shares: dict, contest: str = "gobernador") -> dict:
+    return {"bundle_id": number, "contest": contest, "sites_json": json.dumps(sites), "shares_json": json.dumps(shares)}
+
+
 def live_row(station: dict, issued: int, landed: int, votes: dict[str | None, int | None] | None) -> dict:
     """A row of a snapshot that was issued, and landed, some hours after noon."""
     times = {"published_at": NOON + timedelta(hours=issued), "received_at": NOON + timedelta(hours=landed)}
