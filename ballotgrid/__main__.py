@@ -3,11 +3,13 @@
 import argparse
 import ast
 import inspect
-from collections.abc import Sequence
+import sys
+from collections.abc import Mapping, Sequence
+from typing import get_args, get_origin, get_type_hints
 
 from ballotgrid.jobs import Job, find_jobs
 from ballotgrid.session import build_session
-from ballotgrid.sources.landing import read_landed
+from ballotgrid.sources.landing import read_landed, stray_files
 from ballotgrid.sources.tables import Tables
 
 
@@ -19,7 +21,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--landed", help="folder of raw files, which take the place of the matching tables")
     parser.add_argument("--out", help="folder that the job publishes to")
     parser.add_argument("--save", help="new folder for the returned rows as Parquet; without it a few are shown")
-    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter, or a field")
     arguments = parser.parse_args(argv)
     if not arguments.job:
         print("\n".join(f"{name:27}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()))
@@ -35,6 +37,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = build_session()
     landed = read_landed(spark, arguments.landed) if arguments.landed else {}
+    if arguments.landed:
+        for (path,) in stray_files(spark, arguments.landed).toLocalIterator():
+            print(f"passed over, as its path names no response: {path}", file=sys.stderr)
     rows = job(spark, Tables(spark, arguments.tables, **landed), **parameters)
     if arguments.save:
         rows.write.parquet(arguments.save)
@@ -43,19 +48,42 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parameters(job: Job, settings: Sequence[str]) -> dict[str, object]:
-    """`name=value` pairs as arguments. Text parameters take the value as it is, the others a Python literal."""
+    """`name=value` pairs as arguments. Dots reach into a record or mapping, as in `view.area.province=801`."""
     known, parameters = inspect.signature(job).parameters, {}
     for setting in settings:
-        name, _, value = setting.partition("=")
+        target, _, text = setting.partition("=")
+        name, *path = target.split(".")
         if name not in known or known[name].default is inspect.Parameter.empty:
             raise ValueError(f"{job.__name__} has no parameter {name}")
-        is_text = known[name].annotation in (str, str | None) and value != "None"
         try:
-            parameters[name] = value if is_text else ast.literal_eval(value)
-        except (SyntaxError, ValueError):
-            raise ValueError(f"{value!r} is not a value for {name}") from None
+            parameters[name] = _changed(parameters.get(name), known[name].annotation, path, text)
+        except (AttributeError, KeyError, SyntaxError, TypeError, ValueError):
+            raise ValueError(f"{text!r} is not a value for {target}") from None
     return parameters
 
 
+def _changed(value: object, kind: object, path: Sequence[str], text: str) -> object:
+    """A value of the given type, or a new one for None, with `text` at `path` in it.
+
+    Text is taken as it is where text is expected, and as a Python literal elsewhere.
+    """
+    if not path:
+        return text if kind in (str, str | None) and text != "None" else _typed(ast.literal_eval(text), kind)
+    key, *rest = path
+    if get_origin(kind) is Mapping:
+        return {**(value or {}), key: _changed((value or {}).get(key), get_args(kind)[1], rest, text)}
+    value = value or kind()
+    return value._replace(**{key: _changed(getattr(value, key), get_type_hints(kind)[key], rest, text)})
+
+
+def _typed(literal: object, kind: object) -> object:
+    """A literal with its dictionaries turned into the records that `kind` asks for."""
+    if get_origin(kind) is Mapping:
+        return {str(key): _typed(member, get_args(kind)[1]) for key, member in literal.items()}
+    if hasattr(kind, "_fields"):
+        return kind(**{key: _typed(member, get_type_hints(kind)[key]) for key, member in literal.items()})
+    return literal
+
+
 if __name__ == "__main__":
     main()

@@ -67,5 +67,17 @@ COUNT_FIELDS = {
     "habilitados": "registered",
 }
 
+# Published field names of a site's record and of one contest's summary in an area.
+SITE_FIELDS = {
+    "municipio": "municipality",
+    "recinto": "site_name",
+    **COUNT_FIELDS,
+    "validos": "valid_rate",
+    "ganador": "scope_winner_share",
+    "x": "x",
+    "y": "y",
+}
+SUMMARY_FIELDS = {"nombre": "winner", **COUNT_FIELDS, "validos": "valid_rate", "ganador": "winner_share"}
+
 # Names of the area levels in published JSON documents.
 LEVEL_NAMES = {"municipality": "municipio", "province": "provincia", "department": "departamento"}

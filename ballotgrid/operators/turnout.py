@@ -69,6 +69,13 @@ def municipality_names(turnout: DataFrame) -> DataFrame:
     return variants.groupBy(municipality_code().alias("municipality"), *RACE).agg(_first("municipality_name"))
 
 
+def names_by_site(turnout: DataFrame) -> DataFrame:
+    """Per race, every municipality that a site lies in, with the first name among the rows of its sites."""
+    variants = distinct_first(turnout, *SITE, *_admin_columns_through("municipality_name"))
+    sites = variants.groupBy(*SITE).agg(*_first_place(), _first_with("municipality_name").alias("naming"))
+    return sites.groupBy("municipality", *RACE).agg(F.min("naming")["municipality_name"].alias("municipality_name"))
+
+
 def merge_municipality_names(names: DataFrame, contests: DataFrame) -> DataFrame:
     """One row per municipality of any listed contest; the earliest contest that names it wins."""
     naming = F.struct("contest_ord", "contest", "municipality_name")

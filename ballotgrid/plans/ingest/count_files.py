@@ -29,7 +29,7 @@ from ballotgrid.sources.count_files import (
     list_folders,
 )
 from ballotgrid.sources.tables import Data, Tables
-from ballotgrid.workspace import lookup_table, output_folder, run_together
+from ballotgrid.workspace import frees_scratch, lookup_table, output_folder, run_together
 
 FOLDER = "count_files"
 EXPORT_FOLDER = "export"
@@ -80,6 +80,7 @@ def contest_folders(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+@frees_scratch
 def results_from_csv_folders(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Name and store the first-round winner of every scope, from the complete folders of all deliveries."""
     tables, out = Tables.of(spark, data), f"{output_folder(spark, out_dir)}/{FOLDER}/first_round"
@@ -97,6 +98,7 @@ def results_from_csv_folders(spark: SparkSession, data: Data, out_dir: str | Non
     return run_together(spark, summarize, lambda: write_table(files.unsound_lines(), f"{out}/unsound_lines"))[0]
 
 
+@frees_scratch
 def runoff_from_csv_folders(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Total and store the runoff candidates per department, from the governor folder under either spelling.
 
@@ -136,14 +138,7 @@ def runoff_from_csv_folders(spark: SparkSession, data: Data, out_dir: str | None
 
 def round_freshness(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Publish how fresh each department's count is; a round is as fresh as its latest department."""
-    tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
-    times = lookup_table(
-        _department_files(tables)
-        .where((F.col("depth") == 1) & (F.col("file_name") == TIMESTAMP_FILES[0]))
-        .groupBy("round_no", "dept")
-        .agg(F.max(parse_time("first_line")).alias("published_at"))
-        .where(F.col("published_at").isNotNull())
-    )
+    times, out = lookup_table(department_times(Tables.of(spark, data))), output_folder(spark, out_dir)
     write_timestamps(times, f"{out}/{FOLDER}/timestamps")
     latest = times.withColumn("round_published_at", F.max("published_at").over(Window.partitionBy("round_no")))
     shown = {"date_text": date_text("round_published_at"), "time_text": time_text("round_published_at")}
@@ -155,7 +150,25 @@ def runoff_freshness(spark: SparkSession, data: Data, out_dir: str | None = None
 
     The department's own files come before the round's; the first that is not blank wins.
     """
-    tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
+    stamps, out = lookup_table(runoff_stamps(Tables.of(spark, data))), output_folder(spark, out_dir)
+    chosen = stamps.dropna(subset=["priority"]).withColumnRenamed("stamp_text", "value")
+    write_lines(chosen, f"{out}/{FOLDER}/runoff/timestamps", ["batch", "dept"])
+    return stamps
+
+
+def department_times(tables: Tables) -> DataFrame:
+    """The latest time in the timestamp files of each round and department that has one."""
+    return (
+        _department_files(tables)
+        .where((F.col("depth") == 1) & (F.col("file_name") == TIMESTAMP_FILES[0]))
+        .groupBy("round_no", "dept")
+        .agg(F.max(parse_time("first_line")).alias("published_at"))
+        .where(F.col("published_at").isNotNull())
+    )
+
+
+def runoff_stamps(tables: Tables) -> DataFrame:
+    """For each delivery and runoff department, the `priority`, text and time of its first timestamp file."""
     files = lookup_table(of_round(list_count_files(tables.file_lines), RUNOFF))
     in_departments = files.join(department_slugs(tables.areas), "dept_slug")
     directories = in_departments.select("batch", "dept", "dept_slug").distinct()
@@ -171,11 +184,11 @@ def runoff_freshness(spark: SparkSession, data: Data, out_dir: str | None = None
     candidates = owners.join(stamps.where("stamp_text <> ''"), ["batch", "owner"]).drop("owner")
     chosen = first_available(candidates, ["batch", "dept"], ["priority"])
 
-    write_lines(chosen.withColumnRenamed("stamp_text", "value"), f"{out}/{FOLDER}/runoff/timestamps", ["batch", "dept"])
     result = directories.drop("dept_slug").join(chosen, ["batch", "dept"], "left").fillna({"stamp_text": ""})
     return result.withColumn("published_at", parse_time("stamp_text"))
 
 
+@frees_scratch
 def export_contest_csv(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Export the stored count as two sorted CSV datasets per race, and return the votes as read back."""
     tables, out = Tables.of(spark, data), f"{output_folder(spark, out_dir)}/{EXPORT_FOLDER}"

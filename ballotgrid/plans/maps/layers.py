@@ -1,59 +1,25 @@
 """The layers of the results map, published as GeoJSON features per department."""
 
-from collections.abc import Mapping
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotgrid.functions.columns import ColumnOrName, lookup
-from ballotgrid.functions.keys import dept_of, province_of
 from ballotgrid.functions.numbers import invalid_rate, or_zero, ratio
-from ballotgrid.functions.shares import detail_to_json, party_detail, party_share, sparse_shares
-from ballotgrid.functions.text import normalize_name
-from ballotgrid.model import COUNT_FIELDS, GOVERNOR, LEVEL_NAMES, MAYOR, RESULT_COUNTS
-from ballotgrid.operators.geography import AreaFilter, label_geography
+from ballotgrid.functions.shares import party_detail, sparse_shares
+from ballotgrid.model import GOVERNOR, MAYOR, RESULT_COUNTS
+from ballotgrid.operators.geography import label_geography
 from ballotgrid.operators.reshape import for_each
 from ballotgrid.operators.results import summarize_scopes
 from ballotgrid.operators.rollups import area_winners, at_levels, rollup_results, with_area_winner
 from ballotgrid.operators.votes import of_contest
-from ballotgrid.plans.results.first_round import scoped_sites
-from ballotgrid.sinks.datasets import write_lines
-from ballotgrid.sinks.geojson import multi_polygon, point, to_feature
-from ballotgrid.sources.bundles import entries_with_shares, parse_bundles, scope_leader
+from ballotgrid.plans.results import first_round
+from ballotgrid.sinks.layers import MapView, publish_sites, publish_territories, territory_shapes, with_rollup
+from ballotgrid.sources.bundles import entries_with_shares, parse_bundles, scope_lead, scope_leader
+from ballotgrid.sources.published import is_published, read_summaries
 from ballotgrid.sources.tables import Data, Tables
-from ballotgrid.sources.topojson import read_territories
-from ballotgrid.workspace import lookup_table, materialize, output_folder
+from ballotgrid.workspace import lookup_table, materialize, no_rows, output_folder
 
 FOLDER = "layers"
 
-# Published names of the properties that all features have.
-_COMMON_FIELDS = {
-    "municipio_codigo": "municipality",
-    "municipio_nombre": "municipality_name",
-    "provincia_codigo": "province",
-    "provincia_nombre": "province_name",
-    "departamento_codigo": "dept",
-    "departamento": "dept_name",
-    **COUNT_FIELDS,
-    "validos": "valid_rate",
-    "ganador_sigla": "winner",
-    "partido_ganador_scope": "area_winner",
-}
-_VOTE_COUNTS = [name for name in RESULT_COUNTS if name != "registered"]
-
-
-class MapView(NamedTuple):
-    """What a reader has chosen: a `party` whose share is mapped, a `winner` to colour by, and an `area`.
-
-    A published layer is replaced whole, so each view needs an output folder of its own.
-    """
-
-    party: str | None = None
-    winner: str | None = None
-    area: AreaFilter = AreaFilter()
-
-
 WHOLE_MAP = MapView()
 
 
@@ -80,11 +46,24 @@ def site_layer(
 def municipal_site_layer(
     spark: SparkSession, data: Data, out_dir: str | None = None, contest: str = MAYOR, view: MapView = WHOLE_MAP
 ) -> DataFrame:
-    """Labelled points for a contest decided by municipality, with the site's winner and the published one."""
+    """Labelled points for a contest decided by municipality, with the site's winner and the published one.
+
+    `winner_source` says where that comes from: the first-round `summary` in the output folder or, for a
+    municipality without one, the `shares` of the site's bundle. These are rounded, so `tied_shares` name nobody.
+    """
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
-    sites = _entries(tables, contest).withColumn("area_winner", scope_leader("municipality"))
-    sites = materialize(sites.drop("scope_leaders", "electorate"))
-    return _publish_sites(sites, tables, view, f"{out}/{FOLDER}/sites/contest={contest}")
+    summaries = no_rows(spark, "contest string, scope string, winner string")
+    if is_published(spark, f"{out}/{first_round.FOLDER}/municipalities"):
+        summaries = lookup_table(read_summaries(spark, f"{out}/{first_round.FOLDER}", "municipality"))
+    summaries = of_contest(summaries, contest).selectExpr("scope AS municipality", "struct(winner) AS summary")
+
+    has_summary, lead = F.col("summary").isNotNull(), scope_lead("municipality")
+    winner = F.when(has_summary, F.col("summary.winner")).when(~lead["is_tied"], lead["party"])
+    source = F.when(has_summary, "summary").when(lead["is_tied"], "tied_shares").when(lead.isNotNull(), "shares")
+    sites = _entries(tables, contest).join(summaries, "municipality", "left")
+    sites = sites.withColumns({"area_winner": winner, "winner_source": source}).drop("scope_leaders", "summary")
+    path = f"{out}/{FOLDER}/sites/contest={contest}"
+    return _publish_sites(materialize(sites.drop("electorate")), tables, view, path, ganador_fuente="winner_source")
 
 
 def territory_layer(
@@ -98,19 +77,8 @@ def territory_layer(
     area = ["area_level", "area_code"]
     rollups = rollup_results(_entries(tables, contest))
     shapes = at_levels(_territories(tables, view)).join(tables.areas.select(*area, "area_name"), area)
-
-    leader = F.get("detail", 0)
-    derived = {
-        "area_winner": leader["party"],
-        "winner_share": leader["share"],
-        "valid_rate": F.col("valid_per_registered"),
-    }
-    layer = _publish_territories(
-        shapes.join(rollups, area, "left").withColumns(derived),
-        view,
-        f"{out}/{FOLDER}/territories/contest={contest}",
-        ["area_level", "dept"],
-    )
+    path = f"{out}/{FOLDER}/territories/contest={contest}"
+    layer = publish_territories(with_rollup(shapes, rollups), view, path, ["area_level", "dept"])
     figures = ["registered", "valid_votes", "valid_per_registered", "winner", "winner_share"]
     return layer.select("area_level", "feature_no", "feature_id", "area_code", "area_name", *figures)
 
@@ -121,14 +89,14 @@ def municipal_territory_layer(
     """Each named municipality's shape with its first-round summary, for every contest decided by municipality."""
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
     contests = tables.contests.where(F.col("scope_level") == "municipality")
-    scopes = summarize_scopes(scoped_sites(tables.replacing(contests=contests)))
+    scopes = summarize_scopes(first_round.scoped_sites(tables.replacing(contests=contests)))
     summaries = scopes.withColumn("detail", sparse_shares()).selectExpr(
         "contest", "scope AS area_code", *RESULT_COUNTS, "valid_rate", "winner AS area_winner", "winner_share", "detail"
     )
     named = _territories(tables, view).withColumn("area_name", F.col("municipality_name")).dropna(subset=["area_name"])
     shapes = for_each(at_levels(named, ["municipality"]), contests, "contest")
 
-    layer = _publish_territories(
+    layer = publish_territories(
         shapes.join(summaries, ["contest", "area_code"], "left"),
         view,
         f"{out}/{FOLDER}/municipal_territories",
@@ -147,57 +115,19 @@ def _labelled(rows: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _territories(tables: Tables, view: MapView) -> DataFrame:
-    codes = {
-        "feature_id": F.concat(F.lit("territorio-"), "municipality"),
-        "province": province_of("municipality"),
-        "dept": dept_of("municipality"),
-    }
-    return _labelled(read_territories(tables.base_docs).withColumns(codes).where(view.area.test()), tables)
-
-
-def _shown_winner(view: MapView, *candidates: ColumnOrName) -> Column:
-    return normalize_name(F.coalesce(F.lit(view.winner), *candidates))
-
-
-def _properties(own: Mapping[str, ColumnOrName], view: MapView) -> dict[str, ColumnOrName]:
-    return {
-        **own,
-        **_COMMON_FIELDS,
-        "invalido": 1 - F.col("valid_rate"),
-        "partido": F.lit(0.0) if view.party is None else party_share("detail", view.party),
-        "partidos_detalle_json": detail_to_json("detail"),
-    }
+    return _labelled(territory_shapes(tables.base_docs, view), tables)
 
 
-def _publish_sites(sites: DataFrame, tables: Tables, view: MapView, path: str) -> DataFrame:
+def _publish_sites(sites: DataFrame, tables: Tables, view: MapView, path: str, **more: str) -> DataFrame:
     shown = sites.dropna(subset=["x", "y"]).where(view.area.test()).withColumn("detail", party_detail())
     derived = {
         "registered": or_zero("registered"),
-        "winner": _shown_winner(view, F.get("detail", 0)["party"], "area_winner"),
+        "winner": view.shown_winner(F.get("detail", 0)["party"], "area_winner"),
         "valid_rate": ratio("valid_votes", "cast_votes"),
         "invalid_rate": invalid_rate("valid_votes", "cast_votes"),
     }
     layer = _labelled(shown, tables).withColumns(derived)
-
-    own = {"codigo": "site", "codigo_hover": "site", "nivel": F.lit("recinto"), "recinto": "site_name"}
-    _publish(layer, to_feature(point(), _properties(own | {"ganador": "scope_winner_share"}, view)), path, ["dept"])
+    publish_sites(layer, view, path, **more)
     names = ["site_name", "municipality", "municipality_name", "province_name", "dept_name"]
     figures = ["registered", "valid_votes", "cast_votes", "invalid_rate", "winner", "area_winner"]
-    return layer.select("bundle_id", "site", *names, *figures, "x", "y")
-
-
-def _publish_territories(shapes: DataFrame, view: MapView, path: str, by: list[str]) -> DataFrame:
-    layer = materialize(shapes.fillna(0, _VOTE_COUNTS).withColumn("winner", _shown_winner(view, "area_winner")))
-    own = {
-        "feature_id": "feature_id",
-        "codigo_hover": "area_code",
-        "nivel": lookup("area_level", LEVEL_NAMES),
-        "nombre_territorio": "area_name",
-        "ganador": "winner_share",
-    }
-    _publish(layer, to_feature(multi_polygon(), _properties(own, view), "feature_id"), path, by)
-    return layer
-
-
-def _publish(layer: DataFrame, feature: Column, path: str, by: list[str]) -> None:
-    write_lines(layer.withColumn("value", feature), path, by)
+    return layer.select("bundle_id", "site", *names, *figures, "x", "y", *more.values())

@@ -5,14 +5,21 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ballotgrid.files import SharedPath
+from ballotgrid.functions.times import stamp_text
+from ballotgrid.model import FIRST_ROUND, RUNOFF
+from ballotgrid.operators.votes import of_round
 from ballotgrid.plans.ingest import count_files, geometry, workbooks
 from ballotgrid.plans.maps import layers
+from ballotgrid.plans.maps.runoff import runoff_site_layer, runoff_territory_layer
 from ballotgrid.plans.results import first_round, governor, runoff
+from ballotgrid.sinks.datasets import write_lines
+from ballotgrid.sinks.timestamps import TIMESTAMP
 from ballotgrid.sources.published import read_map_bundles
 from ballotgrid.sources.tables import Data, Tables
-from ballotgrid.workspace import output_folder, run_together
+from ballotgrid.workspace import output_folder, run_together, scratch_scope
 
 FOLDER = "refresh"
 
@@ -31,6 +38,7 @@ class RunLog:
         """Run independent jobs side by side, skipping those that this run has finished before."""
         self._stage_no += 1
 
+        @scratch_scope()
         def run(name: str) -> None:
             marker = SharedPath(self._spark, f"{self._folder}/{self._run_no}/{name}.json")
             if not marker.exists():
@@ -55,16 +63,17 @@ def full_refresh(spark: SparkSession, data: Data, out_dir: str | None = None) ->
     landed, out = Tables.of(spark, data), output_folder(spark, out_dir)
     log = RunLog(spark, f"{out}/{FOLDER}")
 
-    def on(tables: Tables, *jobs: Callable[..., DataFrame], folder: str = out, prefix: str = "") -> dict:
+    def on(tables: Tables, *jobs: Callable[..., DataFrame]) -> dict:
         """The jobs by name, each ready to run on these tables."""
-        return {prefix + job.__name__: partial(job, spark, tables, folder) for job in jobs}
+        return {job.__name__: partial(job, spark, tables, out) for job in jobs}
 
     log.run_stage(
         "ingest",
         on(landed, geometry.geo_layer_ingest, geometry.department_territories, workbooks.results_from_downloads),
     )
 
-    turnout, tallies = workbooks.IngestedCount(spark, f"{out}/{workbooks.FOLDER}").as_tables(landed.contests)
+    ingested = workbooks.IngestedCount(spark, f"{out}/{workbooks.FOLDER}")
+    turnout, tallies = ingested.as_tables(landed.contests)
     count = landed.replacing(turnout=turnout, tallies=tallies, site_points=geometry.stored_site_points(spark, out))
     log.run_stage(
         "first_round",
@@ -76,13 +85,22 @@ def full_refresh(spark: SparkSession, data: Data, out_dir: str | None = None) ->
         on(count, runoff.runoff_site_results, runoff.runoff_summary, runoff.runoff_party_shares)
         | on(count, runoff.two_way_projection),
     )
+    log.run_stage("freshness", {"timestamps": partial(_stamp_rounds, ingested.sheets.read(), out)})
 
-    first_maps = count.replacing(map_bundles=read_map_bundles(spark, f"{out}/{first_round.FOLDER}"))
-    runoff_maps = count.replacing(map_bundles=runoff.published_bundles(spark, out))
+    maps = count.replacing(map_bundles=read_map_bundles(spark, f"{out}/{first_round.FOLDER}"))
     log.run_stage(
         "maps",
-        on(first_maps, layers.site_layer, layers.territory_layer)
-        | on(first_maps, layers.municipal_site_layer, layers.municipal_territory_layer)
-        | on(runoff_maps, layers.site_layer, layers.territory_layer, folder=f"{out}/{runoff.FOLDER}", prefix="runoff_"),
+        on(maps, layers.site_layer, layers.territory_layer, runoff_site_layer, runoff_territory_layer)
+        | on(maps, layers.municipal_site_layer, layers.municipal_territory_layer),
     )
     return log.finish()
+
+
+def _stamp_rounds(sheets: DataFrame, out: str) -> DataFrame:
+    """Write the time of the latest sheet beside the first round's documents, and beside each runoff's."""
+    latest = stamp_text(F.max("published_at")).alias("value")
+    first = of_round(sheets, FIRST_ROUND).agg(latest).dropna()
+    runoffs = of_round(sheets, RUNOFF).groupBy("dept").agg(latest)
+    write_lines(first, f"{out}/{first_round.FOLDER}/{TIMESTAMP}")
+    write_lines(runoffs, f"{out}/{runoff.FOLDER}/{TIMESTAMP}", ["dept"])
+    return runoffs.unionByName(first, allowMissingColumns=True)

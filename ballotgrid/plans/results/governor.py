@@ -1,5 +1,7 @@
 """The governor view: first-round results compacted to each department's top parties plus others."""
 
+import json
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ from ballotgrid.operators.votes import of_round, party_votes, roll_up, site_stan
 from ballotgrid.sinks.datasets import write_lines, write_table
 from ballotgrid.sinks.documents import PAGE_SIZE, page_counts, paginate, to_keyed_json, write_documents
 from ballotgrid.sinks.geojson import point, to_feature
-from ballotgrid.sources.published import read_text
+from ballotgrid.sources.published import is_published, list_parts, read_text
 from ballotgrid.sources.tables import Data, Tables
 from ballotgrid.workspace import lookup_table, materialize, output_folder, run_together
 
@@ -64,8 +66,8 @@ def governor_site_view(
 ) -> DataFrame:
     """Each mappable site's votes for its department's top parties and for the others, one row per slot.
 
-    Publishes one shard per department and then the manifest, so that a map which finds a
-    department in the manifest also finds its shard.
+    Publishes one shard per department and then the manifest, which lists the files of each shard under
+    `archivos`. So a map that finds a department in the manifest also finds all its sites.
     """
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
     sites = materialize(_mapped_sites(tables))
@@ -74,12 +76,12 @@ def governor_site_view(
 
     pages = paginate(view, "site", page_counts(departments, ["dept"], page_size))
     shards = to_keyed_json(pages, "site", record(_SHARD_FIELDS | {"resultados": slot_map()}), ["dept", "page"])
-    _, manifest = run_together(
+    parts, manifest = run_together(
         spark,
         lambda: write_documents(shards, f"{out}/{FOLDER}/shards"),
         lambda: _manifest(tables, sites, departments),
     )
-    _publish_manifest(manifest, out)
+    _publish_manifest(manifest, parts, out)
     return slot_rows(view, F.col("slots"), "slot").select(
         "dept", "site", "slot", "party", "votes", "winner", "registered", "site_name", "municipality_name", "x", "y"
     )
@@ -90,12 +92,14 @@ def governor_manifest(
 ) -> DataFrame:
     """Per department the winner, the votes of the top parties and others, and the centre of its map.
 
-    Only sites on the map count, so the totals can differ from the official summary.
+    Only sites on the map count, so the totals can differ from the official summary. The published
+    manifest lists the files of whichever shards are in the output folder.
     """
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
     sites = materialize(_mapped_sites(tables).select(*RACE, "ranking", "x", "y"))
     manifest = _manifest(tables, sites, top_parties(roll_up(sites, RACE), top))
-    _publish_manifest(manifest, out)
+    shards = f"{out}/{FOLDER}/shards"
+    _publish_manifest(manifest, list_parts(spark, shards) if is_published(spark, shards) else [], out)
     return slot_rows(manifest, F.col("slots"), "slot").select(
         "dept", "slot", "party", "votes", "dept_name", "winner", "centre_x", "centre_y"
     )
@@ -170,7 +174,16 @@ def _manifest(tables: Tables, sites: DataFrame, departments: DataFrame) -> DataF
     return lookup_table(label_geography(entries, tables.areas, "department"))
 
 
-def _publish_manifest(manifest: DataFrame, out: str) -> None:
-    centre = F.array("centre_x", "centre_y")
-    entry = record({"nombre": "dept_name", "center": centre, "partidos": slot_map(), "ganador": "winner"})
-    write_documents(to_keyed_json(manifest, "dept", entry), f"{out}/{FOLDER}/manifest")
+def _publish_manifest(manifest: DataFrame, shard_parts: list[dict[str, str]], out: str) -> None:
+    files = defaultdict(list)
+    for part in shard_parts:
+        files[part["dept"]].append(f"shards/{part['file']}")
+    listed = F.try_element_at(F.from_json(F.lit(json.dumps(files)), "map<string, array<string>>"), "dept")
+    entry = {
+        "nombre": "dept_name",
+        "center": F.array("centre_x", "centre_y"),
+        "partidos": slot_map(),
+        "ganador": "winner",
+        "archivos": F.coalesce(listed, F.array()),
+    }
+    write_documents(to_keyed_json(manifest, "dept", record(entry)), f"{out}/{FOLDER}/manifest")

@@ -4,39 +4,32 @@ Runoff rules differ from the first round's: no site is left out, whatever it lac
 counts and shares are 0.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotgrid.files import SharedPath
-from ballotgrid.model import FIRST_ROUND, GOVERNOR, RESULT_COUNTS, RUNOFF, SCOPE, SITE, STATION
+from ballotgrid.functions.numbers import round_share
+from ballotgrid.model import FIRST_ROUND, GOVERNOR, RESULT_COUNTS, RUNOFF, SCOPE, STATION
 from ballotgrid.operators.finalists import apportion_votes, check_finalists, configured_finalists, pair_stations
-from ballotgrid.operators.geography import current_points, label_geography
+from ballotgrid.operators.geography import label_geography
 from ballotgrid.operators.reshape import first_available
 from ballotgrid.operators.results import (
     count_sites,
     inherit_coordinates,
-    mappable_sites,
     summarize_scopes,
     winner_share_at_site,
     with_department_scope,
 )
-from ballotgrid.operators.turnout import municipality_names, site_places, sum_site_turnout
-from ballotgrid.operators.votes import (
-    of_contest,
-    of_round,
-    ranked_votes,
-    roll_up,
-    site_standings,
-    site_totals,
-    unit_shares,
-)
-from ballotgrid.plans.results.first_round import SITE_RESULT_COLUMNS, SITE_RESULTS
+from ballotgrid.operators.turnout import names_by_site
+from ballotgrid.operators.votes import of_contest, of_round, ranked_votes, roll_up, site_standings, unit_shares
+from ballotgrid.plans.results.first_round import SITE_RESULT_COLUMNS, stored_site_results
 from ballotgrid.sinks.datasets import write_table
 from ballotgrid.sinks.documents import PAGE_SIZE, page_counts, write_documents
 from ballotgrid.sinks.results import department_document, municipality_document, share_documents, site_documents
-from ballotgrid.sources.published import read_map_bundles
+from ballotgrid.sources.published import is_published
 from ballotgrid.sources.tables import SCHEMAS, Data, Tables
-from ballotgrid.workspace import lookup_table, materialize, output_folder, run_together
+from ballotgrid.workspace import lookup_table, materialize, output_folder, run_together, scratch_scope
 
 FOLDER = "runoff"
 PROJECTION_FOLDER = "projection"
@@ -53,7 +46,7 @@ def runoff_site_results(
     """
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
     sites, previous = run_together(
-        spark, lambda: materialize(_runoff_sites(tables)), lambda: _first_round_sites(tables, out)
+        spark, lambda: materialize(_runoff_sites(tables)), lambda: stored_site_results(tables, out)
     )
     scopes = lookup_table(roll_up(sites, SCOPE))
     results = inherit_coordinates(winner_share_at_site(sites, scopes), previous).select(*SITE_RESULT_COLUMNS)
@@ -71,13 +64,13 @@ def runoff_site_results(
 def runoff_summary(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Each department's runoff winner and ballot counts; publishes them with the list of municipalities."""
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
-    turnout = of_round(tables.turnout, RUNOFF, GOVERNOR)
-    places = site_places(turnout).groupBy("dept").agg(F.count_distinct("municipality").alias("municipalities"))
+    names = lookup_table(names_by_site(of_round(tables.turnout, RUNOFF, GOVERNOR)))
+    places = names.groupBy("dept").agg(F.count("municipality").alias("municipalities"))
     summaries = summarize_scopes(_runoff_sites(tables)).join(places, "dept", "left")
     summaries = summaries.fillna(0, ["winner_share", "municipalities"])
     summaries = lookup_table(label_geography(summaries, tables.areas, "department"))
 
-    directory = label_geography(municipality_names(turnout), tables.areas, "department")
+    directory = label_geography(names, tables.areas, "department")
     run_together(
         spark,
         lambda: write_documents(department_document(summaries), f"{out}/{FOLDER}/departments"),
@@ -100,7 +93,12 @@ def runoff_party_shares(
     scopes = lookup_table(roll_up(sites, SCOPE))
     order = ranked_votes(scopes, "dept").select("dept", "party", "party_rank")
 
-    documents = share_documents(sites, scopes, order, "dept", page_counts(scopes, ["dept"], page_size))
+    def by_share(entry: Column) -> Column:
+        return entry.withField("deficit", -round_share(entry["votes"], "valid_votes"))
+
+    # A map takes the first of a site's equal shares for its winner, which is to be the leftmost party.
+    listed = sites.withColumn("ranking", F.sort_array(F.transform("ranking", by_share)))
+    documents = share_documents(listed, scopes, order, "dept", page_counts(scopes, ["dept"], page_size))
     write_documents(documents, f"{out}/{FOLDER}/shares")
     shares = unit_shares(sites, scopes).join(order, ["dept", "party"])
     return shares.select("dept", "unit_level", "unit_code", "party", "votes", "share", "party_rank")
@@ -157,22 +155,20 @@ def projected_runoff(spark: SparkSession, data: Data, out_dir: str | None = None
     return runoff_summary(spark, rehearsal, f"{out}/{PROJECTION_FOLDER}").drop("municipalities")
 
 
-def published_bundles(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The runoff's published site results and shares, as the `map_bundles` of its map."""
-    return read_map_bundles(spark, f"{out_dir}/{FOLDER}", "dept").drop("dept").withColumn("contest", F.lit(GOVERNOR))
+@scratch_scope()
+def published_folder(spark: SparkSession, tables: Tables, out: str, anew: bool = False) -> str:
+    """The folder of the runoff's documents. Those that are absent, or all of them `anew`, are published now."""
+    jobs = {
+        "sites": runoff_site_results,
+        "shares": runoff_party_shares,
+        "departments": runoff_summary,
+        "municipalities": runoff_summary,
+    }
+    due = {job for name, job in jobs.items() if anew or not is_published(spark, f"{out}/{FOLDER}/{name}")}
+    run_together(spark, *(partial(job, spark, tables, out) for job in due))
+    return f"{out}/{FOLDER}"
 
 
 def _runoff_sites(tables: Tables) -> DataFrame:
     turnout, tallies = (of_round(rows, RUNOFF, GOVERNOR) for rows in (tables.turnout, tables.tallies))
     return with_department_scope(count_sites(turnout, site_standings(tallies), "full"))
-
-
-def _first_round_sites(tables: Tables, out: str) -> DataFrame:
-    """The stored first-round site results. If none are published yet, the governor's go to scratch."""
-    path = f"{out}/{SITE_RESULTS}"
-    if SharedPath(tables.spark, f"{path}/_SUCCESS").exists():
-        return tables.spark.read.schema("contest string, dept string, site string, x double, y double").parquet(path)
-    turnout, tallies = (of_round(rows, FIRST_ROUND, GOVERNOR) for rows in (tables.turnout, tables.tallies))
-    sites = sum_site_turnout(turnout).join(site_totals(tallies), SITE)
-    mapped = mappable_sites(sites, current_points(tables.site_points))
-    return materialize(mapped.select("contest", "dept", "site", "x", "y"))

@@ -7,6 +7,8 @@ from ballotgrid.functions.times import stamp_text
 from ballotgrid.sinks.datasets import write_lines
 
 ALL_DEPARTMENTS = "all"
+# The folder beside a round's documents that says how fresh they are.
+TIMESTAMP = "timestamp"
 
 
 def write_timestamps(times: DataFrame, path: str) -> None:

@@ -80,8 +80,12 @@ def share_list(shares: Column) -> Column:
 
 def scope_leader(code: str) -> Column:
     """Who leads the entry's department or municipality, going by the scope shares of its own bundle."""
-    position = F.array_position("scope_leaders.scope", F.col(code)).cast("int")
-    return F.get("scope_leaders", position - 1)["party"]
+    return scope_lead(code)["party"]
+
+
+def scope_lead(code: str) -> Column:
+    """That `party`, and whether it `is_tied` with one of a higher name."""
+    return F.get("scope_leaders", F.array_position("scope_leaders.scope", F.col(code)).cast("int") - 1)
 
 
 def _entries() -> Column:
@@ -91,10 +95,15 @@ def _entries() -> Column:
 def _scope_leaders() -> Column:
     """The scopes that have a positive share, each with its best one. Of two with one code, the better is first."""
     positive = "filter(map_entries(scope.value), share -> share.value > 0)"
-    best = f"array_min(transform({positive}, share -> struct(-share.value AS deficit, share.key AS party)))"
-    leaders = F.expr(f"transform(map_entries(scope_shares), scope -> struct({best} AS leader, scope.key AS code))")
-    led = F.sort_array(F.filter(leaders, lambda scope: scope["leader"].isNotNull()))
-    return F.transform(led, lambda one: record({"scope": normalize_code(one["code"]), "party": one["leader"]["party"]}))
+    ranked = f"sort_array(transform({positive}, share -> struct(-share.value AS deficit, share.key AS party)))"
+    scopes = F.expr(f"transform(map_entries(scope_shares), scope -> struct({ranked} AS ranked, scope.key AS code))")
+
+    def lead(scope: Column) -> Column:
+        first, second = (F.get(scope["ranked"], place) for place in (0, 1))
+        is_tied = first["deficit"].eqNullSafe(second["deficit"])
+        return record({"scope": normalize_code(scope["code"]), "party": first["party"], "is_tied": is_tied})
+
+    return F.transform(F.sort_array(F.filter(scopes, lambda scope: F.size(scope["ranked"]) > 0)), lead)
 
 
 def _typed(entries: DataFrame) -> DataFrame:

@@ -1,15 +1,44 @@
 """Published documents, read back from their folders."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from functools import reduce
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotgrid.files import SharedPath
-from ballotgrid.functions.json import parse_keyed
+from ballotgrid.functions.columns import computed_once, record
+from ballotgrid.functions.json import parse_document, parse_keyed
+from ballotgrid.functions.keys import dept_of
+from ballotgrid.model import SITE_FIELDS, SUMMARY_FIELDS
+from ballotgrid.sources.bundles import share_list
 from ballotgrid.workspace import no_rows
 
-SITE_RECORD = """struct<municipio string, recinto string, voto_valido bigint, voto_blanco bigint,
-    voto_nulo bigint, voto_emitido bigint, habilitados bigint, validos double, ganador double,
-    x double, y double>"""
+# The file in each folder of documents that lists all their parts. It is written last.
+INDEX = "_index.json"
+# The folders of documents that each round publishes.
+DOCUMENTS = ("sites", "shares", "departments", "municipalities")
+
+_COUNTS = "voto_valido bigint, voto_blanco bigint, voto_nulo bigint, voto_emitido bigint, habilitados bigint"
+_SITE = f"struct<municipio string, recinto string, {_COUNTS}, validos double, ganador double, x double, y double>"
+_SUMMARY = f"struct<nombre string, {_COUNTS}, validos double, ganador double>"
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether a folder of documents was written to its end."""
+    return SharedPath(spark, f"{path}/{INDEX}").exists()
+
+
+def list_parts(spark: SparkSession, path: str) -> list[dict[str, str]]:
+    """Each `file` that a folder of documents holds, relative to it, with the keys of its `key=value` folders."""
+    parts = []
+    for uri in sorted(spark.read.text(path, recursiveFileLookup=True).inputFiles()):
+        file = unquote(uri).rpartition(f"/{path.rpartition('/')[2]}/")[2]
+        keys = (folder.partition("=") for folder in file.split("/")[:-1])
+        parts.append({key: unquote(value) for key, _, value in keys} | {"file": file})
+    return parts
 
 
 def read_text(spark: SparkSession, path: str, keys: str, whole_files: bool = True) -> DataFrame:
@@ -36,3 +65,74 @@ def read_map_bundles(spark: SparkSession, folder: str, by: str = "contest") -> D
     shares = read_documents(spark, f"{folder}/shares", by).withColumnRenamed("value", "shares_json")
     bundles = shares.join(sites, [by, "page"], "full")
     return bundles.select(F.xxhash64(by, "page").alias("bundle_id"), by, "sites_json", "shares_json")
+
+
+def read_site_records(spark: SparkSession, folder: str, by: str = "contest") -> DataFrame:
+    """The records of a round's site documents, under the names that they were published from."""
+    return read_keyed_json(read_documents(spark, f"{folder}/sites", by), "site", _SITE).select(by, "site", *_site())
+
+
+def read_sites_with_shares(spark: SparkSession, folder: str, by: str = "contest") -> DataFrame:
+    """`read_site_records` with each site's list of `shares`, which is on the matching page."""
+    pages = read_map_bundles(spark, folder, by)
+    paired = F.map_zip_with(
+        parse_keyed("sites_json", _SITE),
+        F.coalesce(_share_maps("shares_json", "recintos"), F.create_map()),
+        lambda site, own, shares: record({"site": site, "record": own, "shares": share_list(shares)}),
+    )
+    sites = pages.select(by, F.inline(F.map_values(paired))).where("record IS NOT NULL")
+    return sites.select(by, "site", *_site(), "shares")
+
+
+def read_scope_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """The list of `shares` of each `contest` and `scope`, which every page of a contest repeats."""
+    pages = read_documents(spark, f"{folder}/shares")
+    scopes = pages.select("contest", F.explode(_share_maps("value", "scopes")).alias("scope", "shares"))
+    return scopes.groupBy("contest", "scope").agg(F.max(share_list(F.col("shares"))).alias("shares"))
+
+
+def read_summaries(spark: SparkSession, folder: str, *levels: str) -> DataFrame:
+    """One row per `contest` and `scope` in a round's summaries at these levels. An area's names are no contest."""
+
+    def at_level(level: str) -> DataFrame:
+        areas = _read_areas(spark, folder, level, "map<string, string>")
+        members = areas.select("scope", F.lit(level).alias("scope_level"), F.explode("record").alias("contest", "text"))
+        return members.withColumn("summary", computed_once(parse_document("text", _SUMMARY)))
+
+    summaries = reduce(DataFrame.union, map(at_level, levels)).where("summary.voto_valido IS NOT NULL")
+    figures = [F.col("summary")[field].alias(name) for field, name in SUMMARY_FIELDS.items()]
+    return summaries.select("contest", dept_of("scope").alias("dept"), "scope", "scope_level", *figures)
+
+
+def read_municipality_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `municipality` of a round's summaries with its `municipality_name`."""
+    areas = _read_areas(spark, folder, "municipality", "struct<nombre_municipio string>")
+    return areas.selectExpr("scope AS municipality", "record.nombre_municipio AS municipality_name")
+
+
+def document_problems(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `file` of a round's `documents` that its index lists in vain or that is no JSON object, with a `reason`."""
+    missing = []
+    for name in DOCUMENTS:
+        listed = json.loads(SharedPath(spark, f"{folder}/{name}/{INDEX}").read_text())["parts"]
+        present = {part["file"] for part in list_parts(spark, f"{folder}/{name}")}
+        missing += [f"{name}/{part['file']}" for part in listed if part["file"] not in present]
+    absent = spark.createDataFrame(pa.table({"file": pa.array(missing, pa.string())}))
+
+    files = spark.read.load([f"{folder}/{name}" for name in DOCUMENTS], "binaryFile", recursiveFileLookup=True)
+    broken = files.where(parse_document(F.col("content").cast("string"), "struct<>").isNull())
+    name = F.substr("path", F.lit(len(SharedPath(spark, folder).qualified()) + 2))
+    return absent.withColumn("reason", F.lit("missing")).union(broken.select(name, F.lit("not_object")))
+
+
+def _read_areas(spark: SparkSession, folder: str, level: str, schema: str) -> DataFrame:
+    name = {"department": "departments", "municipality": "municipalities"}[level]
+    return read_keyed_json(spark.read.text(f"{folder}/{name}", wholetext=True), "scope", schema)
+
+
+def _share_maps(text: str, member: str) -> Column:
+    return parse_document(text, f"struct<{member} map<string, map<string, double>>>")[member]
+
+
+def _site() -> list[Column]:
+    return [F.col("record")[field].alias(name) for field, name in SITE_FIELDS.items()]

@@ -1,12 +1,14 @@
 """The whole chain, from workbooks and map pages to layers."""
 
+from pathlib import Path
+
 import pytest
 
 from ballotgrid.model import STATION_HEADERS
 from ballotgrid.plans.refresh import full_refresh
 from tests.builders import boundary_document, download, envelope, point_page, row_of_squares, six_stations, workbook
 from tests.interruptions import stopping_at
-from tests.support import part_files, values, written_json
+from tests.support import part_files, stored, values, written_json, written_lines
 
 
 @pytest.fixture
@@ -28,6 +30,8 @@ def landed(tables) -> str:
 
 
 def test_a_refresh_goes_on_where_it_stopped(spark, landed, out):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch = set(shared.glob("*/scratch-*"))
     with stopping_at("runoff_summary.json"):
         full_refresh(spark, landed, out)
     finished = part_files(out / "first_round") + part_files(out / "ingest")
@@ -43,6 +47,10 @@ def test_a_refresh_goes_on_where_it_stopped(spark, landed, out):
     winners = {site["codigo"]: site["ganador_sigla"] for site in sites}
     assert winners == {"10.1": "Z.P.", "10.10": "BETA - X", "11.1": "Z.P."}
     assert len(written_json(out / "runoff/layers/territories")) == 4
+    stamps = [written_lines(out / folder / "timestamp") for folder in ("first_round", "runoff")]
+    assert stamps == [["2025-03-09 13:00:00"], ["2025-03-09 14:00:00"]]
+    assert stored(out / "ingest/unplaced", "download_id", "row_no") == [(1, 2), (1, 2), (2, 2)]
+    assert set(shared.glob("*/scratch-*")) == scratch
 
 
 def test_a_finished_refresh_is_followed_by_a_new_one(spark, tables, landed, out):

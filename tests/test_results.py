@@ -5,6 +5,7 @@ import pytest
 from ballotgrid.operators.ballots import STRIP_SLOTS
 from ballotgrid.plans.analysis.audit import station_audit, validated_totals
 from ballotgrid.plans.ingest.count_files import export_contest_csv, read_tally_files
+from ballotgrid.plans.ingest.history import history_long
 from ballotgrid.plans.results.first_round import publish_first_round, scope_summary, site_results
 from ballotgrid.plans.results.governor import governor_site_view, top_parties_legend
 from ballotgrid.plans.results.runoff import runoff_party_shares, runoff_site_results, runoff_summary, two_way_projection
@@ -75,6 +76,8 @@ def test_the_governor_view_counts_only_sites_on_the_map(spark, small, out):
 
     (manifest,) = written_json(out / "governor_view/manifest")
     assert list(manifest["8"].pop("partidos").items()) == [("Z.P.", 61), ("ALFA", 51), ("otros", 25)]
+    listed = [out / "governor_view" / file for file in manifest["8"].pop("archivos")]
+    assert listed == part_files(out / "governor_view/shards")
     assert manifest == {"8": {"nombre": "Río Ocho", "center": [2.33333, 1.33333], "ganador": "Z.P."}}
     (shard,) = written_json(out / "governor_view/shards/dept=8")
     assert shard["10.10"]["resultados"] == {"Z.P.": 1, "ALFA": 11, "otros": 20}
@@ -102,6 +105,12 @@ def test_the_runoff_takes_coordinates_from_the_stored_first_round(spark, small,
     assert part_files(out / "first_round") == first_round
 
 
+def test_the_runoff_stores_the_governors_first_round_if_that_is_absent(spark, small, out):
+    runoff_site_results(spark, small, out)
+    first_round = stored(out / "first_round/site_results", "contest", "site", "scope_winner_share")
+    assert first_round == [("gobernador", "10.1", 0.375), ("gobernador", "10.10", 0.3438), ("gobernador", "11.1", 0.4)]
+
+
 def test_runoff_summary_and_share_documents(spark, small, out):
     runoff_summary(spark, small, out)
     runoff_party_shares(spark, small, out)
@@ -151,9 +160,8 @@ def test_a_ballot_of_any_length_is_counted_whole(spark, tables, job, parties):
     assert_agrees_with_statement(spark, job, tables(turnout=[place(1), place(2, "10.2"), place(3)], tallies=tallies))
 
 
-@pytest.mark.parametrize("job", [site_results, top_parties_legend, read_tally_files, validated_totals])
+@pytest.mark.parametrize("job", [site_results, top_parties_legend, read_tally_files, validated_totals, history_long])
 def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward, configure, monkeypatch, job):
-    monkeypatch.setattr("ballotgrid.workspace.LOOKUP_ROWS", 1)
     monkeypatch.setattr("ballotgrid.operators.salting.ROWS_PER_SALT", 3)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     assert_agrees_with_statement(spark, job, awkward)
