@@ -80,12 +80,14 @@ def full_refresh(spark: SparkSession, data: Data, out_dir: str | None = None) ->
         on(count, first_round.publish_first_round, governor.governor_site_view, governor.site_geojson_export)
         | on(count, governor.department_legend, count_files.export_contest_csv),
     )
+    first, second = (of_round(ingested.sheets.read(), round_no) for round_no in (FIRST_ROUND, RUNOFF))
+    log.run_stage("freshness", {"first_round_timestamp": partial(_stamp, first, f"{out}/{first_round.FOLDER}")})
     log.run_stage(
         "runoff",
         on(count, runoff.runoff_site_results, runoff.runoff_summary, runoff.runoff_party_shares)
         | on(count, runoff.two_way_projection),
     )
-    log.run_stage("freshness", {"timestamps": partial(_stamp_rounds, ingested.sheets.read(), out)})
+    log.run_stage("freshness", {"runoff_timestamp": partial(_stamp, second, f"{out}/{runoff.FOLDER}", "dept")})
 
     maps = count.replacing(map_bundles=read_map_bundles(spark, f"{out}/{first_round.FOLDER}"))
     log.run_stage(
@@ -96,11 +98,8 @@ def full_refresh(spark: SparkSession, data: Data, out_dir: str | None = None) ->
     return log.finish()
 
 
-def _stamp_rounds(sheets: DataFrame, out: str) -> DataFrame:
-    """Write the time of the latest sheet beside the first round's documents, and beside each runoff's."""
-    latest = stamp_text(F.max("published_at")).alias("value")
-    first = of_round(sheets, FIRST_ROUND).agg(latest).dropna()
-    runoffs = of_round(sheets, RUNOFF).groupBy("dept").agg(latest)
-    write_lines(first, f"{out}/{first_round.FOLDER}/{TIMESTAMP}")
-    write_lines(runoffs, f"{out}/{runoff.FOLDER}/{TIMESTAMP}", ["dept"])
-    return runoffs.unionByName(first, allowMissingColumns=True)
+def _stamp(sheets: DataFrame, folder: str, *by: str) -> DataFrame:
+    """Write the time of the latest sheet beside a round's documents."""
+    latest = sheets.groupBy(*by).agg(stamp_text(F.max("published_at")).alias("value")).dropna()
+    write_lines(latest, f"{folder}/{TIMESTAMP}", by)
+    return latest

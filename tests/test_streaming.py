@@ -15,7 +15,7 @@ from ballotgrid.streaming.monitors import stream_freshness, stream_station_revis
 from ballotgrid.streaming.results import follow_site_votes, stream_scope_results, stream_site_upsert
 from tests.builders import NOON, as_arrow, live_row, place
 from tests.interruptions import run_in_deliveries
-from tests.support import assert_same_rows, stated_result, values, written_lines
+from tests.support import assert_same_rows, stated_result, stored, values, written_lines
 
 STREAMS = [
     (stream_scope_results, "/scopes/"),
