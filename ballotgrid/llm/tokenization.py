@@ -15,7 +15,7 @@ from ballotgrid.llm.batches import Words, binaries, bounds_of, flat_bytes, range
 from ballotgrid.llm.expressions import text_of
 from ballotgrid.llm.frames import extended_schema
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 _WORDS_PER_CALL = 128
 _ID = np.dtype("<u4")
 
