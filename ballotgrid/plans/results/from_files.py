@@ -55,11 +55,12 @@ def publish_from_csv_folders(spark: SparkSession, data: Data, out_dir: str | Non
 
 
 def _read_count(landed: Tables, reports: str) -> Tables:
-    """The inputs with `turnout` and `tallies` from the complete folders. Only the runoff's may be spelled either way."""
+    """The inputs with `turnout` and `tallies` from the complete folders; the runoff's may have either spelling."""
     folders = list_folders(list_count_files(landed.file_lines)).join(department_slugs(landed.areas), "dept_slug")
     in_first_round = (F.col("round_no") == FIRST_ROUND) & (F.col("spelling") == 0)
     in_runoff = (F.col("round_no") == RUNOFF) & (F.col("contest") == GOVERNOR)
-    folders = materialize(folders.join(contest_slugs(landed.contests), "contest_slug").where(in_first_round | in_runoff))
+    folders = folders.join(contest_slugs(landed.contests), "contest_slug")
+    folders = materialize(folders.where(in_first_round | in_runoff))
     chosen = first_available(folders.where("is_complete"), ["batch", *RACE], ["spelling"])
     files = CountFiles(landed.file_lines, files_in(chosen), RACE)
 
@@ -76,7 +77,7 @@ def _read_count(landed: Tables, reports: str) -> Tables:
 
 
 def _stamp(landed: Tables, out: str) -> None:
-    """The first round is as fresh as its latest department. Each runoff takes its best file, the latest among equals."""
+    """The first round is as fresh as its latest department. A runoff takes its best file, the latest of equals."""
     times = of_round(count_files.department_times(landed), FIRST_ROUND)
     latest = times.agg(stamp_text(F.max("published_at")).alias("value"))
     write_lines(latest.dropna(), f"{out}/{first_round.FOLDER}/{TIMESTAMP}")

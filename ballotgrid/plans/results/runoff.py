@@ -45,10 +45,12 @@ def runoff_site_results(
     reported.
     """
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
-    sites, previous = run_together(
-        spark, lambda: materialize(_runoff_sites(tables)), lambda: stored_site_results(tables, out)
-    )
-    scopes = lookup_table(roll_up(sites, SCOPE))
+
+    def count() -> tuple[DataFrame, DataFrame]:
+        counted = materialize(_runoff_sites(tables))
+        return counted, lookup_table(roll_up(counted, SCOPE))
+
+    (sites, scopes), previous = run_together(spark, count, lambda: stored_site_results(tables, out))
     results = inherit_coordinates(winner_share_at_site(sites, scopes), previous).select(*SITE_RESULT_COLUMNS)
 
     documents = site_documents(results, "dept", page_counts(scopes, ["dept"], page_size))

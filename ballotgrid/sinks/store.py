@@ -148,7 +148,8 @@ class Store:
         if not (filled := [(name, part.version) for name, part in parts if part.rows]):
             return no_rows(self._spark, schema)
         rows = self._scan((version for _, version in filled), "rows", schema)
-        rows = rows.where(F.concat("version", self._partition_name()).isin([version + name for name, version in filled]))
+        current = [version + name for name, version in filled]
+        rows = rows.where(F.concat("version", self._partition_name()).isin(current))
         if overriding := [part.version for _, part in parts if part.overrides]:
             keys = self._scan(overriding, "keys", StructType([schema[name] for name in key]))
             rows = rows.join(keys.groupBy(*key).agg(F.max("version").alias("replaced_in")), key, "left")

@@ -67,7 +67,7 @@ def _store(rows: DataFrame, **options: str) -> tuple[DataFrame, ScratchFolder]:
     if (made := _scratch.get()) is not None:
         made.append(folder)
     path = f"{folder.qualified()}/rows"
-    rows.write.options(**options).parquet(path)
+    rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path), folder
 
 

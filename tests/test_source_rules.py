@@ -169,7 +169,10 @@ def bundles(tables) -> str:
 
 def test_a_turnout_rollup_skips_entries_with_junk_voters(spark, bundles):
     provinces = published.area_turnout_rollup(spark, bundles).where("area_level = 'province'")
-    assert [row[2:] for row in values(provinces)] == [("201", 1, 0, 0, 0, 0, 0, None), ("801", 2, 20, 0, 2, 27, 21, 20 / 20.5)]
+    assert [row[2:] for row in values(provinces)] == [
+        ("201", 1, 0, 0, 0, 0, 0, None),
+        ("801", 2, 20, 0, 2, 27, 21, 20 / 20.5),
+    ]
 
 
 def test_a_share_rollup_merges_spellings_and_gives_ties_to_the_lowest_name(spark, bundles):

@@ -193,8 +193,9 @@ def test_a_sheet_with_cells_in_the_last_column_is_read_whole_in_little_memory(sp
         for name in near.namelist():
             far.writestr(name, near.read(name).replace(b'r="D', b'r="XFD'))
 
+    batch = pa.record_batch({"download_id": [1], "workbook": [file.getvalue()]})
     tracemalloc.start()
-    rows = sum(map(len, downloads._unpack(None, [pa.record_batch({"download_id": [1], "workbook": [file.getvalue()]})])))
+    rows = sum(map(len, downloads._unpack(None, [batch])))
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert rows == 50_002 and peak < 5 * downloads.HELD_BYTES
