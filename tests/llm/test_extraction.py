@@ -31,6 +31,7 @@ ANONYMOUS = [
     "<div><div>{menu}</div><div><h1>{title}</h1>{body}</div><div><div>{line}</div>{menu}</div></div>",
     "<div>{line}</div><div><div><h1>{title}</h1><div>{body}</div></div><div>{menu}<p>{line}</p></div></div>",
 ]
+FRAGMENTS = "<p>|</p>|<li>|<td>|<a href=x>|</a>|<div hidden>|</div>|<![x]>|<!--|-->|<|&|x".split("|")
 
 
 def page(prose: Prose, layout: str) -> tuple[str, str]:
@@ -90,13 +91,13 @@ def test_a_model_trained_on_one_layout_holds_on_others(spark):
 def test_labels_overrule_the_prior(spark):
     prose = Prose(15)
     untitled = [(html, text.partition("\n\n")[2]) for html, text in (page(prose, PLAIN) for _ in range(220))]
-    training, unseen = (spark.createDataFrame(rows, "html string, truth string") for rows in (untitled[20:], untitled[:20]))
+    training, unseen = (spark.createDataFrame(rows, ["html", "truth"]) for rows in (untitled[20:], untitled[:20]))
     extracted = extract_main_text(unseen, train_content_model(training, "truth"))
     assert extracted.where("text = truth").count() == 20
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <a\thref=x> </a> <div\thidden> </div> <![x]> <!-- --> < & x".split(" "))))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_a_tree(pieces):
     nodes = parse_page("".join(pieces))
     assert all(node.parent < number and nodes[node.parent].tag for number, node in enumerate(nodes) if number)

@@ -68,7 +68,8 @@ def test_rare_events_that_are_joined_score_like_common_ones_and_noise_scores_wor
     training = [(number, prose.text(100)) for number in range(40)]
     fresh = prose.text(100)
     docs = [(1, fresh), (2, "".join(prose.random.sample(fresh, len(fresh))))]
-    models = {"bytes": train_ppm(as_frame(spark, training), order=2), "words": train_unigrams(as_frame(spark, training))}
+    corpus = as_frame(spark, training)
+    models = {"bytes": train_ppm(corpus, order=2), "words": train_unigrams(corpus)}
 
     columns = ("doc_id", "bytes.log10", "words.log10", "words.n_known")
     few, many = (values(score_documents(as_frame(spark, docs), models, limit), *columns) for limit in (10, 10_000))
@@ -80,7 +81,7 @@ def test_rare_events_that_are_joined_score_like_common_ones_and_noise_scores_wor
 def test_the_bytes_after_any_context_have_a_total_probability_of_one(spark):
     model = train_ppm(as_frame(spark, [(1, "abracadabra"), (2, "cabra")]), order=2)
     contexts = [int.from_bytes(context, "big") for context in (b"ra", b"xa", b"xy")]
-    events = spark.createDataFrame([(256 * context + byte,) for context in contexts for byte in range(256)], "event long")
+    events = spark.createDataFrame([(256 * context + byte,) for context in contexts for byte in range(256)], ["event"])
     totals = Counter()
     for event, log10 in values(model.estimate(events), "event", "log10"):
         totals[event // 256] += 10**log10

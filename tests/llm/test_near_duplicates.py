@@ -27,7 +27,7 @@ def test_groups_are_those_of_all_pairs(spark, tmp_path, monkeypatch):
     drifting, passage = prose.words(150), prose.words(80)
     texts += [drifting := prose.edited(drifting, 3) for _ in range(25)]
     texts += [passage + prose.words(5 + number % 20) for number in range(80)]
-    texts += [long := prose.words(20_000), prose.edited(long, 100), ["SOLO"], ["two", "words"], ["two", "words", "more"]]
+    texts += [long := prose.words(20_000), prose.edited(long, 100), ["SOLO"], ["a", "b"], ["a", "b", "c"]]
     prose.random.shuffle(texts)
     docs = [(number, prose.spaced(words)) for number, words in enumerate(texts)]
     docs += [(1000 + number, docs[7][1]) for number in range(30)] + ODD_DOCUMENTS

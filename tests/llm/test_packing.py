@@ -17,7 +17,6 @@ from ballotgrid.llm.packing_plan import plan_layouts
 from ballotgrid.llm.reports import packed_pieces
 from ballotgrid.llm.tokenization import Vocabulary, tokenize_pieces
 from tests.llm.corpus import ODD_DOCUMENTS, Prose, as_frame, write_corpus
-from tests.support import values
 
 
 def expected_pieces(docs: list[tuple], vocabulary: Vocabulary, capacity: int) -> list[tuple]:
@@ -82,7 +81,8 @@ def test_configurations_beat_best_fit_where_it_is_known_to_fail():
 
 
 def test_a_billion_pieces_are_packed_within_half_a_percent_of_their_volume():
-    lengths = random.Random(0).lognormvariate
-    histogram = {length: 20_000 * count for length, count in Counter(int(lengths(6.5, 1)) % 4_096 + 1 for _ in range(50_000)).items()}
+    draw = random.Random(0).lognormvariate
+    lengths = Counter(int(draw(6.5, 1)) % 4_096 + 1 for _ in range(50_000))
+    histogram = {length: 20_000 * count for length, count in lengths.items()}
     sequences = sum(count for count, _ in plan_layouts(histogram, 4_096, 0.25, 256))
     assert sequences <= 1.005 * sum(length * count for length, count in histogram.items()) / 4_096

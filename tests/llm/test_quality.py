@@ -28,7 +28,8 @@ def test_rules_learned_from_noisy_labels_judge_unlabelled_documents(spark, tmp_p
     docs = [(number, spoil[number % 8](prose.text(60 + number % 90))) for number in range(600)]
     labels = [(number, int((number % 8 > 1) != (number % 67 == 0))) for number in range(400)]
     labels += [(None, 0), (2, None), (3, 0), (3, 1), (7_777, 0)]
-    judged = values(quality_verdicts(spark, write_corpus(tmp_path, documents=docs, labels=labels)), "doc_id", "kept", "rule")
+    folder = write_corpus(tmp_path, documents=docs, labels=labels)
+    judged = values(quality_verdicts(spark, folder), "doc_id", "kept", "rule")
     assert [kept for _, kept, _ in judged[400:]] == [number % 8 > 1 for number in range(400, 600)]
     assert len({rule for _, kept, rule in judged if not kept}) == 2
 
