@@ -65,11 +65,12 @@ def learn_decision_list(examples: Examples, labels: np.ndarray, min_precision: f
 
     A rule is grown on two thirds of the examples that are still uncovered and pruned on the other
     third, so they should come in random order. It is accepted if it is right for `min_precision` of what
-    it covers and saves more bits than it takes to state. Learning ends when no third yields such a rule.
+    it covers and saves more bits than it takes to state. Learning ends when no third yields such a rule;
+    then the rules go that later ones have made unnecessary.
     """
     default = bool(2 * labels.sum() >= len(labels))
-    targets, uncovered, thirds = labels != default, np.ones(len(labels), bool), np.arange(len(labels)) % 3
-    rules = []
+    targets, everything, thirds = labels != default, np.ones(len(labels), bool), np.arange(len(labels)) % 3
+    rules, uncovered = [], everything.copy()
     while True:
         grown = (_grow(examples, targets, uncovered & (thirds != third)) for third in range(3))
         pruned = (
@@ -79,38 +80,53 @@ def learn_decision_list(examples: Examples, labels: np.ndarray, min_precision: f
         )
         rule = next((rule for rule in pruned if _pays(rule, examples, targets, uncovered, min_precision)), None)
         if rule is None:
-            return DecisionList(tuple(rules), default)
+            break
         rules.append(rule)
         uncovered &= ~rule.covers(examples)
 
+    for rule in list(rules):
+        left_to_it = reduce(and_, (~other.covers(examples) for other in rules if other != rule), everything)
+        if not _pays(rule, examples, targets, left_to_it, min_precision):
+            rules.remove(rule)
+    return DecisionList(tuple(rules), default)
+
 
 def _grow(examples: Examples, targets: np.ndarray, covered: np.ndarray) -> tuple[Condition, ...]:
-    """Add the condition of the greatest FOIL gain until only targets are covered or none gains anything."""
+    """Add the condition of the greatest merit until only targets are covered or none gains anything."""
     conditions = []
     while targets[covered].any() and not targets[covered].all():
         splits = [_best_split(name, values[covered], targets[covered]) for name, values in examples.items()]
-        gain, _, condition = max(splits, key=lambda split: split[:2])
-        if gain <= 0:
+        _, condition = max(filter(None, splits), key=lambda split: split[0], default=(0, None))
+        if condition is None:
             break
         conditions.append(condition)
         covered = covered & condition.holds(examples)
     return tuple(conditions)
 
 
-def _best_split(name: str, values: np.ndarray, targets: np.ndarray) -> tuple[float, float, Condition | None]:
-    """The gain of a feature's best condition, the relative width of the gap that it cuts in half, and itself."""
+def _best_split(name: str, values: np.ndarray, targets: np.ndarray) -> tuple[float, Condition] | None:
+    """The merit of a feature's condition with the greatest FOIL gain, and that condition; None if none gains.
+
+    A threshold that runs close to other examples will be crossed by unseen ones. So the merit adds the gain
+    that would be left if it were moved towards them by their standard deviation.
+    """
+
+    def gain(hits: np.ndarray, covered: np.ndarray) -> np.ndarray:
+        return hits * np.log2(np.maximum(hits, 1) / covered / targets.mean())
+
     order = np.argsort(values)
-    values, found = values[order], np.cumsum(targets[order])
+    others, values, found = values[~targets], values[order], np.cumsum(targets[order])
     cuts = np.flatnonzero(np.diff(values))
-    if not len(cuts):
-        return 0.0, 0.0, None
     hits = np.stack((found[cuts], found[-1] - found[cuts]))
-    sizes = np.stack((cuts + 1, len(values) - cuts - 1))
-    gains = hits * np.log2(np.maximum(hits, 1) * len(values) / (sizes * found[-1]))
+    gains = gain(hits, np.stack((cuts + 1, len(values) - cuts - 1)))
+    if not (gains > 0).any():
+        return None
     above, best = np.unravel_index(gains.argmax(), gains.shape)
     low, high = values[cuts[best]], values[cuts[best] + 1]
-    threshold = min((low + high) / 2, np.nextafter(high, low))
-    return gains[above, best], (high - low) / values.std(), Condition(name, bool(above), float(threshold))
+    threshold = float(min((low + high) / 2, np.nextafter(high, low)))
+    too_close = others > threshold - others.std() if above else others <= threshold + others.std()
+    merit = gains[above, best] + gain(hits[above, best], hits[above, best] + too_close.sum())
+    return merit, Condition(name, bool(above), threshold)
 
 
 def _prune(rule: Rule, examples: Examples, targets: np.ndarray, held_out: np.ndarray) -> Rule:
@@ -124,7 +140,8 @@ def _pays(rule: Rule, examples: Examples, targets: np.ndarray, uncovered: np.nda
     inside, outside = targets[uncovered & covered], targets[uncovered & ~covered]
     # Many conditions mean nearly the same, so each is charged half the bits that single it out.
     cost = len(rule.conditions) * math.log2(2 * len(examples) * uncovered.sum()) / 2
-    return inside.mean() >= min_precision and _bits(targets[uncovered]) - _bits(inside) - _bits(outside) > cost
+    saved = _bits(targets[uncovered]) - _bits(inside) - _bits(outside)
+    return saved > cost and inside.mean() >= min_precision
 
 
 def _bits(labels: np.ndarray) -> float:
