@@ -17,7 +17,7 @@ _PLACES = ("length", "first_row", "end_row", "first_sequence", "times", "first_o
 
 
 @frees_scratch
-def pack_pieces(pieces: DataFrame, capacity: int, small_share: float = 0.25, groups: int = 256) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, small_share: float = 1 / 3, groups: int = 512) -> DataFrame:
     """Add the `sequence_id` of each piece (`doc_id`, `piece`, `length`) and its `offset` there, without gaps.
 
     Pieces are numbered in order of length. Only the histogram of lengths is collected; the plan that is made
