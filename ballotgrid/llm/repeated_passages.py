@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ballotgrid.llm.batches import (
     WORD_SPANS,
     Words,
+    combine,
     gram_hashes,
     lists,
     ranges,
@@ -27,10 +28,11 @@ from ballotgrid.llm.batches import (
 )
 from ballotgrid.llm.expressions import fingerprint
 from ballotgrid.llm.fm_index import FmIndex
-from ballotgrid.llm.frames import Carried, extended_schema, join_salted, stage
-from ballotgrid.workspace import frees_scratch, lookup_table
+from ballotgrid.llm.frames import Carried, extended_schema, growing, join_salted, stage
+from ballotgrid.workspace import frees_scratch
 
 _POSITION_BITS = np.uint64((1 << 32) - 1)
+_HASH_RANGE = 1 << 16
 
 
 @frees_scratch
@@ -41,8 +43,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_segments:
     document, and all are judged on the input. `text` becomes the remaining words, joined by single
     spaces; `n_words`, `n_removed` and `removed_spans`, the runs of removed words, are added.
 
-    A shard holds about `shard_segments` segments. The windows under an anchor with more than that are
-    dealt out one by one, by their own hash, so no shard grows with the corpus.
+    A shard holds about `shard_segments` different segments. The windows under an anchor with more than
+    that are dealt out one by one, by their own hash, so no shard grows with the corpus.
 
     Null and empty texts become empty, with no words; long ones are handled whole. Repeated rows are
     copies of each other, whatever their ids, which may be null. An empty table stays empty.
@@ -55,7 +57,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_segments:
     places = segments.select("document", "offset", fingerprint("words").alias("segment"))
     found = join_salted(places, repeats.drop("count"), "segment", spread_by="document", counts=repeats)
     span = F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
-    spans = stage(found.groupBy("document").agg(F.collect_set(span).alias("repeated")), lookup_table)
+    spans = stage(found.groupBy("document").agg(F.collect_set(span).alias("repeated")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -70,19 +72,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_segments:
                 removed_spans=words.spans(removed),
             )
 
-    marked = keyed.join(spans, "document", "left").drop("document")
+    marked = keyed.join(growing(spans), "document", "left").drop("document")
     schema = extended_schema(marked.drop("repeated"), f"n_words bigint, n_removed bigint, removed_spans {WORD_SPANS}")
     return carried.restore(marked.mapInArrow(remove, schema), "n_words", "n_removed", "removed_spans")
 
 
 class _Segments(NamedTuple):
-    """Per segment: its text, its first word, its number of windows, its anchor, and whether that occurs twice in it."""
+    """Per segment: its text, first word, number of windows and anchor, whether that occurs twice in it, and a hash."""
 
     texts: np.ndarray
     starts: np.ndarray
     windows: np.ndarray
     anchors: np.ndarray
     recurring: np.ndarray
+    hashes: np.ndarray
 
 
 def _segment(words: Words, hashes: np.ndarray, window: int) -> _Segments:
@@ -105,7 +108,10 @@ def _segment(words: Words, hashes: np.ndarray, window: int) -> _Segments:
     parts = -(-np.diff(runs, append=len(starts)) // choices)
     first = np.repeat(runs, parts) + choices * ranges(np.zeros_like(runs), parts)
     windows = np.diff(first, append=len(starts))
-    return _Segments(texts[first], starts[first], windows, anchors[first], places[first] != places[first + windows - 1])
+    last = first + windows - 1
+    wordings = combine(grams[at] for at in (starts[first], places[first], starts[last] + choices - 1))
+    short_hashes = (wordings % np.uint64(_HASH_RANGE)).astype(np.int32)
+    return _Segments(texts[first], starts[first], windows, anchors[first], places[first] != places[last], short_hashes)
 
 
 @frees_scratch
@@ -118,7 +124,9 @@ def _suspect_segments(texts: DataFrame, window: int, shard_segments: int) -> Dat
             segments = _segment(words, words.hashes(), window)
             times = 1 + segments.recurring
             bounds = np.searchsorted(segments.texts.repeat(times), np.arange(len(chunk) + 1))
-            yield pa.record_batch({"source": chunk["source"], "anchors": lists(bounds, segments.anchors.repeat(times))})
+            fields = [segments.anchors.repeat(times), segments.hashes.repeat(times)]
+            anchors = lists(bounds, pa.StructArray.from_arrays(fields, ["anchor", "hash"]))
+            yield pa.record_batch({"source": chunk["source"], "anchors": anchors})
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -142,16 +150,19 @@ def _suspect_segments(texts: DataFrame, window: int, shard_segments: int) -> Dat
 
     # Anchors travel with a short key. Should two documents share it, some more segments are searched.
     texts = texts.withColumn("source", F.xxhash64("document"))
-    listed = stage(texts.mapInArrow(list_anchors, "source bigint, anchors array<bigint>"))
-    anchors = listed.select("source", F.explode("anchors").alias("anchor"))
-    repeated = stage(anchors.groupBy("anchor").count().where(F.col("count") > 1))
-    is_crowded = F.col("count") > shard_segments
-    suspects = join_salted(anchors, repeated, "anchor", spread_by="source", counts=repeated).groupBy("source")
-    suspects = suspects.agg(
-        F.collect_set(F.when(~is_crowded, F.col("anchor"))).alias("shared"),
-        F.collect_set(F.when(is_crowded, F.col("anchor"))).alias("crowded"),
+    listed = stage(texts.mapInArrow(list_anchors, "source bigint, anchors array<struct<anchor bigint, hash int>>"))
+    anchors = listed.select("source", F.inline("anchors"))
+    # Copies of one segment are indexed once and crowd nothing. The least of n different hashes is about 1/n of
+    # their range, so it tells many segments from many copies without counting distinct values.
+    is_crowded = (F.count("*") > shard_segments) & (F.min("hash") < 8 * _HASH_RANGE / shard_segments)
+    counted = anchors.groupBy("anchor").agg(F.count("*").alias("count"), is_crowded.alias("is_crowded"))
+    repeated = stage(counted.where(F.col("count") > 1))
+    suspects = join_salted(anchors.drop("hash"), repeated, "anchor", spread_by="source", counts=repeated)
+    suspects = suspects.groupBy("source").agg(
+        F.collect_set(F.when(~F.col("is_crowded"), F.col("anchor"))).alias("shared"),
+        F.collect_set(F.when(F.col("is_crowded"), F.col("anchor"))).alias("crowded"),
     )
-    wanted = texts.join(stage(suspects, lookup_table), "source")
+    wanted = texts.join(growing(stage(suspects)), "source")
     return stage(wanted.mapInArrow(cut_out, "document binary, offset bigint, route bigint, words binary"))
 
 
