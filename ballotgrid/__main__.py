@@ -24,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter, or a field")
     arguments = parser.parse_args(argv)
     if not arguments.job:
-        print("\n".join(f"{name:27}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()))
+        print("\n".join(f"{name:29} {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()))
         return
 
     job = jobs[arguments.job]
