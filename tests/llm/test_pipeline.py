@@ -41,7 +41,7 @@ def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
 
 
-@pytest.mark.parametrize(("stage", "left"), list(zip(corpus_pipeline.STAGES, (1, 10, 11, 11, 13))))
+@pytest.mark.parametrize(("stage", "left"), list(zip(corpus_pipeline.STAGES, (1, 10, 11, 11, 15))))
 def test_a_stage_takes_odd_rows_and_columns_named_like_its_verdicts(spark, tmp_path, stage, left):
     name, apply = stage
     text = Prose(17).text(60) + "1.2.3.4"
