@@ -1,7 +1,7 @@
 """DataFrame plumbing that the operators share: carrying columns, storing steps, joining and numbering."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -38,13 +38,13 @@ def extended_schema(rows: DataFrame, more: str) -> StructType:
     return StructType([*rows.schema.toNullable(), *StructType.fromDDL(more)])
 
 
-def stage(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Store a step in the shared folder, and have Spark free the shuffle files that led to it at once."""
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return store(rows)
+        return materialize(rows)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 

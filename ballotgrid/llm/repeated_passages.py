@@ -78,7 +78,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_segments:
 
 
 class _Segments(NamedTuple):
-    """Per segment: its text, first word, number of windows and anchor, whether that occurs twice in it, and a hash."""
+    """Per segment: its text, first word, number of windows, anchor, whether that occurs twice in it, and a hash."""
 
     texts: np.ndarray
     starts: np.ndarray
