@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from ballotgrid.__main__ import main
 from ballotgrid.files import SharedPath
 from ballotgrid.jobs import find_jobs
+from ballotgrid.model import ADMIN_HEADERS
 from ballotgrid.operators.salting import SaltedTable
 from ballotgrid.operators.votes import of_round, site_standings
 from ballotgrid.plans.analysis.comparisons import scope_margins
 from ballotgrid.plans.ingest.count_files import contest_folders
 from ballotgrid.plans.maps.places import sites_outside_territory
 from ballotgrid.plans.maps.published import area_turnout_rollup, party_strength_map
+from ballotgrid.sources.count_files import CountFiles, list_count_files
 from ballotgrid.sources.tables import Tables
 from ballotgrid.workspace import (
     frees_scratch,
@@ -115,6 +117,19 @@ def test_a_crowded_key_is_joined_whole_in_several_tasks(spark, configure):
     assert max(per_task) < 300_000
 
 
+def test_a_very_long_file_meets_its_header_in_many_tasks_without_a_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", "false")
+    lines = spark.range(1, 160_002).selectExpr(
+        "'counts/a/1/dos/alcalde/validos.csv' AS file_path",
+        "id AS line_no",
+        f"if(id = 1, '{','.join(ADMIN_HEADERS)},A', '1,,1,,1,,1,,1,1,2') AS line_text",
+    )
+    tallies = CountFiles(lines, list_count_files(lines), []).tallies()
+    per_task = [votes for _, votes in values(tallies.groupBy(F.spark_partition_id()).sum("votes"))]
+    assert sum(per_task) == 320_000 and max(per_task) < 160_000
+
+
 def test_without_a_checkpoint_folder_the_warehouse_is_shared():
     context, settings = SimpleNamespace(getCheckpointDir=lambda: None), {"spark.sql.warehouse.dir": "hdfs:///tables/"}
     assert shared_folder(SimpleNamespace(sparkContext=context, conf=settings)) == "hdfs:///tables"
