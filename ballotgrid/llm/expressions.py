@@ -8,11 +8,21 @@ from pyspark.sql import functions as F
 
 from ballotgrid.functions.columns import ColumnOrName, column
 
-# A word between white space, and a word of lower-cased text without ASCII punctuation.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-BARE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
 _SCAN_BLOCK = 256
+_NOT_ALPHANUMERIC = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+
+
+def _word_between(separators: str) -> str:
+    """A pattern for a run of anything but these ASCII characters.
+
+    Java looks up listed characters in a table, which is many times faster than its test of several ranges.
+    """
+    return "[^" + "".join(f"\\x{ord(separator):02X}" for separator in separators) + "]+"
+
+
+# A word between white space, and a word without any ASCII character but letters and digits.
+SPACED_WORD = _word_between(string.whitespace)
+BARE_WORD = _word_between(_NOT_ALPHANUMERIC)
 
 
 def text_of(text: ColumnOrName = "text") -> Column:

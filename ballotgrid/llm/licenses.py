@@ -18,8 +18,6 @@ from ballotgrid.llm.license_templates import TEMPLATES, Template
 from ballotgrid.workspace import frees_scratch, lookup_table
 
 GRAM_WORDS = 3
-# `BARE_WORD` for text that still has its capitals.
-_CASED_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 @frees_scratch
@@ -45,7 +43,7 @@ def scan_licenses(
     notice = F.struct("start", "end", "template", "label", "score")
     found = spans.groupBy("document").agg(F.sort_array(F.collect_list(notice)).alias("notices"))
 
-    counted = keyed.withColumn("n_words", F.regexp_count(text_of(), F.lit(_CASED_WORD)).cast("long"))
+    counted = keyed.withColumn("n_words", F.regexp_count(text_of(), F.lit(BARE_WORD)).cast("long"))
     scanned = counted.join(growing(found), "document", "left").withColumn("notices", F.coalesce("notices", F.array()))
     return carried.restore(scanned, "n_words", "notices")
 
