@@ -1,6 +1,6 @@
 """Removing personal data, and the terms that would give it away. Column expressions only.
 
-Every identifier is a protected entity, with the information content IC = -log p(entity). A term near it
+Every identifier is a protected entity, with the information content IC = -log p(entity). A term in its text
 tells PMI = log p(entity, term) / (p(entity) p(term)) about it. PMI / IC is the term's disclosure: 0 if
 they are independent, and 1 if the term occurs with no one else. Probabilities are shares of all documents.
 """
@@ -14,7 +14,7 @@ from ballotgrid.functions.columns import computed_once, record
 from ballotgrid.llm.expressions import fingerprint, let, matches, text_of
 from ballotgrid.llm.frames import Carried, growing, join_salted, stage
 from ballotgrid.llm.identifiers import entity_of, find_identifiers
-from ballotgrid.llm.spans import excerpt, locate, paged, replace_spans
+from ballotgrid.llm.spans import locate, replace_spans
 from ballotgrid.workspace import frees_scratch
 
 REMOVED = "[REMOVED]"
@@ -32,16 +32,16 @@ def sanitize(
     docs: DataFrame,
     max_disclosure: float = 0.8,
     min_contexts: int = 2,
-    reach: int = 100,
     generalize: Callable[[Column], Column] = truncated,
 ) -> DataFrame:
     """Add the `spans` of each `text` that have to go, and the `sanitized` text.
 
-    Identifiers give way to their kind, such as `[EMAIL]`. A term within `reach` code points of one goes
-    too if its disclosure is `max_disclosure` or more, and if the two meet in `min_contexts` differently
-    worded places, since copies of one passage prove nothing. It gives way to `generalize(term)`, which
-    may be null, if that discloses less, and else to `[REMOVED]`. A span has `kind`, `start`, `end` and
-    `replacement`; identifiers come first, then the terms. Texts without an identifier never change.
+    Identifiers give way to their kind, such as `[EMAIL]`. A term goes too, wherever it stands in a text with
+    one, if its disclosure is `max_disclosure` or more and the two meet `min_contexts` times in the corpus.
+    In one text they meet as often as the rarer of them occurs, and texts of the same wording count once, since
+    copies prove nothing. The term gives way to `generalize(term)`, which may be null, if that discloses less,
+    and else to `[REMOVED]`. A span has `kind`, `start`, `end` and `replacement`; identifiers come first, then
+    the terms. Texts without an identifier never change.
 
     A null text has no spans and stays null, an empty one stays empty, and long ones are searched whole.
     Where spans overlap, all that any of them covers goes. Repeated rows and rows with a null id count
@@ -51,10 +51,12 @@ def sanitize(
     keyed = carried.rows.withColumn("document", fingerprint("doc_id", "text"))
     marked = keyed.withColumn("identifiers", computed_once(find_identifiers(text_of())))
 
-    mentions = stage(_mentions(marked, reach))
-    disclosures = _disclosures(keyed, mentions, min_contexts, generalize)
+    holders = stage(_holders(marked))
+    mentions = stage(_mentions(holders, min_contexts))
+    meetings = _meetings(holders, mentions, generalize)
+    disclosures = _disclosures(marked, docs.count(), meetings, min_contexts, generalize)
     revealing = stage(disclosures.where(F.col("disclosure") >= max_disclosure))
-    terms = stage(_term_spans(mentions, revealing, generalize))
+    terms = stage(_term_spans(holders, meetings, revealing, generalize))
 
     def as_span(identifier: Column) -> Column:
         return _span(identifier["kind"], identifier, F.concat(F.lit("["), F.upper(identifier["kind"]), F.lit("]")))
@@ -69,25 +71,13 @@ def _span(kind: Column, place: Column, replacement: Column) -> Column:
     return record({"kind": kind, "start": place["start"], "end": place["end"], "replacement": replacement})
 
 
-def _mentions(marked: DataFrame, reach: int) -> DataFrame:
-    """One row per identifier in a text: its `entity`, and the whole terms `near` it that are no part of one."""
+def _blanked() -> Column:
+    """The `text` with spaces in place of its `identifiers`, so that no part of one counts as a term."""
+    return replace_spans(text_of(), F.col("identifiers"), lambda _, length: F.repeat(F.lit(" "), length))
 
-    def mention(identifier: Column, pages: Column) -> Column:
-        low, high = identifier["start"] - reach, identifier["end"] + reach
-        origin = F.greatest(low - 1, F.lit(0))
-        terms = F.transform(
-            let(excerpt(pages, origin, high + 1), lambda context: locate(context, _TERM)),
-            lambda term: record(
-                {"start": origin + term["start"], "end": origin + term["end"], "term": F.lower(term["value"])}
-            ),
-        )
-        near = F.filter(terms, lambda term: (term["start"] >= low) & (term["end"] <= high))
-        return record({"entity": fingerprint(entity_of(identifier)), "near": near})
 
-    blanked = replace_spans(text_of(), F.col("identifiers"), lambda _, length: F.repeat(F.lit(" "), length))
-    mentions = let(paged(blanked), lambda pages: F.transform("identifiers", lambda found: mention(found, pages)))
-    holding = marked.where(F.size("identifiers") > 0).withColumn("row", F.monotonically_increasing_id())
-    return holding.select("row", "document", F.inline(mentions))
+def _terms(text: Column) -> Column:
+    return F.transform(matches(text, _TERM), lambda term: F.lower(term))
 
 
 def _forms(terms: Column, generalize: Callable[[Column], Column]) -> Column:
@@ -99,39 +89,79 @@ def _forms(terms: Column, generalize: Callable[[Column], Column]) -> Column:
     return let(F.array_distinct(terms), with_general)
 
 
+def _holders(marked: DataFrame) -> DataFrame:
+    """Each `row` that has identifiers: their `entities`, the `blanked` text, and a hash of its `wording`."""
+    holders = marked.where(F.size("identifiers") > 0).select(
+        F.monotonically_increasing_id().alias("row"),
+        "document",
+        F.transform("identifiers", lambda found: fingerprint(entity_of(found))).alias("entities"),
+        _blanked().alias("blanked"),
+    )
+    return holders.withColumn("wording", F.xxhash64(_terms(F.col("blanked"))))
+
+
+def _mentions(holders: DataFrame, min_contexts: int) -> DataFrame:
+    """How many `mentions` each `row` has of an `entity`, and how many rows there are `with_entity`.
+
+    An entity that is mentioned less than `min_contexts` times cannot meet a term so often, and is left out.
+    """
+    mentions = holders.select("row", "wording", F.explode("entities").alias("entity"))
+    mentions = mentions.groupBy("row", "wording", "entity").agg(F.count("*").alias("mentions"))
+    entities = _recurring(mentions, ["entity"], F.col("mentions"), min_contexts)
+    mentions = join_salted(mentions, growing(entities), "entity", spread_by="row", counts=entities)
+    return mentions.withColumnRenamed("count", "with_entity")
+
+
+def _recurring(rows: DataFrame, key: list[str], times: Column, min_contexts: int) -> DataFrame:
+    """The `count` of rows of each `key` whose `times` add up to `min_contexts`, with each `wording` taken once."""
+    worded = rows.groupBy(*key, "wording").agg(F.count("*").alias("count"), F.max(times).alias("times"))
+    counted = worded.groupBy(*key).agg(F.sum("count").alias("count"), F.sum("times").alias("contexts"))
+    return counted.where(F.col("contexts") >= min_contexts).drop("contexts")
+
+
+def _meetings(holders: DataFrame, mentions: DataFrame, generalize: Callable[[Column], Column]) -> DataFrame:
+    """The mentions, each with every term or generalisation in its row: that `form`, and its `uses` there."""
+    texts = holders.join(growing(mentions.select("row").distinct()), "row", "left_semi")
+    terms = texts.select("row", F.explode(_terms(F.col("blanked"))).alias("term")).groupBy("row", "term").count()
+    forms = terms.withColumn("form", F.explode(_forms(F.array("term"), generalize)))
+    uses = stage(forms.groupBy("row", "form").agg(F.sum("count").alias("uses")))
+    return join_salted(uses, growing(mentions), "row", spread_by="form")
+
+
 def _disclosures(
-    docs: DataFrame, mentions: DataFrame, min_contexts: int, generalize: Callable[[Column], Column]
+    marked: DataFrame, n_docs: int, meetings: DataFrame, min_contexts: int, generalize: Callable[[Column], Column]
 ) -> DataFrame:
     """The `disclosure` of each `entity` by each term or generalisation, its `form`, that meets it often enough."""
-    forms = F.explode(_forms(F.col("near.term"), generalize)).alias("form")
-    meetings = mentions.select("row", "entity", F.xxhash64("near.term").alias("context"), forms)
-    pairs = meetings.groupBy("entity", "form").agg(
-        F.count_distinct("row").alias("together"), F.count_distinct("context").alias("contexts")
-    )
-    pairs = stage(pairs.where(F.col("contexts") >= min_contexts))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
+    pairs = _recurring(meetings, ["entity", "with_entity", "form"], F.least("mentions", "uses"), min_contexts)
+    pairs = stage(pairs.withColumnRenamed("count", "together"))
 
     # Hash slots are bounded in number however many forms there are, and spare the count most other words.
     slot = F.pmod(F.hash("form"), _FILTER_SLOTS).alias("slot")
-    used = docs.select(F.explode(_forms(matches(F.lower(text_of()), _TERM), generalize)).alias("form"))
+    used = marked.select(F.explode(_forms(_terms(_blanked()), generalize)).alias("form"))
     used = used.select("form", slot).join(F.broadcast(pairs.select(slot).distinct()), "slot", "left_semi")
     frequencies = used.groupBy("form").agg(F.count("*").alias("with_form"))
 
-    counted = join_salted(pairs, frequencies, "form", spread_by="entity")
-    counted = join_salted(counted, entities, "entity", spread_by="form", counts=pairs.groupBy("entity").count())
-    content = F.log(F.lit(docs.count()) / F.col("with_entity"))
+    counted = join_salted(pairs, growing(frequencies), "form", spread_by="entity")
+    content = F.log(F.lit(n_docs) / F.col("with_entity"))
     mutual = content + F.log(F.col("together") / F.col("with_form"))
     return counted.select("entity", "form", "together", F.try_divide(mutual, content).alias("disclosure"))
 
 
-def _term_spans(mentions: DataFrame, revealing: DataFrame, generalize: Callable[[Column], Column]) -> DataFrame:
-    """Per `document`, the spans of the `terms` that reveal an entity near them."""
-    general = generalize(F.col("term"))
-    terms = mentions.select("document", "entity", F.inline("near")).withColumn("general", general)
-    tested = terms.withColumn("form", F.explode(F.array_compact(F.array("term", "general"))))
+def _term_spans(
+    holders: DataFrame, meetings: DataFrame, revealing: DataFrame, generalize: Callable[[Column], Column]
+) -> DataFrame:
+    """Per `document`, the spans of all `terms` that reveal one of its entities."""
     pair = fingerprint("entity", "form").alias("pair")
     revealing = revealing.select(pair, F.col("together").alias("count"))
-    failed = join_salted(tested.select("*", pair), revealing, "pair", "document", "left_semi", counts=revealing)
+    met = meetings.select("row", "form", pair)
+    telling = join_salted(met, growing(revealing), "pair", "row", "left_semi", counts=revealing)
+    telling = stage(telling.select("row", "form").distinct())
+
+    texts = holders.join(growing(telling.select("row").distinct()), "row", "left_semi")
+    terms = texts.select("row", "document", F.inline(locate(F.col("blanked"), _TERM)))
+    terms = terms.withColumn("term", F.lower("value")).withColumn("general", generalize(F.col("term")))
+    tested = terms.withColumn("form", F.explode(F.array_compact(F.array("term", "general"))))
+    failed = tested.join(growing(telling), ["row", "form"], "left_semi")
 
     places = failed.groupBy("document", F.struct("start", "end").alias("place"), "general").agg(
         F.bool_or(F.col("form") == F.col("term")).alias("term_fails"),

@@ -42,10 +42,34 @@ def test_a_revealing_term_is_generalised_if_that_hides_it_and_else_removed(spark
 
     assert cleaned[0] == "the the car* of [REMOVED] wrote to [EMAIL]"
     assert cleaned[3] == "the quixotic cardinal [IP]"
-    assert cleaned[6] == "[EMAIL]" + " to" * 50 + " Zywiec"
+    assert cleaned[6] == "[EMAIL]" + " to" * 50 + " [REMOVED]"
     assert [cleaned[number] for number in range(7, 67)] == others
 
 
+def test_terms_are_counted_and_removed_at_any_distance_in_the_texts_of_their_entity(spark):
+    gap = " 😀 to" * 400 + " "
+    texts = [f"Zywiec{gap}ana@example.org{gap}ZYWIEC", f"of Zywiec{gap}ana@example.org{gap}", "Zywiec bo@example.org"]
+    docs = list(enumerate([*texts, *["of to"] * 100]))
+    assert values(sanitize(as_frame(spark, [*docs, docs[0]])).where("doc_id < 3"), "doc_id", "sanitized") == [
+        *[(0, f"[REMOVED]{gap}[EMAIL]{gap}[REMOVED]")] * 2,
+        (1, f"of [REMOVED]{gap}[EMAIL]{gap}"),
+        (2, "Zywiec [EMAIL]"),
+    ]
+
+
+def test_two_meetings_in_one_text_remove_every_occurrence(spark):
+    gap = " to" * 50
+    text = f"Zywiec ana@example.org{gap} ana@example.org of Zywiec{gap} quixotic Zywiec"
+    cleaned = dict(values(sanitize(as_frame(spark, enumerate([text, *["of to"] * 30]))), "doc_id", "sanitized"))
+    assert cleaned[0] == f"[REMOVED] [EMAIL]{gap} [EMAIL] of [REMOVED]{gap} quixotic [REMOVED]"
+
+
+def test_parts_of_identifiers_do_not_make_a_term_look_common(spark):
+    texts = ["Zywiec of 10.0.0.1", "to Zywiec 10.0.0.1", *(f"of to zywiec@{number}.example" for number in range(30))]
+    cleaned = dict(values(sanitize(as_frame(spark, enumerate(texts))), "doc_id", "sanitized"))
+    assert [cleaned[0], cleaned[1]] == ["[REMOVED] of [IP]", "to [REMOVED] [IP]"]
+
+
 def test_overlapping_spans_go_whole_and_nothing_else_changes(spark):
     long_text = "😀 plain " * 3_000
     docs = [(1, "call +4222222222222 now"), (2, f"{long_text}a@b.co {long_text}1.1.1.1"), (3, None), (4, "")]
