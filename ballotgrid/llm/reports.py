@@ -12,12 +12,14 @@ from ballotgrid.llm.language_models import train_ppm, train_unigrams
 from ballotgrid.llm.license_templates import CORE_PHRASES, NOTICES
 from ballotgrid.llm.licenses import scan_licenses
 from ballotgrid.llm.near_duplicates import group_near_duplicates
+from ballotgrid.llm.packing import pack_pieces
 from ballotgrid.llm.quality import judge_quality, learn_quality_rules
 from ballotgrid.llm.repeated_passages import remove_repeated_passages
 from ballotgrid.llm.sanitization import sanitize
 from ballotgrid.llm.scoring import score_documents
 from ballotgrid.llm.sharding import assign_shards
-from ballotgrid.llm.stages import pack_documents
+from ballotgrid.llm.stages import SEQUENCE_TOKENS
+from ballotgrid.llm.tokenization import Vocabulary, tokenize_pieces
 from ballotgrid.workspace import frees_scratch
 
 
@@ -78,8 +80,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every piece of every document in training sequences of 4,096 tokens."""
-    return pack_documents(spark, _texts(spark, folder), folder)
+    """The place of every piece of every document in training sequences of 4,096 tokens, and a checksum of its ids."""
+    pieces = tokenize_pieces(_texts(spark, folder), Vocabulary.word_bpe(), SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,12 +67,13 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One row per piece of a document: its place in a training sequence, and a checksum of its token ids.
+    """One row per piece of a document: its token `ids`, and its place in a training sequence.
 
+    `assemble_sequences` joins these rows into whole sequences, without reading the documents again.
     Null and empty texts are one token long. Repeated rows and rows with a null id are each packed.
     """
     pieces = tokenize_pieces(docs, Vocabulary.word_bpe(), SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
 def run_stages(

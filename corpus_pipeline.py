@@ -14,7 +14,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the `documents` of a corpus folder and return where each piece of them goes in the sequences.
+    """Clean the `documents` of a corpus folder and return each piece's token `ids` and its place in the sequences.
 
     The documents that each stage leaves are written below `out_dir`, or else below the shared folder.
     """

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from ballotgrid.llm.packing import assemble_sequences, pack_pieces
 from ballotgrid.llm.packing_plan import plan_layouts
 from ballotgrid.llm.reports import packed_pieces
+from ballotgrid.llm.stages import pack_documents
 from ballotgrid.llm.tokenization import Vocabulary, tokenize_pieces
 from tests.llm.corpus import ODD_DOCUMENTS, Prose, as_frame, write_corpus
 
@@ -46,6 +47,20 @@ def test_every_piece_has_its_own_tokens_and_a_place_without_gaps(spark, tmp_path
     assert len(sequences) <= sum(row.length for row in packed) / 4_096 + 2
 
 
+def test_the_packing_stage_keeps_the_ids_from_which_sequences_are_assembled(spark, tmp_path):
+    prose = Prose(10)
+    docs = [(1, prose.text(30)), (2, prose.text(6_000)), *ODD_DOCUMENTS]
+    packed = pack_documents(spark, as_frame(spark, docs), str(tmp_path))
+    pieces = packed.orderBy("offset").collect()
+    assert Counter(row[:5] for row in pieces) == Counter(expected_pieces(docs, Vocabulary.word_bpe(), 4_096))
+
+    sequences = defaultdict(bytes)
+    for row in pieces:
+        assert len(sequences[row.sequence_id]) == 4 * row.offset
+        sequences[row.sequence_id] += row.ids
+    assert {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()} == sequences
+
+
 def test_assembled_sequences_give_back_the_ids_of_any_tokenizer(spark):
     vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=50_256)
     docs = [(number, Prose(number).text(number)) for number in range(40)]
