@@ -1,16 +1,21 @@
 """Joining rows that cannot be summed first to a table with one row per key, when a key may hold many of them."""
 
 from collections.abc import Sequence
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotgrid.workspace import measured_table
+from ballotgrid.workspace import materialize, measured_table
 
 ROWS_PER_SALT = 20_000
 _MAX_SALTS = 4_096
 # A key that is not among this many most frequent ones holds less than one row in 10,000.
 _SALTED_KEYS = 10_000
+# In the Bloom filter, a key sets some bits of one 64-bit word. Beyond the most words, it only gets less selective.
+_BITS_PER_KEY = 4
+_KEYS_PER_WORD = 4
+_MAX_WORDS = 1 << 20
 
 
 class SaltedTable:
@@ -24,7 +29,9 @@ class SaltedTable:
         salts = F.expr(f"least(coalesce(row_count, 0) div {ROWS_PER_SALT} + 1, {_MAX_SALTS})")
         stored, is_small = measured_table(table.withColumn("salts", salts).drop("row_count"))
         self.rows = (F.broadcast(stored) if is_small else stored).drop("salts")
+        self.is_broadcast = is_small
         self._key = list(key)
+        self.stored = stored
         crowded = stored.where("salts > 1").select(*key, "salts").orderBy(F.desc("salts"), *key).limit(_SALTED_KEYS)
         self._crowded = None if is_small else F.broadcast(crowded)
         self._salted = stored.selectExpr("* EXCEPT (salts)", "explode(sequence(0, salts - 1)) AS salt")
@@ -36,3 +43,31 @@ class SaltedTable:
         salt = "coalesce(spark_partition_id() % salts, 0) AS salt"
         dealt = rows.join(self._crowded, self._key, "left").selectExpr("* EXCEPT (salts)", salt)
         return dealt.join(self._salted, [*self._key, "salt"], how).drop("salt")
+
+    def screen(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Split `rows`, without shuffling them, into those that may have a key in the table and those that do not.
+
+        Rows of one key stay together. A table too large to be broadcast sends a Bloom filter of its keys
+        instead, which puts a few other keys in the first part too.
+        """
+        if self.is_broadcast:
+            return self.join_to(rows, "left_semi"), self.join_to(rows, "left_anti")
+        words, word, bits = self._bloom_filter
+        tested = rows.join(words, word == F.col("filter_word"), "left")
+        may_match = F.coalesce(F.col("filter_bits").bitwiseAND(bits) == bits, F.lit(False))
+        return tested.where(may_match).drop(*words.columns), tested.where(~may_match).drop(*words.columns)
+
+    @cached_property
+    def _bloom_filter(self) -> tuple[DataFrame, Column, Column]:
+        """The filter's words, and the word and bits of a row's key. As in a join, a key with a null meets nothing."""
+        size = min(self.stored.count() // _KEYS_PER_WORD + 1, _MAX_WORDS)
+        # Equal numbers of different types have different hashes.
+        key = [F.col(name).try_cast(self.stored.schema[name].dataType) for name in self._key]
+        digest = F.xxhash64(*key)
+        is_whole = reduce(lambda left, right: left & right, (part.isNotNull() for part in key))
+        word = F.when(is_whole, F.shiftrightunsigned(digest, 6 * _BITS_PER_KEY) % size)
+        places = (F.shiftright(digest, 6 * bit).bitwiseAND(63).cast("int") for bit in range(_BITS_PER_KEY))
+        ones = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+        bits = reduce(lambda left, right: left.bitwiseOR(right), ones)
+        words = self.stored.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+        return F.broadcast(materialize(words)), word, bits

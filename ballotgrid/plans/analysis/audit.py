@@ -16,7 +16,7 @@ from ballotgrid.operators.salting import SaltedTable
 from ballotgrid.operators.validation import broken_rules, collapse_copies
 from ballotgrid.sinks.datasets import lay_out, write_table
 from ballotgrid.sources.tables import Data, Tables
-from ballotgrid.workspace import lookup_table, materialize, output_folder, run_together
+from ballotgrid.workspace import frees_scratch, lookup_table, materialize, output_folder, run_together
 
 FOLDER = "audit"
 
@@ -32,6 +32,7 @@ def station_audit(spark: SparkSession, data: Data, out_dir: str | None = None) -
     return write_table(lay_out(findings, RACE), f"{out}/{FOLDER}/findings", RACE)
 
 
+@frees_scratch
 def validated_totals(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Recount every race from the stations whose sheets add up, beside the raw totals.
 
@@ -47,23 +48,30 @@ def validated_totals(spark: SparkSession, data: Data, out_dir: str | None = None
         return SaltedTable(stations.withColumnRenamed("rules", "reason"), STATION)
 
     suspects = faults(tables.turnout, tables.tallies)
+    # A sound station that is screened in with the suspects passes the second test as it passed the first.
+    doubted_turnout, passed_turnout = suspects.screen(tables.turnout)
+    doubted_tallies, passed_tallies = suspects.screen(tables.tallies)
+    reduced_turnout, reduced_tallies = run_together(
+        spark,
+        lambda: materialize(collapse_copies(doubted_turnout)),
+        lambda: materialize(collapse_copies(doubted_tallies)),
+    )
+    rejected = faults(reduced_turnout, reduced_tallies)
     turnout, tallies = run_together(
         spark,
-        lambda: materialize(collapse_copies(suspects.join_to(tables.turnout, "left_semi"))),
-        lambda: materialize(collapse_copies(suspects.join_to(tables.tallies, "left_semi"))),
+        lambda: materialize(rejected.join_to(reduced_turnout, "left")),
+        lambda: materialize(rejected.join_to(reduced_tallies, "left")),
     )
-    rejected = faults(turnout, tallies)
 
-    def sound(rows: DataFrame, retested: DataFrame) -> DataFrame:
-        passed = suspects.join_to(rows, "left_anti").withColumn("copies", F.lit(1))
-        return passed.unionByName(rejected.join_to(retested, "left_anti"))
+    def sound(passed: DataFrame, retested: DataFrame) -> DataFrame:
+        return retested.where("reason IS NULL").drop("reason").unionByName(passed.withColumn("copies", F.lit(1)))
 
     accepted, quarantined, *_ = run_together(
         spark,
-        lambda: write_table(sound(tables.tallies, tallies), f"{out}/accepted/tallies"),
-        lambda: write_table(rejected.join_to(tallies), f"{out}/quarantine/tallies"),
-        lambda: write_table(sound(tables.turnout, turnout), f"{out}/accepted/turnout"),
-        lambda: write_table(rejected.join_to(turnout), f"{out}/quarantine/turnout"),
+        lambda: write_table(sound(passed_tallies, tallies), f"{out}/accepted/tallies"),
+        lambda: write_table(tallies.where("reason IS NOT NULL"), f"{out}/quarantine/tallies"),
+        lambda: write_table(sound(passed_turnout, turnout), f"{out}/accepted/turnout"),
+        lambda: write_table(turnout.where("reason IS NOT NULL"), f"{out}/quarantine/turnout"),
     )
 
     def recount(votes: DataFrame, *figures: str) -> DataFrame:

@@ -7,6 +7,7 @@ columns* its election was counted by; all its other columns are *options*: parti
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ballotgrid.functions.numbers import total
 from ballotgrid.functions.text import last_word, storage_name
 from ballotgrid.operators.salting import SaltedTable
 from ballotgrid.sources.delimited import split_cells, split_lines
@@ -38,6 +39,8 @@ _ROOT = "history/"
 _PATH = r"^history/[^/]+/([^/]+)/votos_totales\.csv\z"
 _SEPARATOR = "|"
 _LAYOUT = Layout(PLACE_HEADERS)
+# A task that writes into several folders sorts all its rows first, and this many long rows take about 100 MB.
+_ROWS_PER_TASK = 250_000
 
 
 def read_catalog(base_docs: DataFrame) -> DataFrame:
@@ -108,10 +111,18 @@ def read_history(file_lines: DataFrame, files: DataFrame) -> DataFrame:
     """One row per line and option of the `files`, with `column_no`, `opcion`, `conteo` and all place columns.
 
     `files` has `file_path`, `layout` and `data_lines`; its other columns are passed on. A file without
-    options gives one row per line, with a null option.
+    options gives one row per line, with a null option. The rows are many times as large as their lines,
+    so their number decides how many tasks there are.
     """
-    headers = SaltedTable(files.withColumnRenamed("data_lines", "row_count"), ["file_path"])
-    lines = headers.join_to(split_lines(_history_lines(file_lines).where("line_text <> ''"), _SEPARATOR))
+    sized = files.withColumn("long_rows", F.expr("data_lines * greatest(size(layout.options), 1)"))
+    headers = SaltedTable(sized.withColumnRenamed("data_lines", "row_count"), ["file_path"])
+    tasks = headers.stored.agg(total("long_rows")).first()[0] // _ROWS_PER_TASK + 1
+    lines = _history_lines(file_lines).where("line_text <> ''")
+    # Lines are dealt without their layouts, unless the join would shuffle them into fewer tasks again.
+    if headers.is_broadcast:
+        lines = headers.join_to(split_lines(lines, _SEPARATOR, tasks))
+    else:
+        lines = split_lines(headers.join_to(lines), _SEPARATOR, tasks)
     places = [_LAYOUT.text(header).alias(name) for header, name in PLACE_HEADERS.items()]
     return (
         lines.select("*", *places)

@@ -36,7 +36,7 @@ def list_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_lines(lines: DataFrame, separator: str) -> DataFrame:
-    """The lines after the headers, with their `cells` and `numbers`."""
-    later = spread(lines.where(F.col("line_no") > 1), "file_path", "line_no")
+def split_lines(lines: DataFrame, separator: str, min_tasks: int = 1) -> DataFrame:
+    """The lines after the headers, with their `cells` and `numbers`, in at least `min_tasks` tasks."""
+    later = spread(lines.where(F.col("line_no") > 1), "file_path", "line_no", min_tasks=min_tasks)
     return with_numbers(later.withColumn("cells", split_cells("line_text", separator)))

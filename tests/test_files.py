@@ -5,6 +5,9 @@ import io
 import os
 from datetime import datetime
 
+import pyarrow.parquet as pq
+import pytest
+
 from ballotgrid.model import ADMIN_HEADERS, STATION_HEADERS
 from ballotgrid.operators.reshape import to_long, union_blocks
 from ballotgrid.plans.ingest.count_files import (
@@ -99,6 +102,20 @@ def test_history_reports_bad_files_and_replaces_only_what_it_writes(spark, awkwa
     assert problems == [(1, "long_line"), (2, "no_place_column"), (5, "missing")]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+def test_a_longer_history_takes_more_tasks_and_not_larger_ones(
+    spark, awkward, tables, out, configure, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("ballotgrid.sources.archive._ROWS_PER_TASK", 1_000, raising=False)
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    stations = range(800 * spark.sparkContext.defaultParallelism)
+    file = ["Codigo MESA|A|B|C|D", *(f"{station}|1|2|3|4" for station in stations)]
+    lines = file_rows({"history/a/1/votos_totales.csv": file})
+    rows = history_long(spark, tables(file_lines=lines, base_docs=table_rows(awkward, "base_docs")), out)
+    assert rows.select("mesa", "opcion", "conteo").distinct().count() == rows.count() == 4 * len(stations)
+    assert max(pq.read_metadata(part).num_rows for part in part_files(out / "history/results")) < 1_500
+
+
 def test_a_layer_is_stored_with_its_geometry_and_replaced_alone(spark, tables, out):
     pages = [point_page(1, [(7, 1, [1, 2])], year=2020), point_page(2, [(7, 1, [3, 4])])]
     geo_layer_ingest(spark, tables(geo_pages=pages), out)

@@ -3,6 +3,7 @@
 import pytest
 
 from ballotgrid.operators.ballots import STRIP_SLOTS
+from ballotgrid.operators.salting import SaltedTable
 from ballotgrid.plans.analysis.audit import station_audit, validated_totals
 from ballotgrid.plans.ingest.count_files import export_contest_csv, read_tally_files
 from ballotgrid.plans.ingest.history import history_long
@@ -152,6 +153,38 @@ def test_every_row_is_either_accepted_or_quarantined(spark, awkward, out):
         assert all(reason for (reason,) in stored(out / "audit/quarantine" / name, "reason"))
 
 
+@pytest.fixture
+def mostly_sound(tables) -> str:
+    """2,000 stations of two parties. One in fifty does not add up, and another one in fifty comes twice."""
+    counts = {"registered": 9, "reported_valid": 3, "blank_votes": 1, "null_votes": 1, "cast_votes": 5}
+    sheets = [(place(at) | counts, {"A": 1, "B": 2 if at % 50 else 7}) for at in range(2_000)]
+    sheets += sheets[1::50]
+    tallies = [row for station, votes in sheets for row in tally_rows(station, votes)]
+    return tables(turnout=[station for station, _ in sheets], tallies=tallies)
+
+
+def test_sound_stations_stay_out_of_the_joins_that_shuffle(spark, mostly_sound, configure, monkeypatch):
+    joined, join_to = [], SaltedTable.join_to
+
+    def counting(table, rows, how="inner"):
+        joined.append(rows.count())
+        return join_to(table, rows, how)
+
+    monkeypatch.setattr(SaltedTable, "join_to", counting)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert_agrees_with_statement(spark, validated_totals, mostly_sound)
+    assert 0 < sum(joined) < 400
+
+
+def test_a_full_bloom_filter_changes_no_stored_row(spark, mostly_sound, out, configure, monkeypatch):
+    validated_totals(spark, mostly_sound, out / "exact")
+    monkeypatch.setattr("ballotgrid.operators.salting._MAX_WORDS", 1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    validated_totals(spark, mostly_sound, out / "screened")
+    for name in ("accepted/turnout", "accepted/tallies", "quarantine/turnout", "quarantine/tallies"):
+        assert stored(out / "screened/audit" / name, "*") == stored(out / "exact/audit" / name, "*") != []
+
+
 @pytest.mark.parametrize("parties", [STRIP_SLOTS, 64, 101])
 @pytest.mark.parametrize("job", [site_party_votes, station_audit, export_contest_csv])
 def test_a_ballot_of_any_length_is_counted_whole(spark, tables, job, parties):

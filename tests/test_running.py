@@ -16,6 +16,7 @@ from ballotgrid.model import ADMIN_HEADERS
 from ballotgrid.operators.salting import SaltedTable
 from ballotgrid.operators.votes import of_round, site_standings
 from ballotgrid.plans.analysis.comparisons import scope_margins
+from ballotgrid.plans.analysis.publications import _party_changes
 from ballotgrid.plans.ingest.count_files import contest_folders
 from ballotgrid.plans.maps.places import sites_outside_territory
 from ballotgrid.plans.maps.published import area_turnout_rollup, party_strength_map
@@ -146,6 +147,24 @@ def test_site_standings_take_one_shuffle_of_the_filtered_tallies(spark, sample,
     assert "EqualTo(round_no,1)" in plan and "EqualTo(contest,gobernador)" in plan
 
 
+def test_the_parties_of_a_site_are_compared_inside_its_row(spark, capsys):
+    shares = [("ñu", 0.3), ("B", 0.4), ("NU", 0.3)]
+    ranking = [("b", 5), ("Ñu", 2), ("D", 2), ("C", None), (" B", -1)]
+    sites = spark.createDataFrame(
+        [("1.1", "alcalde", "8", 8, shares, ranking), ("1.2", "alcalde", "8", 3, [("A", 1.0)], [("a", 3)])],
+        """site string, contest string, dept string, valid_votes bigint,
+        shares array<struct<party string, share double>>, ranking array<struct<party string, votes bigint>>""",
+    )
+    changes = _party_changes(sites)
+    assert values(changes.drop("contest", "dept")) == [
+        ("1.1", "B", 0.4, 4, 0.5, 0.1, "gained"),
+        ("1.1", "D", 0, 2, 0.25, 0.25, None),
+        ("1.1", "NU", 0.6, 2, 0.25, -0.35, "lost"),
+        ("1.2", "A", 1, 3, 1, 0, "held"),
+    ]
+    assert not re.search("Exchange|HashAggregate|Sort|Window", plan_of(changes, capsys))
+
+
 def test_a_turnout_rollup_does_not_read_the_shares(spark, sample, capsys):
     assert "shares_json" not in plan_of(area_turnout_rollup(spark, sample), capsys)
 
