@@ -36,6 +36,11 @@ class SaltedTable:
         self._crowded = None if is_small else F.broadcast(crowded)
         self._salted = stored.selectExpr("* EXCEPT (salts)", "explode(sequence(0, salts - 1)) AS salt")
 
+    def where(self, condition: Column) -> "SaltedTable":
+        """A table of only the rows that meet `condition`, each with as many salts as here."""
+        chosen = self.stored.where(condition)
+        return SaltedTable(chosen.withColumn("row_count", (F.col("salts") - 1) * ROWS_PER_SALT), self._key)
+
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined to the table; `how` may be `inner`, `left`, `left_semi` or `left_anti`."""
         if self._crowded is None:

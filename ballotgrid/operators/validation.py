@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ballotgrid.functions.columns import ColumnOrName
 from ballotgrid.functions.numbers import total
 from ballotgrid.model import COUNT_COLUMNS, STATION
 from ballotgrid.operators.ballots import Ballots
@@ -64,6 +65,11 @@ def broken_rules(
     return stations.selectExpr(*STATION, "rules", "greatest(sheets, cells) AS row_count")
 
 
+def breaks(rules: ColumnOrName, *names: str) -> Column:
+    """Whether any of the named rules is among a station's broken `rules`."""
+    return F.arrays_overlap(F.split(rules, ","), F.lit(list(names)))
+
+
 def collapse_copies(rows: DataFrame) -> DataFrame:
     """Identical rows as one, with their number in `copies`."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))

@@ -13,7 +13,7 @@ from ballotgrid.operators.geography import current_points, usable_points
 from ballotgrid.operators.order_statistics import exact_median, large_groups
 from ballotgrid.operators.reshape import distinct_first
 from ballotgrid.operators.salting import SaltedTable
-from ballotgrid.operators.validation import broken_rules, collapse_copies
+from ballotgrid.operators.validation import breaks, broken_rules, collapse_copies
 from ballotgrid.sinks.datasets import lay_out, write_table
 from ballotgrid.sources.tables import Data, Tables
 from ballotgrid.workspace import frees_scratch, lookup_table, materialize, output_folder, run_together
@@ -38,7 +38,7 @@ def validated_totals(spark: SparkSession, data: Data, out_dir: str | None = None
 
     Identical rows count as one, with their number in `copies`. Turnout and tallies are stored under
     `accepted` or, with the broken rules as `reason`, under `quarantine`. Most stations pass as they
-    are; only the rows of the others are searched for copies and tested again.
+    are. Of the others, only those that repeat a sheet or a party are searched for copies before a second test.
     """
     tables, out = Tables.of(spark, data), f"{output_folder(spark, out_dir)}/{FOLDER}"
     ballots = number_parties(tables.tallies)
@@ -48,14 +48,17 @@ def validated_totals(spark: SparkSession, data: Data, out_dir: str | None = None
         return SaltedTable(stations.withColumnRenamed("rules", "reason"), STATION)
 
     suspects = faults(tables.turnout, tables.tallies)
+    repeaters = suspects.where(breaks("reason", "repeated_turnout", "repeated_party"))
+
+    def reduced(rows: DataFrame) -> DataFrame:
+        repeated, single = repeaters.screen(rows)
+        return materialize(collapse_copies(repeated)).unionByName(single.withColumn("copies", F.lit(1)))
+
     # A sound station that is screened in with the suspects passes the second test as it passed the first.
     doubted_turnout, passed_turnout = suspects.screen(tables.turnout)
     doubted_tallies, passed_tallies = suspects.screen(tables.tallies)
-    reduced_turnout, reduced_tallies = run_together(
-        spark,
-        lambda: materialize(collapse_copies(doubted_turnout)),
-        lambda: materialize(collapse_copies(doubted_tallies)),
-    )
+    doubted = run_together(spark, lambda: materialize(doubted_turnout), lambda: materialize(doubted_tallies))
+    reduced_turnout, reduced_tallies = map(reduced, doubted)
     rejected = faults(reduced_turnout, reduced_tallies)
     turnout, tallies = run_together(
         spark,
@@ -77,9 +80,12 @@ def validated_totals(spark: SparkSession, data: Data, out_dir: str | None = None
     def recount(votes: DataFrame, *figures: str) -> DataFrame:
         return votes.groupBy(*RACE, "party").agg(*map(F.expr, ["sum(votes * copies) AS raw_votes", *figures]))
 
+    # Only where a party is repeated do stations have to be told apart; elsewhere each row is one.
+    quarantined = quarantined.withColumn("repeater", F.when(breaks("reason", "repeated_party"), F.col("station")))
+    rejected_stations = "count_if(repeater IS NULL) + count(DISTINCT repeater) AS rejected_stations"
     return (
         recount(accepted, "sum(votes) AS accepted_votes", "count(*) AS accepted_stations")
-        .unionByName(recount(quarantined, "count(DISTINCT station) AS rejected_stations"), allowMissingColumns=True)
+        .unionByName(recount(quarantined, rejected_stations), allowMissingColumns=True)
         .groupBy(*RACE, "party")
         .agg(*totals("raw_votes", "accepted_votes", "accepted_stations", "rejected_stations"))
     )

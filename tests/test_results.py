@@ -4,6 +4,7 @@ import pytest
 
 from ballotgrid.operators.ballots import STRIP_SLOTS
 from ballotgrid.operators.salting import SaltedTable
+from ballotgrid.operators.validation import collapse_copies
 from ballotgrid.plans.analysis.audit import station_audit, validated_totals
 from ballotgrid.plans.ingest.count_files import export_contest_csv, read_tally_files
 from ballotgrid.plans.ingest.history import history_long
@@ -176,6 +177,22 @@ def test_sound_stations_stay_out_of_the_joins_that_shuffle(spark, mostly_sound,
     assert 0 < sum(joined) < 400
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+def test_only_stations_with_repeats_are_searched_for_copies(
+    spark, mostly_sound, configure, monkeypatch, broadcast_bytes
+):
+    searched = []
+
+    def counting(rows):
+        searched.append(rows.count())
+        return collapse_copies(rows)
+
+    monkeypatch.setattr("ballotgrid.plans.analysis.audit.collapse_copies", counting)
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    assert_agrees_with_statement(spark, validated_totals, mostly_sound)
+    assert 240 <= sum(searched) < 300
+
+
 def test_a_full_bloom_filter_changes_no_stored_row(spark, mostly_sound, out, configure, monkeypatch):
     validated_totals(spark, mostly_sound, out / "exact")
     monkeypatch.setattr("ballotgrid.operators.salting._MAX_WORDS", 1)
