@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from ballotgrid.model import ADMIN_HEADERS, STATION_HEADERS
@@ -9,7 +10,7 @@ from ballotgrid.plans.analysis.publications import site_election_change
 from ballotgrid.plans.ingest import count_files, geometry, history
 from ballotgrid.plans.maps import places, published
 from tests.builders import boundary_document, counted, file_rows, map_bundle, place, row_of_squares, tally_rows
-from tests.support import stored, values
+from tests.support import part_files, stored, values
 
 TURNOUT, VOTES = ",".join(STATION_HEADERS), ",".join(ADMIN_HEADERS)
 
@@ -225,3 +226,17 @@ def test_a_site_changes_hands_against_its_last_usable_entry(spark, tables, out):
     ]
     skipped = stored(out / "election_change/uncompared_sites", "site", "reason")
     assert skipped == [("1.3", "no_votes"), ("1.4", "no_earlier_result")]
+
+
+def test_a_race_with_more_sites_is_compared_in_more_tasks_and_not_larger_ones(spark, tables, out, monkeypatch):
+    monkeypatch.setattr("ballotgrid.plans.analysis.publications._PARTIES_PER_TASK", 100, raising=False)
+    sites = [f"1.{at}" for at in range(100 * spark.sparkContext.defaultParallelism)]
+    shares = {"recintos": dict.fromkeys(sites, {"A": 0.75, "B": 0.25})}
+    bundle = map_bundle(1, dict.fromkeys(sites, {"municipio": "80101"}), shares)
+    count = counted(*((place(at, site), {"A": 1, "B": 3}) for at, site in enumerate(sites)))
+    rows = site_election_change(spark, tables(map_bundles=[bundle], **count), out)
+    assert values(rows.groupBy("party", "swing", "outcome").count()) == [
+        ("A", -0.5, "lost", len(sites)),
+        ("B", 0.5, "gained", len(sites)),
+    ]
+    assert max(pq.read_metadata(part).num_rows for part in part_files(out / "election_change/parties")) <= 100
