@@ -83,7 +83,7 @@ def history_long(
     files = lookup_table(files.fillna({"status": "missing", "is_loadable": False}))
 
     def store_results() -> DataFrame:
-        loadable = files.where("is_loadable").select(*partition, "file_path", "layout", "data_lines")
+        loadable = files.where("is_loadable").select(*partition, "file_path", "layout", "data_lines", "data_bytes")
         results = read_history(tables.file_lines, loadable).where(F.col("column_no").isNotNull())
         stored = write_table(results, f"{out}/results", partition, keep_others=True)
         # As text, the partitions that lack a year or a name compare like all others. The catalog bounds their number.
@@ -140,9 +140,9 @@ def _past_votes(tables: Tables, chosen: Column) -> DataFrame:
     """The loadable files of the chosen subprocesses as long votes; totals keep their row but no party."""
     catalog = read_catalog(tables.base_docs).where(chosen).select("subprocess_id", "election_year")
     loadable = inspect_history_files(tables.file_lines).where("is_loadable")
-    files = loadable.select("subprocess_id", "file_path", "layout", "data_lines").join(catalog, "subprocess_id")
+    files = loadable.select("subprocess_id", "file_path", "layout", "data_lines", "data_bytes")
     is_party = ~F.col("opcion").isin(TOTAL_OPTIONS)
-    return read_history(tables.file_lines, files).withColumns(
+    return read_history(tables.file_lines, files.join(catalog, "subprocess_id")).withColumns(
         {
             "party": F.when(is_party, F.col("opcion")),
             "party_ord": F.col("column_no"),

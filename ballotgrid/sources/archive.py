@@ -41,6 +41,8 @@ _SEPARATOR = "|"
 _LAYOUT = Layout(PLACE_HEADERS)
 # A task that writes into several folders sorts all its rows first, and this many long rows take about 100 MB.
 _ROWS_PER_TASK = 250_000
+# Every long row repeats the place cells of its line, so lines of more bytes than this count as several.
+_BYTES_PER_LINE = 250
 
 
 def read_catalog(base_docs: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def list_history_files(file_lines: DataFrame) -> DataFrame:
 
 
 def inspect_history_files(file_lines: DataFrame) -> DataFrame:
-    """Every history file with its `header`, `layout`, number of `data_lines` and `status`.
+    """Every history file with its `header`, `layout`, number of `data_lines`, their `data_bytes` and `status`.
 
     A file is broken if it has no place column or a line longer than its header; `is_loadable` says
     that it is not. Short lines end in empty cells, and empty lines mean nothing.
@@ -85,12 +87,14 @@ def inspect_history_files(file_lines: DataFrame) -> DataFrame:
         .agg(
             F.max(F.size(split_cells("line_text", _SEPARATOR))).alias("widest"),
             F.expr("count_if(line_no > 1 AND line_text <> '') AS data_lines"),
+            F.expr("sum(if(line_no > 1, octet_length(line_text), 0)) AS data_bytes"),
         )
         .groupBy("file_path")
         .agg(
             split_cells(F.max("first_line"), _SEPARATOR).alias("header"),
             F.max("widest").alias("widest"),
             F.sum("data_lines").alias("data_lines"),
+            F.sum("data_bytes").alias("data_bytes"),
         )
     )
     status = (
@@ -110,11 +114,12 @@ def inspect_history_files(file_lines: DataFrame) -> DataFrame:
 def read_history(file_lines: DataFrame, files: DataFrame) -> DataFrame:
     """One row per line and option of the `files`, with `column_no`, `opcion`, `conteo` and all place columns.
 
-    `files` has `file_path`, `layout` and `data_lines`; its other columns are passed on. A file without
-    options gives one row per line, with a null option. The rows are many times as large as their lines,
-    so their number decides how many tasks there are.
+    `files` has `file_path`, `layout`, `data_lines` and `data_bytes`; its other columns are passed on. A file
+    without options gives one row per line, with a null option. The rows are many times as large as their lines,
+    so their number and width decide how many tasks there are.
     """
-    sized = files.withColumn("long_rows", F.expr("data_lines * greatest(size(layout.options), 1)"))
+    long_rows = f"greatest(data_lines, data_bytes div {_BYTES_PER_LINE}) * greatest(size(layout.options), 1)"
+    sized = files.withColumn("long_rows", F.expr(long_rows)).drop("data_bytes")
     headers = SaltedTable(sized.withColumnRenamed("data_lines", "row_count"), ["file_path"])
     tasks = headers.stored.agg(total("long_rows")).first()[0] // _ROWS_PER_TASK + 1
     lines = _history_lines(file_lines).where("line_text <> ''")
@@ -128,7 +133,7 @@ def read_history(file_lines: DataFrame, files: DataFrame) -> DataFrame:
         lines.select("*", *places)
         .withColumn("option", F.explode_outer("layout.options"))
         .select(
-            *files.drop("layout", "data_lines").columns,
+            *files.drop("layout", "data_lines", "data_bytes").columns,
             "line_no",
             F.expr("option.position + 1 AS column_no"),
             *PLACE_HEADERS.values(),

@@ -116,6 +116,16 @@ def test_a_longer_history_takes_more_tasks_and_not_larger_ones(
     assert max(pq.read_metadata(part).num_rows for part in part_files(out / "history/results")) < 1_500
 
 
+def test_a_history_with_long_names_takes_more_tasks_and_not_larger_ones(spark, awkward, tables, out, monkeypatch):
+    monkeypatch.setattr("ballotgrid.sources.archive._ROWS_PER_TASK", 1_000)
+    stations, name = range(200 * spark.sparkContext.defaultParallelism), "n" * 1_000
+    file = ["Codigo MESA|Nombre MESA|A|B|C|D", *(f"{station}|{name}|1|2|3|4" for station in stations)]
+    lines = file_rows({"history/a/1/votos_totales.csv": file})
+    rows = history_long(spark, tables(file_lines=lines, base_docs=table_rows(awkward, "base_docs")), out)
+    assert values(rows.groupBy("mesa_nombre").count()) == [(name, 4 * len(stations))]
+    assert max(pq.read_metadata(part).num_rows for part in part_files(out / "history/results")) < 500
+
+
 def test_a_layer_is_stored_with_its_geometry_and_replaced_alone(spark, tables, out):
     pages = [point_page(1, [(7, 1, [1, 2])], year=2020), point_page(2, [(7, 1, [3, 4])])]
     geo_layer_ingest(spark, tables(geo_pages=pages), out)
