live_versus_final: narrow the tallies before summing them

Symptom: live_versus_final shuffled 671 MB for 0.04 GB of input.
Evidence: all 10.4 million tallies were summed by station and party, which merged almost none (298 MB), and shuffled again to meet the live stations (293 MB); half belong to races with no live count.
Fix: keep only the live races at the scan, join the live stations, and let the sum that compares both sides add up repeats. The only new broadcast is the list of races.
Effect: at 1 GB of input CPU 477 -> 452 s, shuffle 1.69 -> 0.98 GB, spill 0.00 -> 0.10 GB, read 0.32 -> 0.32 GB, longest task 11 -> 24 s, peak JVM execution memory of a task 1007 -> 772 MB; at 6 GB of input CPU 4974 -> 1897 s, shuffle 41.25 -> 12.72 GB, spill 13.45 -> 1.68 GB, read 1.94 -> 1.94 GB, longest task 50 -> 61 s, peak JVM execution memory of a task 2886 -> 1476 MB; with hot keys, at 1 GB of input CPU 459 -> 372 s, shuffle 1.69 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -105,7 +105,9 @@ def live_versus_final(spark: SparkSession, data: Data) -> DataFrame:
     latest = latest_rows(tables.live_counts)
     live = unlist_votes(latest, *STATION).selectExpr(*key, "votes AS live_votes")
     counted = materialize(latest.select(*STATION).distinct())
-    final = tables.tallies.groupBy(*key).agg(*totals("votes")).join(counted, STATION, "left_semi")
+    races = lookup_table(counted.select(*RACE).distinct())
+    # Tallies have about one row per station and party, so summing them before the join would only add a shuffle.
+    final = tables.tallies.join(races, RACE, "left_semi").join(counted, STATION, "left_semi")
     final = final.selectExpr(*key, "votes AS final_votes", "1 AS stored_rows")
 
     # The row of a whole station, without a party, stays to tell whether the stored count has the station.

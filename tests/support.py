@@ -87,6 +87,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table | list[dic
             assert agree, f"{name} should be {wanted!r} in {actual.slice(row, 1).to_pylist()[0]}"
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and count what all exchanges of their plan wrote."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(at)) for at in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def part_files(folder: Path) -> list[Path]:
     return sorted(Path(folder).rglob("part-*"))
 

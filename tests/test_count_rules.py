@@ -9,7 +9,7 @@ from ballotgrid.plans.results import first_round, governor, runoff, sites
 from ballotgrid.streaming.monitors import stream_station_revisions
 from ballotgrid.streaming.results import stream_scope_results
 from tests.builders import NOON, counted, live_row, place, six_stations, tally_rows
-from tests.support import values
+from tests.support import shuffled_rows, values
 
 MAYOR, COUNCIL, RUNOFF = {"contest": "alcalde"}, {"contest": "concejales"}, {"round_no": 2}
 LABELS = [
@@ -272,6 +272,40 @@ def test_only_stations_in_both_counts_are_compared(spark, night):
     assert values(differences) == [(1, "B", 3, 0, -3), (1, "C", 0, 2, 2)]
 
 
+def test_repeats_and_nulls_count_on_both_sides_of_the_comparison(spark, tables):
+    unplaced = [place(None), place(5, contest=None)]
+    live = [
+        *[live_row(place(1), 1, 1, {"A": 2, "B": None, "C": 1})] * 2,
+        live_row(place(2), 1, 1, None),
+        live_row(place(3), 1, 1, {"A": 7}),
+        live_row(place(4), 1, 1, {}),
+        *(live_row(station, 1, 1, {"A": 1}) for station in unplaced),
+    ]
+    tallies = [
+        *tally_rows(place(1), {"A": 1, "B": 1, "C": None}) * 4,
+        *tally_rows(place(2), {"A": 3}),
+        *tally_rows(place(3), {None: None}),
+        *tally_rows(place(4), {"A": 0, None: 6}),
+        *(row for station in unplaced for row in tally_rows(station, {"A": 9})),
+    ]
+    differences = snapshots.live_versus_final(spark, tables(live_counts=live, tallies=tallies))
+    found = values(differences, "station", "party", "live_votes", "final_votes")
+    assert found == [(1, "B", 0, 4), (1, "C", 2, 0), (2, "A", 0, 3), (3, "A", 7, 0)]
+    assert values(snapshots.live_versus_final(spark, tables(tallies=tallies))) == []
+
+
+def test_only_the_tallies_of_live_races_are_shuffled_and_only_once(spark, tables, configure):
+    # Enough to broadcast the races, but not the stations.
+    configure("spark.sql.autoBroadcastJoinThreshold", 4_000)
+    live = [live_row(place(number), 1, 1, {"P0": 1}) for number in range(2_000)]
+    votes = {f"P{number}": 1 for number in range(100)}
+    sheets = [place(number, **race) for number in range(1_999, 2_199) for race in ({}, MAYOR)]
+    tallies = [row for station in sheets for row in tally_rows(station, votes)]
+    differences = snapshots.live_versus_final(spark, tables(live_counts=live, tallies=tallies))
+    assert shuffled_rows(differences) < len(tallies)
+    assert differences.count() == 99
+
+
 def test_streamed_results_give_a_tie_to_the_first_in_the_list(spark, night):
     scopes = stream_scope_results(spark, night)
     assert values(scopes, "scope", "stations", "valid_votes", "winner", "winner_share") == [("8", 2, 12, "B", 0.4167)]
