@@ -15,11 +15,11 @@ from ballotgrid.llm.expressions import fingerprint, let, matches, text_of
 from ballotgrid.llm.frames import Carried, growing, join_salted, stage
 from ballotgrid.llm.identifiers import entity_of, find_identifiers
 from ballotgrid.llm.spans import locate, replace_spans
+from ballotgrid.operators.salting import SaltedTable
 from ballotgrid.workspace import frees_scratch
 
 REMOVED = "[REMOVED]"
 _TERM = r"[\p{L}\p{N}\p{M}]++"
-_FILTER_SLOTS = 1 << 18
 
 
 def truncated(term: Column) -> Column:
@@ -51,11 +51,12 @@ def sanitize(
     keyed = carried.rows.withColumn("document", fingerprint("doc_id", "text"))
     marked = keyed.withColumn("identifiers", computed_once(find_identifiers(text_of())))
 
+    n_docs = docs.count()
     holders = stage(_holders(marked))
-    mentions = stage(_mentions(holders, min_contexts))
-    meetings = _meetings(holders, mentions, generalize)
-    disclosures = _disclosures(marked, docs.count(), meetings, min_contexts, generalize)
-    revealing = stage(disclosures.where(F.col("disclosure") >= max_disclosure))
+    mentions = stage(_mentions(holders, min_contexts).withColumn("ceiling", _ceiling(n_docs, max_disclosure)))
+    uses = stage(_uses(holders, mentions, generalize))
+    meetings = stage(_meetings(_rare_uses(marked, uses, min_contexts, generalize), mentions))
+    revealing = stage(_disclosures(meetings, n_docs, min_contexts).where(F.col("disclosure") >= max_disclosure))
     terms = stage(_term_spans(holders, meetings, revealing, generalize))
 
     def as_span(identifier: Column) -> Column:
@@ -119,32 +120,51 @@ def _recurring(rows: DataFrame, key: list[str], times: Column, min_contexts: int
     return counted.where(F.col("contexts") >= min_contexts).drop("contexts")
 
 
-def _meetings(holders: DataFrame, mentions: DataFrame, generalize: Callable[[Column], Column]) -> DataFrame:
-    """The mentions, each with every term or generalisation in its row: that `form`, and its `uses` there."""
-    texts = holders.join(growing(mentions.select("row").distinct()), "row", "left_semi")
-    terms = texts.select("row", F.explode(_terms(F.col("blanked"))).alias("term")).groupBy("row", "term").count()
+def _ceiling(n_docs: int, max_disclosure: float) -> Column:
+    """A form that is in more documents than this cannot reveal the entity, even if it is in all of the entity's.
+
+    This is the disclosure solved for the form's frequency, plus one so that rounding rules nothing out.
+    """
+    return F.col("with_entity") * F.pow(F.lit(n_docs) / F.col("with_entity"), F.lit(1 - max_disclosure)) + 1
+
+
+def _uses(holders: DataFrame, mentions: DataFrame, generalize: Callable[[Column], Column]) -> DataFrame:
+    """The `uses` of each term or generalisation, its `form`, in each `row` with mentions, and their top `ceiling`."""
+    ceilings = stage(mentions.groupBy("row").agg(F.max("ceiling").alias("ceiling")))
+    texts = holders.join(growing(ceilings), "row")
+    terms = texts.withColumn("term", F.explode(_terms(F.col("blanked")))).groupBy("row", "ceiling", "term").count()
     forms = terms.withColumn("form", F.explode(_forms(F.array("term"), generalize)))
-    uses = stage(forms.groupBy("row", "form").agg(F.sum("count").alias("uses")))
-    return join_salted(uses, growing(mentions), "row", spread_by="form")
+    return forms.groupBy("row", "ceiling", "form").agg(F.sum("count").alias("uses"))
 
 
-def _disclosures(
-    marked: DataFrame, n_docs: int, meetings: DataFrame, min_contexts: int, generalize: Callable[[Column], Column]
+def _rare_uses(
+    marked: DataFrame, uses: DataFrame, min_contexts: int, generalize: Callable[[Column], Column]
 ) -> DataFrame:
-    """The `disclosure` of each `entity` by each term or generalisation, its `form`, that meets it often enough."""
-    pairs = _recurring(meetings, ["entity", "with_entity", "form"], F.least("mentions", "uses"), min_contexts)
-    pairs = stage(pairs.withColumnRenamed("count", "together"))
-
-    # Hash slots are bounded in number however many forms there are, and spare the count most other words.
-    slot = F.pmod(F.hash("form"), _FILTER_SLOTS).alias("slot")
-    used = marked.select(F.explode(_forms(_terms(_blanked()), generalize)).alias("form"))
-    used = used.select("form", slot).join(F.broadcast(pairs.select(slot).distinct()), "slot", "left_semi")
+    """The uses whose form is rare enough to reveal an entity of their row, with the documents `with_form`.
+
+    A form that is used less than `min_contexts` times cannot meet an entity so often, and need not be counted.
+    """
+    forms = uses.groupBy("form").agg(F.count("*").alias("count"), F.sum("uses").alias("uses"))
+    forms = SaltedTable(forms.where(F.col("uses") >= min_contexts).withColumn("row_count", F.col("count")), ["form"])
+    used, _ = forms.screen(marked.select(F.explode(_forms(_terms(_blanked()), generalize)).alias("form")))
     frequencies = used.groupBy("form").agg(F.count("*").alias("with_form"))
 
-    counted = join_salted(pairs, growing(frequencies), "form", spread_by="entity")
+    counted = join_salted(uses, growing(frequencies), "form", spread_by="row", counts=forms.stored)
+    return stage(counted.where("with_form <= ceiling").drop("ceiling"))
+
+
+def _meetings(uses: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The mentions, each with the `uses` of every form in its row that is rare enough to reveal it."""
+    return join_salted(uses, growing(mentions), "row", spread_by="form").where("with_form <= ceiling").drop("ceiling")
+
+
+def _disclosures(meetings: DataFrame, n_docs: int, min_contexts: int) -> DataFrame:
+    """The `disclosure` of each `entity` by each `form` that meets it often enough."""
+    key = ["entity", "with_entity", "form", "with_form"]
+    pairs = _recurring(meetings, key, F.least("mentions", "uses"), min_contexts).withColumnRenamed("count", "together")
     content = F.log(F.lit(n_docs) / F.col("with_entity"))
     mutual = content + F.log(F.col("together") / F.col("with_form"))
-    return counted.select("entity", "form", "together", F.try_divide(mutual, content).alias("disclosure"))
+    return pairs.select("entity", "form", "together", F.try_divide(mutual, content).alias("disclosure"))
 
 
 def _term_spans(
@@ -161,6 +181,8 @@ def _term_spans(
     terms = texts.select("row", "document", F.inline(locate(F.col("blanked"), _TERM)))
     terms = terms.withColumn("term", F.lower("value")).withColumn("general", generalize(F.col("term")))
     tested = terms.withColumn("form", F.explode(F.array_compact(F.array("term", "general"))))
+    # Few words have a telling form, so most are screened out before the shuffle.
+    tested, _ = SaltedTable(telling.groupBy("form").agg(F.count("*").alias("row_count")), ["form"]).screen(tested)
     failed = tested.join(growing(telling), ["row", "form"], "left_semi")
 
     places = failed.groupBy("document", F.struct("start", "end").alias("place"), "general").agg(

@@ -1,10 +1,11 @@
 """What the operators must find, worked out in the plainest way."""
 
 import hashlib
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, product
 
 
 def lower(text: str | None) -> str:
@@ -51,6 +52,40 @@ def identifiers(text: str | None) -> list[tuple[str, int, int]]:
     ]
 
 
+def revealing_terms(texts: Sequence[str | None], max_disclosure: float) -> list[list[tuple[int, int, str]]]:
+    """For each text, the places and replacements of the terms that give away one of its addresses."""
+
+    def general(term: str) -> str:
+        return f"{term[:3]}*" if len(term) > 3 else term
+
+    parsed, with_entity, with_form, together, contexts = [], Counter(), Counter(), Counter(), defaultdict(Counter)
+    for text in (text or "" for text in texts):
+        entities = Counter(re.findall(r"\S+@\S+", text)) if "@" in text else Counter()
+        words = (found for found in re.finditer(r"\S+", text) if found[0] not in entities)
+        places = {found.span(): found[0].lower() for found in words}
+        forms = Counter(form for term in places.values() for form in {term, general(term)})
+        parsed.append((entities, places))
+        with_entity.update(entities.keys())
+        with_form.update(forms.keys())
+        for entity, form in product(entities, forms):
+            together[entity, form] += 1
+            contexts[entity, form] |= Counter({tuple(places.values()): min(entities[entity], forms[form])})
+
+    def reveals(entity: str, form: str) -> bool:
+        content = math.log(len(texts) / with_entity[entity])
+        disclosure = 1 + math.log(together[entity, form] / with_form[form]) / content
+        return contexts[entity, form].total() >= 2 and disclosure >= max_disclosure
+
+    return [
+        [
+            (*place, "[REMOVED]" if any(reveals(entity, general(term)) for entity in entities) else general(term))
+            for place, term in places.items()
+            if any(reveals(entity, term) for entity in entities)
+        ]
+        for entities, places in parsed
+    ]
+
+
 def near_duplicate_groups(docs: list[tuple], width: int) -> list[tuple]:
     """Id, set size, component and whether it is kept, from all pairs."""
     sets = []

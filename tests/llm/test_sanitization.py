@@ -3,12 +3,15 @@
 import random
 from collections import Counter
 
+import pytest
+
+from ballotgrid.llm.frames import stage
 from ballotgrid.llm.identifiers import KINDS
 from ballotgrid.llm.reports import personal_data
 from ballotgrid.llm.sanitization import sanitize
-from tests.llm.brute_force import identifiers, sha256
+from tests.llm.brute_force import identifiers, revealing_terms, sha256
 from tests.llm.corpus import ODD_DOCUMENTS, Prose, as_frame, write_corpus
-from tests.support import values
+from tests.support import shuffled_rows, values
 
 PIECES = [
     *("ana@example.org", "a@b.c_d@e.f", "x@y", "@", ".", "-", "+", " ", " ", "\n", "😀", "é", "word"),
@@ -70,6 +73,41 @@ def test_parts_of_identifiers_do_not_make_a_term_look_common(spark):
     assert [cleaned[0], cleaned[1]] == ["[REMOVED] of [IP]", "to [REMOVED] [IP]"]
 
 
+@pytest.mark.parametrize(("max_disclosure", "broadcast_bytes"), [(0.6, -1), (1.0, 1 << 20)])
+def test_the_terms_that_go_are_those_of_testing_every_pair(spark, configure, max_disclosure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    prose = Prose(2)
+    words, people = prose.words(400), [f"p{number}@example.org" for number in range(12)]
+
+    def skewed(options: list[str], count: int) -> list[str]:
+        return prose.random.choices(options, [1 / rank for rank in range(1, len(options) + 1)], k=count)
+
+    docs = [(number, " ".join(skewed(words, 12) + skewed(people, number % 3))) for number in range(114)]
+    docs += [docs[1], docs[2], (None, docs[5][1]), *ODD_DOCUMENTS]
+    expected = revealing_terms([text for _, text in docs], max_disclosure)
+    assert sum(map(bool, expected)) > 10
+
+    cleaned = sanitize(as_frame(spark, docs), max_disclosure).collect()
+    found = [(row.doc_id, tuple(span[1:] for span in row.spans if span.kind == "term")) for row in cleaned]
+    assert Counter(found) == Counter((doc_id, tuple(spans)) for (doc_id, _), spans in zip(docs, expected))
+
+
+def test_common_terms_are_not_shuffled_for_each_entity_or_each_occurrence(spark, monkeypatch):
+    shuffled = []
+
+    def counting(rows):
+        shuffled.append(shuffled_rows(rows))
+        return stage(rows)
+
+    monkeypatch.setattr("ballotgrid.llm.sanitization.stage", counting)
+    common = "".join(f"w{number} " for number in range(100))
+    directory = "".join(f"p{number}@example.org {common}" for number in range(40))
+    docs = enumerate([f"Zywiec {directory}", f"w0 Zywiec {directory}", *[common] * 30])
+    cleaned = dict(values(sanitize(as_frame(spark, docs)), "doc_id", "sanitized"))
+    assert cleaned[0] == "[REMOVED] " + f"[EMAIL] {common}" * 40
+    assert sum(shuffled) < 40 * 100
+
+
 def test_overlapping_spans_go_whole_and_nothing_else_changes(spark):
     long_text = "😀 plain " * 3_000
     docs = [(1, "call +4222222222222 now"), (2, f"{long_text}a@b.co {long_text}1.1.1.1"), (3, None), (4, "")]

@@ -91,6 +91,8 @@ def shuffled_rows(rows: DataFrame) -> int:
     """Compute the rows, and count what all exchanges of their plan wrote."""
 
     def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return written(node.plan())
         own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
@@ -98,7 +100,7 @@ def shuffled_rows(rows: DataFrame) -> int:
         return below + (own.get().value() if own.isDefined() else 0)
 
     rows.collect()
-    return written(rows._jdf.queryExecution().executedPlan().executedPlan())
+    return written(rows._jdf.queryExecution().executedPlan())
 
 
 def part_files(folder: Path) -> list[Path]:
