@@ -16,14 +16,21 @@ def position_in_task() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
 
 
-def number_lines(scan: DataFrame, by: Sequence[str], piece: str) -> DataFrame:
+def number_lines(scan: DataFrame, by: Sequence[str], piece: str, header: str | None = None) -> DataFrame:
     """Add `line_no`, from 1 in each group, to rows just read from the group's numbered pieces.
 
     A piece is a file, or a split of one, that a single task reads. The rows are stored with their
     positions, because a second scan might deal the pieces to its tasks differently.
+
+    If `header` names a column, the rows above a piece's first line have a value there and a null `piece`.
+    They are left out, and every line of their group gets that value.
     """
     rows = materialize(scan.withColumn("position", position_in_task()))
-    pieces = rows.groupBy(*by, piece).agg(F.count("*").alias("size"), F.max("position").alias("last"))
+    key = [*by, piece, header] if header else [*by, piece]
+    pieces = rows.groupBy(*key).agg(F.count(piece).alias("size"), F.max("position").alias("last"))
     shift = F.sum("size").over(Window.partitionBy(*by).orderBy(piece)) - F.col("last")
-    shifts = lookup_table(pieces.select(*by, piece, shift.alias("shift")))
-    return rows.join(shifts, [*by, piece]).selectExpr(*scan.columns, "position + shift AS line_no")
+    shifts = lookup_table(pieces.select(*key, shift.alias("shift")))
+    lines = rows.join(shifts.select(*by, piece, "shift"), [*by, piece])
+    if header:
+        lines = lines.drop(header).join(shifts.where(F.col(piece).isNull()).select(*by, header), list(by))
+    return lines.selectExpr(*scan.columns, "position + shift AS line_no")

@@ -194,7 +194,7 @@ def export_contest_csv(spark: SparkSession, data: Data, out_dir: str | None = No
     tables, out = Tables.of(spark, data), f"{output_folder(spark, out_dir)}/{EXPORT_FOLDER}"
 
     def export_votes() -> DataFrame:
-        ballots = party_columns(tables.turnout, tables.tallies)
+        ballots = party_columns(tables.tallies)
         write_votes_csv(tables.turnout, tables.tallies, ballots, f"{out}/votes")
         return read_votes_csv(spark, f"{out}/votes", ballots)
 

@@ -4,8 +4,6 @@ Lines are sorted by range over all tasks, so a large race becomes several number
 follow each other in admin order. Every part starts with its race's header.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +14,14 @@ from ballotgrid.operators.numbering import number_lines, position_in_task
 from ballotgrid.operators.turnout import admin_key, admin_order
 from ballotgrid.operators.votes import party_votes
 from ballotgrid.sinks.datasets import lay_out, replacing
-from ballotgrid.workspace import lookup_table, materialize, run_together
+from ballotgrid.workspace import lookup_table, materialize
 
 _DIALECT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def party_columns(turnout: DataFrame, tallies: DataFrame) -> Ballots:
-    """Every race of either table with its `parties`, in the order of their columns."""
-    listed = party_votes(tallies, RACE).unionByName(turnout.select(*RACE).distinct(), allowMissingColumns=True)
+def party_columns(tallies: DataFrame) -> Ballots:
+    """Every race that has tallies with its `parties`, in the order of their columns."""
+    listed = party_votes(tallies, RACE)
     parties = F.array_compact(collect_in_order("party", "party_ord"))
     races = lookup_table(listed.groupBy(*RACE).agg(parties.alias("parties")))
     return Ballots(races, races.selectExpr("coalesce(max(size(parties)), 0)").first()[0])
@@ -44,18 +42,23 @@ def write_votes_csv(turnout: DataFrame, tallies: DataFrame, ballots: Ballots, pa
     stations = turnout.groupBy(*STATION).agg(F.min(admin_key()).alias("first"))
     stations = stations.select(*STATION, *(f"first.{name}" for name in ADMIN_COLUMNS if name != "station"))
     cells = "cast(slice(coalesce(votes, array_repeat(NULL, size(parties))), 1, size(parties)) AS array<string>)"
+    admin_header = F.lit(",".join(ADMIN_HEADERS))
+    races = ballots.races.withColumn("header", F.concat_ws(",", admin_header, F.transform("parties", _text_cell)))
     # Stored, because a sort by range reads its input twice.
     lines = materialize(
         stations.join(ballots.pivot(tallies, STATION, votes="sum"), STATION, "left")
-        .join(ballots.races, RACE)
-        .selectExpr(*RACE, *ADMIN_COLUMNS, f"if(size(parties) > 0, array_join({cells}, ',', ''), NULL) AS votes")
+        .join(races, RACE, "left")
+        .withColumn("votes", F.expr(f"if(size(parties) > 0, array_join({cells}, ',', ''), NULL)"))
+        .select(*RACE, *ADMIN_COLUMNS, "votes", F.coalesce("header", admin_header).alias("header"))
     )
 
+    # Races without tallies are known by their lines without votes; Parquet's statistics skip the other lines.
+    bare = lines.where("votes IS NULL").select(*RACE).distinct().withColumn("header", admin_header)
+    headers = races.drop("parties").unionByName(bare).groupBy(*RACE).agg(F.max("header").alias("header"))
+
     # A row without a station opens each race, so that a race without lines still gets its header.
     is_line = F.col("station").isNotNull()
-    header = F.concat_ws(",", F.lit(",".join(ADMIN_HEADERS)), F.transform("parties", _text_cell))
-    headers = ballots.races.select(*RACE, header.alias("header"))
-    rows = lines.join(headers, RACE).unionByName(headers, allowMissingColumns=True)
+    rows = lines.dropna(subset=RACE).unionByName(headers, allowMissingColumns=True)
     rows = lay_out(rows, RACE, [is_line, *admin_order()])
 
     admin = [(_text_cell if name.endswith("_name") else _number_cell)(name) for name in ADMIN_COLUMNS]
@@ -73,20 +76,19 @@ def read_votes_csv(spark: SparkSession, path: str, ballots: Ballots) -> DataFram
     votes = [f"votes_{slot}" for slot in range(ballots.width)]
     schema = ", ".join(f"{name} {'int' if name == 'round_no' else 'string'}" for name in ADMIN_COLUMNS + votes + RACE)
     written, is_header = spark.read.csv(path, schema, multiLine=True, **_DIALECT), F.col("station").isin(*ADMIN_HEADERS)
-    party_cells = f"array({', '.join(votes)})"
-    lines = written.where(~is_header).selectExpr(
+    party_cells = F.array(*votes)
+    rows = written.where(F.col("station").isNotNull()).select(
         *RACE,
-        "int(split_part(_metadata.file_name, '-', 2)) AS part",
-        "bigint(station) AS station",
-        "nullif(site_name, '') AS site_name",
-        f"cast({party_cells} AS array<bigint>) AS cells",
+        F.expr("nullif(site_name, '') AS site_name"),
+        F.when(~is_header, F.expr("int(split_part(_metadata.file_name, '-', 2))")).alias("part"),
+        F.when(~is_header, F.col("station").cast("bigint")).alias("station"),
+        F.when(~is_header, party_cells.cast("array<bigint>")).alias("cells"),
+        F.when(is_header, party_cells).alias("names"),
     )
-    names = f"transform(slice({party_cells}, 1, size(parties)), name -> coalesce(name, '')) AS parties"
-    headers = written.where(is_header).join(ballots.races, RACE).selectExpr(*RACE, names).distinct()
-    numbered, headers = run_together(spark, partial(number_lines, lines, RACE, "part"), partial(lookup_table, headers))
-    cells = numbered.join(headers, RACE).selectExpr("*", "posexplode(parties) AS (slot, party)")
-    ranks = ["line_no AS station_rank", "slot + 1 AS column_rank"]
-    return cells.selectExpr(*RACE, "station", "party", *ranks, "site_name", "cells[slot] AS votes")
+    lines = number_lines(rows, RACE, "part", header="names").join(ballots.races, RACE)
+    cells = lines.selectExpr("*", "posexplode(slice(names, 1, size(parties))) AS (slot, name)")
+    party, ranks = "coalesce(name, '') AS party", ["line_no AS station_rank", "slot + 1 AS column_rank"]
+    return cells.selectExpr(*RACE, "station", party, *ranks, "site_name", "cells[slot] AS votes")
 
 
 def _number_cell(number: ColumnOrName) -> Column:

@@ -8,6 +8,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
+from ballotgrid import workspace
 from ballotgrid.model import ADMIN_HEADERS, STATION_HEADERS
 from ballotgrid.operators.reshape import to_long, union_blocks
 from ballotgrid.plans.ingest.count_files import (
@@ -90,6 +91,41 @@ def test_a_race_exported_in_many_parts_keeps_its_order(spark, awkward, configure
     assert len(part_files(out / "export/votes/round_no=1/contest=gobernador/dept=8")) > 2
 
 
+def test_an_export_lists_its_races_and_headers_without_scans_of_their_own(spark, tables, out, monkeypatch):
+    store, scanned = workspace._store, []
+
+    def recording(rows, **options):
+        scanned.append(" ".join(rows.inputFiles()))
+        return store(rows, **options)
+
+    monkeypatch.setattr(workspace, "_store", recording)
+    cells = export_contest_csv(spark, tables(**six_stations((1, "alcalde"))), out)
+    scanned.append(" ".join(cells.inputFiles()))
+    assert [sum(source in files for files in scanned) for source in ("turnout.parquet", "export/votes")] == [1, 1]
+
+
+def test_an_export_heads_races_of_either_table_and_skips_lines_without_a_key(spark, tables, configure, out):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    keyless, untallied, nameless = place(1, dept=None), place(1, contest="alcalde"), place(1, contest="sindico")
+    turnout = [place(2), place(1), place(1), place(None), keyless, untallied, nameless]
+    tallies = [
+        *tally_rows(place(1), {"": 1, "A": None, None: 4}) * 2,
+        *tally_rows(keyless, {"B": 1}),
+        *tally_rows(nameless, {None: 1}),
+        *tally_rows(place(1, contest="concejales"), {"C": 1}),
+    ]
+    cells = export_contest_csv(spark, tables(turnout=turnout, tallies=tallies), out)
+    found = values(cells, "station", "station_rank", "party", "column_rank", "votes")
+    assert found == [(1, 1, "", 1, 2), (1, 1, "A", 2, None), (2, 2, "", 1, None), (2, 2, "A", 2, None)]
+
+    def lines(race: str) -> list[str]:
+        return written_lines(out / f"export/votes/round_no=1/contest={race}")
+
+    assert lines("alcalde") == lines("sindico") == [ADMIN, "1,,1,Villa 80101,10,,1,Escuela 10.1,1,"]
+    assert lines("concejales") == [f"{ADMIN},C"]
+    assert lines("gobernador/dept=__HIVE_DEFAULT_PARTITION__") == [f"{ADMIN},B"]
+
+
 def test_history_reports_bad_files_and_replaces_only_what_it_writes(spark, awkward, tables, out):
     def run(files: dict[int, list[str]]) -> None:
         lines = file_rows({f"history/a/{number}/votos_totales.csv": files[number] for number in files})
